@@ -1,0 +1,71 @@
+"""Warehouses that other systems manage: a Spark catalog namespace or a JDBC database.
+
+They take the same loads as a warehouse folder. Whether a failed load leaves a table untouched is
+up to the system behind them.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from nightmart.operators.rows import no_rows
+from nightmart.sinks.routing import check_table_name
+from nightmart.sources.jdbc import Connection, scan_table
+
+
+@dataclass(frozen=True)
+class ExternalTable:
+    """A table that is written through one of Spark's save modes."""
+
+    spark: SparkSession
+    save: Callable[[DataFrame, str], None]
+    read: Callable[[], DataFrame]
+
+    def create_if_absent(self, schema: StructType) -> None:
+        self.save(no_rows(self.spark, schema), "ignore")
+
+    def replace(self, rows: DataFrame) -> None:
+        self.save(rows, "overwrite")
+
+    def append(self, rows: DataFrame) -> None:
+        self.save(rows, "append")
+
+
+@dataclass(frozen=True)
+class CatalogWarehouse:
+    """An existing namespace of a Spark catalog, in any table format installed on the cluster."""
+
+    spark: SparkSession
+    namespace: str
+    format: str = "parquet"
+
+    def table(self, name: str) -> ExternalTable:
+        check_table_name(name)
+        qualified = f"{self.namespace}.`{name}`"
+
+        def save(rows: DataFrame, mode: str) -> None:
+            rows.write.format(self.format).mode(mode).saveAsTable(qualified)
+
+        return ExternalTable(self.spark, save, lambda: self.spark.table(qualified))
+
+
+@dataclass(frozen=True)
+class JdbcWarehouse:
+    """A relational database, with at most ``shares`` connections at a time for each table."""
+
+    spark: SparkSession
+    connection: Connection
+    shares: int = 8
+
+    def table(self, name: str) -> ExternalTable:
+        connection = self.connection
+        properties = {"numPartitions": str(self.shares), **connection.properties}
+
+        def save(rows: DataFrame, mode: str) -> None:
+            rows.write.jdbc(connection.url, connection.quote(name), mode, properties)
+
+        return ExternalTable(
+            self.spark, save, lambda: scan_table(self.spark, connection, name, self.shares)
+        )
