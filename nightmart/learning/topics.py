@@ -1,24 +1,116 @@
 """The themes of forum posts."""
 
-from pyspark.ml.clustering import LDA
+from functools import cache
+from itertools import combinations
+
+import numpy as np
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from nightmart.functions.text import words
-from nightmart.operators.rows import one_per_id
+from nightmart.operators.aggregates import share_within
+from nightmart.operators.rows import no_rows, one_per_id
 from nightmart.sources import Source, open_tables
 from nightmart.workspace import materialize
 
-# A word can tell of a theme if it is in at least two posts, but in no more than this share.
-COMMONEST_WORD_SHARE = 0.2
+# A word can tell of a theme if at least two posts use it, but no more than this share of them.
+COMMONEST_WORD_SHARE = 0.15
 VOCABULARY_SIZE = 20_000
-WORDS_PER_TOPIC = 8
+CLUSTERS_PER_THEME = 5
+WORDS_PER_THEME = 8
+
+_MARKUP_AND_LINKS = r"</?[A-Za-z][^<>]*>|https?://\S+"
+_RESULT = (
+    "forum_id bigint, name string, topic int, top_words string, post_count bigint, share double"
+)
 
 
 def forum_post_topics(
-    spark: SparkSession, source: Source, topics: int = 8, iterations: int = 20, seed: int = 1
+    spark: SparkSession, source: Source, themes: int = 8, seed: int = 1
 ) -> DataFrame:
-    """Discover the themes of all posts, and give each forum's mix of them."""
-    raise NotImplementedError
+    """Discover the themes of all posts, and give each forum's mix of them.
+
+    Returns one row per known forum and theme that occurs in it. ``top_words`` names the theme,
+    ``post_count`` counts the forum's posts about it, and a forum's ``share`` values add up to 1.
+    Themes are numbered from the largest. A post without a telling word has no theme.
+
+    Posts are short and mostly about one thing, so they are clustered by the words they use. K-means
+    tends to split one theme and fuse two others; it is therefore asked for several clusters per
+    theme, and the most alike are united afterwards.
+    """
+    tables = open_tables(spark, source)
+    plain_text = F.regexp_replace("content", _MARKUP_AND_LINKS, " ")
+    posts = materialize(
+        one_per_id(tables["posts"]).select(
+            "forum_id", F.array_distinct(words(plain_text)).alias("words")
+        )
+    )
+    vocabulary = _telling_words(posts)
+    if not vocabulary:
+        return no_rows(spark, StructType.fromDDL(_RESULT))
+
+    points = _word_vectors(posts, vocabulary)
+    learner = KMeans(k=CLUSTERS_PER_THEME * themes, distanceMeasure="cosine", maxIter=10, seed=seed)
+    model = learner.fit(points)
+    word_weights = np.array(model.clusterCenters()) * np.c_[model.summary.clusterSizes]
+    groups = unite_clusters(word_weights, themes)
+    theme_of = {cluster: theme for theme, group in enumerate(groups) for cluster in group}
+    topic = F.get(F.lit([theme for _, theme in sorted(theme_of.items())]), "prediction")
+    names = [_top_words(word_weights, group, vocabulary) for group in groups]
+
+    forums = tables["forums"].select(F.col("id").alias("forum_id"), "name").distinct()
+    return (
+        model.transform(points)
+        .groupBy("forum_id", topic.alias("topic"))
+        .agg(F.count("*").alias("post_count"))
+        .join(forums, "forum_id")
+        .withColumn("top_words", F.get(F.lit(names), "topic"))
+        .withColumn("share", share_within("post_count", "forum_id"))
+        .to(StructType.fromDDL(_RESULT))
+    )
+
+
+def unite_clusters(word_weights: np.ndarray, count: int) -> list[tuple[int, ...]]:
+    """Group the rows of a cluster-by-word matrix into ``count`` themes, the heaviest first.
+
+    Each step unites the two groups whose words lose the least likelihood by sharing one
+    distribution, which takes near-duplicates and all but empty clusters first.
+    """
+
+    @cache
+    def surprise(group: tuple[int, ...]) -> float:
+        weights = word_weights[list(group)].sum(axis=0)
+        weights = weights[weights > 0]
+        return -weights @ np.log(weights / weights.sum())
+
+    def loss(pair: tuple[tuple[int, ...], ...]) -> float:
+        return surprise(pair[0] + pair[1]) - surprise(pair[0]) - surprise(pair[1])
+
+    groups = [(cluster,) for cluster in range(len(word_weights))]
+    while len(groups) > count:
+        closest = min(combinations(groups, 2), key=loss)
+        groups = [group for group in groups if group not in closest] + [closest[0] + closest[1]]
+    return sorted(groups, key=lambda group: -word_weights[list(group)].sum())
+
+
+def _telling_words(posts: DataFrame) -> list[str]:
+    usage = posts.select(F.explode("words").alias("word")).groupBy("word").count()
+    telling = usage.where(F.col("count").between(2, max(2, COMMONEST_WORD_SHARE * posts.count())))
+    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+
+
+def _word_vectors(posts: DataFrame, vocabulary: list[str]) -> DataFrame:
+    """The posts with a telling word, each with ``features`` that flag the words it uses."""
+    flagged = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
+    return flagged.where(F.size(F.unwrap_udt("features")["values"]) > 0)
+
+
+def _top_words(word_weights: np.ndarray, group: tuple[int, ...], vocabulary: list[str]) -> str:
+    """The words that a group of clusters uses most in excess of all posts."""
+    own, overall = word_weights[list(group)].sum(axis=0), word_weights.sum(axis=0)
+    excess = own - overall * own.sum() / overall.sum()
+    used = (index for index in np.argsort(-excess, kind="stable") if own[index] > 0)
+    return " ".join([vocabulary[index] for index in used][:WORDS_PER_THEME])
