@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightmart.functions.numbers import fill_zero
 from nightmart.model.content import PIECE, is_view
 from nightmart.operators.graphs import page_rank
+from nightmart.operators.joins import lookup
 from nightmart.operators.rows import without_null
 from nightmart.operators.timelines import successive_values
 from nightmart.sources import Source, open_tables
@@ -24,19 +25,23 @@ def content_navigation_rank(spark: SparkSession, source: Source, iterations: int
     """
     engagements = open_tables(spark, source)["engagements"]
     views = without_null(engagements.where(is_view()), ["user_id", "content_id", "updated_at"])
-    piece = F.struct(*PIECE).alias("node")
-    steps = successive_values(
-        views.select("user_id", "updated_at", piece), "user_id", "updated_at", "node", LONGEST_STEP
+    views = views.select("user_id", "updated_at", *PIECE)
+    pieces = materialize(
+        views.select(*PIECE).distinct().withColumn("node", F.monotonically_increasing_id())
     )
+
+    previous = [f"previous_{name}" for name in PIECE]
+    steps = successive_values(views.distinct(), "user_id", "updated_at", PIECE, LONGEST_STEP)
+    links = steps.groupBy(*previous, *PIECE).agg(F.count("*").alias("weight"))
     edges = materialize(
-        steps.where(F.col("previous") != F.col("current"))
-        .groupBy(F.col("previous").alias("origin"), F.col("current").alias("node"))
-        .agg(F.count("*").alias("weight"))
+        lookup(lookup(links, pieces, PIECE), pieces.toDF(*previous, "origin"), previous)
+        .where(F.col("origin") != F.col("node"))
+        .select("origin", "node", "weight")
     )
-    pieces = materialize(views.select(*PIECE).distinct().select(piece))
     incoming = edges.groupBy("node").agg(F.sum("weight").alias("in_weight"))
     return (
         page_rank(pieces, edges, iterations)
         .join(incoming, "node", "left")
-        .select("node.*", fill_zero("in_weight").alias("in_weight"), "score")
+        .join(pieces, "node")
+        .select(*PIECE, fill_zero("in_weight").alias("in_weight"), "score")
     )

@@ -24,7 +24,7 @@ from nightmart.workspace import materialize
 
 # Two pieces are neighbours if users discover one right after the other, within this time.
 DISCOVERY_GAP = timedelta(hours=1)
-NEIGHBOURS_PER_PIECE = 10
+NEIGHBOURS_PER_PIECE = 4
 # Added to a piece's audience, so that a few chance steps don't make a strong neighbour.
 AUDIENCE_PRIOR = 20
 LIKE_WEIGHT = 2
@@ -83,10 +83,10 @@ def _discoveries(tables: Tables, run_time: datetime) -> DataFrame:
 
 def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each piece's strongest neighbours, with pieces named by their rank in popularity."""
-    steps = successive_values(history, "user_id", "discovered_at", "rank", DISCOVERY_GAP)
+    steps = successive_values(history, "user_id", "discovered_at", ["rank"], DISCOVERY_GAP)
     both_ways = (
         F.struct(F.col(one).alias("rank"), F.col(other).alias("neighbour"))
-        for one, other in (("previous", "current"), ("current", "previous"))
+        for one, other in (("previous_rank", "rank"), ("rank", "previous_rank"))
     )
     counts = steps.select(F.inline(F.array(*both_ways))).groupBy("rank", "neighbour").count()
     order = [F.desc("count"), F.asc("neighbour")]

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightmart.learning.points import can_be_clustered
 from nightmart.model.activity import ACTIVITY_COUNTS, activity_per_user
 from nightmart.operators.rows import one_per_id
 from nightmart.sources import Source, open_tables
@@ -21,11 +22,11 @@ def segment_users(
     """
     tables = open_tables(spark, source)
     users = materialize(activity_per_user(tables, one_per_id(tables["consultations"])))
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0))
-
     point = array_to_vector(F.array(*(F.log1p(name) for name in ACTIVITY_COUNTS)))
     points = users.withColumn("features", point)
+    if not can_be_clustered(points):
+        return users.withColumn("segment", F.lit(0))
+
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.005).fit(points)
     activity = [centre.sum() for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)

@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightmart.functions.text import words
+from nightmart.learning.points import can_be_clustered
 from nightmart.operators.aggregates import share_within
-from nightmart.operators.rows import no_rows, one_per_id
+from nightmart.operators.rows import literal_rows, no_rows, one_per_id
 from nightmart.sources import Source, open_tables
 from nightmart.workspace import materialize
 
 # A word can tell of a theme if at least two posts use it, but no more than this share of them.
 COMMONEST_WORD_SHARE = 0.15
+# Bounds the model, and with it the table of word votes that is broadcast.
 VOCABULARY_SIZE = 20_000
 CLUSTERS_PER_THEME = 5
 WORDS_PER_THEME = 8
@@ -39,32 +41,35 @@ def forum_post_topics(
 
     Posts are short and mostly about one thing, so they are clustered by the words they use. K-means
     tends to split one theme and fuse two others; it is therefore asked for several clusters per
-    theme, and the most alike are united afterwards.
+    theme, and the most alike are united. Each post then goes to the theme its words vote for.
     """
     tables = open_tables(spark, source)
     plain_text = F.regexp_replace("content", _MARKUP_AND_LINKS, " ")
     posts = materialize(
         one_per_id(tables["posts"]).select(
-            "forum_id", F.array_distinct(words(plain_text)).alias("words")
+            "id", "forum_id", F.array_distinct(words(plain_text)).alias("words")
         )
     )
     vocabulary = _telling_words(posts)
     if not vocabulary:
         return no_rows(spark, StructType.fromDDL(_RESULT))
 
-    points = _word_vectors(posts, vocabulary)
-    learner = KMeans(k=CLUSTERS_PER_THEME * themes, distanceMeasure="cosine", maxIter=10, seed=seed)
-    model = learner.fit(points)
-    word_weights = np.array(model.clusterCenters()) * np.c_[model.summary.clusterSizes]
-    groups = unite_clusters(word_weights, themes)
-    theme_of = {cluster: theme for theme, group in enumerate(groups) for cluster in group}
-    topic = F.get(F.lit([theme for _, theme in sorted(theme_of.items())]), "prediction")
-    names = [_top_words(word_weights, group, vocabulary) for group in groups]
-
+    votes = _word_votes(_theme_profiles(posts, vocabulary, themes, seed), vocabulary)
+    theme_of_post = (
+        posts.select("id", "forum_id", F.explode("words").alias("word"))
+        .join(F.broadcast(literal_rows(spark, votes)), "word")
+        .groupBy("id", "forum_id", "topic")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("id", "forum_id")
+        .agg(F.max_by("topic", F.struct("votes", "topic")).alias("topic"))
+    )
+    names = [
+        " ".join([vote["word"] for vote in votes if vote["topic"] == topic][:WORDS_PER_THEME])
+        for topic in range(themes)
+    ]
     forums = tables["forums"].select(F.col("id").alias("forum_id"), "name").distinct()
     return (
-        model.transform(points)
-        .groupBy("forum_id", topic.alias("topic"))
+        theme_of_post.groupBy("forum_id", "topic")
         .agg(F.count("*").alias("post_count"))
         .join(forums, "forum_id")
         .withColumn("top_words", F.get(F.lit(names), "topic"))
@@ -102,15 +107,27 @@ def _telling_words(posts: DataFrame) -> list[str]:
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
 
 
-def _word_vectors(posts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """The posts with a telling word, each with ``features`` that flag the words it uses."""
+def _theme_profiles(posts: DataFrame, vocabulary: list[str], themes: int, seed: int) -> np.ndarray:
+    """Cluster all posts, and return how much each theme uses each word."""
     flagged = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
-    return flagged.where(F.size(F.unwrap_udt("features")["values"]) > 0)
-
-
-def _top_words(word_weights: np.ndarray, group: tuple[int, ...], vocabulary: list[str]) -> str:
-    """The words that a group of clusters uses most in excess of all posts."""
-    own, overall = word_weights[list(group)].sum(axis=0), word_weights.sum(axis=0)
-    excess = own - overall * own.sum() / overall.sum()
-    used = (index for index in np.argsort(-excess, kind="stable") if own[index] > 0)
-    return " ".join([vocabulary[index] for index in used][:WORDS_PER_THEME])
+    points = flagged.where(F.size(F.unwrap_udt("features")["values"]) > 0)
+    if not can_be_clustered(points):
+        return np.ones((1, len(vocabulary)))
+    learner = KMeans(k=CLUSTERS_PER_THEME * themes, distanceMeasure="cosine", maxIter=8, seed=seed)
+    model = learner.fit(points)
+    centres = np.array(model.clusterCenters())
+    word_weights = centres * np.c_[model.summary.clusterSizes[: len(centres)]]
+    groups = unite_clusters(word_weights, themes)
+    return np.array([word_weights[list(group)].sum(axis=0) for group in groups])
+
+
+def _word_votes(profiles: np.ndarray, vocabulary: list[str]) -> list[dict]:
+    """Each word with the theme that uses it most beyond chance, the strongest votes first."""
+    overall = profiles.sum(axis=0)
+    by_chance = np.outer(profiles.sum(axis=1) / profiles.sum(), overall)
+    excess = (profiles - by_chance) / np.sqrt(overall + 1)
+    votes = [
+        {"word": word, "topic": int(by_theme.argmax()), "vote": float(by_theme.max())}
+        for word, by_theme in zip(vocabulary, excess.T)
+    ]
+    return sorted(votes, key=lambda vote: -vote["vote"])

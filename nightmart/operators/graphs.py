@@ -7,8 +7,8 @@ folder, so neither a hub nor a lost executor sets the job back.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.functions.numbers import fill_zero
 from nightmart.operators.joins import lookup
+from nightmart.operators.rows import stack
 from nightmart.workspace import materialize
 
 
@@ -62,32 +62,37 @@ def _are_stars(edges: DataFrame) -> bool:
 def page_rank(
     nodes: DataFrame, edges: DataFrame, iterations: int, damping: float = 0.85
 ) -> DataFrame:
-    """Add a PageRank ``score`` to ``nodes``, which has one row per ``node``. Scores add up to 1.
+    """Each ``node`` with its PageRank ``score`` after some iterations. Scores add up to 1.
 
-    ``edges`` has ``origin``, ``node`` and a positive ``weight``, and joins only listed nodes. Scores
-    start equal, and a node without outgoing edges spreads its score evenly over all nodes. Both
-    inputs are read more than once.
+    ``nodes`` has one row per ``node``. ``edges`` has ``origin``, ``node`` and a positive ``weight``,
+    and joins only listed nodes. Both are read more than once. Scores start equal, and a node
+    without outgoing edges spreads its score evenly over all nodes.
 
-    Every score is an even share, the same for all nodes, plus what the node receives over edges.
-    Only the latter is iterated as a table; the share is whatever makes the total 1.
+    Every iteration hands all nodes an even share, and all these shares travel on along the edges
+    alike. So it is enough to follow one unit from each node, wave by wave, and to weigh the waves
+    afterwards. That spares each iteration a second pass for the total of the dead ends.
     """
-    node_count = nodes.count()
     outgoing = edges.groupBy("origin").agg(F.sum("weight").alias("out_weight"))
     fraction = damping * F.col("weight") / F.col("out_weight")
     transitions = materialize(
         lookup(edges, outgoing, ["origin"]).select("origin", "node", fraction.alias("fraction"))
     )
-
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    even_share = 1 / max(node_count, 1)
-    for _ in range(iterations if node_count else 0):
-        passed_on = F.col("fraction") * (even_share + fill_zero("received"))
-        received = materialize(
-            lookup(transitions, received.withColumnRenamed("node", "origin"), ["origin"])
-            .groupBy("node")
-            .agg(F.sum(passed_on).alias("received"))
-        )
-        (total,) = received.agg(fill_zero(F.sum("received"))).first()
-        even_share = (1 - total) / node_count
-    score = even_share + fill_zero("received")
-    return nodes.join(received, "node", "left").select(*nodes.columns, score.alias("score"))
+    waves = [nodes.select("node", F.lit(1.0).alias("amount"))]
+    for _ in range(iterations):
+        sent = lookup(transitions, waves[-1].toDF("origin", "amount"), ["origin"], "inner")
+        arrived = F.sum(F.col("amount") * F.col("fraction")).alias("amount")
+        waves.append(materialize(sent.groupBy("node").agg(arrived)))
+
+    aged = stack(wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves))
+    masses = dict(aged.groupBy("age").agg(F.sum("amount")).collect())
+    weight = F.get(F.lit(_even_shares(masses, iterations)), "age")
+    return aged.groupBy("node").agg(F.sum(weight * F.col("amount")).alias("score"))
+
+
+def _even_shares(masses: dict[int, float], iterations: int) -> list[float]:
+    """Each iteration's even share, newest first: whatever brings the total of all scores to 1."""
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(share * masses.get(age, 0) for age, share in enumerate(shares, start=1))
+        shares.insert(0, (1 - under_way) / masses.get(0, 1))
+    return shares

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import time_slot
 
+_GAPS_PER_SLOT = 4
+
 
 def merge_spans(
     spans: DataFrame, key: str, start: str, end: str, counts: Sequence[str], gap: timedelta
@@ -42,27 +44,25 @@ def merge_spans(
 
 
 def successive_values(
-    events: DataFrame, key: str, time: str, value: str, gap: timedelta
+    events: DataFrame, key: str, time: str, values: Sequence[str], gap: timedelta
 ) -> DataFrame:
-    """Pair each event's value with the one just before it, if that is at most ``gap`` older.
+    """Pair each event's values with those of the event before it, if that is at most ``gap`` older.
 
-    A key's distinct events are ordered by time and then value; none of the three may be null.
-    Returns ``key``, ``previous`` and ``current``.
+    Events must be distinct and free of nulls. Those of a key are ordered by time and then values.
+    Returns ``key``, the values under the prefix ``previous_``, and the event's own values.
     """
-    slotted = (
-        events.select(key, time, value)
-        .distinct()
-        .select(key, time_slot(F.col(time), gap).alias("_slot"), time, value)
-    )
-    # Every event also appears in the following slot, where it can only serve as a predecessor.
-    doubled = slotted.withColumn("_carried", F.explode(F.array(F.lit(0), F.lit(1))))
-    in_slot = Window.partitionBy(key, F.col("_slot") + F.col("_carried")).orderBy(time, value)
+    moment, width = F.col(time), _GAPS_PER_SLOT * gap
+    # An event near the end of a slot also appears in the next, where it only serves as predecessor.
+    slotted = events.select(key, time, *values, time_slot(moment, width).alias("_own_slot"))
+    reached = F.sequence("_own_slot", time_slot(moment + F.lit(gap), width))
+    in_slot = Window.partitionBy(key, "_slot").orderBy(time, *values)
+    previous = {f"previous_{name}": F.lag(name).over(in_slot) for name in values}
     return (
-        doubled.withColumns(
-            {"_previous_time": F.lag(time).over(in_slot), "previous": F.lag(value).over(in_slot)}
-        )
-        .where((F.col("_carried") == 0) & (F.col(time) <= F.col("_previous_time") + F.lit(gap)))
-        .select(key, "previous", F.col(value).alias("current"))
+        slotted.withColumn("_slot", F.explode(reached))
+        .withColumns({"_previous_time": F.lag(time).over(in_slot), **previous})
+        .where(F.col("_slot") == F.col("_own_slot"))
+        .where(moment <= F.col("_previous_time") + F.lit(gap))
+        .select(key, *previous, *values)
     )
 
 

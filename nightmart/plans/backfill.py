@@ -4,7 +4,7 @@ The source holds only each row's current state, so a row that was edited later c
 that edit and a backfill can differ from the run that was missed.
 """
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,13 +30,15 @@ def backfill_engagement_snapshots(
     source: Source,
     target: Target = None,
     first_day: date | None = None,
-    last_day: date = report_day(SAMPLE_RUN_TIME),
+    last_day: date | None = None,
+    run_time: datetime = SAMPLE_RUN_TIME,
 ) -> DataFrame:
     """Store the likes and views of all content for a range of report days, zeros included.
 
-    The range starts by default on the first of ``last_day``'s month. Only its days are replaced,
-    and those are returned. Posts have no view count.
+    By default the range ends on the run's report day and starts on the first of that month. Only
+    its days are replaced, and those are returned. Posts have no view count.
     """
+    last_day = last_day or report_day(run_time)
     first_day = first_day or last_day.replace(day=1)
     days = days_between(first_day, last_day)
     tables = open_tables(spark, source)

@@ -1,22 +1,44 @@
 """Correct the history that appended facts build up."""
 
-from datetime import date
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import day_of
-from nightmart.sinks.folder import FolderTable
+from nightmart.model.star import build_table, check_inputs
+from nightmart.sinks.folder import FolderTable, Target, open_warehouse
+from nightmart.sources import Source, open_tables
 
 SNAPSHOT_DAY = "upload_at"
 
 
+def redo_snapshot(
+    spark: SparkSession, name: str, source: Source, target: Target, run_time: datetime
+) -> DataFrame:
+    """Take one run's engagement snapshot again, as after late events, and return the history."""
+    tables = open_tables(spark, source)
+    check_inputs(tables, [name])
+    history = open_warehouse(spark, target).table(name)
+    replace_snapshot_day(history, build_table(name, tables, run_time), run_time.date())
+    return history.read()
+
+
+def repair_fact(spark: SparkSession, name: str, key: str, target: Target) -> DataFrame:
+    """Clean a stored fact of same-day reruns, flag each key's current row, and return the fact."""
+    history = open_warehouse(spark, target).table(name)
+    repair_history(history, key)
+    return history.read()
+
+
 def replace_snapshot_day(history: FolderTable, snapshot: DataFrame, run_day: date) -> None:
     """Swap the slice of one run day for a fresh snapshot, which may be empty.
 
     If the history is stored by ``upload_at``, its other days are neither read nor rewritten.
     A history that grew by plain appends has to be rewritten as a whole.
     """
+    if SNAPSHOT_DAY not in snapshot.columns:
+        raise ValueError(f"Rows without the column {SNAPSHOT_DAY} are no snapshot")
     if history.day_column == SNAPSHOT_DAY:
         history.replace_days(snapshot, [run_day])
     elif history.exists:

@@ -59,19 +59,17 @@ def stream_view_to_like(
 ) -> DataFrame:
     """Store each pair of a view and a like of the same user and piece within half an hour of it.
 
-    Either may arrive first, so all distinct events are kept by day. A pair is stored by the batch
-    that brings the second of its two events.
+    Either may arrive first, so all events are kept by day. A pair is stored by the batch that
+    first completes it.
     """
     warehouse = open_warehouse(spark, target)
     matches = warehouse.table("views_to_likes")
     seen = warehouse.table("views_to_likes_events", EVENT_DAY)
 
     def load(batch: MicroBatch) -> None:
-        with cached(batch.rows), cached(_with_earlier_events(batch.rows, seen)) as events:
-            if not batch.is_in(matches):
-                matches.append(_new_matches(events), batch.marks)
-            new_events = events.where("is_new").select(*_EVENT)
-            seen.append(new_events.withColumn(EVENT_DAY, day_of("updated_at")), batch.marks)
+        if not batch.is_in(matches):
+            matches.append(_new_matches(_with_earlier_events(batch.rows, seen)), batch.marks)
+        seen.append(batch.rows.withColumn(EVENT_DAY, day_of("updated_at")), batch.marks)
 
     arrivals = without_null(follow(spark, source, "engagements", pace), _EVENT).select(*_EVENT)
     run_stream(arrivals, seen, load, pace)
@@ -86,26 +84,31 @@ def _sessions(spans: DataFrame) -> DataFrame:
 
 
 def _with_earlier_events(arrivals: DataFrame, seen: FolderTable) -> DataFrame:
-    """The distinct arrivals and the stored events they could match, told apart by ``is_new``."""
+    """The arrivals and the stored events that they could match, told apart by ``is_new``."""
     events = arrivals.withColumn("is_new", F.lit(True))
-    if seen.exists:
-        time, window = F.col("updated_at"), F.lit(LIKE_WINDOW)
-        near = F.explode(F.sequence(day_of(time - window), day_of(time + window)))
-        stored = seen.read(days_in(arrivals.select(near.alias(EVENT_DAY)), EVENT_DAY))
-        related = lookup(stored, arrivals.select(*_VISIT).distinct(), _VISIT, "semi")
-        events = stack([events, related.select(*_EVENT, F.lit(False).alias("is_new"))])
-    return events.groupBy(*_EVENT).agg(F.bool_and("is_new").alias("is_new"))
+    if not seen.exists:
+        return events
+    time, window = F.col("updated_at"), F.lit(LIKE_WINDOW)
+    near = F.explode(F.sequence(day_of(time - window), day_of(time + window)))
+    stored = seen.read(days_in(arrivals.select(near.alias(EVENT_DAY)), EVENT_DAY))
+    related = lookup(stored, arrivals.select(*_VISIT).distinct(), _VISIT, "semi")
+    return stack([events, related.select(*_EVENT, F.lit(False).alias("is_new"))])
 
 
 def _new_matches(events: DataFrame) -> DataFrame:
+    """The distinct pairs among some events, except those that the old events form on their own."""
     views = events.where(is_view()).select(
         *_VISIT, F.col("updated_at").alias("viewed_at"), F.col("is_new").alias("is_new_view")
     )
-    likes = events.where(is_like()).select(
-        *_VISIT, F.col("updated_at").alias("liked_at"), F.col("is_new").alias("is_new_like")
+    likes = (
+        events.where(is_like())
+        .groupBy(*_VISIT, F.col("updated_at").alias("liked_at"))
+        .agg(F.bool_and("is_new").alias("is_new_like"))
     )
     return (
         join_followers(views, likes, _VISIT, "viewed_at", "liked_at", LIKE_WINDOW)
-        .where(F.col("is_new_view") | F.col("is_new_like"))
-        .select(*_VISIT, "viewed_at", "liked_at")
+        .groupBy(*_VISIT, "viewed_at", "liked_at")
+        .agg(F.bool_and(F.col("is_new_view") | F.col("is_new_like")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
     )

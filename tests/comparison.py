@@ -23,21 +23,23 @@ def run_sql(statement: str, folder: Path | str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in a fixed order with nulls last."""
-    arrow = table.toArrow() if isinstance(table, DataFrame) else table
-    rows = zip(*(column.to_pylist() for column in arrow.columns))
+    rows = zip(*(column.to_pylist() for column in _to_arrow(table).columns))
     return sorted(rows, key=lambda row: [_sort_key(value) for value in row])
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same column names, order and types, and the same rows in any order."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = _to_arrow(actual), _to_arrow(expected)
     assert _columns(found) == _columns(wanted), f"{_columns(found)} != {_columns(wanted)}"
     assert found.num_rows == wanted.num_rows, f"{found.num_rows} rows, not {wanted.num_rows}"
     for row, wanted_row in zip(rows_of(found), rows_of(wanted)):
         assert all(map(_same_value, row, wanted_row)), f"{row} != {wanted_row}"
 
 
+def _to_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(column.name, str(column.type)) for column in table.schema]
 
