@@ -15,6 +15,7 @@ from nightmart.jobs import JOBS
 from nightmart.session import build_session
 from nightmart.sinks import AnyTarget
 from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
+from nightmart.sinks.folder import FolderWarehouse
 from nightmart.sources import Source
 from nightmart.sources.catalog import CatalogDatabase
 from nightmart.sources.jdbc import Connection, JdbcDatabase
@@ -22,6 +23,7 @@ from nightmart.streaming.runner import Pace
 
 _CATALOG = "catalog:"
 _JDBC = "jdbc:"
+_WAREHOUSE = "warehouse:"
 
 _READERS = {
     datetime: datetime.fromisoformat,
@@ -40,12 +42,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("nightmart").setLevel(logging.INFO)
 
     spark = SparkSession.getActiveSession() or build_session()
-    if "source_options" in options:
-        options["source"] = _source(spark, options["source"], options.pop("source_options"))
-    if "target_options" in options:
-        options["target"] = _target(spark, options["target"], options.pop("target_options"))
-    if "interval" in options:
-        options["pace"] = Pace(options.pop("files_per_batch"), options.pop("interval"))
+    for name, annotation in job.__annotations__.items():
+        if annotation == Source:
+            options[name] = _source(spark, options[name], options.pop(f"{name}_options"))
+        elif annotation == AnyTarget:
+            options[name] = _target(spark, options[name], options.pop(f"{name}_options"))
+        elif annotation is Pace:
+            options[name] = Pace(options.pop("files_per_batch"), options.pop("interval"))
 
     result = job(spark, **options)
     if save_as is None:
@@ -72,7 +75,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     flag, annotation = "--" + parameter.name.replace("_", "-"), parameter.annotation
     value_type = (get_args(annotation) or (annotation,))[0]
     if annotation in (Source, AnyTarget):
-        command.add_argument(flag, required=True, help="folder, JDBC URL or catalog:NAMESPACE")
+        staged = "warehouse:FOLDER of staged tables, " if annotation == Source else ""
+        forms = f"folder, {staged}JDBC URL or catalog:NAMESPACE"
+        command.add_argument(flag, required=True, help=forms)
         command.add_argument(
             f"{flag}-options", type=Path, help="JSON file of JDBC options, such as the login"
         )
@@ -100,6 +105,8 @@ def _source(spark: SparkSession, address: str, options_file: Path | None) -> Sou
         return JdbcDatabase(spark, _connection(address, options_file))
     if address.startswith(_CATALOG):
         return CatalogDatabase(spark, address.removeprefix(_CATALOG))
+    if address.startswith(_WAREHOUSE):
+        return FolderWarehouse(spark, address.removeprefix(_WAREHOUSE))
     return address
 
 

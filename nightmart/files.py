@@ -1,6 +1,7 @@
 """Folder listings and small records, on whichever file system Spark is set up to reach."""
 
 import json
+import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,20 +14,25 @@ class ConcurrentWriteError(RuntimeError):
 class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._to_path = self._jvm.org.apache.hadoop.fs.Path
-        location = self._to_path(str(path))
+    def __init__(self, spark: SparkSession, path: str | os.PathLike):
+        self._to_path = spark._jvm.org.apache.hadoop.fs.Path
+        location = self._to_path(os.fspath(path))
         self._system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._location = self._system.makeQualified(location)
         self.path = self._location.toString()
 
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def has_subfolder(self, name: str) -> bool:
+        return self.has(name) and self._system.getFileStatus(self._child(name)).isDirectory()
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        if not self._system.exists(self._location):
+        if not self.exists():
             return []
         return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
 

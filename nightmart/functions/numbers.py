@@ -45,7 +45,7 @@ def _float_to_integer(value: Column) -> Column:
 
 
 def _text_to_integer(text: Column) -> Column:
-    """Shift the digits as text, because a detour through decimal or double would round them."""
+    """Shift the digits as text, because a detour through decimal or double would lose some."""
     sign, whole, fraction, exponent = (F.regexp_extract(text, _NUMBER, n) for n in range(1, 5))
     digits = F.ltrim(F.concat(whole, fraction), F.lit("0"))
     significant = F.rtrim(digits, F.lit("0"))

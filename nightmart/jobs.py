@@ -1,49 +1,33 @@
-"""The jobs that can be run by name."""
+"""The jobs that can be run by name.
 
+A job is a public function of one of the packages below that takes a session and a ``source`` or
+``target``, and returns a DataFrame. Writing one is all it takes to put it on the command line.
+"""
+
+import importlib
 import inspect
-from collections.abc import Callable
-from types import ModuleType
+import pkgutil
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
 
-from nightmart.learning import (
-    complaints,
-    navigation,
-    ratings,
-    recommendations,
-    segments,
-    settlement,
-    topics,
-)
-from nightmart.plans import backfill, extract, history, merge, refresh, rehearsals, tables
-from nightmart.quality import audits, reconciliation
-from nightmart.reports import content, estimates, moods, practice, users
-from nightmart.steps import columns, joins, loads, rows, totals
-from nightmart.streaming import behaviour, facts, ingest
-
 Job = Callable[..., DataFrame]
 
-_MODULES = (
-    *(refresh, tables, extract, backfill, merge, history, rehearsals),
-    *(audits, reconciliation),
-    *(practice, moods, content, users, estimates),
-    *(facts, ingest, behaviour),
-    *(ratings, navigation, recommendations, complaints, settlement, segments, topics),
-    *(rows, columns, joins, totals, loads),
-)
-
-
-def _jobs_in(module: ModuleType) -> dict[str, Job]:
-    """A job is a public function from a session and a source or target to a DataFrame."""
-    return {
-        name: function
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-        and function.__annotations__.get("return") is DataFrame
-        and {"source", "target"} & function.__annotations__.keys()
-    }
-
-
-JOBS: dict[str, Job] = {name: job for module in _MODULES for name, job in _jobs_in(module).items()}
+_PACKAGES = ("plans", "quality", "reports", "streaming", "learning", "steps")
+
+
+def _jobs_in(package_name: str) -> Iterator[Job]:
+    package = importlib.import_module(f"nightmart.{package_name}")
+    for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+        for name, member in vars(importlib.import_module(entry.name)).items():
+            if (
+                inspect.isfunction(member)
+                and member.__module__ == entry.name
+                and not name.startswith("_")
+                and member.__annotations__.get("return") is DataFrame
+                and {"source", "target"} & member.__annotations__.keys()
+            ):
+                yield member
+
+
+JOBS: dict[str, Job] = {job.__name__: job for package in _PACKAGES for job in _jobs_in(package)}

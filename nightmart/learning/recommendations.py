@@ -50,12 +50,10 @@ def recommend_content(
     )
     history = lookup(discoveries, catalogue.drop("audience"), PIECE).drop(*PIECE)
 
-    interest = F.col("weight") / F.col("total_weight")
+    affinity = F.col("strength") * F.col("weight") / F.col("total_weight")
     related = lookup(
         lookup(history, users, ["user_id"]), _neighbours(history, catalogue), ["rank"], "inner"
-    ).select(
-        "user_id", F.col("neighbour").alias("rank"), (interest * F.col("strength")).alias("affinity")
-    )
+    ).select("user_id", F.col("neighbour").alias("rank"), affinity.alias("affinity"))
     known = history.select("user_id", "rank", F.lit(True).alias("is_known"))
     candidates = (
         stack([related, _most_popular(users, size), known])

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightmart.functions.numbers import fill_zero
 from nightmart.model.content import like_and_view_counts
-from nightmart.operators.aggregates import aggregate_per_entity
+from nightmart.operators.aggregates import aggregate_per_entity, named
 from nightmart.operators.rows import one_per_id, stack
 from nightmart.sources import Tables
 
@@ -16,18 +17,20 @@ def activity_per_user(
 ) -> DataFrame:
     """Every known user's likes, views, posts, diary entries and given ``consultations``.
 
-    The five logs are stacked and grouped once, rather than grouped and joined one by one.
+    The logs are stacked and grouped together rather than joined one by one. Engagements outnumber
+    all the rest, so they enter as one row per user, with that user's greatest ``updated_at``.
     """
-    records = {
-        "post": one_per_id(tables["posts"]),
-        "mood": one_per_id(tables["moods"]),
-        "consultation": consultations,
-    }
-    logs = (rows.withColumn("activity", F.lit(name)) for name, rows in records.items())
-    counts = {f"{name}_count": F.count_if(F.col("activity") == name) for name in records}
-    return aggregate_per_entity(
-        tables["users"].select(F.col("id").alias("user_id")),
-        stack([tables["engagements"], *logs]),
-        ["user_id"],
-        {**like_and_view_counts(), **counts, **further_measures},
+    engagement = (
+        tables["engagements"]
+        .groupBy("user_id")
+        .agg(*named(like_and_view_counts()), F.max("updated_at").alias("updated_at"))
     )
+    logs = [
+        engagement,
+        one_per_id(tables["posts"]).withColumn("post_count", F.lit(1)),
+        one_per_id(tables["moods"]).withColumn("mood_count", F.lit(1)),
+        consultations.withColumn("consultation_count", F.lit(1)),
+    ]
+    counts = {name: fill_zero(F.sum(name)) for name in ACTIVITY_COUNTS}
+    users = tables["users"].select(F.col("id").alias("user_id"))
+    return aggregate_per_entity(users, stack(logs), ["user_id"], counts | further_measures)

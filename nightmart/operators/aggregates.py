@@ -72,9 +72,10 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     carried = [name for name in rows.columns if name not in keys]
     position = F.struct(*(part for name in order for part in (F.col(name).isNull(), name)))
+    first = F.min_by(F.struct(*carried), position)
     return (
         rows.groupBy(*keys)
-        .agg(F.min_by(F.struct(*carried), position).alias("_first"), F.count("*").alias("row_count"))
+        .agg(first.alias("_first"), F.count("*").alias("row_count"))
         .select(*keys, "_first.*", "row_count")
     )
 

@@ -64,9 +64,9 @@ def page_rank(
 ) -> DataFrame:
     """Each ``node`` with its PageRank ``score`` after some iterations. Scores add up to 1.
 
-    ``nodes`` has one row per ``node``. ``edges`` has ``origin``, ``node`` and a positive ``weight``,
-    and joins only listed nodes. Both are read more than once. Scores start equal, and a node
-    without outgoing edges spreads its score evenly over all nodes.
+    ``nodes`` has one row per ``node``. ``edges`` has ``origin``, ``node`` and a positive
+    ``weight``, and joins only listed nodes. Both are read more than once. Scores start equal, and
+    a node without outgoing edges spreads its score evenly over all nodes.
 
     Every iteration hands all nodes an even share, and all these shares travel on along the edges
     alike. So it is enough to follow one unit from each node, wave by wave, and to weigh the waves

@@ -62,9 +62,10 @@ def join_followers(
     """
     start, end = F.col(earlier_time), F.col(later_time)
     own_slot = time_slot(end, within)
+    followers = later.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot)))
     return (
         earlier.withColumn("_slot", time_slot(start, within))
-        .join(later.withColumn("_slot", F.explode(F.array(own_slot - 1, own_slot))), [*keys, "_slot"])
+        .join(followers, [*keys, "_slot"])
         .where(end.between(start, start + F.lit(within)))
         .drop("_slot")
     )

@@ -28,9 +28,9 @@ def most_similar_sets(
 ) -> DataFrame:
     """For each set, the ``size`` most similar of its family that share ``min_shared`` members.
 
-    ``memberships`` has distinct, non-null rows of ``family``, ``set_id`` and ``member``. A member of
-    more than ``hub_degree`` sets is a hub; that threshold affects only the cost. Returns ``family``,
-    ``set_id``, ``place``, ``other_id``, ``shared`` and ``similarity``. The lower id wins a tie.
+    ``memberships`` has distinct, non-null rows of ``family``, ``set_id`` and ``member``. A member
+    of more than ``hub_degree`` sets is a hub; that threshold affects only the cost. The lower id
+    wins a tie. Returns ``family``, ``set_id``, ``place``, ``other_id``, ``shared``, ``similarity``.
     """
     memberships = materialize(_with_degree(memberships))
     sizes = memberships.groupBy(*_SET).agg(F.count("*").alias("set_size"))
@@ -40,7 +40,8 @@ def most_similar_sets(
     if not of_hubs.isEmpty():
         pairs = _add_shared_hubs(pairs, of_hubs, sizes, size, min_shared, hub_degree)
 
-    candidates = pairs.where((F.col("shared") >= min_shared) & (F.col("set_id") != F.col("other_id")))
+    is_other = F.col("set_id") != F.col("other_id")
+    candidates = pairs.where(is_other & (F.col("shared") >= min_shared))
     sized = lookup(lookup(candidates, sizes, _SET), sizes.toDF(*_OTHER, "other_size"), _OTHER)
     either = F.col("set_size") + F.col("other_size") - F.col("shared")
     scored = sized.withColumn("similarity", F.col("shared") / either)

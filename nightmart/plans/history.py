@@ -1,4 +1,4 @@
-"""Correct the history that appended facts build up."""
+"""Correct and tidy the history that appended tables build up."""
 
 from datetime import date, datetime
 
@@ -31,6 +31,20 @@ def repair_fact(spark: SparkSession, name: str, key: str, target: Target) -> Dat
     return history.read()
 
 
+def compact_table(spark: SparkSession, name: str, target: Target) -> DataFrame:
+    """Rewrite the many small loads of a stored table as few large files, and return the table.
+
+    Of a table stored by day, only the days with several loads are rewritten. Marks are kept, so a
+    stream or an incremental extract carries on where it was.
+    """
+    table = open_warehouse(spark, target).table(name)
+    if table.day_column is None:
+        table.replace(table.read().hint("rebalance"))
+    elif days := table.days(min_loads=2):
+        table.replace_days(table.read(days), days)
+    return table.read()
+
+
 def replace_snapshot_day(history: FolderTable, snapshot: DataFrame, run_day: date) -> None:
     """Swap the slice of one run day for a fresh snapshot, which may be empty.
 

@@ -1,40 +1,15 @@
 """Keep stored tables current from changes alone, without going over the source's history again."""
 
-from collections.abc import Callable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import timestamp_literal
 from nightmart.model.payments import combine_payment_totals, payment_totals
-from nightmart.operators.rows import one_per_id, stack
-from nightmart.sinks.folder import FolderTable, Marks, Target, open_warehouse
+from nightmart.sinks.folder import FolderTable, Target, open_warehouse
+from nightmart.sinks.merge import merge_totals, upsert
 from nightmart.sources import Source, open_tables
-from nightmart.workspace import cached, materialize
-
-
-def days_in(rows: DataFrame, day_column: str) -> set[date | None]:
-    """The distinct days of some rows. The calendar bounds how many there are."""
-    return {day for (day,) in rows.select(day_column).distinct().collect()}
-
-
-def merge_totals(
-    table: FolderTable, totals: DataFrame, combine: Callable[[DataFrame], DataFrame], marks: Marks
-) -> None:
-    """Fold the totals of new rows into the stored totals, in one commit.
-
-    ``combine`` reduces totals to one row per key. Of a table stored by day, only the days that
-    occur in ``totals`` are read and rewritten.
-    """
-    if not table.exists:
-        table.replace(totals, marks)
-    elif table.day_column is None:
-        table.replace(combine(stack([table.read(), totals])), marks)
-    else:
-        with cached(totals):
-            days = days_in(totals, table.day_column)
-            table.replace_days(combine(stack([table.read(days), totals])), days, marks)
 
 
 def merge_payment_batch(
@@ -64,20 +39,6 @@ def changed_since(rows: DataFrame, cutoff: datetime) -> DataFrame:
     return rows.where(touched | created_at.isNull() | updated_at.isNull())
 
 
-def upsert(table: FolderTable, changes: DataFrame) -> None:
-    """Replace the whole stored row of each changed ``id``, or insert it, in one commit.
-
-    Every row gets an ``outcome``: inserted, updated or kept. The changes are stored first, so that
-    Spark knows their size and need not shuffle the table's rows when they are few.
-    """
-    changes = materialize(one_per_id(changes))
-    stored = table.read().drop("outcome") if table.exists else changes.limit(0)
-    known = stored.select("id", F.lit("updated").alias("outcome")).distinct()
-    changed = changes.join(known, "id", "left").fillna({"outcome": "inserted"})
-    kept = stored.join(changes, "id", "anti").withColumn("outcome", F.lit("kept"))
-    table.replace(kept.unionByName(changed))
-
-
 def upsert_users(
     spark: SparkSession, source: Source, target: Target = None, since: datetime = datetime.min
 ) -> DataFrame:

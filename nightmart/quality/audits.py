@@ -1,12 +1,13 @@
 """Audits of a source's columns, foreign keys and text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.numbers import fill_zero
 from nightmart.model.content import MUSIC, all_content, content_of_kind
 from nightmart.model.dimensions import DOCTOR_SCRUBBING, MUSIC_SCRUBBING, USER_SCRUBBING
-from nightmart.operators.aggregates import named
 from nightmart.operators.rows import literal_rows, stack
 from nightmart.parallel import for_each_table
 from nightmart.sources import Source, Tables, open_tables
@@ -45,20 +46,20 @@ def validate_sources(spark: SparkSession, source: Source) -> DataFrame:
     check_schemas(tables)
 
     def completeness(name: str) -> DataFrame:
-        types = dict(tables[name].dtypes)
-        measures = {
-            column: {
-                "row_count": F.count("*"),
-                "null_count": F.count("*") - F.count(column),
-                "empty_count": F.count_if(
-                    F.col(column) == "" if types[column] == "string" else F.lit(False)
-                ),
-            }
+        texts = {column for column, data_type in tables[name].dtypes if data_type == "string"}
+        per_column = (
+            f"""struct(
+                '{name}' AS table_name,
+                '{column}' AS column_name,
+                count(*) AS row_count,
+                count(*) - count({column}) AS null_count,
+                {f"count_if({column} = '')" if column in texts else "0L"} AS empty_count
+            )"""
             for column in SCHEMAS[name].names
-        }
-        return _measure_columns(name, tables[name], measures)
+        )
+        return _one_row_each(tables[name], map(F.expr, per_column))
 
-    return stack(for_each_table(spark, SCHEMAS, completeness).values())
+    return stack(map(completeness, SCHEMAS))
 
 
 def audit_scrubbing(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,7 +71,7 @@ def audit_scrubbing(spark: SparkSession, source: Source) -> DataFrame:
         ("publications", content_of_kind(tables, MUSIC), MUSIC_SCRUBBING),
     )
     return stack(
-        _measure_columns(name, rows, {c: _losses(c, clean(c)) for c, clean in rules.items()})
+        _one_row_each(rows, (_losses(name, text, clean(text)) for text, clean in rules.items()))
         for name, rows, rules in audited
     )
 
@@ -106,47 +107,43 @@ def audit_references(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _measure_columns(
-    table: str, rows: DataFrame, measures: dict[str, dict[str, Column]]
-) -> DataFrame:
-    """One row of aggregates per column, all from a single pass over the table."""
-    per_column = (
-        F.struct(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), *named(own))
-        for column, own in measures.items()
-    )
-    return rows.agg(F.array(*per_column).alias("columns")).select(F.inline("columns"))
+def _one_row_each(rows: DataFrame, summaries: Iterable[Column]) -> DataFrame:
+    """One row per struct of aggregates, all from a single pass over the table."""
+    return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def _losses(column: str, scrubbed: Column) -> dict[str, Column]:
+def _losses(table: str, column: str, scrubbed: Column) -> Column:
     before, after = F.length(column), F.length(scrubbed)
-    return {
-        "value_count": F.count(column),
-        "changed_count": F.count_if(after < before),
-        "emptied_count": F.count_if((after == 0) & (before > 0)),
-        "removed_chars": fill_zero(F.sum(before - after)),
-    }
+    return F.struct(
+        F.lit(table).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.count(column).alias("value_count"),
+        F.count_if(after < before).alias("changed_count"),
+        F.count_if((after == 0) & (before > 0)).alias("emptied_count"),
+        fill_zero(F.sum(before - after)).alias("removed_chars"),
+    )
 
 
 def _foreign_values(tables: Tables) -> DataFrame:
-    values_by_child: dict[str, list[Column]] = {}
+    per_child: dict[str, list[Column]] = {}
     for key_no, (child, column, parent) in enumerate(FOREIGN_KEYS):
         value = F.struct(
             F.lit(key_no).alias("key_no"),
             (F.col("kind") if parent == _CONTENT else F.lit(parent)).alias("parent"),
             F.col(column).cast("bigint").alias("id"),
         )
-        values_by_child.setdefault(child, []).append(value)
+        per_child.setdefault(child, []).append(value)
     return stack(
-        tables[child].select(F.inline(F.array(*values))) for child, values in values_by_child.items()
+        tables[child].select(F.inline(F.array(*values))) for child, values in per_child.items()
     )
 
 
 def _parent_records(tables: Tables) -> DataFrame:
     names = sorted({parent for _, _, parent in FOREIGN_KEYS} - {_CONTENT})
-    parents = [tables[name].select(F.lit(name).alias("parent"), "id", "deleted_at") for name in names]
-    content = all_content(tables).select(F.col("kind").alias("parent"), "id", "deleted_at")
+    parents = [tables[name].withColumn("parent", F.lit(name)) for name in names]
+    parents.append(all_content(tables).withColumn("parent", F.col("kind")))
     return (
-        stack([*parents, content])
+        stack(rows.select("parent", "id", "deleted_at") for rows in parents)
         .groupBy("parent", "id")
         .agg(F.bool_or(F.col("deleted_at").isNotNull()).alias("is_deleted"))
     )

@@ -50,9 +50,9 @@ def content_engagement_trend(
 
     tables = open_tables(spark, source)
     events = tables["engagements"].select(*PIECE, "activity", "updated_at")
-    measures = like_and_view_counts() | {"last_week": rows_in_week(0), "prior_week": rows_in_week(1)}
+    weeks = {"last_week": rows_in_week(0), "prior_week": rows_in_week(1)}
     return (
-        aggregate_per_entity(content_keys(tables), events, PIECE, measures)
+        aggregate_per_entity(content_keys(tables), events, PIECE, like_and_view_counts() | weeks)
         .withColumn("like_rate", F.try_divide("total_like", "view_count"))
         .withColumn("growth", F.try_divide("last_week", "prior_week"))
     )
@@ -74,7 +74,7 @@ def author_engagement(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("total_like").alias("total_like"),
         F.sum("view_count").alias("view_count"),
     )
-    visits = without_null(tables["engagements"], ["content_id", "user_id"]).select(*PIECE, "user_id")
+    visits = without_null(tables["engagements"], ["content_id", "user_id"])
     audiences = (
         lookup(visits, pieces, PIECE, "inner")
         .groupBy("doctor_id", "kind")
@@ -84,7 +84,7 @@ def author_engagement(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def forum_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Every forum's posts, writers and likes, and its most active writer; the lower id wins ties."""
+    """Every forum's posts, writers and likes, and its top writer; the lower id wins a tie."""
     tables = open_tables(spark, source)
     details = ("forum_id", "user_id", "created_at")
     likes = tables["engagements"].where((F.col("kind") == POST) & is_like())

@@ -13,6 +13,7 @@ applied" that become durable together with the rows. Nothing is ever moved or de
 
 import os
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 
@@ -67,11 +68,11 @@ class FolderTable:
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
         return rows.drop("_load").to(schema)
 
-    def days(self) -> set[date | None]:
-        """The days that hold rows, with None for undated rows."""
+    def days(self, min_loads: int = 1) -> set[date | None]:
+        """The days that hold rows of at least so many loads, with None for undated rows."""
         self._require_day_column()
-        labels = {folder.rpartition("=")[2] for folder in self._folders}
-        return {None if label == _UNDATED else date.fromisoformat(label) for label in labels}
+        loads = Counter(map(_day_of_folder, self._folders))
+        return {day for day, count in loads.items() if count >= min_loads}
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists:
@@ -90,7 +91,7 @@ class FolderTable:
         """Replace the named days and no others. A named day without new rows ends up empty."""
         schema = self._schema_to_extend(rows)
         replaced = set(self._on_days(self._folders, days))
-        written = self._write(rows)
+        written = self._write(rows, single_day=len(days) == 1)
         if self._on_days(written, days) != written:
             raise ValueError(f"Some rows for {self.path} lie outside the days being replaced")
         kept = [folder for folder in self._folders if folder not in replaced]
@@ -120,8 +121,8 @@ class FolderTable:
 
     def _on_days(self, folders: list[str], days: Days) -> list[str]:
         self._require_day_column()
-        labels = {_UNDATED if day is None else day.isoformat() for day in days}
-        return [folder for folder in folders if folder.rpartition("=")[2] in labels]
+        wanted = set(days)
+        return [folder for folder in folders if _day_of_folder(folder) in wanted]
 
     def _schema_to_extend(self, rows: DataFrame) -> StructType:
         if not self.exists:
@@ -134,14 +135,12 @@ class FolderTable:
             )
         return self._schema
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        load = f"_load=x{uuid.uuid4().hex}"
-        if self.day_column is None:
-            writer = rows.write
-        else:
+    def _write(self, rows: DataFrame, single_day: bool = False) -> list[str]:
+        if self.day_column is not None and not single_day:
             # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-            writer = rows.hint("rebalance", self.day_column).write.partitionBy(self.day_column)
-        writer.parquet(f"{self.path}/data/{load}")
+            rows = rows.hint("rebalance", self.day_column)
+        load = f"_load={uuid.uuid4()}"
+        rows.write.parquet(f"{self.path}/data/{load}", partitionBy=self.day_column)
         return self._folders_of(load)
 
     def _folders_of(self, load: str) -> list[str]:
@@ -166,7 +165,7 @@ class FolderWarehouse(Mapping[str, DataFrame]):
 
     def __init__(self, spark: SparkSession, path: str | os.PathLike):
         self.spark = spark
-        self._folder = Folder(spark, os.fspath(path))
+        self._folder = Folder(spark, path)
         self.path = self._folder.path
 
     def table(self, name: str, day_column: str | None = None) -> FolderTable:
@@ -197,3 +196,8 @@ def open_warehouse(spark: SparkSession, target: Target) -> FolderWarehouse:
     if isinstance(target, FolderWarehouse):
         return target
     return FolderWarehouse(spark, fresh_folder(spark, "warehouse") if target is None else target)
+
+
+def _day_of_folder(folder: str) -> date | None:
+    label = folder.rpartition("=")[2]
+    return None if label == _UNDATED else date.fromisoformat(label)

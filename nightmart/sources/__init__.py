@@ -20,7 +20,10 @@ def open_source(spark: SparkSession, source: Source) -> Tables:
     """A source's tables as they are. A path stands for the app's tables in a Parquet folder."""
     if isinstance(source, Mapping):
         return source
-    return ParquetFolder(spark, os.fspath(source), include={*SCHEMAS, *OPERATIONAL_TABLES})
+    stacked = ParquetFolder(spark, source, include=SCHEMAS)
+    if "engagements" in stacked:
+        return stacked
+    return ParquetFolder(spark, source, include={*SCHEMAS, *OPERATIONAL_TABLES})
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:

@@ -29,9 +29,12 @@ class Database(Mapping[str, DataFrame]):
     def _names(self) -> list[str]:
         return sorted(n for n in self._discover() if self._include is None or n in self._include)
 
-    def __getitem__(self, name: str) -> DataFrame:
+    def _require(self, name: str) -> None:
         if name not in self._names:
             raise KeyError(f"The source has no table named {name}")
+
+    def __getitem__(self, name: str) -> DataFrame:
+        self._require(name)
         if name not in self._opened:
             self._opened[name] = self._open(name)
         return self._opened[name]

@@ -1,5 +1,6 @@
 """A folder of Parquet tables as a source."""
 
+import os
 from collections.abc import Collection
 from functools import cached_property
 
@@ -16,11 +17,21 @@ class ParquetFolder(Database):
     therefore sees one state of that table, whatever files are delivered later.
     """
 
-    def __init__(self, spark: SparkSession, path: str, include: Collection[str] | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str | os.PathLike, include: Collection[str] | None = None
+    ):
         super().__init__(include)
         self._spark = spark
         self._folder = Folder(spark, path)
         self.path = self._folder.path
+        if not self._folder.exists():
+            raise FileNotFoundError(f"There is no source folder at {self.path}")
+
+    def stream_path(self, name: str) -> str:
+        """What a file stream watches for a table: its folder, or a pattern for its single file."""
+        self._require(name)
+        entry = self._entries[name]
+        return f"{self.path}/" + (entry if self._folder.has_subfolder(entry) else f"{{{entry}}}")
 
     def fingerprints(self) -> dict[str, str]:
         """For each table opened so far, a short text that changes when its files do."""

@@ -1,7 +1,6 @@
 """Steps that count, sum and average."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nightmart.model.consultations import combine_consultation_tallies, consultation_tallies
 from nightmart.model.content import PIECE, like_and_view_counts

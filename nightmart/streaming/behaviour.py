@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import day_of
@@ -10,8 +10,8 @@ from nightmart.model.content import EVENT_DAY, PIECE, is_like, is_view
 from nightmart.operators.joins import join_followers, lookup
 from nightmart.operators.rows import stack, without_null
 from nightmart.operators.timelines import merge_spans
-from nightmart.plans.merge import days_in
 from nightmart.sinks.folder import FolderTable, Target, open_warehouse
+from nightmart.sinks.merge import days_in
 from nightmart.streaming.runner import MicroBatch, Pace, SourceFolder, follow, run_stream
 from nightmart.workspace import cached
 
@@ -97,18 +97,15 @@ def _with_earlier_events(arrivals: DataFrame, seen: FolderTable) -> DataFrame:
 
 def _new_matches(events: DataFrame) -> DataFrame:
     """The distinct pairs among some events, except those that the old events form on their own."""
-    views = events.where(is_view()).select(
-        *_VISIT, F.col("updated_at").alias("viewed_at"), F.col("is_new").alias("is_new_view")
-    )
-    likes = (
-        events.where(is_like())
-        .groupBy(*_VISIT, F.col("updated_at").alias("liked_at"))
-        .agg(F.bool_and("is_new").alias("is_new_like"))
-    )
+
+    def distinct(activity: Column, time: str, is_new: str) -> DataFrame:
+        moments = events.where(activity).groupBy(*_VISIT, F.col("updated_at").alias(time))
+        return moments.agg(F.bool_and("is_new").alias(is_new))
+
+    views = distinct(is_view(), "viewed_at", "is_new_view")
+    likes = distinct(is_like(), "liked_at", "is_new_like")
     return (
         join_followers(views, likes, _VISIT, "viewed_at", "liked_at", LIKE_WINDOW)
-        .groupBy(*_VISIT, "viewed_at", "liked_at")
-        .agg(F.bool_and(F.col("is_new_view") | F.col("is_new_like")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
+        .where(F.col("is_new_view") | F.col("is_new_like"))
+        .select(*_VISIT, "viewed_at", "liked_at")
     )

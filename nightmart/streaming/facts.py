@@ -13,8 +13,8 @@ from nightmart.model.content import PIECE, content_keys, daily_counts
 from nightmart.model.facts import PAYMENT_FACT_COLUMNS
 from nightmart.model.payments import combine_payment_totals, payment_totals
 from nightmart.model.ratings import combine_rating_tallies, mean_rating, rating_tallies
-from nightmart.plans.merge import merge_totals
 from nightmart.sinks.folder import Target, open_warehouse
+from nightmart.sinks.merge import merge_totals
 from nightmart.sources import open_tables
 from nightmart.streaming.runner import MicroBatch, Pace, SourceFolder, follow, run_stream
 

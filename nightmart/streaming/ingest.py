@@ -9,8 +9,8 @@ from nightmart.functions.dates import day_of
 from nightmart.model.moods import mood_labels, with_mood_day
 from nightmart.operators.joins import lookup
 from nightmart.operators.rows import stack
-from nightmart.plans.merge import days_in
 from nightmart.sinks.folder import Target, open_warehouse
+from nightmart.sinks.merge import days_in
 from nightmart.sources import open_tables
 from nightmart.sources.schemas import SCHEMAS
 from nightmart.streaming.runner import MicroBatch, Pace, SourceFolder, follow, run_stream

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightmart.files import Folder
 from nightmart.operators.rows import no_rows
 from nightmart.sinks.folder import FolderTable, Marks
+from nightmart.sources.parquet import ParquetFolder
 from nightmart.sources.schemas import SCHEMAS
 
 SourceFolder = str | os.PathLike
@@ -46,11 +47,12 @@ class MicroBatch:
 
 def follow(spark: SparkSession, source: SourceFolder, name: str, pace: Pace) -> DataFrame:
     """A table of a Parquet folder as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", "true")
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if pace.files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
-    # By default Spark would skip a file that is a week older than the newest one it has seen.
-    return reader.option("maxFileAge", "36500d").parquet(f"{source}/{{{name},{name}.parquet}}")
+    stream = reader.parquet(ParquetFolder(spark, source).stream_path(name))
+    return stream.select(*SCHEMAS[name].names)
 
 
 def run_stream(

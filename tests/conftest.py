@@ -4,8 +4,7 @@ from pathlib import Path
 import pytest
 
 from nightmart.session import build_session
-from nightmart.sources.schemas import SCHEMAS
-from tests.tables import awkward_rows, write_tables
+from tests.tables import awkward_rows, source_with, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +19,7 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -64,4 +64,4 @@ def awkward(tmp_path_factory) -> Path:
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> Path:
     """A source whose tables have no rows."""
-    return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, []))
+    return source_with(tmp_path_factory.mktemp("empty"))

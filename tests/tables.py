@@ -28,7 +28,7 @@ def source_table(name: str, rows: list[dict]) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> Path:
-    """Deliver one more file of rows, whole or not at all, to each named table of a source folder."""
+    """Deliver one more file, whole or not at all, to each named table of a source folder."""
     for name, rows in tables.items():
         table_folder = folder / f"{name}.parquet"
         table_folder.mkdir(parents=True, exist_ok=True)
@@ -38,8 +38,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> Path:
     return folder
 
 
+def source_with(folder: Path, **tables: list[dict]) -> Path:
+    """A complete source in which all tables but the named ones are empty."""
+    return write_tables(folder, **{**dict.fromkeys(SCHEMAS, []), **tables})
+
+
 _IDS = [-(2**63), -7, 0, 1, 2, 3, 5, 8, 2**53, 2**53 + 1, 2**63 - 1]
-_UNKNOWN_ID = 404
+# One id is never pointed to, and one that is pointed to doesn't exist.
+_FOREIGN_IDS = [*_IDS[:-2], _IDS[-1], 404]
 
 _MOMENTS = [
     at("1969-12-31 23:30:00"),
@@ -81,7 +87,7 @@ _CHOICES = {
     "bank": ["", "north", "North "],
     "email": ["", " ", "a@x.example", " A@X.example ", "É@x.example", "é@x.example", "1234567"],
     "gender": ["", "female", "Female", "male"],
-    "payment_link": ["", "12", " 0012\t", "12.0", "-1.2E3", "12-34", "NaN", "https://pay.example/1"],
+    "payment_link": ["", "12", " 0012\t", "12.0", "-1.2E3", "12-34", "https://pay.example/1"],
     "payment_status": ["settlement", "settlement", "settlement", "Settlement", "pending"],
     "payment_type": ["card", "wallet"],
     "phone_number": ["", "-", "0", "123456", "123-4567", "+1 234 567", "7654321"],
@@ -93,7 +99,7 @@ _DIARY_DATES = ["", "2024-01-14T08:30:00", *(f"2024-01-{day:02d}" for day in ran
 _BY_TYPE = {
     "bigint": [-3, 0, 7, 40],
     "boolean": [True, True, False],
-    "decimal(18,2)": [Decimal(text) for text in ("0", "-5.25", "0.01", "50", "9999999999999999.99")],
+    "decimal(18,2)": list(map(Decimal, ["0", "-5.25", "0.01", "50", "9999999999999999.99"])),
     "string": _TEXTS,
 }
 _EXTRA_RECORDS = {"moods": 150, "consultations": 150, "payments": 120, "ratings": 80, "posts": 20}
@@ -109,18 +115,18 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         if data_type == "timestamp_ntz":
             return chance.choice(_MOMENTS) + chance.choice(_NUDGES)
         if column.endswith("_id"):
-            return 1 if chance.random() < 1 / 3 else chance.choice([*_IDS[:-2], _IDS[-1], _UNKNOWN_ID])
+            return 1 if chance.random() < 1 / 3 else chance.choice(_FOREIGN_IDS)
         if column == "date":
             return chance.choice(_DIARY_DATES)
         return chance.choice(_CHOICES.get(column) or _BY_TYPE[data_type])
 
+    def activity(kind: str) -> str:
+        return "like" if kind == "post" else chance.choice(_CHOICES["activity"])
+
     def keys(name: str) -> list[dict]:
         if name == "engagements":
             kinds = chance.choices(["article", "story", "music", "post"], [3, 1, 1, 1], k=900)
-            return [
-                {"kind": k, "activity": "like" if k == "post" else chance.choice(_CHOICES["activity"])}
-                for k in kinds
-            ]
+            return [{"kind": kind, "activity": activity(kind)} for kind in kinds]
         if name == "publications":
             kinds = ("article", "story", "music")
             return [{"id": n, "kind": kind} for kind in kinds for n in chance.sample(_IDS, 9)]

@@ -33,7 +33,8 @@ def test_a_job_that_stores_tables_needs_a_target(capsys):
 def test_a_report_is_saved(spark, small_sample, tmp_path):
     job, saved = "mood_diary_streaks", tmp_path / "streaks"
     main([job, f"--source={small_sample}", "--run-time=2024-01-16T06:00", f"--save-as={saved}"])
-    assert_same_table(spark.read.parquet(str(saved)), run_sql(statement_of(JOBS[job]), small_sample))
+    expected = run_sql(statement_of(JOBS[job]), small_sample)
+    assert_same_table(spark.read.parquet(str(saved)), expected)
 
 
 def test_options_reach_the_job(spark, small_sample, tmp_path):
@@ -48,5 +49,6 @@ def test_options_reach_the_job(spark, small_sample, tmp_path):
 def test_connection_options_come_from_a_file(spark, small_sample, tmp_path):
     url, options = f"jdbc:derby:memory:test_{uuid.uuid4().hex}", tmp_path / "options.json"
     options.write_text(json.dumps({"create": "true"}))
-    main(["dim_forum", f"--source={small_sample}", f"--target={url}", f"--target-options={options}"])
+    target = [f"--target={url}", f"--target-options={options}"]
+    main(["dim_forum", f"--source={small_sample}", *target])
     assert list(JdbcDatabase(spark, Connection(url))) == ["dim_forum"]

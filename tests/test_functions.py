@@ -135,7 +135,8 @@ def test_text_that_is_no_date_fails(spark, either_ansi_mode, value):
 
 def test_only_exact_days_are_strict_days(spark, either_ansi_mode):
     loose = ["2023-02-29", "2024-1-5", " 2024-01-05", "2024-01-05\n", "2024-01-05T00", "0000-01-01"]
-    assert apply(spark, dates.strict_day, ["2024-02-29", *loose]) == [date(2024, 2, 29), *[None] * 6]
+    assert apply(spark, dates.strict_day, loose) == [None] * len(loose)
+    assert apply(spark, dates.strict_day, ["2024-02-29"]) == [date(2024, 2, 29)]
 
 
 def test_clock_time_ignores_daylight_saving(spark):

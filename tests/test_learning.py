@@ -11,18 +11,13 @@ from nightmart.learning.recommendations import recommend_content
 from nightmart.learning.segments import segment_users
 from nightmart.learning.settlement import predict_settlement
 from nightmart.learning.topics import forum_post_topics, unite_clusters
-from nightmart.sources.schemas import SCHEMAS
 from tests.comparison import rows_of, run_sql
-from tests.tables import at, write_tables
+from tests.tables import at, source_with
 
 OLD, RECENT = at("2024-01-08 23:59:59.999999"), at("2024-01-09")
 IS_RECENT = "(created_at IS NULL OR created_at >= TIMESTAMP '2024-01-09')"
 
 
-def source_with(folder, **tables):
-    return write_tables(folder, **{**dict.fromkeys(SCHEMAS, []), **tables})
-
-
 def pieces_per_user(source, period):
     statement = f"""
         SELECT user_id, e.kind, content_id
@@ -71,7 +66,7 @@ def test_recommendations_are_complete_for_a_crawler_and_a_newcomer(spark, tmp_pa
         view = {"kind": "music", "activity": "view", "user_id": user, "updated_at": OLD}
         return [{**view, "content_id": n} for n in ids]
 
-    engagements = [*views(1, range(9000)), *views(2, range(8998)), *views(3, [8999]), *views(None, [1])]
+    engagements = views(1, range(9000)) + views(2, range(8998)) + views(3, [0]) + views(None, [1])
     publications = [{"id": n, "kind": "music"} for n in range(9000)]
     source = source_with(tmp_path, publications=publications, engagements=engagements)
     _, offers = checked_recommendations(spark, source)
@@ -219,7 +214,8 @@ def test_the_most_alike_clusters_are_united():
 
 
 @pytest.mark.parametrize(
-    "job", [recommend_content, route_complaints, predict_settlement, segment_users, forum_post_topics]
+    "job",
+    [recommend_content, route_complaints, predict_settlement, segment_users, forum_post_topics],
 )
 def test_an_empty_source_gives_no_rows(spark, empty, job):
     assert job(spark, empty).isEmpty()

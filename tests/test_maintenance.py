@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from nightmart.clock import ONE_DAY, SAMPLE_RUN_TIME
 from nightmart.plans.backfill import backfill_consultation_facts, backfill_engagement_snapshots
 from nightmart.plans.extract import extract_new_engagements
-from nightmart.plans.history import redo_snapshot, repair_fact, replace_snapshot_day
-from nightmart.plans.merge import merge_payment_batch, upsert, upsert_users
+from nightmart.plans.history import compact_table, redo_snapshot, repair_fact, replace_snapshot_day
+from nightmart.plans.merge import merge_payment_batch, upsert_users
 from nightmart.plans.tables import fact_article_fix, fact_post_fix, fact_transaction_fix
 from nightmart.quality.reconciliation import reconcile_payments
 from nightmart.sinks.folder import FolderWarehouse
+from nightmart.sinks.merge import upsert
 from nightmart.sources import open_tables
 from nightmart.statements import statement_of
 from tests.comparison import assert_same_table, rows_of, run_sql
@@ -84,7 +85,8 @@ def test_one_day_of_a_history_is_swapped(spark, warehouse, day_column):
 
     assert history_after(14, [1]) == [("2024-01-14", 1)]
     assert history_after(15, [1, 2]) == [("2024-01-14", 1), ("2024-01-15", 1), ("2024-01-15", 2)]
-    assert history_after(15, [3]) == history_after(15, [3]) == [("2024-01-14", 1), ("2024-01-15", 3)]
+    for _ in range(2):
+        assert history_after(15, [3]) == [("2024-01-14", 1), ("2024-01-15", 3)]
     assert history_after(14, []) == [("2024-01-15", 3)]
 
 
@@ -99,7 +101,7 @@ def test_a_snapshot_is_redone_after_late_events(spark, warehouse, tmp_path):
 
 
 def test_a_repair_keeps_the_last_load_of_each_day(spark, warehouse):
-    sunday, morning, evening = at("2024-01-14 06:00"), at("2024-01-15 06:00"), at("2024-01-15 18:00")
+    sunday, morning, evening = map(at, ["2024-01-14 06:00", "2024-01-15 06:00", "2024-01-15 18:00"])
     loads = [(1, 3.0, sunday), (1, 4.0, morning), *[(1, None, evening)] * 2, (2, 5.0, sunday)]
     ddl = "doctor_id bigint, avg_rating double, uploaded_at timestamp_ntz"
     warehouse.table("fact").append(frame(spark, ddl, loads))
@@ -111,6 +113,17 @@ def test_a_repair_keeps_the_last_load_of_each_day(spark, warehouse):
         ]
 
 
+@pytest.mark.parametrize(("day_column", "folders"), [("day", 2), (None, 1)])
+def test_compacting_keeps_rows_and_marks(spark, warehouse, day_column, folders):
+    table = warehouse.table("t", day_column)
+    for load, day in enumerate((14, 15, 15, 15)):
+        table.append(frame(spark, "day date, n int", [(date(2024, 1, day), 1)]), {"load": load})
+    compacted = compact_table(spark, "t", warehouse)
+    assert_same_table(compacted, table.read())
+    assert len({file.rpartition("/")[0] for file in compacted.inputFiles()}) == folders
+    assert warehouse.table("t").marks == {"load": 3}
+
+
 def test_a_backfill_replaces_only_the_days_of_its_range(spark, awkward, empty, warehouse):
     days = [date(2024, 1, day) for day in (13, 14, 15)]
     first = backfill_engagement_snapshots(spark, awkward, warehouse, days[0], days[2])

@@ -44,7 +44,7 @@ def test_a_snapshot_counts_the_report_day_for_every_known_piece(spark):
     likes = [(1, FIRST_MOMENT), (1, LAST_MOMENT), (1, at("2024-01-16")), (2, None)]
     likes += [(2, at("2024-01-14 23:59:59.999999")), (99, NOON), (None, NOON)]
     events = [("article", "like", *like) for like in likes]
-    events += [("article", "view", 2, NOON), ("article", "view", 2, NOON), ("story", "like", 3, NOON)]
+    events += [("article", "view", 2, NOON)] * 2 + [("story", "like", 3, NOON)]
     pieces = [("article", 1), ("article", 2), ("article", 2), ("article", 3), ("story", 99)]
     tables = {
         "publications": frame(spark, "kind string, id bigint", pieces),
@@ -132,7 +132,8 @@ def test_ratings_are_averaged_beside_the_latest(spark, time_type):
 @pytest.mark.parametrize("source_type", ["double", "string", "decimal(20,0)"])
 def test_complaint_ids_are_stored_as_integers(spark, small_sample, source_type):
     typed = open_tables(spark, small_sample)["consultations"]
-    loose = {"consultations": typed.withColumn("complaint_id", typed.complaint_id.cast(source_type))}
+    loose_ids = typed.complaint_id.cast(source_type)
+    loose = {"consultations": typed.withColumn("complaint_id", loose_ids)}
     check_inputs(loose, ["dim_consultations"])
     assert_same_table(
         build_table("dim_consultations", loose, RUN_TIME),

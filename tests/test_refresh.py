@@ -117,7 +117,8 @@ def test_a_rerun_without_rows_clears_only_its_run_date(warehouse, tmp_path):
 
 
 def test_single_dimensions_are_replaced_and_single_facts_appended(spark, awkward, warehouse):
-    users, ratings = dim_users(spark, awkward, warehouse), fact_rating_fix(spark, awkward, warehouse)
+    users = dim_users(spark, awkward, warehouse)
+    ratings = fact_rating_fix(spark, awkward, warehouse)
     assert_same_table(dim_users(spark, awkward, warehouse), users)
     history = fact_rating_fix(spark, awkward, warehouse, SAMPLE_RUN_TIME + ONE_DAY)
     assert history.count() == 2 * ratings.count()

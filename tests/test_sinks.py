@@ -61,8 +61,9 @@ def test_creating_a_table_leaves_an_existing_one_alone(spark, any_warehouse):
 def test_a_failed_load_leaves_no_trace(spark, folder, load):
     folder.table("t").replace(spark.range(2), {"load": 1})
     fails_late = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("broken row"))
+    broken = spark.range(100).select(fails_late.alias("id"))
     with pytest.raises(Exception, match="broken row"):
-        getattr(folder.table("t"), load)(spark.range(100).select(fails_late.alias("id")), {"load": 2})
+        getattr(folder.table("t"), load)(broken, {"load": 2})
     assert rows_of(folder["t"]) == [(0,), (1,)]
     assert folder.table("t").marks == {"load": 1}
 

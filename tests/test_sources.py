@@ -52,6 +52,11 @@ def test_a_folder_lists_its_tables_and_nothing_else(spark, tmp_path):
         open_tables(spark, tmp_path)["doctors"]
 
 
+def test_a_missing_source_folder_is_named(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="nowhere"):
+        open_tables(spark, tmp_path / "nowhere")
+
+
 def test_one_error_names_every_schema_problem(spark, small_sample):
     tables = dict(open_tables(spark, small_sample))
     del tables["forums"]
@@ -83,7 +88,7 @@ def test_gaps_in_the_operational_layout_are_not_filled_with_nulls(spark, awkward
         open_tables(spark, tables)
 
 
-def test_an_extract_is_an_unchanged_copy_that_replaces_the_last(spark, small_sample, awkward, tmp_path):
+def test_an_extract_replaces_the_last_by_exact_copies(spark, small_sample, awkward, tmp_path):
     extract_database(spark, small_sample, tmp_path)
     extract_database(spark, awkward, tmp_path)
     source, staged = open_tables(spark, awkward), FolderWarehouse(spark, tmp_path)

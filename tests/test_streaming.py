@@ -98,6 +98,12 @@ def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
     assert facts.stream_doctor_ratings(spark, source, target).first().avg_rating == 4
 
 
+def test_a_stream_takes_values_from_partition_folders(spark, awkward, tmp_path):
+    log = spark.read.parquet(str(awkward / "engagements.parquet"))
+    log.write.partitionBy("kind").parquet(str(tmp_path / "engagements"))
+    assert_same_table(ingest.stream_engagement_dedupe(spark, tmp_path), log.distinct())
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tmp_path):
     source = write_tables(tmp_path / "source", ratings=[])
     target = FolderWarehouse(spark, tmp_path / "target")
