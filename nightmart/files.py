@@ -37,13 +37,15 @@ class Folder:
         return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
 
     def fingerprint(self, name: str) -> str:
-        """A short text that changes when files under ``name`` are added, removed or rewritten."""
+        """A short text that tells apart different states of a file or subfolder.
+
+        A subfolder's own time of change is left out, because object stores make one up.
+        """
+        status = self._system.getFileStatus(self._child(name))
+        if status.isFile():
+            return f"{status.getLen()} bytes, changed at {status.getModificationTime()}"
         contents = self._system.getContentSummary(self._child(name))
-        newest = max(
-            (item.getModificationTime() for item in self._system.listStatus(self._child(name))),
-            default=0,
-        )
-        return f"{contents.getFileCount()} files, {contents.getLength()} bytes, changed {newest}"
+        return f"{contents.getLength()} bytes in {contents.getFileCount()} files"
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))

@@ -22,8 +22,9 @@ from nightmart.operators.timelines import successive_values
 from nightmart.sources import Source, Tables, open_tables
 from nightmart.workspace import materialize
 
-# Two pieces are neighbours if users discover one right after the other, within this time.
+# A piece's neighbours are those that users most often discover right before or after it.
 DISCOVERY_GAP = timedelta(hours=1)
+FEWEST_STEPS = 2
 NEIGHBOURS_PER_PIECE = 4
 # Added to a piece's audience, so that a few chance steps don't make a strong neighbour.
 AUDIENCE_PRIOR = 20
@@ -88,7 +89,8 @@ def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
     counts = steps.select(F.inline(F.array(*both_ways))).groupBy("rank", "neighbour").count()
     order = [F.desc("count"), F.asc("neighbour")]
-    strongest = top_per_group(counts, ["rank"], order, NEIGHBOURS_PER_PIECE)
+    repeated = counts.where(F.col("count") >= FEWEST_STEPS)
+    strongest = top_per_group(repeated, ["rank"], order, NEIGHBOURS_PER_PIECE)
     strength = F.col("count") / (F.col("audience") + AUDIENCE_PRIOR)
     return strongest.join(catalogue, "rank").select("rank", "neighbour", strength.alias("strength"))
 

@@ -62,7 +62,7 @@ def top_per_group(
     """The first ``size`` rows of every group, with their ``place`` counted from 1.
 
     Spark applies the limit in every task before the shuffle, so a large group costs no more there
-    than a small one.
+    than a small one. Its sort is fastest with the most varied key first.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)

@@ -45,7 +45,8 @@ def most_similar_sets(
     sized = lookup(lookup(candidates, sizes, _SET), sizes.toDF(*_OTHER, "other_size"), _OTHER)
     either = F.col("set_size") + F.col("other_size") - F.col("shared")
     scored = sized.withColumn("similarity", F.col("shared") / either)
-    nearest = top_per_group(scored, _SET, [F.desc("similarity"), F.asc("other_id")], size)
+    order = [F.desc("similarity"), F.asc("other_id")]
+    nearest = top_per_group(scored, ["set_id", "family"], order, size)
     return nearest.select(*_SET, "place", "other_id", "shared", "similarity")
 
 

@@ -30,7 +30,7 @@ def top_content_daily(spark: SparkSession, source: Source, size: int = 10) -> Da
     counts = daily_counts(tables["engagements"], content_keys(tables))
     order = [F.desc("total_like"), F.desc("view_count"), F.asc("content_id")]
     return (
-        top_per_group(counts, ["kind", "report_day"], order, size)
+        top_per_group(counts, ["report_day", "kind"], order, size)
         .join(published_pieces(tables, "title"), PIECE, "left")
         .select("kind", "report_day", "place", "content_id", "title", "total_like", "view_count")
     )

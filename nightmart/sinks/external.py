@@ -1,18 +1,20 @@
 """Warehouses that other systems manage: a Spark catalog namespace or a JDBC database.
 
-They take the same loads as a warehouse folder. Whether a failed load leaves a table untouched is
-up to the system behind them.
+They take the same loads as a warehouse folder. Whether a load that breaks off midway leaves a
+table untouched is up to the system behind them.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightmart.operators.rows import no_rows
 from nightmart.sinks.routing import check_table_name
-from nightmart.sources.jdbc import Connection, scan_table
+from nightmart.sources.jdbc import Connection, scan_table, shifting_zone, zoneless_columns
+from nightmart.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -27,7 +29,8 @@ class ExternalTable:
         self.save(no_rows(self.spark, schema), "ignore")
 
     def replace(self, rows: DataFrame) -> None:
-        self.save(rows, "overwrite")
+        """Spark drops the table before it computes a row, so compute and store the rows first."""
+        self.save(materialize(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
         self.save(rows, "append")
@@ -64,8 +67,17 @@ class JdbcWarehouse:
         properties = {"numPartitions": str(self.shares), **connection.properties}
 
         def save(rows: DataFrame, mode: str) -> None:
+            if zone := shifting_zone(self.spark, connection):
+                rows = _offset_shift(rows, zone)
             rows.write.jdbc(connection.url, connection.quote(name), mode, properties)
 
         return ExternalTable(
             self.spark, save, lambda: scan_table(self.spark, connection, name, self.shares)
         )
+
+
+def _offset_shift(rows: DataFrame, zone: str) -> DataFrame:
+    """Move timestamps against the shift that they get on their way to the database."""
+    here, utc = F.lit(zone), F.lit("UTC")
+    times = zoneless_columns(rows.schema)
+    return rows.withColumns({name: F.convert_timezone(here, utc, name) for name in times})

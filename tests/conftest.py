@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from nightmart.clock import ONE_DAY, SAMPLE_RUN_TIME
 from nightmart.plans.backfill import backfill_consultation_facts, backfill_engagement_snapshots
-from nightmart.plans.extract import extract_new_engagements
+from nightmart.plans.extract import engagement_log, extract_new_engagements, stage_increment
 from nightmart.plans.history import compact_table, redo_snapshot, repair_fact, replace_snapshot_day
 from nightmart.plans.merge import merge_payment_batch, upsert_users
 from nightmart.plans.tables import fact_article_fix, fact_post_fix, fact_transaction_fix
@@ -27,9 +27,11 @@ def warehouse(spark, tmp_path):
 
 
 def test_increments_add_up_to_the_log_and_can_feed_the_daily_job(spark, awkward, warehouse):
-    for until in (at("2024-01-09"), at("2024-01-15"), at("2024-01-09"), None, None):
-        log = extract_new_engagements(spark, awkward, warehouse.path, until)
-    tables = open_tables(spark, awkward)
+    for run_time in (at("2024-01-09"), at("2024-01-15"), at("2024-01-09")):
+        extract_new_engagements(spark, awkward, warehouse.path, run_time)
+    tables, staged = open_tables(spark, awkward), engagement_log(warehouse)
+    assert [stage_increment(tables["engagements"], staged, None) for _ in range(2)] == [True, False]
+    log = staged.read()
     assert_same_table(log.select(*tables["engagements"].columns), tables["engagements"])
     assert warehouse.table("engagements").marks["increment"] == 3
     snapshot = fact_article_fix(spark, {"publications": tables["publications"], "engagements": log})

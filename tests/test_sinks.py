@@ -68,6 +68,14 @@ def test_a_failed_load_leaves_no_trace(spark, folder, load):
     assert folder.table("t").marks == {"load": 1}
 
 
+def test_a_broken_row_never_costs_the_table_it_was_to_replace(spark, any_warehouse):
+    any_warehouse.table("t").replace(spark.range(1))
+    broken = spark.range(1).select(F.raise_error("broken row").cast("bigint").alias("id"))
+    with pytest.raises(Exception, match="broken row"):
+        any_warehouse.table("t").replace(broken)
+    assert rows_of(any_warehouse.table("t").read()) == [(0,)]
+
+
 def test_a_table_can_be_replaced_by_rows_derived_from_it(spark, folder):
     folder.table("t").replace(spark.range(2))
     before = folder["t"]

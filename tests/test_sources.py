@@ -121,6 +121,24 @@ def test_shares_are_balanced_whatever_the_gaps(spark, database, spacing):
     assert max(sizes) <= 1.5 * len(ids) / 6
 
 
+@pytest.fixture(params=["UTC", "Asia/Tokyo", "America/New_York"])
+def any_jvm_zone(request, spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone(request.param))
+    yield
+    zones.setDefault(before)
+
+
+def test_timestamps_do_not_shift_in_either_direction(spark, database, any_jvm_zone):
+    texts = ["2023-11-05 01:30:00.5", "2023-11-05 05:30:00.5", "2024-01-15 23:59:59.999999"]
+    rows = frame(spark, "moment timestamp_ntz", [*((at(text),) for text in texts), (None,)])
+    JdbcWarehouse(spark, database).table("times").replace(rows)
+    as_stored = '(SELECT CAST("moment" AS VARCHAR(40)) AS written FROM "times") t'
+    assert [text for (text,) in rows_of(spark.read.jdbc(database.url, as_stored))] == [*texts, None]
+    assert_same_table(scan_table(spark, database, "times"), rows)
+
+
 def test_the_tables_of_a_database_are_discovered(spark, database):
     target = JdbcWarehouse(spark, database)
     target.table("labels").replace(frame(spark, "label string", [("",), (None,), ("a ",)]))
