@@ -1,14 +1,16 @@
 """Exact nearest neighbours among sets, by Jaccard similarity.
 
-Two sets are compared only if they share a member. Listing such pairs costs the square of each
+Two sets are compared only if they share a member. Counting such overlaps costs the square of each
 member's number of sets, which is fine for ordinary members and hopeless for a *hub*, such as a
-crawler that belongs to every set. Hubs still count in full, but by another route:
+crawler that belongs to every set. Hubs still count in full, but their pairs are never formed:
 
 * Sets with the same hubs form a *class*, and shared hubs are counted between classes, not sets.
 * Among sets that share only hubs with a given set, and equally many, the smallest are the most
   similar. So only the few smallest sets of each class can be anyone's nearest by hubs alone.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,21 +26,26 @@ _PAIR = ["family", "set_id", "other_id"]
 
 
 def most_similar_sets(
-    memberships: DataFrame, size: int, min_shared: int, hub_degree: int = 256
+    memberships: DataFrame,
+    size: int,
+    min_shared: int,
+    hub_degree: int | None = None,
+    tile: int = 256,
 ) -> DataFrame:
     """For each set, the ``size`` most similar of its family that share ``min_shared`` members.
 
-    ``memberships`` has distinct, non-null rows of ``family``, ``set_id`` and ``member``. A member
-    of more than ``hub_degree`` sets is a hub; that threshold affects only the cost. The lower id
-    wins a tie. Returns ``family``, ``set_id``, ``place``, ``other_id``, ``shared``, ``similarity``.
+    ``memberships`` has distinct, non-null rows of ``family``, ``set_id`` and ``member``. Returns
+    ``family``, ``set_id``, ``place``, ``other_id``, ``shared`` and ``similarity``; the lower id
+    wins a tie. A member of more than ``hub_degree`` sets is a hub: by default, one whose pairs
+    alone would outnumber the input. That threshold and ``tile`` affect only the cost.
     """
     memberships = materialize(_with_degree(memberships))
+    hub_degree = hub_degree or max(tile, math.isqrt(memberships.count()))
     sizes = memberships.groupBy(*_SET).agg(F.count("*").alias("set_size"))
-    degree = F.col("degree")
-    pairs = _shared_members(memberships.where(degree.between(2, hub_degree)))
-    of_hubs = memberships.where(degree > hub_degree).drop("degree")
+    pairs = _shared_members(memberships.where(F.col("degree").between(2, hub_degree)), tile)
+    of_hubs = memberships.where(F.col("degree") > hub_degree).drop("degree")
     if not of_hubs.isEmpty():
-        pairs = _add_shared_hubs(pairs, of_hubs, sizes, size, min_shared, hub_degree)
+        pairs = _add_shared_hubs(pairs, of_hubs, sizes, size, min_shared, tile)
 
     is_other = F.col("set_id") != F.col("other_id")
     candidates = pairs.where(is_other & (F.col("shared") >= min_shared))
@@ -52,45 +59,33 @@ def most_similar_sets(
 
 def _with_degree(memberships: DataFrame) -> DataFrame:
     degrees = memberships.groupBy(*_MEMBER).agg(F.count("*").alias("degree"))
-    return lookup(memberships, degrees, _MEMBER)
-
-
-def _shared_members(memberships: DataFrame) -> DataFrame:
-    """Count shared members per pair of sets, in both directions, for members of bounded degree."""
-    one_way = (
-        memberships.groupBy(*_MEMBER)
-        .agg(F.collect_list("set_id").alias("sets"))
-        .select("family", F.explode("sets").alias("low"), "sets")
-        .select("family", "low", F.explode("sets").alias("high"))
-        .where(F.col("low") < F.col("high"))
-        .groupBy("family", "low", "high")
-        .agg(F.count("*").alias("shared"))
-    )
-    directions = (
-        F.struct(F.col(one).alias("set_id"), F.col(other).alias("other_id"))
-        for one, other in (("low", "high"), ("high", "low"))
-    )
-    return one_way.select("family", F.inline(F.array(*directions)), "shared")
+    return lookup(memberships, degrees, ["member", "family"])
 
 
-def _shared_members_tiled(memberships: DataFrame, tile: int) -> DataFrame:
-    """Count shared members per pair of sets, a set with itself included, for any degree.
+def _shared_members(memberships: DataFrame, tile: int) -> DataFrame:
+    """Count the members that two sets share, in both directions and for a set with itself.
 
     A member's sets are dealt into blocks of about ``tile``, and each pair of blocks is a join key
-    of its own, so no task does more than a tile's square for one key.
+    of its own. So the work for one key is bounded, and a busy member spreads over many tasks.
     """
     blocks = F.ceil(F.col("degree") / tile)
-    dealt = _with_degree(memberships).select(
+    dealt = memberships.select(
         *_MEMBER,
-        "set_id",
-        F.pmod(F.xxhash64("set_id"), blocks).alias("own_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other_block"),
+        F.col("set_id").alias("low"),
+        F.pmod(F.xxhash64("set_id"), blocks).alias("low_block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("high_block"),
     )
-    mirrored = dealt.toDF(*_MEMBER, "other_id", "other_block", "own_block")
+    # A broadcast would leave all tiles of a member in the task that read it.
+    mirrored = dealt.toDF(*_MEMBER, "high", "high_block", "low_block").hint("merge")
+    low, high = F.col("low"), F.col("high")
     return (
-        dealt.join(mirrored.hint("merge"), [*_MEMBER, "own_block", "other_block"])
-        .groupBy(*_PAIR)
+        dealt.join(mirrored, ["member", "family", "low_block", "high_block"])
+        .where(low <= high)
+        .groupBy("family", "low", "high")
         .agg(F.count("*").alias("shared"))
+        .withColumn("set_id", F.explode(F.array_distinct(F.array(low, high))))
+        .withColumn("other_id", F.when(F.col("set_id") == low, high).otherwise(low))
+        .select(*_PAIR, "shared")
     )
 
 
@@ -101,25 +96,28 @@ def _add_shared_hubs(
     classes = materialize(_classes(of_hubs).join(sizes, _SET))
     class_of_set = classes.select(*_SET, "class_id")
     founders = classes.where(F.col("set_id") == F.col("class_id")).select(*_SET)
-    class_pairs = _shared_members_tiled(lookup(of_hubs, founders, _SET, "semi"), tile).toDF(
+    hubs_of_class = materialize(lookup(of_hubs, founders, _SET, "semi"))
+    class_pairs = materialize(_shared_members(_with_degree(hubs_of_class), tile)).toDF(
         "family", "class_id", "other_class", "shared_hubs"
     )
 
     classified = lookup(
         lookup(pairs, class_of_set, _SET), class_of_set.toDF(*_OTHER, "other_class"), _OTHER
     )
-    completed = lookup(classified, class_pairs, ["family", "class_id", "other_class"]).select(
-        *_PAIR, (F.col("shared") + fill_zero("shared_hubs")).alias("shared")
+    completed = (
+        lookup(classified, class_pairs, ["family", "class_id", "other_class"])
+        .select(*_PAIR, (F.col("shared") + fill_zero("shared_hubs")).alias("shared"))
+        .where(F.col("shared") >= min_shared)
     )
 
     # One more than is needed, since a set can be among the smallest of its own class.
     smallest_first, needed = [F.asc("set_size"), F.asc("other_id")], size + 1
     others = classes.withColumnsRenamed({"set_id": "other_id", "class_id": "other_class"})
-    smallest = top_per_group(others, ["family", "other_class"], smallest_first, needed)
+    smallest = top_per_group(others, ["other_class", "family"], smallest_first, needed)
     close_classes = class_pairs.where(F.col("shared_hubs") >= min_shared)
     offers = top_per_group(
         lookup(close_classes, smallest.drop("place"), ["family", "other_class"], "inner"),
-        ["family", "class_id", "shared_hubs"],
+        ["class_id", "family", "shared_hubs"],
         smallest_first,
         needed,
     )

@@ -6,6 +6,9 @@ import pytest
 from nightmart.session import build_session
 from tests.tables import awkward_rows, source_with, write_tables
 
+# On tiny tables the JVM would spend more time optimising code than running it.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": f"{QUICK_START} -Dderby.system.home={scratch}",
             "spark.driver.memory": "4g",
             "spark.log.level": "OFF",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",

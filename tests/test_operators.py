@@ -191,8 +191,8 @@ def test_page_rank_matches_the_power_method(spark):
     assert [score for _, score in rows_of(ranked)] == pytest.approx(scores, rel=1e-12)
 
 
-@pytest.mark.parametrize("hub_degree", [1000, 20, 4])
-def test_similar_sets_are_exact_whoever_counts_as_a_hub(spark, hub_degree):
+@pytest.mark.parametrize(("hub_degree", "tile"), [(None, 256), (None, 3), (1000, 8), (4, 4)])
+def test_similar_sets_are_exact_whoever_counts_as_a_hub(spark, hub_degree, tile):
     chance, sets = random.Random(7), defaultdict(set)
     for family in "ab":
         for member, degree in enumerate([60, 55, 30, 25, *chance.choices(range(1, 8), k=40)]):
@@ -211,4 +211,11 @@ def test_similar_sets_are_exact_whoever_counts_as_a_hub(spark, hub_degree):
 
     rows = [(*key, member) for key, members in sets.items() for member in members]
     memberships = frame(spark, "family string, set_id bigint, member bigint", rows)
-    assert rows_of(most_similar_sets(memberships, 3, 2, hub_degree)) == expected
+    assert rows_of(most_similar_sets(memberships, 3, 2, hub_degree, tile)) == expected
+
+
+def test_members_of_every_set_count_without_forming_their_pairs(spark):
+    sets = 200_000
+    memberships = spark.range(2 * sets).selectExpr("'a' family", "id div 2 set_id", "id % 2 member")
+    nearest = most_similar_sets(memberships, 1, 2).groupBy("other_id", "shared", "similarity")
+    assert rows_of(nearest.count()) == [(0, 2, 1.0, sets - 1), (1, 2, 1.0, 1)]
