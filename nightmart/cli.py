@@ -18,13 +18,15 @@ from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
 from nightmart.sinks.folder import FolderWarehouse
 from nightmart.sources import Source
 from nightmart.sources.catalog import CatalogDatabase
-from nightmart.sources.jdbc import Connection, JdbcDatabase
+from nightmart.sources.jdbc import DEFAULT_SHARES, Connection, JdbcDatabase
 from nightmart.streaming.runner import Pace
 
 _CATALOG = "catalog:"
 _JDBC = "jdbc:"
 _WAREHOUSE = "warehouse:"
 
+_ROWS_SHOWN = 40
+
 _READERS = {
     datetime: datetime.fromisoformat,
     date: date.fromisoformat,
@@ -52,7 +54,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     result = job(spark, **options)
     if save_as is None:
-        result.show(truncate=40)
+        result.show(_ROWS_SHOWN, truncate=40)
     else:
         result.write.parquet(save_as)
 
@@ -102,7 +104,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _source(spark: SparkSession, address: str, options_file: Path | None) -> Source:
     if address.startswith(_JDBC):
-        return JdbcDatabase(spark, _connection(address, options_file))
+        return JdbcDatabase(spark, *_jdbc_access(address, options_file))
     if address.startswith(_CATALOG):
         return CatalogDatabase(spark, address.removeprefix(_CATALOG))
     if address.startswith(_WAREHOUSE):
@@ -112,12 +114,14 @@ def _source(spark: SparkSession, address: str, options_file: Path | None) -> Sou
 
 def _target(spark: SparkSession, address: str, options_file: Path | None) -> AnyTarget:
     if address.startswith(_JDBC):
-        return JdbcWarehouse(spark, _connection(address, options_file))
+        return JdbcWarehouse(spark, *_jdbc_access(address, options_file))
     if address.startswith(_CATALOG):
         return CatalogWarehouse(spark, address.removeprefix(_CATALOG))
     return address
 
 
-def _connection(url: str, options_file: Path | None) -> Connection:
-    """Logins come from a file, which keeps them out of process lists and shell history."""
-    return Connection(url, {} if options_file is None else json.loads(options_file.read_text()))
+def _jdbc_access(url: str, options_file: Path | None) -> tuple[Connection, int]:
+    """A connection and its shares per table. A file keeps the login out of the process list."""
+    options = {} if options_file is None else json.loads(options_file.read_text())
+    shares = int(options.pop("numPartitions", DEFAULT_SHARES))
+    return Connection(url, {name: str(value) for name, value in options.items()}), shares

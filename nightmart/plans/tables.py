@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightmart.clock import SAMPLE_RUN_TIME
 from nightmart.model.star import build_table, check_inputs
 from nightmart.sinks import AnyTarget, open_target
-from nightmart.sinks.routing import load_table
+from nightmart.sinks.routing import load_tables
 from nightmart.sources import Source, open_tables
 
 
@@ -20,11 +20,16 @@ def refresh_table(
     source: Source,
     target: AnyTarget = None,
     run_time: datetime = SAMPLE_RUN_TIME,
+    by_run_date: bool = False,
 ) -> DataFrame:
-    """Build one table of the star schema, and replace it or append to it as its name demands."""
+    """Build one table of the star schema, and replace it or append to it as its name demands.
+
+    A fact that is stored ``by_run_date`` can be loaded again without doubling that date's rows.
+    """
     tables = open_tables(spark, source)
     check_inputs(tables, [name])
-    return load_table(open_target(spark, target), name, build_table(name, tables, run_time)).read()
+    rows, run_date = build_table(name, tables, run_time), run_time.date() if by_run_date else None
+    return load_tables(open_target(spark, target), {name: rows}, run_date)[name].read()
 
 
 def dim_users(spark: SparkSession, source: Source, target: AnyTarget = None) -> DataFrame:

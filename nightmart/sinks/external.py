@@ -1,83 +1,117 @@
 """Warehouses that other systems manage: a Spark catalog namespace or a JDBC database.
 
-They take the same loads as a warehouse folder. Whether a load that breaks off midway leaves a
-table untouched is up to the system behind them.
+Whether a load that breaks off midway leaves a table untouched is up to the system behind them.
+Spark clears a table before it computes the rows that replace it, so those rows are stored first;
+a bad row then fails the job while the table is still whole.
 """
 
-from collections.abc import Callable
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from nightmart.functions.dates import day_literal
 from nightmart.operators.rows import no_rows
 from nightmart.sinks.routing import check_table_name
-from nightmart.sources.jdbc import Connection, scan_table, shifting_zone, zoneless_columns
+from nightmart.sources.jdbc import (
+    DEFAULT_SHARES,
+    Connection,
+    scan_table,
+    shifting_zone,
+    zoneless_columns,
+)
 from nightmart.workspace import materialize
 
 
 @dataclass(frozen=True)
-class ExternalTable:
-    """A table that is written through one of Spark's save modes."""
+class CatalogTable:
+    """A table of a Spark catalog, partitioned by ``day_column`` if it has one."""
 
     spark: SparkSession
-    save: Callable[[DataFrame, str], None]
-    read: Callable[[], DataFrame]
+    name: str
+    format: str | None
+    day_column: str | None
+
+    def read(self) -> DataFrame:
+        return self.spark.table(self.name)
 
     def create_if_absent(self, schema: StructType) -> None:
-        self.save(no_rows(self.spark, schema), "ignore")
+        self._save(no_rows(self.spark, schema), "ignore")
 
     def replace(self, rows: DataFrame) -> None:
-        """Spark drops the table before it computes a row, so compute and store the rows first."""
-        self.save(materialize(rows), "overwrite")
+        self._save(materialize(rows), "overwrite")
 
     def append(self, rows: DataFrame) -> None:
-        self.save(rows, "append")
+        self._save(rows, "append")
+
+    def replace_days(self, rows: DataFrame, days: Collection[date]) -> None:
+        """Overwrite each named partition. A dynamic overwrite would keep days that get no rows."""
+        self.create_if_absent(rows.schema)
+        rows, columns = materialize(rows), self.read().drop(self.day_column).columns
+        for day in days:
+            partition = f"{self.name} PARTITION (`{self.day_column}` = '{day.isoformat()}')"
+            fresh = rows.where(F.col(self.day_column) == day_literal(day)).select(*columns)
+            self.spark.sql(f"INSERT OVERWRITE {partition} SELECT * FROM {{fresh}}", fresh=fresh)
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        rows.write.saveAsTable(self.name, self.format, mode, partitionBy=self.day_column)
 
 
 @dataclass(frozen=True)
 class CatalogWarehouse:
-    """An existing namespace of a Spark catalog, in any table format installed on the cluster."""
+    """An existing namespace of a Spark catalog, in the session's table format or the one given."""
 
     spark: SparkSession
     namespace: str
-    format: str = "parquet"
+    format: str | None = None
 
-    def table(self, name: str) -> ExternalTable:
+    def table(self, name: str, day_column: str | None = None) -> CatalogTable:
         check_table_name(name)
-        qualified = f"{self.namespace}.`{name}`"
-
-        def save(rows: DataFrame, mode: str) -> None:
-            rows.write.format(self.format).mode(mode).saveAsTable(qualified)
-
-        return ExternalTable(self.spark, save, lambda: self.spark.table(qualified))
+        return CatalogTable(self.spark, f"{self.namespace}.`{name}`", self.format, day_column)
 
 
 @dataclass(frozen=True)
-class JdbcWarehouse:
-    """A relational database, with at most ``shares`` connections at a time for each table."""
+class JdbcTable:
+    """A table of a relational database. Spark's connector can't replace only a part of it."""
 
     spark: SparkSession
     connection: Connection
-    shares: int = 8
+    name: str
+    shares: int
 
-    def table(self, name: str) -> ExternalTable:
-        connection = self.connection
-        properties = {"numPartitions": str(self.shares), **connection.properties}
+    def read(self) -> DataFrame:
+        return scan_table(self.spark, self.connection, self.name, self.shares)
 
-        def save(rows: DataFrame, mode: str) -> None:
-            if zone := shifting_zone(self.spark, connection):
-                rows = _offset_shift(rows, zone)
-            rows.write.jdbc(connection.url, connection.quote(name), mode, properties)
+    def create_if_absent(self, schema: StructType) -> None:
+        self._save(no_rows(self.spark, schema), "ignore")
 
-        return ExternalTable(
-            self.spark, save, lambda: scan_table(self.spark, connection, name, self.shares)
-        )
+    def replace(self, rows: DataFrame) -> None:
+        self._save(materialize(rows), "overwrite")
 
+    def append(self, rows: DataFrame) -> None:
+        self._save(rows, "append")
+
+    def _save(self, rows: DataFrame, mode: str) -> None:
+        if zone := shifting_zone(self.spark, self.connection):
+            # Move timestamps against the shift that they get on their way to the database.
+            here, utc, times = F.lit(zone), F.lit("UTC"), zoneless_columns(rows.schema)
+            rows = rows.withColumns({name: F.convert_timezone(here, utc, name) for name in times})
+        properties = {**self.connection.properties, "numPartitions": str(self.shares)}
+        rows.write.jdbc(self.connection.url, self.connection.quote(self.name), mode, properties)
+
+
+@dataclass(frozen=True)
+class JdbcWarehouse:
+    """A relational database, with at most ``shares`` connections at a time for each table."""
+
+    spark: SparkSession
+    connection: Connection
+    shares: int = DEFAULT_SHARES
 
-def _offset_shift(rows: DataFrame, zone: str) -> DataFrame:
-    """Move timestamps against the shift that they get on their way to the database."""
-    here, utc = F.lit(zone), F.lit("UTC")
-    times = zoneless_columns(rows.schema)
-    return rows.withColumns({name: F.convert_timezone(here, utc, name) for name in times})
+    def table(self, name: str, day_column: str | None = None) -> JdbcTable:
+        if day_column is not None:
+            raise ValueError(f"A JDBC target can't store {name} by {day_column}")
+        return JdbcTable(self.spark, self.connection, name, self.shares)

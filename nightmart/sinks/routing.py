@@ -1,20 +1,30 @@
 """Load a set of named tables, choosing between replace and append by the name."""
 
+import logging
 import re
 from collections.abc import Mapping
+from datetime import date
 from typing import Literal, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from nightmart.functions.dates import day_literal
 from nightmart.parallel import for_each_table
 
+logger = logging.getLogger(__name__)
+
 # Tables whose name starts with this prefix, in exactly this case, keep their history.
 FACT_PREFIX = "fact_"
 
+RUN_DATE = "run_date"
+
 
 class Table(Protocol):
-    """A load target. Each load creates it if absent and returns only once it is committed."""
+    """A load target. Each load creates it if absent and returns only once it is committed.
+
+    A table that was opened with a day column also has ``replace_days(rows, days)``.
+    """
 
     def create_if_absent(self, schema: StructType) -> None: ...
 
@@ -31,7 +41,7 @@ class Warehouse(Protocol):
 
     spark: SparkSession
 
-    def table(self, name: str) -> Table: ...
+    def table(self, name: str, day_column: str | None = None) -> Table: ...
 
 
 def load_mode(name: str) -> Literal["append", "replace"]:
@@ -39,21 +49,33 @@ def load_mode(name: str) -> Literal["append", "replace"]:
     return "append" if name.startswith(FACT_PREFIX) else "replace"
 
 
-def load_table(warehouse: Warehouse, name: str, rows: DataFrame) -> Table:
-    """Load one table in the mode that its name calls for."""
-    table = warehouse.table(name)
-    if load_mode(name) == "append":
-        table.append(rows)
-    else:
-        table.replace(rows)
-    return table
+def load_tables(
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], run_date: date | None = None, **options
+) -> dict[str, Table]:
+    """Load tables side by side, each in the mode of its name, and return once all are committed.
+
+    With ``run_date``, facts gain that column, and the rows replace those of an earlier load of the
+    same date instead of adding to them. ``options``, such as ``marks``, go to every single load.
+    """
+
+    def is_dated(name: str) -> bool:
+        return run_date is not None and load_mode(name) == "append"
+
+    targets = {name: warehouse.table(name, RUN_DATE if is_dated(name) else None) for name in tables}
 
+    def load(name: str) -> None:
+        target, rows = targets[name], tables[name]
+        if is_dated(name):
+            dated = rows.withColumn(RUN_DATE, day_literal(run_date))
+            target.replace_days(dated, [run_date], **options)
+        elif load_mode(name) == "append":
+            target.append(rows, **options)
+        else:
+            target.replace(rows, **options)
+        logger.info("Loaded %s", name)
 
-def load_tables(warehouse: Warehouse, tables: Mapping[str, DataFrame]) -> dict[str, Table]:
-    """Load several tables side by side, and return once every one of them is committed."""
-    return for_each_table(
-        warehouse.spark, tables, lambda name: load_table(warehouse, name, tables[name])
-    )
+    for_each_table(warehouse.spark, tables, load)
+    return targets
 
 
 def check_table_name(name: str) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.operators.rows import stack
-from nightmart.sources.schemas import SchemaError
+from nightmart.sources.schemas import SCHEMAS, SchemaError
 
 # Each operational table of publications: its kind, and the columns that only some kinds have.
 PUBLICATION_TABLES = {
@@ -51,7 +51,7 @@ def stacked_layout(tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
         for name, (kind, activity) in ENGAGEMENT_TABLES.items()
     )
     return {
-        **{name: tables[name] for name in tables if name not in OPERATIONAL_TABLES},
+        **{name: tables[name] for name in SCHEMAS if name in tables},
         "publications": publications,
         "engagements": engagements,
         "payments": tables[PAYMENT_TABLE],

@@ -48,7 +48,7 @@ def test_options_reach_the_job(spark, small_sample, tmp_path):
 
 def test_connection_options_come_from_a_file(spark, small_sample, tmp_path):
     url, options = f"jdbc:derby:memory:test_{uuid.uuid4().hex}", tmp_path / "options.json"
-    options.write_text(json.dumps({"create": "true"}))
+    options.write_text(json.dumps({"create": True, "numPartitions": 2}))
     target = [f"--target={url}", f"--target-options={options}"]
     main(["dim_forum", f"--source={small_sample}", *target])
     assert list(JdbcDatabase(spark, Connection(url))) == ["dim_forum"]

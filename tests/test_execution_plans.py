@@ -12,6 +12,7 @@ from nightmart.model.facts import FACTS
 from nightmart.model.star import build_table
 from nightmart.operators.joins import lookup
 from nightmart.plans.extract import extract_new_engagements
+from nightmart.plans.refresh import build_tables
 from nightmart.reports import content, estimates, moods, practice, users
 from nightmart.sources import open_tables
 
@@ -68,6 +69,12 @@ def test_a_snapshot_reads_one_day_of_a_staged_log(spark, plan_of, tables, awkwar
     assert re.search(rf"PartitionFilters: \[[^]]*>= {day}[^]]*<= {day}", plan)
 
 
+def test_the_snapshots_of_a_run_share_one_scan_of_the_log(spark, tables):
+    log_files = set(tables["engagements"].inputFiles())
+    for rows in build_tables(spark, tables, SAMPLE_RUN_TIME).values():
+        assert log_files.isdisjoint(rows.inputFiles())
+
+
 def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, plan_of, configure):
     configure(
         {

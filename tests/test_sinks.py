@@ -11,7 +11,7 @@ from nightmart.files import ConcurrentWriteError
 from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
 from nightmart.sinks.folder import FolderWarehouse
 from nightmart.sinks.routing import load_tables
-from nightmart.sources.jdbc import Connection
+from nightmart.sources.jdbc import Connection, JdbcDatabase
 from nightmart.workspace import fresh_folder, materialize
 from tests.comparison import rows_of
 from tests.tables import frame
@@ -47,6 +47,22 @@ def test_only_facts_keep_their_history(spark, any_warehouse):
     assert any_warehouse.table("dim_x").read().dtypes == [("id", "bigint")]
 
 
+@pytest.mark.parametrize("any_warehouse", ["folder", "catalog"], indirect=True)
+def test_a_dated_load_replaces_only_its_own_date(spark, any_warehouse):
+    loads = [(MONDAY, 3, 3), (MONDAY, 3, 3), (TUESDAY, 2, 5), (TUESDAY, 0, 3)]
+    for run_date, size, history in loads:
+        loaded = load_tables(any_warehouse, {"fact_x": spark.range(size)}, run_date)
+        assert loaded["fact_x"].read().count() == history
+    assert rows_of(any_warehouse.table("fact_x").read()) == [(n, MONDAY) for n in range(3)]
+
+
+@pytest.mark.parametrize("any_warehouse", ["database"], indirect=True)
+def test_a_database_refuses_dated_loads_before_any_write(spark, any_warehouse):
+    with pytest.raises(ValueError, match="can't store fact_x by run_date"):
+        load_tables(any_warehouse, dict.fromkeys(["dim_x", "fact_x"], spark.range(1)), MONDAY)
+    assert list(JdbcDatabase(spark, any_warehouse.connection)) == []
+
+
 def test_creating_a_table_leaves_an_existing_one_alone(spark, any_warehouse):
     rows = daily(spark, (MONDAY, 1))
     any_warehouse.table("t").create_if_absent(rows.schema)
