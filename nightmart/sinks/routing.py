@@ -50,34 +50,39 @@ def load_mode(name: str) -> Literal["append", "replace"]:
 
 
 def load_tables(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], run_date: date | None = None, **options
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], run_date: date | None = None
 ) -> dict[str, Table]:
     """Load tables side by side, each in the mode of its name, and return once all are committed.
 
     With ``run_date``, facts gain that column, and the rows replace those of an earlier load of the
-    same date instead of adding to them. ``options``, such as ``marks``, go to every single load.
+    same date instead of adding to them.
     """
-
-    def is_dated(name: str) -> bool:
-        return run_date is not None and load_mode(name) == "append"
-
-    targets = {name: warehouse.table(name, RUN_DATE if is_dated(name) else None) for name in tables}
+    targets = {name: target_of(warehouse, name, run_date) for name in tables}
 
     def load(name: str) -> None:
-        target, rows = targets[name], tables[name]
-        if is_dated(name):
-            dated = rows.withColumn(RUN_DATE, day_literal(run_date))
-            target.replace_days(dated, [run_date], **options)
-        elif load_mode(name) == "append":
-            target.append(rows, **options)
-        else:
-            target.replace(rows, **options)
-        logger.info("Loaded %s", name)
+        load_table(targets[name], name, tables[name], run_date)
 
     for_each_table(warehouse.spark, tables, load)
     return targets
 
 
+def target_of(warehouse: Warehouse, name: str, run_date: date | None) -> Table:
+    """Open a table in the layout that `load_table` needs."""
+    is_dated = run_date is not None and load_mode(name) == "append"
+    return warehouse.table(name, RUN_DATE if is_dated else None)
+
+
+def load_table(target: Table, name: str, rows: DataFrame, run_date: date | None, **options) -> None:
+    """Load one table in the mode of its name. ``options``, such as marks, go to the target."""
+    if load_mode(name) == "replace":
+        target.replace(rows, **options)
+    elif run_date is None:
+        target.append(rows, **options)
+    else:
+        target.replace_days(rows.withColumn(RUN_DATE, day_literal(run_date)), [run_date], **options)
+    logger.info("Loaded %s", name)
+
+
 def check_table_name(name: str) -> None:
     """Names can come from a discovered source, so refuse any that could leave the warehouse."""
     if not re.fullmatch(r"\w[\w$ -]*", name):

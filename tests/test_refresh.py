@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from nightmart.clock import ONE_DAY, SAMPLE_RUN_TIME
+from nightmart.files import ConcurrentWriteError
 from nightmart.jobs import JOBS
 from nightmart.model.star import TABLE_NAMES
-from nightmart.plans.refresh import DailyRun, SourceChangedError, refresh_warehouse, resume_refresh
+from nightmart.plans import refresh
+from nightmart.plans.refresh import DailyRun, SourceChangedError, refresh_warehouse
 from nightmart.plans.tables import dim_user_moods, dim_users, fact_rating_fix
 from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
 from nightmart.sinks.folder import FolderTable, FolderWarehouse
@@ -55,15 +57,29 @@ def test_a_run_that_crashed_between_write_and_commit_is_resumed(
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="table fact_story_fix"):
         patch.setattr(FolderTable, "_commit", crash_on_stories)
-        refresh_warehouse(spark, awkward, warehouse)
+        refresh_warehouse(spark, awkward, warehouse, resume=True)
     assert "dim_users" in warehouse
     assert "fact_story_fix" not in warehouse
 
-    resume_refresh(spark, warehouse.path)
+    refresh_warehouse(spark, awkward, warehouse.path, at("2024-01-16 09:00"), resume=True)
     assert DailyRun.resume(warehouse).load() == []
     assert_holds_one_run(warehouse, awkward)
 
 
+def test_an_attempt_that_is_still_alive_cannot_double_a_fact(awkward, warehouse, monkeypatch):
+    first = DailyRun.start(awkward, warehouse, SAMPLE_RUN_TIME, ["fact_rating_fix"])
+
+    def let_the_first_attempt_finish(*arguments):
+        monkeypatch.undo()
+        first.load()
+        return refresh.build_tables(*arguments)
+
+    monkeypatch.setattr(refresh, "build_tables", let_the_first_attempt_finish)
+    with pytest.raises(ConcurrentWriteError):
+        DailyRun.resume(warehouse).load()
+    assert_same_table(warehouse["fact_rating_fix"], run_sql(statement_of(fact_rating_fix), awkward))
+
+
 def test_a_broken_source_is_refused_before_any_write(spark, awkward, tmp_path):
     tables = dict(open_tables(spark, awkward))
     tables["ratings"] = tables["ratings"].drop("rate")
@@ -78,7 +94,7 @@ def test_all_outputs_see_one_state_of_the_source(warehouse, tmp_path):
     run.load(only=["dim_ratings"])
     write_tables(source, ratings=[{"id": 2, "doctor_id": 1, "rate": 1}])
     with pytest.raises(SourceChangedError, match="ratings"):
-        DailyRun.resume(warehouse)
+        DailyRun.resume(warehouse).load()
     run.load()
     assert rows_of(warehouse["fact_rating_fix"].select("avg_rating")) == [(5.0,)]
 
