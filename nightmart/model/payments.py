@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from nightmart.functions.numbers import money_total
 from nightmart.model.consultations import is_settled, is_valid
 from nightmart.operators.aggregates import aggregate_with_latest
+from nightmart.operators.joins import narrow_to
 from nightmart.operators.rows import one_per_id
 from nightmart.sources import Tables
 
@@ -52,6 +53,12 @@ def payment_totals(payments: DataFrame, consultations: DataFrame) -> DataFrame:
     )
 
 
+def batch_totals(payments: DataFrame, consultations: DataFrame) -> DataFrame:
+    """The `payment_totals` of new payments. If few, only their consultations are shuffled."""
+    concerned = narrow_to(consultations, ["id"], payments.select("consultation_id"))
+    return payment_totals(payments, concerned)
+
+
 def combine_payment_totals(
     totals: DataFrame, keys: Sequence[str] = ("user_id",), **further_measures: Column
 ) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import time_slot
 
+# At eight bytes a key, this keeps a broadcast to 32 MB of data.
+MOST_BROADCAST_KEYS = 4_000_000
+
 
 def lookup(
     rows: DataFrame,
@@ -28,6 +31,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop(*table_keys.values())
 
 
+def narrow_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:
+    """Drop rows whose ``keys`` match no row of ``wanted``, as far as that needs no shuffle.
+
+    Put this before joining a large table to what may be a small batch. If ``wanted`` is counted to
+    be small, hashes of its rows are broadcast; otherwise all rows stay. A matching row is never
+    dropped, so the join that follows gives the same result either way. ``wanted`` has just the key
+    columns, in the order of ``keys``.
+    """
+    own_keys = rows.select(*keys)
+    same_types = [t for _, t in own_keys.dtypes] == [t for _, t in wanted.dtypes]
+    if not same_types or wanted.count() > MOST_BROADCAST_KEYS:
+        return rows
+    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
+    return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
+
+
 def nearest_entry_per_day(
     entries: DataFrame, key: str, day: str, side: Literal["before", "after"], reach: int
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import timestamp_literal
-from nightmart.model.payments import combine_payment_totals, payment_totals
+from nightmart.model.payments import batch_totals, combine_payment_totals
 from nightmart.sinks.folder import FolderTable, Target, open_warehouse
 from nightmart.sinks.merge import merge_totals, upsert
 from nightmart.sources import Source, open_tables
@@ -26,7 +26,7 @@ def merge_payment_batch(
     def combine(totals: DataFrame) -> DataFrame:
         return combine_payment_totals(totals, last_batch=F.max("last_batch"))
 
-    totals = payment_totals(payments, consultations).withColumn("last_batch", F.lit(batch))
+    totals = batch_totals(payments, consultations).withColumn("last_batch", F.lit(batch))
     merge_totals(table, totals, combine, {mark: "applied"})
     return True
 

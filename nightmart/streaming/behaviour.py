@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import day_of
 from nightmart.model.content import EVENT_DAY, PIECE, is_like, is_view
-from nightmart.operators.joins import join_followers, lookup
+from nightmart.operators.joins import join_followers, narrow_to
 from nightmart.operators.rows import stack, without_null
 from nightmart.operators.timelines import merge_spans
 from nightmart.sinks.folder import FolderTable, Target, open_warehouse
@@ -91,7 +91,7 @@ def _with_earlier_events(arrivals: DataFrame, seen: FolderTable) -> DataFrame:
     time, window = F.col("updated_at"), F.lit(LIKE_WINDOW)
     near = F.explode(F.sequence(day_of(time - window), day_of(time + window)))
     stored = seen.read(days_in(arrivals.select(near.alias(EVENT_DAY)), EVENT_DAY))
-    related = lookup(stored, arrivals.select(*_VISIT).distinct(), _VISIT, "semi")
+    related = narrow_to(stored, _VISIT, arrivals.select(*_VISIT))
     return stack([events, related.select(*_EVENT, F.lit(False).alias("is_new"))])
 
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from nightmart.model.consultations import combine_consultation_tallies, consultation_tallies
 from nightmart.model.content import PIECE, content_keys, daily_counts
 from nightmart.model.facts import PAYMENT_FACT_COLUMNS
-from nightmart.model.payments import combine_payment_totals, payment_totals
+from nightmart.model.payments import batch_totals, combine_payment_totals
 from nightmart.model.ratings import combine_rating_tallies, mean_rating, rating_tallies
+from nightmart.operators.joins import narrow_to
 from nightmart.sinks.folder import Target, open_warehouse
 from nightmart.sinks.merge import merge_totals
 from nightmart.sources import open_tables
@@ -32,6 +33,8 @@ def stream_engagement_daily(
 
     def load(batch: MicroBatch) -> None:
         known = content_keys(open_tables(spark, source))
+        if table.exists:
+            known = narrow_to(known, PIECE, batch.rows.select(*PIECE))
         merge_totals(table, daily_counts(batch.rows, known), combine, batch.marks)
 
     events = follow(spark, source, "engagements", pace).select(*PIECE, "activity", "updated_at")
@@ -67,7 +70,7 @@ def stream_payment_totals(
     table = open_warehouse(spark, target).table("live_payment_totals")
 
     def load(batch: MicroBatch) -> None:
-        totals = payment_totals(batch.rows, open_tables(spark, source)["consultations"])
+        totals = batch_totals(batch.rows, open_tables(spark, source)["consultations"])
         merge_totals(table, totals, combine_payment_totals, batch.marks)
 
     payments = follow(spark, source, "payments", pace)

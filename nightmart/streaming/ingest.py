@@ -1,13 +1,11 @@
 """Streams that append cleaned rows to stored logs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import day_of
 from nightmart.model.moods import mood_labels, with_mood_day
-from nightmart.operators.joins import lookup
+from nightmart.operators.joins import lookup, narrow_to
 from nightmart.operators.rows import stack
 from nightmart.sinks.folder import Target, open_warehouse
 from nightmart.sinks.merge import days_in
@@ -80,18 +78,9 @@ def stream_engagement_dedupe(
             return
         with cached(batch.rows.distinct()) as events:
             stored = log.read(days_in(events, "arrival_day"))
-            log.append(not_yet_stored(events, stored, columns), batch.marks)
+            similar = narrow_to(stored, columns, events.select(*columns)).select(*columns)
+            log.append(lookup(events, similar, columns, "anti"), batch.marks)
 
     arrivals = follow(spark, source, "engagements", pace)
     run_stream(arrivals.withColumn("arrival_day", day_of("created_at")), log, load, pace)
     return log.read().select(*columns)
-
-
-def not_yet_stored(rows: DataFrame, stored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows that have no equal among the stored ones.
-
-    The stored rows are narrowed to the repeats first. Unlike a direct anti join, that lets Spark
-    scan them past a small batch without shuffling them.
-    """
-    repeats = lookup(stored.select(*columns), rows.select(*columns), columns, "semi")
-    return lookup(rows, repeats, columns, "anti")

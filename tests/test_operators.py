@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightmart.operators.aggregates import aggregate_with_latest, first_per_key
 from nightmart.operators.graphs import connected_components, page_rank
-from nightmart.operators.joins import join_followers, lookup, nearest_entry_per_day
+from nightmart.operators.joins import join_followers, lookup, narrow_to, nearest_entry_per_day
 from nightmart.operators.ordering import ascending, number_rows, rank_descending
 from nightmart.operators.rows import except_day, on_day
 from nightmart.operators.similarity import most_similar_sets
@@ -87,6 +87,15 @@ def test_a_lookup_matches_null_keys_and_fans_out_over_repeats(spark):
     assert rows_of(lookup(rows, table, ["key"], "anti")) == [(2,)]
 
 
+def test_narrowing_keeps_every_match_and_gives_up_on_large_batches(spark, monkeypatch):
+    rows = frame(spark, "key bigint", [(1,), (2,), (None,)])
+    wanted = frame(spark, "other bigint", [(1,), (1,), (None,)])
+    assert rows_of(narrow_to(rows, ["key"], wanted)) == [(1,), (None,)]
+    assert (1,) in rows_of(narrow_to(rows, ["key"], frame(spark, "other int", [(1,)])))
+    monkeypatch.setattr("nightmart.operators.joins.MOST_BROADCAST_KEYS", 2)
+    assert narrow_to(rows, ["key"], wanted) is rows
+
+
 @pytest.mark.parametrize(("side", "step"), [("before", -1), ("after", 1)])
 def test_nearest_entries_match_a_search_day_by_day(spark, side, step):
     days = [date(2024, 1, 1) + timedelta(days) for days in (0, 1, 2, 5, 9, 20)]
