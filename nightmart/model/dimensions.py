@@ -13,8 +13,7 @@ from nightmart.functions.dates import parse_timestamp
 from nightmart.functions.numbers import coerce_integer
 from nightmart.functions.text import clean_address, clean_alphanumeric, clean_letters
 from nightmart.model.content import ARTICLE, MUSIC, STORY, content_of_kind
-from nightmart.model.moods import mood_labels
-from nightmart.operators.joins import lookup
+from nightmart.model.moods import with_every_label
 from nightmart.sources import Tables
 
 ScrubbingRules = dict[str, Callable[[str], Column]]
@@ -94,7 +93,7 @@ def post_dimension(tables: Tables) -> DataFrame:
 
 def mood_dimension(tables: Tables) -> DataFrame:
     """Diary entries, once per matching mood type row. An unreadable date fails the job."""
-    labelled = lookup(tables["moods"], mood_labels(tables["mood_types"]), ["mood_type_id"])
+    labelled = with_every_label(tables["moods"], tables["mood_types"])
     return labelled.select(
         _key("user_mood_id"), "user_id", "moods_name", parse_timestamp(F.col("date")).alias("date")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import strict_day
+from nightmart.operators.joins import lookup
 
 
 def mood_labels(mood_types: DataFrame) -> DataFrame:
@@ -11,6 +12,11 @@ def mood_labels(mood_types: DataFrame) -> DataFrame:
     return mood_types.select(F.col("id").alias("mood_type_id"), F.col("name").alias("moods_name"))
 
 
+def with_every_label(moods: DataFrame, mood_types: DataFrame) -> DataFrame:
+    """Each entry once per row of its type, or once without a name. A null id is a type too."""
+    return lookup(moods, mood_labels(mood_types), ["mood_type_id"], match_nulls=True)
+
+
 def with_mood_day(moods: DataFrame) -> DataFrame:
     """Add ``mood_day``, the day an entry is about; null unless it is written as a valid day."""
     return moods.withColumn("mood_day", strict_day(F.col("date")))

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 from datetime import timedelta
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import time_slot
+from nightmart.operators.rows import without_null
 
 # At eight bytes a key, this keeps a broadcast to 32 MB of data.
 MOST_BROADCAST_KEYS = 4_000_000
@@ -18,17 +19,27 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: Literal["left", "inner", "semi", "anti"] = "left",
+    match_nulls: bool = False,
 ) -> DataFrame:
-    """Join many rows to a table that has one row, or a few, per key. A null key matches null.
+    """Join many rows to a table that has one row, or a few, per key.
 
     Spark broadcasts the table if it measures small. Otherwise adaptive execution splits a hot key
     over many tasks, but only in a join whose shuffles serve nothing else; next to an aggregate on
-    the same key it silently doesn't. Null-safe keys always get shuffles of their own, which keeps
-    the split possible wherever the lookup stands in a plan.
+    the same key it silently doesn't. So the keys are compared in a form that no aggregate shares:
+    integers by their complements, which keeps Spark's fast integer join, and others null-safely.
     """
+    types = [dict(side.dtypes) for side in (rows, table)]
     table_keys = {key: f"_table_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(table_key)) for key, table_key in table_keys.items()]
-    return rows.join(table.withColumnsRenamed(table_keys), matches, how).drop(*table_keys.values())
+
+    def matches(key: str) -> Column:
+        own, other = F.col(key), F.col(table_keys[key])
+        if not match_nulls and all(side[key] == "bigint" for side in types):
+            return F.bitwise_not(own) == F.bitwise_not(other)
+        return own.eqNullSafe(other)
+
+    usable = table if match_nulls else without_null(table, keys)
+    joined = rows.join(usable.withColumnsRenamed(table_keys), list(map(matches, keys)), how)
+    return joined.drop(*table_keys.values())
 
 
 def narrow_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFrame:

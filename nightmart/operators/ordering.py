@@ -50,10 +50,10 @@ def rank_descending(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     numbered = number_rows(rows, [*ascending(*keys), F.desc(value)], "_number")
     ties = numbered.groupBy(*keys, value).agg(F.min("_number").alias("_tie_start"))
     groups = ties.groupBy(*keys).agg(F.min("_tie_start").alias("_group_start"))
-    ranks = lookup(ties, groups, keys).select(
+    ranks = lookup(ties, groups, keys, match_nulls=True).select(
         *keys, value, (F.col("_tie_start") - F.col("_group_start") + 1).alias(name)
     )
-    return lookup(numbered.drop("_number"), ranks, [*keys, value])
+    return lookup(numbered.drop("_number"), ranks, [*keys, value], match_nulls=True)
 
 
 def top_per_group(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from nightmart.clock import SAMPLE_RUN_TIME, report_day
 from nightmart.model.consultations import combine_consultation_tallies, consultation_tallies
 from nightmart.model.content import PIECE, content_keys, engagements_between, like_and_view_counts
-from nightmart.model.moods import mood_labels
+from nightmart.model.moods import with_every_label
 from nightmart.model.payments import payment_totals
 from nightmart.model.ratings import combine_rating_tallies, mean_rating, rating_tallies
 from nightmart.operators.aggregates import aggregate_per_entity
@@ -19,7 +19,7 @@ from nightmart.sources import Source, open_tables
 def labelled_moods(spark: SparkSession, source: Source) -> DataFrame:
     """Diary entries with their label: null for an unknown type, and twice for a repeated one."""
     tables = open_tables(spark, source)
-    labelled = lookup(tables["moods"], mood_labels(tables["mood_types"]), ["mood_type_id"])
+    labelled = with_every_label(tables["moods"], tables["mood_types"])
     return labelled.select("id", "user_id", "mood_type_id", "moods_name")
 
 

@@ -79,7 +79,7 @@ def stream_engagement_dedupe(
         with cached(batch.rows.distinct()) as events:
             stored = log.read(days_in(events, "arrival_day"))
             similar = narrow_to(stored, columns, events.select(*columns)).select(*columns)
-            log.append(lookup(events, similar, columns, "anti"), batch.marks)
+            log.append(lookup(events, similar, columns, "anti", match_nulls=True), batch.marks)
 
     arrivals = follow(spark, source, "engagements", pace)
     run_stream(arrivals.withColumn("arrival_day", day_of("created_at")), log, load, pace)

@@ -75,7 +75,8 @@ def test_the_snapshots_of_a_run_share_one_scan_of_the_log(spark, tables):
         assert log_files.isdisjoint(rows.inputFiles())
 
 
-def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, plan_of, configure):
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, plan_of, configure, key_type):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -84,11 +85,16 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, plan_of, confi
             "spark.sql.shuffle.partitions": "40",
         }
     )
-    rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    rows = spark.range(0, 90_000, 1, 8).selectExpr(f"{key_type}(if(id % 3 = 0, 0, id)) key", "id")
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
-    shares = lookup(rows, totals, ["key"]).groupBy("key").agg(F.max(F.col("id") / F.col("total")))
-    shares.toArrow()
-    assert "SortMergeJoin(skew=true)" in plan_of(shares)
+
+    def is_split(joined):
+        shares = joined.groupBy("key").agg(F.max(F.col("id") / F.col("total")))
+        shares.toArrow()
+        return "SortMergeJoin(skew=true)" in plan_of(shares)
+
+    assert is_split(lookup(rows, totals, ["key"]))
+    assert not is_split(rows.join(totals, "key", "left"))
 
 
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of, tables):

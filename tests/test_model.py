@@ -129,6 +129,20 @@ def test_ratings_are_averaged_beside_the_latest(spark, time_type):
     ]
 
 
+def test_diary_entries_get_the_label_of_every_matching_type(spark):
+    entries = [(7, 1, 1, "2024-01-15"), (8, 1, 9, ""), (9, 1, None, None)]
+    types = [(1, "calm"), (1, "calm"), (2, "tired"), (None, "untyped")]
+    tables = {
+        "moods": frame(spark, "id int, user_id int, mood_type_id bigint, date string", entries),
+        "mood_types": frame(spark, "id bigint, name string", types),
+    }
+    assert rows_of(build_table("dim_user_moods", tables, RUN_TIME)) == [
+        *[(7, 1, "calm", FIRST_MOMENT)] * 2,
+        (8, 1, None, None),
+        (9, 1, "untyped", None),
+    ]
+
+
 @pytest.mark.parametrize("source_type", ["double", "string", "decimal(20,0)"])
 def test_complaint_ids_are_stored_as_integers(spark, small_sample, source_type):
     typed = open_tables(spark, small_sample)["consultations"]

@@ -80,11 +80,13 @@ def test_the_first_row_stays_whole_and_null_is_a_key(spark):
     assert rows_of(firsts) == [(1, 5, 9, 4), (None, None, 2, 2)]
 
 
-def test_a_lookup_matches_null_keys_and_fans_out_over_repeats(spark):
-    rows = frame(spark, "key int", [(1,), (2,), (None,)])
-    table = frame(spark, "key int, label string", [(1, "a"), (1, "a"), (None, "none")])
-    assert rows_of(lookup(rows, table, ["key"])) == [(1, "a"), (1, "a"), (2, None), (None, "none")]
-    assert rows_of(lookup(rows, table, ["key"], "anti")) == [(2,)]
+@pytest.mark.parametrize("key_type", ["bigint", "int"])
+def test_a_lookup_fans_out_over_repeats_and_matches_nulls_on_request(spark, key_type):
+    rows = frame(spark, "key bigint", [(1,), (2,), (None,)])
+    table = frame(spark, f"key {key_type}, label string", [(1, "a"), (1, "a"), (None, "none")])
+    assert rows_of(lookup(rows, table, ["key"])) == [(1, "a"), (1, "a"), (2, None), (None, None)]
+    assert rows_of(lookup(rows, table, ["key"], "anti")) == [(2,), (None,)]
+    assert rows_of(lookup(rows, table, ["key"], "anti", match_nulls=True)) == [(2,)]
 
 
 def test_narrowing_keeps_every_match_and_gives_up_on_large_batches(spark, monkeypatch):
