@@ -19,8 +19,10 @@ from nightmart.workspace import materialize
 
 # A word can tell of a theme if at least two posts use it, but no more than this share of them.
 COMMONEST_WORD_SHARE = 0.15
-# Bounds the model, and with it the table of word votes that is broadcast.
+# These bound the model, and with it the table of word votes that is broadcast.
 VOCABULARY_SIZE = 20_000
+LONGEST_WORD = 40
+
 CLUSTERS_PER_THEME = 5
 WORDS_PER_THEME = 8
 
@@ -103,7 +105,9 @@ def unite_clusters(word_weights: np.ndarray, count: int) -> list[tuple[int, ...]
 
 def _telling_words(posts: DataFrame) -> list[str]:
     usage = posts.select(F.explode("words").alias("word")).groupBy("word").count()
-    telling = usage.where(F.col("count").between(2, max(2, COMMONEST_WORD_SHARE * posts.count())))
+    most_posts = max(2, COMMONEST_WORD_SHARE * posts.count())
+    is_word = F.length("word") <= LONGEST_WORD
+    telling = usage.where(is_word & F.col("count").between(2, most_posts))
     return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
 
 
