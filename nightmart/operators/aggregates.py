@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nightmart.operators.rows import stack, without_null
+from nightmart.operators.rows import stack, text_last, without_null
 
 
 def named(measures: Mapping[str, Column]) -> list[Column]:
@@ -51,7 +51,7 @@ def aggregate_with_latest(
     recency = F.struct(F.col(timestamp).isNull(), timestamp, tiebreak)
     grouped = (
         without_null(rows, keys)
-        .groupBy(*keys)
+        .groupBy(*text_last(rows, keys))
         .agg(F.max_by(F.struct(*carried), recency).alias("_newest"), *named(measures))
         .select(*keys, *measures, "_newest.*")
     )
@@ -74,7 +74,7 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     position = F.struct(*(part for name in order for part in (F.col(name).isNull(), name)))
     first = F.min_by(F.struct(*carried), position)
     return (
-        rows.groupBy(*keys)
+        rows.groupBy(*text_last(rows, keys))
         .agg(first.alias("_first"), F.count("*").alias("row_count"))
         .select(*keys, "_first.*", "row_count")
     )

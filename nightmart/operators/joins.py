@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import time_slot
-from nightmart.operators.rows import without_null
+from nightmart.operators.rows import text_last, without_null
 
 # At eight bytes a key, this keeps a broadcast to 32 MB of data.
 MOST_BROADCAST_KEYS = 4_000_000
@@ -38,7 +38,8 @@ def lookup(
         return own.eqNullSafe(other)
 
     usable = table if match_nulls else without_null(table, keys)
-    joined = rows.join(usable.withColumnsRenamed(table_keys), list(map(matches, keys)), how)
+    conditions = [matches(key) for key in text_last(rows, keys)]
+    joined = rows.join(usable.withColumnsRenamed(table_keys), conditions, how)
     return joined.drop(*table_keys.values())
 
 

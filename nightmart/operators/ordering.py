@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmart.operators.joins import lookup
+from nightmart.operators.rows import text_last
 from nightmart.workspace import materialize
 
 
@@ -62,7 +63,7 @@ def top_per_group(
     """The first ``size`` rows of every group, with their ``place`` counted from 1.
 
     Spark applies the limit in every task before the shuffle, so a large group costs no more there
-    than a small one. Its sort is fastest with the most varied key first.
+    than a small one.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*text_last(rows, keys)).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= size)

@@ -28,6 +28,15 @@ def without_null(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.where(reduce(and_, (F.col(name).isNotNull() for name in columns)))
 
 
+def text_last(rows: DataFrame, keys: Iterable[str]) -> list[str]:
+    """Keys in the order that is quickest to group or join by.
+
+    Spark's sort has a fast path for the first key only, which is wasted on a label with few values.
+    """
+    types = dict(rows.dtypes)
+    return sorted(keys, key=lambda name: types[name] == "string")
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name, with nulls where a table lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

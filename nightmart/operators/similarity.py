@@ -53,13 +53,13 @@ def most_similar_sets(
     either = F.col("set_size") + F.col("other_size") - F.col("shared")
     scored = sized.withColumn("similarity", F.col("shared") / either)
     order = [F.desc("similarity"), F.asc("other_id")]
-    nearest = top_per_group(scored, ["set_id", "family"], order, size)
+    nearest = top_per_group(scored, _SET, order, size)
     return nearest.select(*_SET, "place", "other_id", "shared", "similarity")
 
 
 def _with_degree(memberships: DataFrame) -> DataFrame:
     degrees = memberships.groupBy(*_MEMBER).agg(F.count("*").alias("degree"))
-    return lookup(memberships, degrees, ["member", "family"])
+    return lookup(memberships, degrees, _MEMBER)
 
 
 def _shared_members(memberships: DataFrame, tile: int) -> DataFrame:
