@@ -2,13 +2,15 @@
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.llm import bpe
+from nightmart.llm import bpe, quality, secret_scan, warc
 from nightmart.llm.packing import pack_documents
 from nightmart.llm.repeats import remove_repeats
+from nightmart.llm.text_statistics import with_text_statistics
 from nightmart.llm.vocabulary import Vocabulary
+from nightmart.workspace import fresh_folder, materialize
 
 Folder = str | os.PathLike
 
@@ -19,6 +21,44 @@ def read_table(spark: SparkSession, folder: Folder, name: str) -> DataFrame:
     return spark.read.parquet(f"{os.fspath(folder).rstrip('/')}/{name}.parquet")
 
 
+def quality_verdicts(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's statistics, and whether it is typical enough of its peers to be kept."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
+    statistics = materialize(with_text_statistics(documents).drop("text"))
+    return quality.judge(statistics, quality.fit_peer_models(statistics)).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "distance",
+    )
+
+
+def secret_spans(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the patterned."""
+    secrets = F.col("secrets")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(secrets, lambda span: span.kind == kind)).cast("long")
+
+    def listing(spans: Column) -> Column:
+        labels = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(labels, ",")
+
+    patterned = F.filter(secrets, lambda span: span.kind != secret_scan.RANDOM)
+    return secret_scan.find_secrets(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *(count_of(kind).alias(f"n_{kind}") for kind in secret_scan.PATTERNS),
+        F.sha2(listing(patterned), 256).alias("base_sha256"),
+        listing(secrets).alias("spans"),
+        count_of(secret_scan.RANDOM).alias("n_random"),
+    )
+
+
 def packed_pieces(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4,096 tokens."""
     pieces = pack_documents(read_table(spark, folder, "documents"), Vocabulary(), END_OF_DOCUMENT)
@@ -62,3 +102,27 @@ def repeated_passages(spark: SparkSession, folder: Folder) -> DataFrame:
         F.size("removed_spans").cast("long").alias("n_spans"),
         F.sha2(kept, 256).alias("kept_sha256"),
     )
+
+
+def archive_round_trip(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Archive all pages in the shared folder, and list what reading the archives back finds."""
+    archives = fresh_folder(spark, "archives")
+    warc.write_archives(read_table(spark, folder, "pages"), archives)
+    headers = F.col("headers")
+    records = materialize(
+        warc.read_archives(spark, archives, strict=True).select(
+            headers[warc.PAGE_ID_HEADER.lower()].cast("long").alias("page_id"),
+            F.octet_length("payload").cast("long").alias("payload_bytes"),
+            "payload_digest",
+            "record_type",
+            "record_id",
+            F.map_filter(headers, lambda name, _: name == "warc-refers-to").alias("headers"),
+        )
+    )
+    return warc.resolve_revisits(records, ["page_id", "payload_bytes"]).select(
+        "page_id",
+        F.coalesce("original.payload_bytes", "payload_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
