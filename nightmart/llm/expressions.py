@@ -19,10 +19,9 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def row_identity(*others: str) -> Column:
-    """A join key that is never null and tells apart rows that merely share a ``doc_id``."""
-    parts = [part for name in ("text", *others) for part in (F.col(name), F.isnull(name))]
-    return F.struct("doc_id", F.xxhash64(*parts).alias("content"))
+def row_identity() -> Column:
+    """A key that tells apart rows that merely share a ``doc_id``. It sorts by id, nulls last."""
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("content"))
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -6,8 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.llm import bpe, quality, secret_scan, warc
+from nightmart.llm.jaccard_join import near_duplicate_groups
 from nightmart.llm.packing import pack_documents
+from nightmart.llm.pivot_index import near_duplicate_vectors
+from nightmart.llm.pseudo_likelihood import score_documents, train_masked_model
 from nightmart.llm.repeats import remove_repeats
+from nightmart.llm.surrogates import replace_personal_data
 from nightmart.llm.text_statistics import with_text_statistics
 from nightmart.llm.vocabulary import Vocabulary
 from nightmart.workspace import fresh_folder, materialize
@@ -59,6 +63,13 @@ def secret_spans(spark: SparkSession, folder: Folder) -> DataFrame:
     )
 
 
+def surrogate_texts(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's text with surrogates in place of its personal data, and where they are."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    rewritten = replace_personal_data(documents)
+    return rewritten.withColumn("n_replaced", F.size("surrogates").cast("long"))
+
+
 def packed_pieces(spark: SparkSession, folder: Folder) -> DataFrame:
     """Where each piece of each document lies in sequences of at most 4,096 tokens."""
     pieces = pack_documents(read_table(spark, folder, "documents"), Vocabulary(), END_OF_DOCUMENT)
@@ -126,3 +137,19 @@ def archive_round_trip(spark: SparkSession, folder: Folder) -> DataFrame:
         "record_type",
         F.col("original.page_id").alias("refers_to"),
     )
+
+
+def jaccard_components(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's group, where links need 85% of the four-word shingles in common."""
+    return near_duplicate_groups(read_table(spark, folder, "documents"), words=4, threshold=0.85)
+
+
+def masked_scores(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each document's pseudo-likelihood under a model trained on all documents."""
+    documents = read_table(spark, folder, "documents")
+    return score_documents(documents, train_masked_model(documents))
+
+
+def embedding_components(spark: SparkSession, folder: Folder) -> DataFrame:
+    """Each vector's group, where links need the same label and a cosine of 0.98."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"), threshold=0.98)

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from nightmart.llm.arrays import pack, run_offsets, unpack
 # Bytes of text per shard. A task needs about thirty times as much memory.
 SHARD_BYTES = 4 << 20
 
+_ANSWER = "to_shard long, bucket long, totals binary"
+
 
 def deal(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
     """The documents with a ``shard`` number, and the number of shards.
@@ -80,28 +83,33 @@ class Census(NamedTuple):
 
         def answer(bucket: pa.Table) -> pa.Table:
             keys, offsets = unpack(bucket["keys"], self._dtype)
-            _, index, totals = _add_up(keys, bucket)
+            index = np.unique(keys, return_inverse=True)[1]
+            totals = np.bincount(index, unpack(bucket["counts"], np.uint32)[0]).astype(np.uint64)
             totals = np.minimum(totals, np.iinfo(self._dtype).max).astype(self._dtype)
             columns = [bucket["from_shard"], bucket["bucket"], pack(totals[index], offsets)]
             return pa.table(columns, ["to_shard", "bucket", "totals"])
 
-        schema = "to_shard long, bucket long, totals binary"
-        return tallies.groupBy("bucket").applyInArrow(answer, schema)
+        return tallies.groupBy("bucket").applyInArrow(answer, _ANSWER)
+
+    def answers_from(self, table: DataFrame, tallies: DataFrame) -> DataFrame:
+        """Like `answers`, but from a table of whole keys: each ``key`` with its ``total``."""
+
+        def answer(bucket: pa.Table, known: pa.Table) -> pa.Table:
+            keys, offsets = unpack(bucket["keys"], np.int64)
+            index = pd.Index(known["key"].to_numpy()).get_indexer(keys)
+            totals = np.append(known["total"].to_numpy(), 0)[index]
+            columns = [bucket["from_shard"], bucket["bucket"], pack(totals, offsets)]
+            return pa.table(columns, ["to_shard", "bucket", "totals"])
+
+        bucket_of = F.shiftright(F.shiftrightunsigned("key", 32) * self.buckets, 32)
+        known = table.withColumn("home", bucket_of).groupBy("home")
+        return tallies.groupBy("bucket").cogroup(known).applyInArrow(answer, _ANSWER)
 
     def read_answers(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
         """The corpus total of each of the ``keys`` that a shard was tallied with."""
         totals, _ = unpack(answers.sort_by("bucket")["totals"], self._dtype)
         return totals[np.unique(self._slots(keys), return_inverse=True)[1]]
 
-    def totals(self, tallies: DataFrame) -> DataFrame:
-        """One row per ``key``, as far as its bucket knows it, with its ``total``."""
-
-        def listing(bucket: pa.Table) -> pa.Table:
-            keys, _, totals = _add_up(unpack(bucket["keys"], self._dtype)[0], bucket)
-            return pa.table({"key": keys.astype(np.int64), "total": totals.astype(np.int64)})
-
-        return tallies.groupBy("bucket").applyInArrow(listing, "key long, total long")
-
     @property
     def _dtype(self) -> type:
         return np.uint64 if self.whole_keys else np.uint32
@@ -112,9 +120,3 @@ class Census(NamedTuple):
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """What is counted in place of each key. Sorted slots are sorted by bucket."""
         return keys if self.whole_keys else self._bucket_of(keys) << 32 | keys & 0xFFFFFFFF
-
-
-def _add_up(keys: np.ndarray, bucket: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    distinct, index = np.unique(keys, return_inverse=True)
-    totals = np.bincount(index, unpack(bucket["counts"], np.uint32)[0])
-    return distinct, index, totals.astype(np.uint64)
