@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
 
 from nightmart.llm import bpe
 from nightmart.llm.queries import token_round_trip
@@ -27,9 +26,10 @@ def test_any_text_gets_the_ids_of_the_tokenizers_library(vocabulary, tokenizer,
 
 
 def test_a_word_is_cut_where_no_token_holds_the_pair(vocabulary):
+    # No token mixes the two scripts, and none holds both bytes of the Cyrillic letter.
     symbols, offsets, _ = vocabulary.symbols(pa.array(["theжthe"]))
     assert offsets.tolist() == [0, 8]
-    assert bpe.forced_cuts(symbols, offsets, vocabulary).tolist() == [0, 3, 5, 8]
+    assert bpe.forced_cuts(symbols, offsets, vocabulary).tolist() == [0, 3, 4, 5, 8]
 
 
 def test_digests_match_the_tokenizers_library(spark, tokenizer, sample_texts, tmp_path):
