@@ -86,9 +86,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name in ("source", "target"):
         command.add_argument(flag, required=True, help="folder")
     elif parameter.name == "run_time":
-        command.add_argument(
-            flag, type=datetime.fromisoformat, default=datetime.now(), help="default: now"
-        )
+        command.add_argument(flag, type=datetime.fromisoformat, help="default: now")
     elif annotation is Pace:
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
         command.add_argument("--interval", help="keep running, such as '5 minutes' (default: stop)")

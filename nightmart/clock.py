@@ -1,17 +1,24 @@
 """The run time of a job and the days that follow from it.
 
-Jobs take their run time as an argument and never read a clock, so a run that crosses midnight
-still reports on one day and any past run can be repeated. All times are zoneless local times.
+A job fixes its run time once, so a run that crosses midnight still reports on one day, and any past
+run can be repeated by passing its time. All times are zoneless local times.
 """
 
+import os
 from datetime import date, datetime, timedelta
 
-# When the sample extract was taken. Jobs default to it; scheduled runs pass their own run time.
-SAMPLE_RUN_TIME = datetime(2024, 1, 16, 6)
+# A scheduler can set this to an ISO time, so that all jobs of one run agree on it.
+RUN_TIME_VARIABLE = "NIGHTMART_RUN_TIME"
 
 ONE_DAY = timedelta(days=1)
 
 
+def current_run_time() -> datetime:
+    """The run time of a job that is given none: the one in the environment, or else now."""
+    scheduled = os.environ.get(RUN_TIME_VARIABLE)
+    return datetime.fromisoformat(scheduled) if scheduled else datetime.now()
+
+
 def report_day(run_time: datetime) -> date:
     """The last full day before a run, which its daily facts cover."""
     return run_time.date() - ONE_DAY

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 Job = Callable[..., DataFrame]
 
-_PACKAGES = ("plans", "quality", "reports", "streaming", "learning", "steps")
+_PACKAGES = ("plans", "quality", "reports", "streaming", "learning")
 
 
-def _jobs_in(package_name: str) -> Iterator[Job]:
+def jobs_in(package_name: str) -> Iterator[Job]:
+    """The jobs of one of the library's packages."""
     package = importlib.import_module(f"nightmart.{package_name}")
     for entry in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
         for name, member in vars(importlib.import_module(entry.name)).items():
@@ -30,4 +31,4 @@ def _jobs_in(package_name: str) -> Iterator[Job]:
                 yield member
 
 
-JOBS: dict[str, Job] = {job.__name__: job for package in _PACKAGES for job in _jobs_in(package)}
+JOBS: dict[str, Job] = {job.__name__: job for package in _PACKAGES for job in jobs_in(package)}

@@ -7,7 +7,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME
+from nightmart.clock import current_run_time
 from nightmart.functions.text import words
 from nightmart.learning.split import is_training_row
 from nightmart.model.consultations import with_doctor
@@ -22,13 +22,14 @@ SMOOTHING = 0.1
 
 
 def route_complaints(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Predict a field for each recent or undated complaint, beside the field it really went to.
 
     A naive Bayes model learns from the message and medical history of older complaints. Stray
     spellings of a field are learned as one, and predicted in its commonest spelling.
     """
+    run_time = run_time or current_run_time()
     complaints = materialize(_labelled_complaints(open_tables(spark, source), run_time))
     training = complaints.where(F.col("is_training") & F.col("specialist").isNotNull())
     recent = complaints.where(~F.col("is_training"))

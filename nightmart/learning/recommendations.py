@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME
+from nightmart.clock import current_run_time
 from nightmart.functions.numbers import fill_zero
 from nightmart.learning.split import is_training_row
 from nightmart.model.content import PIECE, is_like, published_pieces
@@ -34,12 +34,13 @@ _RANKS_PER_BLOCK = 4096
 
 
 def recommend_content(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME, size: int = 5
+    spark: SparkSession, source: Source, run_time: datetime | None = None, size: int = 5
 ) -> DataFrame:
     """For each user with a history, the best publications that they have not liked or viewed.
 
     The last seven days before the run are held out, so the lists can be judged on them.
     """
+    run_time = run_time or current_run_time()
     discoveries = materialize(_discoveries(open_tables(spark, source), run_time))
     catalogue = number_rows(
         discoveries.groupBy(*PIECE).agg(F.count("*").alias("audience")),

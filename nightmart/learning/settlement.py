@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME
+from nightmart.clock import current_run_time
 from nightmart.functions.dates import day_of
 from nightmart.functions.numbers import fill_zero
 from nightmart.learning.split import is_training_row
@@ -26,7 +26,7 @@ PRIOR_EXAMPLES = 20
 
 
 def predict_settlement(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Predict for each recent or undated consultation how likely it is to be settled.
 
@@ -34,6 +34,7 @@ def predict_settlement(
     the time, the doctor's fee, experience, availability and field, and the user's age, gender and
     points. With nothing to learn from, every chance is one half.
     """
+    run_time = run_time or current_run_time()
     bookings = materialize(_bookings(open_tables(spark, source), run_time))
     training, recent = bookings.where("is_training"), bookings.where(~F.col("is_training"))
     examples, *means = training.agg(F.count("*"), *(F.avg(name) for name in MEASURES)).first()

@@ -9,7 +9,7 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME, days_between, report_day
+from nightmart.clock import current_run_time, days_between, report_day
 from nightmart.functions.dates import day_literal, day_of
 from nightmart.model.consultations import combine_consultation_tallies, consultation_tallies
 from nightmart.model.content import (
@@ -31,13 +31,14 @@ def backfill_engagement_snapshots(
     target: Target = None,
     first_day: date | None = None,
     last_day: date | None = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    run_time: datetime | None = None,
 ) -> DataFrame:
     """Store the likes and views of all content for a range of report days, zeros included.
 
     By default the range ends on the run's report day and starts on the first of that month. Only
     its days are replaced, and those are returned. Posts have no view count.
     """
+    run_time = run_time or current_run_time()
     last_day = last_day or report_day(run_time)
     first_day = first_day or last_day.replace(day=1)
     days = days_between(first_day, last_day)

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightmart.clock import SAMPLE_RUN_TIME
+from nightmart.clock import current_run_time
 from nightmart.model.star import build_table, check_inputs
 from nightmart.sinks import AnyTarget, open_target
 from nightmart.sinks.routing import load_tables
@@ -19,13 +19,14 @@ def refresh_table(
     name: str,
     source: Source,
     target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    run_time: datetime | None = None,
     by_run_date: bool = False,
 ) -> DataFrame:
     """Build one table of the star schema, and replace it or append to it as its name demands.
 
     A fact that is stored ``by_run_date`` can be loaded again without doubling that date's rows.
     """
+    run_time = run_time or current_run_time()
     tables = open_tables(spark, source)
     check_inputs(tables, [name])
     rows, run_date = build_table(name, tables, run_time), run_time.date() if by_run_date else None
@@ -95,80 +96,56 @@ def dim_ratings(spark: SparkSession, source: Source, target: AnyTarget = None) -
 
 
 def fact_article_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append the report day's likes and views of every article."""
     return refresh_table(spark, "fact_article_fix", source, target, run_time)
 
 
 def fact_music_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append the report day's likes and views of every music track."""
     return refresh_table(spark, "fact_music_fix", source, target, run_time)
 
 
 def fact_story_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append the report day's likes and views of every inspirational story."""
     return refresh_table(spark, "fact_story_fix", source, target, run_time)
 
 
 def fact_post_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append the report day's likes of every forum post."""
     return refresh_table(spark, "fact_post_fix", source, target, run_time)
 
 
 def fact_consultation_doctor_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append the report day's valid consultations per doctor."""
     return refresh_table(spark, "fact_consultation_doctor_fix", source, target, run_time)
 
 
 def fact_consultation_user_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append the report day's valid consultations per user."""
     return refresh_table(spark, "fact_consultation_user_fix", source, target, run_time)
 
 
 def fact_transaction_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append every user's all-time amount over settled consultations."""
     return refresh_table(spark, "fact_transaction_fix", source, target, run_time)
 
 
 def fact_rating_fix(
-    spark: SparkSession,
-    source: Source,
-    target: AnyTarget = None,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    spark: SparkSession, source: Source, target: AnyTarget = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Append every doctor's all-time mean rating."""
     return refresh_table(spark, "fact_rating_fix", source, target, run_time)

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME, days_between, report_day
+from nightmart.clock import current_run_time, days_between, report_day
 from nightmart.functions.dates import day_literal, day_of, falls_within
 from nightmart.functions.numbers import fill_zero
 from nightmart.model.consultations import SETTLED, VALID_STATUSES
@@ -82,7 +82,7 @@ def audit_status_spellings(spark: SparkSession, source: Source) -> DataFrame:
 def audit_daily_volumes(
     spark: SparkSession,
     source: Source,
-    run_time: datetime = SAMPLE_RUN_TIME,
+    run_time: datetime | None = None,
     days: int = 28,
     factor: float = 2,
 ) -> DataFrame:
@@ -91,6 +91,7 @@ def audit_daily_volumes(
     A day ``is_unusual`` if it is off by more than ``factor`` either way. An extract that missed a
     day shows up here, whereas the snapshots would just report zeros.
     """
+    run_time = run_time or current_run_time()
     tables, last = open_tables(spark, source), report_day(run_time)
     first = last - timedelta(days=days - 1)
     calendar = days_between(first - timedelta(weeks=1), last)

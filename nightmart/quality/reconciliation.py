@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import ONE_DAY, SAMPLE_RUN_TIME
+from nightmart.clock import ONE_DAY, current_run_time
 from nightmart.functions.dates import day_of
 from nightmart.functions.numbers import fill_zero, money_total
 from nightmart.model.consultations import is_settled, is_valid
@@ -21,13 +21,14 @@ QUARANTINED_PAYMENTS = "quarantined_payments"
 
 
 def late_engagement_corrections(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Per piece and day, the likes and views that arrived after that day's snapshot was taken.
 
     Every snapshot is taken the next day, at the time of day of ``run_time``. Only pieces and days
     with a late row appear, beside what their snapshot reported.
     """
+    run_time = run_time or current_run_time()
     delay = ONE_DAY + (run_time - datetime.combine(run_time, datetime.min.time()))
     snapshot_time = day_of("updated_at").cast("timestamp_ntz") + F.lit(delay)
     is_late = _holds(F.col("created_at") >= snapshot_time)

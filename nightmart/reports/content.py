@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME, report_day
+from nightmart.clock import current_run_time, report_day
 from nightmart.functions.dates import falls_within
 from nightmart.model.content import (
     PIECE,
@@ -37,12 +37,13 @@ def top_content_daily(spark: SparkSession, source: Source, size: int = 10) -> Da
 
 
 def content_engagement_trend(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Every piece's lifetime likes and views, and its last week against the week before.
 
     The last week is the seven days that end with the report day.
     """
+    run_time = run_time or current_run_time()
 
     def rows_in_week(weeks_back: int) -> Column:
         last = report_day(run_time) - timedelta(weeks=weeks_back)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME, report_day
+from nightmart.clock import current_run_time, report_day
 from nightmart.functions.dates import day_literal, day_of
 from nightmart.functions.numbers import fill_zero
 from nightmart.model.consultations import is_finished
@@ -30,12 +30,13 @@ def mood_daily_distribution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mood_diary_streaks(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Each user's runs of consecutive diary days: the longest, and the one up to the report day.
 
     Of equally long runs the earliest counts as the longest.
     """
+    run_time = run_time or current_run_time()
     entries = without_null(dated_entries(open_tables(spark, source)["moods"]), ["user_id"])
     today, first_day = day_literal(report_day(run_time)), F.col("first_day")
     so_far = F.when(today.between(first_day, F.col("last_day")), F.datediff(today, first_day) + 1)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME, report_day
+from nightmart.clock import current_run_time, report_day
 from nightmart.functions.dates import day_literal, day_of, day_text, falls_on, parse_timestamp
 from nightmart.functions.numbers import coerce_integer, fill_zero
 from nightmart.functions.text import clean_address, clean_alphanumeric, clean_letters
@@ -90,9 +90,10 @@ def engagement_snapshot_labels(spark: SparkSession, source: Source) -> DataFrame
 
 
 def consultations_by_run(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Each consultation row beside a run's two days, and whether it falls on the report day."""
+    run_time = run_time or current_run_time()
     day = report_day(run_time)
     return open_tables(spark, source)["consultations"].select(
         "id",
@@ -104,15 +105,17 @@ def consultations_by_run(
 
 
 def stamped_content(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Each row of content with the run day and report day that its snapshot carries."""
+    run_time = run_time or current_run_time()
     return content_keys(open_tables(spark, source)).withColumns(snapshot_stamps(run_time))
 
 
 def stamped_ratings(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Each rating row with the time of the run that loads it."""
+    run_time = run_time or current_run_time()
     ratings = open_tables(spark, source)["ratings"]
     return ratings.select("id", "doctor_id", "updated_at", load_stamp(run_time))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME, report_day
+from nightmart.clock import current_run_time, report_day
 from nightmart.model.consultations import combine_consultation_tallies, consultation_tallies
 from nightmart.model.content import PIECE, content_keys, engagements_between, like_and_view_counts
 from nightmart.model.moods import with_every_label
@@ -24,9 +24,10 @@ def labelled_moods(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def content_with_daily_counts(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """Every known piece with its likes and views of the report day; unknown pieces drop out."""
+    run_time = run_time or current_run_time()
     tables, day = open_tables(spark, source), report_day(run_time)
     events = engagements_between(tables["engagements"], day, day).select(*PIECE, "activity")
     return aggregate_per_entity(content_keys(tables), events, PIECE, like_and_view_counts())

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightmart.clock import SAMPLE_RUN_TIME, report_day
+from nightmart.clock import current_run_time, report_day
 from nightmart.functions.dates import day_of
 from nightmart.model.consultations import is_settled, is_valid
 from nightmart.model.content import PIECE, all_content, content_keys, engagements_between, is_like
@@ -17,9 +17,10 @@ _AUDIT_TIMES = ("created_at", "updated_at", "deleted_at")
 
 
 def report_day_engagements(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """The likes and views that happened on the report day."""
+    run_time = run_time or current_run_time()
     day = report_day(run_time)
     return engagements_between(open_tables(spark, source)["engagements"], day, day)
 
@@ -35,9 +36,10 @@ def settled_consultations(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def consultations_outside_run_day(
-    spark: SparkSession, source: Source, run_time: datetime = SAMPLE_RUN_TIME
+    spark: SparkSession, source: Source, run_time: datetime | None = None
 ) -> DataFrame:
     """All consultations but those last updated on the unfinished run day. Undated ones stay."""
+    run_time = run_time or current_run_time()
     kept = except_day(open_tables(spark, source)["consultations"], "updated_at", run_time.date())
     return kept.select("id", "user_id", "doctor_id", "status", "updated_at")
 

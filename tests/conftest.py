@@ -3,13 +3,21 @@ from pathlib import Path
 
 import pytest
 
+from nightmart.clock import RUN_TIME_VARIABLE
 from nightmart.session import build_session
-from tests.tables import awkward_rows, source_with, write_tables
+from tests.tables import SAMPLE_RUN_TIME, awkward_rows, source_with, write_tables
 
 # On tiny tables the JVM would spend more time optimising code than running it.
 QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
+@pytest.fixture(scope="session", autouse=True)
+def scheduled_at_sample_time():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_TIME_VARIABLE, SAMPLE_RUN_TIME.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session in a zone with daylight saving, so that any shifted timestamp shows."""

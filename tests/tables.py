@@ -15,6 +15,9 @@ from nightmart.sources.schemas import SCHEMAS
 
 at = datetime.fromisoformat
 
+# When the sample extracts were taken.
+SAMPLE_RUN_TIME = at("2024-01-16 06:00")
+
 
 def frame(spark: SparkSession, ddl: str, rows: list[tuple]) -> DataFrame:
     schema = StructType.fromDDL(ddl)

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from nightmart.cli import build_parser, main
+from nightmart.clock import RUN_TIME_VARIABLE
 from nightmart.jobs import JOBS
 from nightmart.sinks.folder import FolderWarehouse
 from nightmart.sources.jdbc import Connection, JdbcDatabase
@@ -18,10 +19,13 @@ def test_every_job_is_listed_with_what_it_does():
     assert "Run the daily job from end to end" in listing
 
 
-def test_the_run_time_is_now_unless_given():
+def test_the_run_time_is_now_unless_given(spark, small_sample, tmp_path, monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
     before = datetime.now()
-    options = build_parser().parse_args(["refresh_warehouse", "--source=in", "--target=out"])
-    assert before <= options.run_time <= datetime.now()
+    main(["fact_rating_fix", f"--source={small_sample}", f"--target={tmp_path}"])
+    stamps = FolderWarehouse(spark, tmp_path)["fact_rating_fix"].select("uploaded_at")
+    ((stamp,),) = stamps.distinct().collect()
+    assert before <= stamp <= datetime.now()
 
 
 def test_a_job_that_stores_tables_needs_a_target(capsys):

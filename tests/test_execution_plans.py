@@ -6,7 +6,6 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from nightmart.clock import SAMPLE_RUN_TIME
 from nightmart.model.dimensions import DIMENSIONS
 from nightmart.model.facts import FACTS
 from nightmart.model.star import build_table
@@ -15,6 +14,7 @@ from nightmart.plans.extract import extract_new_engagements
 from nightmart.plans.refresh import build_tables
 from nightmart.reports import content, estimates, moods, practice, users
 from nightmart.sources import open_tables
+from tests.tables import SAMPLE_RUN_TIME
 
 
 @pytest.fixture

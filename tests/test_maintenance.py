@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from nightmart.clock import ONE_DAY, SAMPLE_RUN_TIME
+from nightmart.clock import ONE_DAY
 from nightmart.plans.backfill import backfill_consultation_facts, backfill_engagement_snapshots
 from nightmart.plans.extract import engagement_log, extract_new_engagements, stage_increment
 from nightmart.plans.history import compact_table, redo_snapshot, repair_fact, replace_snapshot_day
@@ -18,7 +18,7 @@ from nightmart.sinks.merge import upsert
 from nightmart.sources import open_tables
 from nightmart.statements import statement_of
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.tables import at, frame, write_tables
+from tests.tables import SAMPLE_RUN_TIME, at, frame, write_tables
 
 
 @pytest.fixture

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from nightmart.clock import ONE_DAY, SAMPLE_RUN_TIME
+from nightmart.clock import ONE_DAY
 from nightmart.files import ConcurrentWriteError
 from nightmart.jobs import JOBS
 from nightmart.model.star import TABLE_NAMES
@@ -21,7 +21,7 @@ from nightmart.sources.jdbc import Connection, JdbcDatabase
 from nightmart.sources.schemas import SchemaError
 from nightmart.statements import statement_of
 from tests.comparison import assert_same_table, rows_of, run_sql
-from tests.tables import at, write_tables
+from tests.tables import SAMPLE_RUN_TIME, at, write_tables
 
 RATING_TABLES = ["dim_ratings", "fact_rating_fix"]
 

@@ -6,11 +6,11 @@ from pathlib import Path
 import pytest
 
 import nightmart
-from nightmart.jobs import JOBS
+from nightmart.jobs import JOBS, jobs_in
 from nightmart.statements import has_statement, statement_of
 from tests.comparison import assert_same_table, run_sql
 
-STATED_JOBS = [name for name, job in JOBS.items() if has_statement(job)]
+STATED_JOBS = {job.__name__: job for job in [*JOBS.values(), *jobs_in("steps")] if has_statement(job)}
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +23,7 @@ def results(request, spark, sources):
     """The results of all selected cases. On tiny tables jobs mostly wait, so they run together."""
 
     def run(name, source):
-        return JOBS[name](spark, sources[source]).toArrow()
+        return STATED_JOBS[name](spark, sources[source]).toArrow()
 
     cases = [
         (item.callspec.params["name"], item.callspec.params["source"])
@@ -38,7 +38,7 @@ def results(request, spark, sources):
 @pytest.mark.parametrize("source", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_statement(results, sources, name, source):
-    expected = run_sql(statement_of(JOBS[name]), sources[source])
+    expected = run_sql(statement_of(STATED_JOBS[name]), sources[source])
     assert expected.num_rows > 0 or source == "empty"
     assert_same_table(results[name, source].result(), expected)
 
