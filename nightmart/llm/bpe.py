@@ -93,7 +93,9 @@ def decode_ids(ids: np.ndarray, offsets: np.ndarray, vocabulary: Vocabulary) ->
     return pa.array([raw.decode(errors="replace") for raw in joined], pa.string())
 
 
-def forced_cuts(symbols: np.ndarray, word_offsets: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+def forced_cuts(
+    symbols: np.ndarray, word_offsets: np.ndarray, vocabulary: Vocabulary
+) -> np.ndarray:
     """The offsets that no token can span: those of words, and of pairs that are in no token."""
     is_cut = np.ones(len(symbols) + 1, bool)
     is_cut[1:-1] = ~vocabulary.occurs_inside_token[symbols[:-1], symbols[1:]]

@@ -21,7 +21,8 @@ def unused_name(rows: DataFrame, stem: str) -> str:
 
 def row_identity() -> Column:
     """A key that tells apart rows that merely share a ``doc_id``. It sorts by id, nulls last."""
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("content"))
+    content = F.xxhash64("text").alias("content")
+    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", content)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -47,7 +48,9 @@ def running_totals(numbers: Column) -> Column:
 
     def add_stride(sums: Column, power: Column) -> Column:
         stride = F.pow(F.lit(2), power).cast("int")
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0)))
+        return F.transform(
+            sums, lambda own, at: own + F.coalesce(F.get(sums, at - stride), F.lit(0))
+        )
 
     return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, add_stride)
 

@@ -52,7 +52,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row of each of the `near_duplicate_groups`, that of the lowest id, with all its columns."""
+    """The row with the lowest id of each of the `near_duplicate_groups`, with all its columns."""
     copies, is_first = F.count("*"), F.every(F.col("id") == F.col("first"))
     surplus = materialize(
         _groups(documents, words, threshold, SHARD_BYTES, cells.BLOCK_WEIGHT)

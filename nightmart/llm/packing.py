@@ -145,7 +145,7 @@ class _Tiers:
 def _balanced_steps(
     windows: list[list[Piece]], size: int, per_step: int, devices: int, first_step: int
 ) -> Iterator[PackedSequence]:
-    """Group windows of similar attention cost, and deal each group to the devices back and forth."""
+    """Group windows of similar attention cost, and deal each to the devices back and forth."""
     by_cost = sorted(windows, key=lambda window: -sum(piece.length**2 for piece in window))
     for position, window in enumerate(by_cost):
         step, place = divmod(position, per_step)
@@ -190,6 +190,7 @@ def _piece_rows(
     ]
     length, document, start, number, size, step, device = np.array(rows, np.int64).T
     positions = offsets_of(length)
+    tokens = ids[ranges(offsets_of(doc_tokens)[document] + start, length)]
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
@@ -201,6 +202,6 @@ def _piece_rows(
             "context_size": size,
             "step_id": first_id + step,
             "device": device,
-            "token_ids": pack(ids[ranges(offsets_of(doc_tokens)[document] + start, length)], positions),
+            "token_ids": pack(tokens, positions),
         }
     )

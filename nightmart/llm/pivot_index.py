@@ -72,7 +72,11 @@ def near_duplicate_vectors(
     classes = materialize(
         rows.where(F.isnotnull("fingerprint"))
         .groupBy("fingerprint")
-        .agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.first(vector).alias("embedding"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("id").alias("id"),
+            F.first(vector).alias("embedding"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     postings = _postings(classes, _fit_pivots(classes, threshold, shape), shape)
@@ -91,7 +95,8 @@ def near_duplicate_vectors(
             yield pairs_in(pairs & (directions @ directions.T >= threshold), cell)
 
     retrieved = cells.map_cells(lists, retrieve, lists.schema)
-    links = cells.find_links(retrieved.join(classes.select("node", "copies", vector), "node"), verify)
+    with_vectors = retrieved.join(classes.select("node", "copies", vector), "node")
+    links = cells.find_links(with_vectors, verify)
     return cells.label_groups(rows.drop("embedding"), classes, links).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -147,10 +152,11 @@ def _postings(classes: DataFrame, pivots: np.ndarray, shape: IndexShape) -> Data
 
     @F.arrow_udf("array<int>")
     def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        step = _SIMILARITIES_AT_ONCE // max(shared_pivots.value.shape) + 1
+        points = shared_pivots.value
+        step = _SIMILARITIES_AT_ONCE // max(points.shape) + 1
         for vectors in batches:
             for first in range(0, len(vectors), step):
-                yield _signatures(vectors[first : first + step], shared_pivots.value, shape.signature)
+                yield _signatures(vectors[first : first + step], points, shape.signature)
 
     signed = materialize(
         classes.select(

@@ -49,7 +49,8 @@ class Lexicon(NamedTuple):
         ranks = pd.Index(self.keys).get_indexer(keys)
         shapes, spellings = _appearance(words)
         symbols = 1 + np.where(ranks < 0, spellings, _SPELLINGS + ranks)
-        return symbols, np.where((ranks >= 0) & (ranks < _OWN_CLASSES), ranks, _OWN_CLASSES + shapes)
+        has_own_class = (ranks >= 0) & (ranks < _OWN_CLASSES)
+        return symbols, np.where(has_own_class, ranks, _OWN_CLASSES + shapes)
 
 
 class MaskedModel(NamedTuple):
@@ -62,7 +63,11 @@ class MaskedModel(NamedTuple):
 
 
 def train_masked_model(
-    documents: DataFrame, lexicon_size: int = 2048, epochs: int = 1, rate: float = 0.01, seed: int = 0
+    documents: DataFrame,
+    lexicon_size: int = 2048,
+    epochs: int = 1,
+    rate: float = 0.01,
+    seed: int = 0,
 ) -> MaskedModel:
     """Count all words of all texts, and train the network on each of them ``epochs`` times.
 
@@ -120,7 +125,8 @@ def score_documents(
     added = StructType.fromDDL("n_tokens long, log_likelihood double")
     answers = census.answers_from(counts.select("key", "total"), census.tally(shards, word_keys))
     scores = with_answers(shards, answers, score, StructType([rows.schema["doc_id"], *added]))
-    return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
+    per_token = F.try_divide("log_likelihood", "n_tokens")
+    return scores.withColumn("pseudo_perplexity", F.exp(-per_token))
 
 
 def _appearance(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -130,7 +136,8 @@ def _appearance(words: Words) -> tuple[np.ndarray, np.ndarray]:
     first, second, last = data[[starts, np.minimum(starts + 1, ends), ends]].astype(np.int64)
     is_capital = (first >= ord("A")) & (first <= ord("Z"))
     onset = ((first | 32) * 31 + (second | 32)) % (_SHAPES // 4)
-    return onset * 4 + is_capital * 2 + (last < ord("A")), (first << 16 | second << 8 | last) % _SPELLINGS
+    shapes = onset * 4 + is_capital * 2 + (last < ord("A"))
+    return shapes, (first << 16 | second << 8 | last) % _SPELLINGS
 
 
 def _words_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
@@ -142,7 +149,8 @@ def _words_in(batches: Iterable[pa.RecordBatch]) -> Iterator[Words]:
 def _count_words(documents: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in _words_in(batches):
-            columns = [words.hashes().view(np.int64), _appearance(words)[0], np.bincount(words.codes)]
+            shapes, _ = _appearance(words)
+            columns = [words.hashes().view(np.int64), shapes, np.bincount(words.codes)]
             yield pa.record_batch(columns, ["key", "shape", "total"])
 
     partial = documents.select("text").mapInArrow(count, "key long, shape long, total long")
@@ -173,7 +181,9 @@ def _train_phase(
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, tokens = Learner(network, weights, rate, seed), 0
         for words in _words_in(batches):
-            learner.learn(*_stream(words, *lexicon.encode(words, words.hashes()), network.reach)[1:])
+            symbols, classes = lexicon.encode(words, words.hashes())
+            _, inputs, targets = _stream(words, symbols, classes, network.reach)
+            learner.learn(inputs, targets)
             tokens += len(words.codes)
         yield from summary(tokens, tokens * learner.weights.astype(np.float64))
 
@@ -181,7 +191,8 @@ def _train_phase(
         tokens, weighted = 0, np.zeros(len(weights))
         for batch in batches:
             tokens += sum(batch["tokens"].to_pylist())
-            weighted += unpack(batch["weighted"], np.float64)[0].reshape(-1, len(weights)).sum(axis=0)
+            values, _ = unpack(batch["weighted"], np.float64)
+            weighted += values.reshape(-1, len(weights)).sum(axis=0)
         return tokens, weighted
 
     copies, tasks = texts.mapInArrow(train, schema), texts.rdd.getNumPartitions()

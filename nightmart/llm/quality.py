@@ -37,11 +37,13 @@ _FLOORS = (_WORD_LENGTH_FLOOR, *(floor for *_, floor in _SHARES))
 def keep_typical(documents: DataFrame, significance: float = 1e-6) -> DataFrame:
     """The documents that `judge` keeps, with all their columns unchanged.
 
-    Texts are read twice, once to fit and once to filter, which spares them a join with the verdicts.
+    Texts are read twice, once to fit and once to filter, which spares them a join with the
+    verdicts.
     """
     whole_rows = documents.select(F.struct("*").alias("row"), "text", "lang", "source")
     statistics = with_text_statistics(whole_rows)
-    return judge(statistics, fit_peer_models(statistics), significance).where("kept").select("row.*")
+    judged = judge(statistics, fit_peer_models(statistics), significance)
+    return judged.where("kept").select("row.*")
 
 
 def fit_peer_models(statistics: DataFrame, min_peers: int = 60) -> DataFrame:
@@ -64,7 +66,8 @@ def fit_peer_models(statistics: DataFrame, min_peers: int = 60) -> DataFrame:
         .groupBy("lang", "source")
         .agg(F.min_by("pool", "level").alias("pool"))
     )
-    members = lookup(points.select("vector", pools), chosen.select("pool").distinct(), ["pool"], "semi")
+    in_use = chosen.select("pool").distinct()
+    members = lookup(points.select("vector", pools), in_use, ["pool"], "semi")
     models = fit_robust_models(materialize(members.select("pool", "vector")), _FLOORS)
     return materialize(lookup(chosen, models, ["pool"], "inner"))
 

@@ -43,7 +43,9 @@ def randomness(token: Column) -> Column:
         alphabet = first_true((encoding == name, own) for name, (_, own) in _ENCODINGS.items())
         plain = F.translate(token, "-_", "+/")
         tests = let(alphabet, lambda symbols: let(plain, lambda text: _p_values(text, symbols)))
-        return let(tests, lambda p: p.withField("encoding", encoding).withField("p_value", _fisher(p)))
+        return let(
+            tests, lambda p: p.withField("encoding", encoding).withField("p_value", _fisher(p))
+        )
 
     implied = ((token.rlike(f"^{pattern}$"), name) for name, (pattern, _) in _ENCODINGS.items())
     return let(first_true(implied), test_as)

@@ -258,7 +258,8 @@ def _search_bucket(parcels: pa.Table, width: int) -> pa.Table:
     keys, offsets = unpack(parcels["blocks"], np.uint32)
     senders = parcels["from_shard"].to_numpy()
     shard_of = senders[row_of_each(offsets)]
-    doc_ids, starts = unpack(parcels["doc_ids"], np.int64)[0], unpack(parcels["starts"], np.int32)[0]
+    doc_ids, _ = unpack(parcels["doc_ids"], np.int64)
+    starts, _ = unpack(parcels["starts"], np.int32)
     lengths = unpack(parcels["windows"], np.int16)[0].astype(np.int64) + width - 1
     strings = pack(unpack(parcels["bytes"])[0], offsets_of(lengths))
 

@@ -86,7 +86,9 @@ def chi_squared_quantile(share: float, freedom: int) -> float:
 def _median_models(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Uncorrelated models from each coordinate's quartiles."""
     axes = range(len(floors))
-    quartiles = (F.percentile_approx(F.col("vector")[axis], [0.25, 0.5, 0.75], 200) for axis in axes)
+    quartiles = (
+        F.percentile_approx(F.col("vector")[axis], [0.25, 0.5, 0.75], 200) for axis in axes
+    )
     found = F.col("quartiles")
 
     def inverse_spread(axis: int) -> Column:

@@ -107,7 +107,9 @@ def in_format_of(kind: Column, value: Column, surrogate: Column) -> Column:
         is_place = F.transform(old, lambda own: (~is_separator(kind, own)).cast("int"))
         return let(running_totals(is_place), fill)
 
-    return let(F.split(value, ""), lambda old: let(F.split(surrogate, ""), lambda new: write(old, new)))
+    return let(
+        F.split(value, ""), lambda old: let(F.split(surrogate, ""), lambda new: write(old, new))
+    )
 
 
 def _below(limit: Column | int, seed: Column, place: Column | int) -> Column:
@@ -146,7 +148,8 @@ def _dialable_number(digits: Column, seed: Column) -> Column:
 def _ip_address(address: Column, seed: Column, keep_widths: bool) -> Column:
     def octet(old: Column, place: Column) -> Column:
         width = F.length(old) if keep_widths else F.lit(0)
-        lowest, count = F.get(F.lit([0, 0, 10, 100]), width), F.get(F.lit([256, 10, 90, 156]), width)
+        lowest = F.get(F.lit([0, 0, 10, 100]), width)
+        count = F.get(F.lit([256, 10, 90, 156]), width)
         return (lowest + _below(count, seed, place)).cast("string")
 
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")

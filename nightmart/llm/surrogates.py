@@ -97,7 +97,7 @@ def assign_surrogates(mentions: DataFrame, key: bytes, given_names: Gazetteer) -
         )
         settled.append(claims.where(~is_given_name(F.col("surrogate"))).drop("is_free"))
         waiting = materialize(waiting.join(settled[-1], ["entity", "kind"], "anti"))
-    raise RuntimeError("A kind of entity is too dense in this corpus to give each its own surrogate")
+    raise RuntimeError("A kind of entity is too dense to give each its own surrogate")
 
 
 def _key_from(affected: DataFrame) -> bytes:

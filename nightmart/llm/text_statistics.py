@@ -32,8 +32,8 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     """Add these counts of each whole ``text``, replacing columns of the same names.
 
     ``n_words`` are the runs between ASCII white space, ``word_chars`` their code points, and
-    ``n_upper_words`` those in capitals. ``n_non_letters`` are ASCII digits and punctuation, of which
-    ``n_symbols`` are ``#*$%&|<>``. ``n_dup_lines`` have a word and equal an earlier line, and
+    ``n_upper_words`` those in capitals. ``n_non_letters`` are ASCII digits and punctuation, of
+    which ``n_symbols`` are ``#*$%&|<>``. ``n_dup_lines`` have a word and equal an earlier line, and
     ``dup_line_chars`` is their length. ``n_repeat_words`` lie in three-word windows that occur more
     than once. A null or empty text has zeros throughout.
     """

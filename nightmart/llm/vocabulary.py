@@ -137,7 +137,9 @@ class Vocabulary:
                 words.append((b"\0", self._added.index(part)))
             elif part:
                 normal = normalizer.normalize_str(part) if normalizer else part
-                words += [(self._bytes_of(word), -1) for word, _ in splitter.pre_tokenize_str(normal)]
+                words += [
+                    (self._bytes_of(word), -1) for word, _ in splitter.pre_tokenize_str(normal)
+                ]
         return words
 
     def _bytes_of(self, token: str) -> bytes:

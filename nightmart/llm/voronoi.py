@@ -110,8 +110,8 @@ def _with_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
         lists = []
         for block in blocks:
             values, offsets = rows_in(sets, block)
-            numbered, sample = (pd.factorize(values)[0], offsets), np.flatnonzero(is_candidate[block])
-            _, is_inside = regions(numbered, sample, similarity.radius)
+            sample = np.flatnonzero(is_candidate[block])
+            _, is_inside = regions((pd.factorize(values)[0], offsets), sample, similarity.radius)
             numbers = np.nonzero(is_inside)[1]
             lists.append(pa.ListArray.from_arrays(offsets_of(is_inside.sum(axis=1)), numbers))
         return rows.append_column("regions", pa.concat_arrays(lists)).filter(~is_candidate)
@@ -141,9 +141,10 @@ def _thinned_cells(placed: DataFrame) -> DataFrame:
 def _regions_as_cells(placed: DataFrame) -> DataFrame:
     """Visitors share a mark, because two of them meet at the home of one."""
     is_home = F.col("region") == F.element_at("regions", -1)
+    as_visitor = F.array_append("marks", F.col("cell"))
     return (
         placed.withColumn("region", F.explode("regions"))
         .withColumn("cell", F.xxhash64("region", "cell"))
-        .withColumn("marks", F.when(is_home, F.col("marks")).otherwise(F.array_append("marks", F.col("cell"))))
+        .withColumn("marks", F.when(is_home, F.col("marks")).otherwise(as_visitor))
         .drop("blocks", "regions", "region")
     )

@@ -13,7 +13,7 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +90,7 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     level: int = 4,
 ) -> DataFrame:
-    """Write a record per page into a new or empty folder. Returns each ``file`` and its ``records``.
+    """Write a record per page into an empty folder. Returns each ``file`` and its ``records``.
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. Of pages with equal
     payloads of at least ``min_revisit_bytes``, the one with the largest id is a response and the
@@ -225,10 +225,10 @@ def _open(archive: dict) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path), _BUFFER_BYTES)
 
 
-def _file_system(hadoop_path: str) -> tuple[pa.fs.FileSystem, str]:
+def _file_system(hadoop_path: str) -> tuple[FileSystem, str]:
     """Arrow's file system and path for a path as Hadoop prints it, which is not URL-encoded."""
     scheme, _, rest = hadoop_path.partition(":")
-    return pa.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
 def _arrow_reaches(hadoop_path: str) -> bool:

@@ -80,7 +80,9 @@ def plan_of(rows: DataFrame) -> str:
 
 def groups_by_brute_force(ids: list[int | None], links) -> list[tuple[int | None, int]]:
     """Each row's lowest reachable id and number of links, given a symmetric matrix of links."""
-    partners = [[j for j, is_link in enumerate(row) if is_link and j != i] for i, row in enumerate(links)]
+    partners = [
+        [j for j, is_link in enumerate(row) if is_link and j != i] for i, row in enumerate(links)
+    ]
     lowest: dict[int, int | None] = {}
     for start in range(len(ids)):
         if start not in lowest:

@@ -14,7 +14,9 @@ from nightmart.llm.vocabulary import Vocabulary
 from tests.comparison import rows_of
 from tests.llm.corpus import documents, keeps_clashing_columns, odd_rows, with_clashing_columns
 
-PIECES = st.one_of(st.text(max_size=8), st.sampled_from([" ", "\n", "'ll", "<|endoftext|>", "İ", "Σ"]))
+PIECES = st.one_of(
+    st.text(max_size=8), st.sampled_from([" ", "\n", "'ll", "<|endoftext|>", "İ", "Σ"])
+)
 
 
 @given(texts=st.lists(st.lists(PIECES, max_size=10).map("".join), min_size=1, max_size=5))
@@ -42,7 +44,9 @@ def test_digests_match_the_tokenizers_library(spark, tokenizer, sample_texts, tm
         contents = (np.array(ids, "<u4").tobytes(), decoded.encode())
         return doc_id, len(ids), *(hashlib.sha256(content).hexdigest() for content in contents)
 
-    assert Counter(rows_of(token_round_trip(spark, tmp_path))) == Counter(expected(*r) for r in rows)
+    assert Counter(rows_of(token_round_trip(spark, tmp_path))) == Counter(
+        expected(*r) for r in rows
+    )
 
 
 def test_a_byte_level_vocabulary_gives_every_text_back(spark):

@@ -60,7 +60,9 @@ def test_overlaps_count_common_and_rare_values_alike():
 
 def test_pivots_spare_most_comparisons_and_lose_no_link(monkeypatch):
     texts, compared = drifting_texts(400), []
-    monkeypatch.setattr(voronoi, "overlaps", lambda s: compared.append(len(s[1]) ** 2) or overlaps(s))
+    monkeypatch.setattr(
+        voronoi, "overlaps", lambda s: compared.append(len(s[1]) ** 2) or overlaps(s)
+    )
     similarity = Similarity(4, Fraction(85, 100))
     wanted = np.triu(np.ones((len(texts),) * 2, bool), 1)
     found = voronoi.join_region(similarity.sets(pa.array(texts)), wanted, similarity)
@@ -71,12 +73,18 @@ def test_pivots_spare_most_comparisons_and_lose_no_link(monkeypatch):
 def test_a_cell_too_large_for_a_task_is_split_and_each_link_counts_once(spark):
     texts = drifting_texts(150) + [edited(prose(1, 150), n, 1 + n % 2) for n in range(70)]
     members = documents(spark, list(enumerate(texts))).selectExpr(
-        "doc_id AS node", "0L AS cell", "slice(array(0L), 1, 0) AS marks", "1L AS copies",
-        "1L AS weight", "text",
+        "doc_id AS node",
+        "0L AS cell",
+        "CAST(array() AS array<long>) AS marks",
+        "1L AS copies",
+        "1L AS weight",
+        "text",
     )
     links = voronoi.join_cells(members, Similarity(4, Fraction(85, 100)), block_weight=15)
     expected = links_by_hand(texts, 4, 85).sum(axis=1) - 1
-    assert rows_of(links.groupBy("node").sum("links")) == [row for row in enumerate(expected) if row[1]]
+    assert rows_of(links.groupBy("node").sum("links")) == [
+        row for row in enumerate(expected) if row[1]
+    ]
 
 
 @pytest.mark.parametrize("size, percent, block_weight", [(4, 85, 20_000), (5, 80, 1 << 20)])

@@ -20,12 +20,15 @@ def test_every_token_lies_in_one_piece_and_every_window_is_full(lengths):
     ]
     assert sorted(tokens) == [(n, at) for n, length in enumerate(lengths) for at in range(length)]
     assert all(sum(piece.length for piece in each.pieces) == each.size for each in sequences)
-    assert len({(each.step, each.size) for each in sequences}) == len({each.step for each in sequences})
+    assert len({(each.step, each.size) for each in sequences}) == len(
+        {each.step for each in sequences}
+    )
 
 
 def test_short_documents_fill_the_gaps_of_long_windows_and_the_rest_stay_in_their_tier():
     sequences = plan_sequences([100, 20, 8] + [4] * 8, (8, 32, 128), devices=1)
-    assert [[piece.length for piece in each.pieces] for each in sequences] == [[100, 20, 8]] + [[4, 4]] * 4
+    lengths = [[piece.length for piece in each.pieces] for each in sequences]
+    assert lengths == [[100, 20, 8]] + [[4, 4]] * 4
 
 
 def test_devices_of_a_step_get_similar_attention_costs():

@@ -11,7 +11,9 @@ from tests.llm.corpus import groups_by_brute_force, with_clashing_columns
 
 
 def embeddings(spark, rows: list[tuple], component=pa.float64()):
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(component), "label": pa.int32()})
+    schema = pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(component), "label": pa.int32()}
+    )
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).repartition(3)
 
@@ -49,14 +51,22 @@ def test_a_third_of_all_rows_in_one_group_is_tiled_and_counted_once(spark):
     cosines = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T
     links = (cosines >= 0.98) & (labels == labels[:, None])
     expected = groups_by_brute_force(list(range(len(rows))), links)
-    assert rows_of(found) == [(n, count, first, n == first) for n, (first, count) in enumerate(expected)]
+    assert rows_of(found) == [
+        (n, count, first, n == first) for n, (first, count) in enumerate(expected)
+    ]
 
 
 def test_odd_vectors_link_with_nothing(spark):
-    alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2 + [[1.0, 2.0, 0.0]]
+    alone = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
+    alone.append([1.0, 2.0, 0.0])
     rows = [(n, vector, 1) for n, vector in enumerate(alone, start=10)]
     rows += [(7, [1.0, 2.0], None), (8, [1.0, 2.0], None), (9, [1.0, 2.0], 2)]
-    linked = [(2, [1.0, 2.0], 1), (2, [1.0, 2.0], 1), (3, [1e300, 2.1e300], 1), (None, [1e-300, 2e-300], 1)]
+    linked = [
+        (2, [1.0, 2.0], 1),
+        (2, [1.0, 2.0], 1),
+        (3, [1e300, 2.1e300], 1),
+        (None, [1e-300, 2e-300], 1),
+    ]
     found = near_duplicate_vectors(with_clashing_columns(embeddings(spark, rows + linked)))
     expected = [(n, 0, n, True) for n, *_ in rows] + [(n, 3, 2, n == 2) for n, *_ in linked]
     assert Counter(rows_of(found)) == Counter(expected)

@@ -35,7 +35,9 @@ def test_the_gradient_matches_finite_differences():
     def loss(moved):
         return -network.log_probabilities(moved, symbols, targets).sum(dtype=float) / 25
 
-    slopes = [(loss(weights + step) - loss(weights - step)) / 2e-3 for step in np.eye(len(weights)) / 1e3]
+    slopes = [
+        (loss(weights + step) - loss(weights - step)) / 2e-3 for step in np.eye(len(weights)) / 1e3
+    ]
     assert network.gradient(weights, symbols, targets) == pytest.approx(slopes, abs=2e-3)
 
 
@@ -44,7 +46,9 @@ def test_a_masked_token_is_hidden_and_its_probabilities_add_up():
     weights = 5 * network.initial_weights(np.ones(5), seed=2)
 
     def chances(symbols):
-        scored = (network.log_probabilities(weights, np.array(symbols), np.full(5, n)) for n in range(5))
+        scored = (
+            network.log_probabilities(weights, np.array(symbols), np.full(5, n)) for n in range(5)
+        )
         return [math.exp(own[2]) for own in scored]
 
     plain = chances([1, 2, 3, 4, 5])
@@ -56,7 +60,9 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
     words = story(-1).split()
     rows = [(1, story(5000)), (2, " ".join(random.Random(1).sample(words, len(words))))]
     rows.append((3, "words that the corpus never had"))
-    fluent, shuffled, unseen = (row[3] for row in rows_of(score_documents(documents(spark, rows), model)))
+    fluent, shuffled, unseen = (
+        row[3] for row in rows_of(score_documents(documents(spark, rows), model))
+    )
     best_from_one_side = len(PHRASES) ** (1 / 3)
     assert 1 <= fluent < 1.2 < best_from_one_side < 15 < shuffled < unseen < math.inf
 
@@ -65,8 +71,12 @@ def test_every_word_of_the_corpus_is_counted_and_shares_its_class_by_that_count(
     rare = [f"zz{n}z" for n in range(3000)]
     text = " ".join(rare + ["zz7z"] * 4 + [f"common{n}" for n in range(20)] * 9)
     trained = train_masked_model(documents(spark, [(1, text)]), lexicon_size=20)
-    assert sorted(rows_of(trained.counts[["total"]])) == sorted((n,) for n in Counter(text.split()).values())
-    scores = score_documents(documents(spark, [(1, "zz7z"), (2, "zz8z"), (3, "zzz")]), trained, 5000)
+    assert sorted(rows_of(trained.counts[["total"]])) == sorted(
+        (n,) for n in Counter(text.split()).values()
+    )
+    scores = score_documents(
+        documents(spark, [(1, "zz7z"), (2, "zz8z"), (3, "zzz")]), trained, 5000
+    )
     five_times, once, never = (row[2] for row in rows_of(scores))
     assert (five_times - once, once - never) == pytest.approx((math.log(5.5 / 1.5), math.log(3)))
 
@@ -75,7 +85,9 @@ def test_odd_rows_are_scored_alike_however_they_are_dealt(spark):
     table = with_clashing_columns(documents(spark, odd_rows()))
     trained = train_masked_model(table)
     together, apart = (rows_of(score_documents(table, trained, size)) for size in (1 << 22, 20_000))
-    assert Counter(row[:2] for row in together) == Counter((n, len(words_of(t))) for n, t in odd_rows())
+    assert Counter(row[:2] for row in together) == Counter(
+        (n, len(words_of(t))) for n, t in odd_rows()
+    )
     assert [row[2] for row in together] == pytest.approx([row[2] for row in apart])
     assert all(row[2] < 0 if row[1] else row[2:] == (0, None) for row in together)
 
@@ -83,4 +95,6 @@ def test_odd_rows_are_scored_alike_however_they_are_dealt(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_gives_no_scores(spark, rows):
     table = documents(spark, rows)
-    assert rows_of(score_documents(table, train_masked_model(table))) == [(1, 0, 0, None)] * len(rows)
+    assert rows_of(
+        score_documents(table, train_masked_model(table))
+    ) == [(1, 0, 0, None)] * len(rows)

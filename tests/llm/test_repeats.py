@@ -41,7 +41,10 @@ def cut_by_hand(rows: list[tuple], width: int) -> list[tuple[int | None, bytes,
 
 def overlapping_rows() -> list[tuple]:
     passage = prose(1, 60)
-    rows = [(n, f"{prose(100 + n, 20)} {edited(passage, n, n % 4)} {prose(n % 7, 9)}") for n in range(150)]
+    rows = [
+        (n, f"{prose(100 + n, 20)} {edited(passage, n, n % 4)} {prose(n % 7, 9)}")
+        for n in range(150)
+    ]
     rows += [(200 + n, "x" * (45 + 40 * n) + "ab" * 20 * n) for n in range(12)]
     rows += [(300 + n, passage[: 40 + n]) for n in range(15)]
     return rows + odd_rows()
@@ -67,7 +70,13 @@ def test_cuts_match_brute_force_over_many_shards(spark, width, common_anchor):
 
 def test_figures_of_the_sample_match_brute_force(spark, small_sample, sample_texts):
     expected = [
-        (key, len(flags), sum(flags), len(re.findall(b"\1+", flags)), hashlib.sha256(kept).hexdigest())
+        (
+            key,
+            len(flags),
+            sum(flags),
+            len(re.findall(b"\1+", flags)),
+            hashlib.sha256(kept).hexdigest(),
+        )
         for key, kept, flags in cut_by_hand(sample_texts, 50)
     ]
     assert rows_of(repeated_passages(spark, small_sample)) == sorted(expected)

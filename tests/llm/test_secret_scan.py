@@ -21,7 +21,7 @@ ALPHABETS = {
     "base32": string.ascii_uppercase + "234567",
     "base62": string.ascii_letters + string.digits,
 }
-ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 TRICKY = [
     "😀 PassWord' :  \"0123456789abcdef0\" é token=short token=token=abcdefghijkl",
     "secret=password: abcdefghijklmnop api_key=AKIAABCDEFGHIJKLMN AKIAABCDEFGHIJKLM",
@@ -31,7 +31,11 @@ TRICKY = [
 
 
 def spans_by_hand(text: str) -> list[tuple[int, int, str, int]]:
-    rules = [("assign", ASSIGNMENT, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    rules = [
+        ("assign", ASSIGNMENT, 2, 12),
+        ("access", "AKIA[A-Z0-9]+", 0, 18),
+        ("hex", "[0-9a-f]+", 0, 16),
+    ]
     return sorted(
         (match.start(group), order, kind, match.end(group))
         for order, (kind, pattern, group, least) in enumerate(rules)
@@ -90,8 +94,12 @@ def test_keys_without_any_label_are_told_from_long_words(spark):
     ordinary = [glue.join(own) for own in words for glue in ("", "_", "/")]
     ordinary += ["AbstractSingletonProxyFactoryBean", "abcdefghijklmnopqrstuvwxyz0123456789"]
     texts = [f"see {token} here" for token in keys + ordinary]
-    found = find_secrets(documents(spark, list(enumerate(texts)))).select("doc_id", F.inline("secrets"))
-    reported = {texts[n][start:end] for n, kind, start, end, _ in rows_of(found) if kind == "random"}
+    found = find_secrets(documents(spark, list(enumerate(texts)))).select(
+        "doc_id", F.inline("secrets")
+    )
+    reported = {
+        texts[n][start:end] for n, kind, start, end, _ in rows_of(found) if kind == "random"
+    }
     assert len(reported & set(keys)) >= 0.95 * len(keys)
     assert len(reported - set(keys)) <= 0.1 * len(reported)
 

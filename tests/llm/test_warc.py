@@ -30,7 +30,9 @@ def read(archive: bytes) -> list:
 
 
 def test_records_are_framed_by_length_and_not_by_content():
-    blocks = [b"", b"\r\n\r\nWARC/1.1\r\n\r\n", record(b"inner"), random.Random(1).randbytes(300_000)]
+    blocks = [
+        b"", b"\r\n\r\nWARC/1.1\r\n\r\n", record(b"inner"), random.Random(1).randbytes(300_000)
+    ]
     members = [record(block) for block in blocks]
     archive = b"".join(members)
     found = read(archive)
@@ -43,7 +45,8 @@ def test_records_of_other_writers_are_understood():
     (found,) = read(
         gzip.compress(
             b"WARC/1.0\r\nwarc-type:response\r\nNote: two\r\n lines\r\nCONTENT-LENGTH: 23\r\n"
-            b"Content-Type: application/http\r\nWARC-Payload-Digest: SHA-256:" + digest + b"\r\n\r\n"
+            b"Content-Type: application/http\r\n"
+            b"WARC-Payload-Digest: SHA-256:" + digest + b"\r\n\r\n"
             b"HTTP/1.1 200 OK\r\n\r\nbody\r\n\r\n"
         )
     )
