@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.operators.joins import lookup
+from nightmart.operators.joins import repeated_lookup
 from nightmart.operators.rows import one_per_id, without_null
 from nightmart.sources import Source, open_tables
 from nightmart.workspace import materialize
@@ -34,9 +34,13 @@ def adjusted_doctor_ratings(
     refitted = (F.sum(surplus) / (F.sum("ratings") + shrinkage)).alias("offset")
 
     doctors = pairs.withColumn("offset", F.lit(0.0)).groupBy("doctor_id").agg(refitted)
-    for _ in range(iterations - 1):
-        users = lookup(pairs, doctors, ["doctor_id"]).groupBy("user_id").agg(refitted)
-        doctors = materialize(lookup(pairs, users, ["user_id"]).groupBy("doctor_id").agg(refitted))
+    with (
+        repeated_lookup(pairs, "doctor_id") as with_doctors,
+        repeated_lookup(pairs, "user_id") as with_users,
+    ):
+        for _ in range(iterations - 1):
+            users = with_doctors(doctors).groupBy("user_id").agg(refitted)
+            doctors = materialize(with_users(users).groupBy("doctor_id").agg(refitted))
 
     return (
         pairs.groupBy("doctor_id")

@@ -7,7 +7,7 @@ folder, so neither a hub nor a lost executor sets the job back.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.operators.joins import lookup
+from nightmart.operators.joins import lookup, repeated_lookup
 from nightmart.operators.rows import stack
 from nightmart.workspace import materialize
 
@@ -78,10 +78,11 @@ def page_rank(
         lookup(edges, outgoing, ["origin"]).select("origin", "node", fraction.alias("fraction"))
     )
     waves = [nodes.select("node", F.lit(1.0).alias("amount"))]
-    for _ in range(iterations):
-        sent = lookup(transitions, waves[-1].toDF("origin", "amount"), ["origin"], "inner")
-        arrived = F.sum(F.col("amount") * F.col("fraction")).alias("amount")
-        waves.append(materialize(sent.groupBy("node").agg(arrived)))
+    arrived = F.sum(F.col("amount") * F.col("fraction")).alias("amount")
+    with repeated_lookup(transitions, "origin") as along_edges:
+        for _ in range(iterations):
+            sent = along_edges(waves[-1].toDF("origin", "amount"))
+            waves.append(materialize(sent.groupBy("node").agg(arrived)))
 
     aged = stack(wave.withColumn("age", F.lit(age)) for age, wave in enumerate(waves))
     masses = dict(aged.groupBy("age").agg(F.sum("amount")).collect())

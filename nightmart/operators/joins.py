@@ -1,6 +1,8 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import Literal
 
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from nightmart.functions.dates import time_slot
 from nightmart.operators.rows import text_last, without_null
+from nightmart.workspace import cached, materialize
 
 # At eight bytes a key, this keeps a broadcast to 32 MB of data.
 MOST_BROADCAST_KEYS = 4_000_000
@@ -47,18 +50,58 @@ def narrow_to(rows: DataFrame, keys: Sequence[str], wanted: DataFrame) -> DataFr
     """Drop rows whose ``keys`` match no row of ``wanted``, as far as that needs no shuffle.
 
     Put this before joining a large table to what may be a small batch. If ``wanted`` is counted to
-    be small, hashes of its rows are broadcast; otherwise all rows stay. A matching row is never
-    dropped, so the join that follows gives the same result either way. ``wanted`` has just the key
-    columns, in the order of ``keys``.
+    be small, hashes of its rows are broadcast, and the range of its integer keys lets the scan skip
+    row groups; otherwise all rows stay. A matching row is never dropped, so the join that follows
+    gives the same result either way. ``wanted`` has just the key columns, in the order of ``keys``.
     """
-    own_keys = rows.select(*keys)
-    same_types = [t for _, t in own_keys.dtypes] == [t for _, t in wanted.dtypes]
-    if not same_types or wanted.count() > MOST_BROADCAST_KEYS:
+    types = [data_type for _, data_type in wanted.dtypes]
+    if types != [data_type for _, data_type in rows.select(*keys).dtypes]:
         return rows
-    hashes = wanted.select(F.xxhash64(*wanted.columns).alias("_wanted"))
+    wanted = wanted.toDF(*keys)
+    integers = [key for key, data_type in zip(keys, types) if data_type == "bigint"]
+    extents = (F.struct(F.count(key), F.min(key), F.max(key)) for key in integers)
+    count, *extents = wanted.agg(F.count("*"), *extents).first()
+    if count > MOST_BROADCAST_KEYS:
+        return rows
+    for key, (non_null, lowest, highest) in zip(integers, extents):
+        if non_null == count:
+            rows = rows.where(F.col(key).between(lowest, highest))
+    hashes = wanted.select(F.xxhash64(*keys).alias("_wanted"))
     return rows.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "semi")
 
 
+@contextmanager
+def repeated_lookup(
+    rows: DataFrame, key: str, rows_per_salt: int = 250_000
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Shuffle stored rows once, for inner joins to one table after another, as in an iteration.
+
+    Yields a function that joins the rows to a table with one row per ``key``, shuffling only that
+    table. A key with many rows is salted, and its table row goes to each of its salts. The rows are
+    cached for the length of the block; lost parts are read again.
+    """
+    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
+    hubs = materialize(rows.groupBy(key).agg(salts).where("_salts > 1"))
+    partitions = max(1, math.ceil(rows.count() / rows_per_salt))
+    has_hubs = not hubs.isEmpty()
+
+    def with_salts(side: DataFrame) -> DataFrame:
+        if has_hubs:
+            return lookup(side, hubs, [key]).fillna(1, ["_salts"])
+        return side.withColumn("_salts", F.lit(1).cast("bigint"))
+
+    salted = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    with cached(salted.drop("_salts").repartition(partitions, key, "_salt")) as dealt:
+        dealt.count()
+
+        def join(table: DataFrame) -> DataFrame:
+            every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+            spread = with_salts(table).withColumn("_salt", every_salt).drop("_salts")
+            return dealt.join(spread.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
+
+        yield join
+
+
 def nearest_entry_per_day(
     entries: DataFrame, key: str, day: str, side: Literal["before", "after"], reach: int
 ) -> DataFrame:

@@ -9,8 +9,6 @@ crawler that belongs to every set. Hubs still count in full, but their pairs are
   similar. So only the few smallest sets of each class can be anyone's nearest by hubs alone.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,8 @@ from nightmart.operators.joins import lookup
 from nightmart.operators.ordering import top_per_group
 from nightmart.workspace import materialize
 
+PAIRS_PER_MEMBERSHIP = 64
+
 _SET = ["family", "set_id"]
 _OTHER = ["family", "other_id"]
 _MEMBER = ["family", "member"]
@@ -36,11 +36,14 @@ def most_similar_sets(
 
     ``memberships`` has distinct, non-null rows of ``family``, ``set_id`` and ``member``. Returns
     ``family``, ``set_id``, ``place``, ``other_id``, ``shared`` and ``similarity``; the lower id
-    wins a tie. A member of more than ``hub_degree`` sets is a hub: by default, one whose pairs
-    alone would outnumber the input. That threshold and ``tile`` affect only the cost.
+    wins a tie. A member of more than ``hub_degree`` sets is a hub. By default that is as high as
+    leaves the others at most `PAIRS_PER_MEMBERSHIP` pairs for each input row, so that their cost
+    grows in step with the input. That threshold and ``tile`` affect only the cost.
     """
-    memberships = materialize(_with_degree(memberships))
-    hub_degree = hub_degree or max(tile, math.isqrt(memberships.count()))
+    memberships = materialize(memberships)
+    large_enough = memberships.groupBy(*_SET).count().where(F.col("count") >= min_shared)
+    memberships = materialize(_with_degree(lookup(memberships, large_enough, _SET, "semi")))
+    hub_degree = hub_degree or highest_ordinary_degree(memberships)
     sizes = memberships.groupBy(*_SET).agg(F.count("*").alias("set_size"))
     pairs = _shared_members(memberships.where(F.col("degree").between(2, hub_degree)), tile)
     of_hubs = memberships.where(F.col("degree") > hub_degree).drop("degree")
@@ -57,6 +60,20 @@ def most_similar_sets(
     return nearest.select(*_SET, "place", "other_id", "shared", "similarity")
 
 
+def highest_ordinary_degree(memberships: DataFrame) -> int:
+    """The ``degree`` up to which members' pairs stay within the budget.
+
+    N memberships have fewer than the root of 2N different degrees, which bounds what is collected.
+    """
+    histogram = sorted(memberships.groupBy("degree").count().collect())
+    budget, highest = PAIRS_PER_MEMBERSHIP * sum(rows for _, rows in histogram), 1
+    for degree, rows in histogram:
+        budget -= rows * degree / 2
+        if budget >= 0:
+            highest = degree
+    return highest
+
+
 def _with_degree(memberships: DataFrame) -> DataFrame:
     degrees = memberships.groupBy(*_MEMBER).agg(F.count("*").alias("degree"))
     return lookup(memberships, degrees, _MEMBER)
@@ -69,18 +86,19 @@ def _shared_members(memberships: DataFrame, tile: int) -> DataFrame:
     of its own. So the work for one key is bounded, and a busy member spreads over many tasks.
     """
     blocks = F.ceil(F.col("degree") / tile)
-    dealt = memberships.select(
-        *_MEMBER,
-        F.col("set_id").alias("low"),
-        F.pmod(F.xxhash64("set_id"), blocks).alias("low_block"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("high_block"),
-    )
-    # A broadcast would leave all tiles of a member in the task that read it.
-    mirrored = dealt.toDF(*_MEMBER, "high", "high_block", "low_block").hint("merge")
+    dealt = memberships.withColumn("block", F.pmod(F.xxhash64("set_id"), blocks))
+    tile_key = ["member", "family", "first_block", "second_block"]
+    # A set meets the sets of its own and all later blocks, so two blocks meet only once.
+    later, earlier = F.sequence("block", blocks - 1), F.sequence(F.lit(0), "block")
+    firsts = dealt.select("member", "family", "block", F.explode(later), "set_id")
+    seconds = dealt.select("member", "family", F.explode(earlier), "block", "set_id")
     low, high = F.col("low"), F.col("high")
     return (
-        dealt.join(mirrored, ["member", "family", "low_block", "high_block"])
-        .where(low <= high)
+        firsts.toDF(*tile_key, "one")
+        # A broadcast would leave all tiles of a member in the task that read it.
+        .join(seconds.toDF(*tile_key, "other").hint("merge"), tile_key)
+        .where("first_block < second_block OR one <= other")
+        .withColumns({"low": F.least("one", "other"), "high": F.greatest("one", "other")})
         .groupBy("family", "low", "high")
         .agg(F.count("*").alias("shared"))
         .withColumn("set_id", F.explode(F.array_distinct(F.array(low, high))))

@@ -16,7 +16,7 @@ from nightmart.operators.graphs import connected_components, page_rank
 from nightmart.operators.joins import join_followers, lookup, narrow_to, nearest_entry_per_day
 from nightmart.operators.ordering import ascending, number_rows, rank_descending
 from nightmart.operators.rows import except_day, on_day
-from nightmart.operators.similarity import most_similar_sets
+from nightmart.operators.similarity import highest_ordinary_degree, most_similar_sets
 from nightmart.operators.timelines import day_runs, merge_spans, successive_values
 from tests.comparison import assert_same_table, rows_of
 from tests.tables import at, frame
@@ -230,3 +230,10 @@ def test_members_of_every_set_count_without_forming_their_pairs(spark):
     memberships = spark.range(2 * sets).selectExpr("'a' family", "id div 2 set_id", "id % 2 member")
     nearest = most_similar_sets(memberships, 1, 2).groupBy("other_id", "shared", "similarity")
     assert rows_of(nearest.count()) == [(0, 2, 1.0, sets - 1), (1, 2, 1.0, 1)]
+
+
+def test_many_busy_members_become_hubs_although_none_is_extreme(spark):
+    # The 1,000 members of 400 sets each would form 80 million pairs from half a million rows.
+    memberships = spark.range(500_000).selectExpr("if(id < 400000, 400, 1 + id % 20) AS degree")
+    assert highest_ordinary_degree(memberships) == 20
+    assert highest_ordinary_degree(memberships.where("id >= 399600")) == 400
