@@ -2,8 +2,6 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,13 +9,11 @@ from nightmart.clock import current_run_time
 from nightmart.functions.text import words
 from nightmart.learning.split import is_training_row
 from nightmart.model.consultations import with_doctor
+from nightmart.operators.joins import lookup
 from nightmart.operators.rows import one_per_id, without_null
 from nightmart.sources import Source, Tables, open_tables
 from nightmart.workspace import materialize
 
-# The model has one weight per field and word bucket, which bounds it at 16 MB.
-MOST_FIELDS = 128
-WORD_BUCKETS = 2**14
 SMOOTHING = 0.1
 
 
@@ -28,24 +24,33 @@ def route_complaints(
 
     A naive Bayes model learns from the message and medical history of older complaints. Stray
     spellings of a field are learned as one, and predicted in its commonest spelling.
+
+    The model stays in tables, so it can have any number of fields and words. A complaint is scored
+    for the fields that know one of its words; if none does, it goes to the commonest.
     """
     run_time = run_time or current_run_time()
     complaints = materialize(_labelled_complaints(open_tables(spark, source), run_time))
     training = complaints.where(F.col("is_training") & F.col("specialist").isNotNull())
     recent = complaints.where(~F.col("is_training"))
 
-    spellings = _commonest_spellings(training)
-    if len(spellings) < 2:
-        only_field = F.lit(next(iter(spellings.values()), None)).cast("string")
-        return recent.select("complaint_id", "specialist", only_field.alias("predicted_specialist"))
-
-    label = F.array_position(F.lit(list(spellings)), _field()) - 1
-    examples = _with_word_counts(training.withColumn("label", label).where(F.col("label") >= 0))
-    model = NaiveBayes(smoothing=SMOOTHING).fit(examples)
-    predicted = F.get(F.lit(list(spellings.values())), F.col("prediction").cast("int"))
-    return model.transform(_with_word_counts(recent)).select(
-        "complaint_id", "specialist", predicted.alias("predicted_specialist")
+    fields, evidence = _fit(training.withColumn("field", F.array_join(words("specialist"), "")))
+    said = recent.select(
+        "complaint_id", F.size("words").alias("length"), F.explode("words").alias("word")
+    )
+    matches = (
+        lookup(said, evidence, ["word"], "inner")
+        .groupBy("complaint_id", "length", "field")
+        .agg(F.sum("evidence").alias("evidence"))
+    )
+    score = F.col("prior") + F.col("length") * F.col("per_word") + F.col("evidence")
+    best = (
+        lookup(matches, fields, ["field"], "inner")
+        .groupBy("complaint_id")
+        .agg(F.max_by("spelling", F.struct(score, "spelling")).alias("spelling"))
     )
+    (commonest,) = fields.agg(F.max_by("spelling", F.struct("prior", "spelling"))).first()
+    predicted = F.coalesce("spelling", F.lit(commonest)).alias("predicted_specialist")
+    return recent.join(best, "complaint_id", "left").select("complaint_id", "specialist", predicted)
 
 
 def _labelled_complaints(tables: Tables, run_time: datetime) -> DataFrame:
@@ -62,32 +67,37 @@ def _labelled_complaints(tables: Tables, run_time: datetime) -> DataFrame:
     )
     complaints = one_per_id(tables["complaints"]).select(
         F.col("id").alias("complaint_id"),
-        F.concat_ws(" ", "message", "medical_history").alias("text"),
+        words(F.concat_ws(" ", "message", "medical_history")).alias("words"),
         is_training_row("created_at", run_time).alias("is_training"),
     )
     return complaints.join(labels, "complaint_id", "left")
 
 
-def _field() -> Column:
-    """A field of practice without the case, spacing and punctuation that it is written with."""
-    return F.array_join(words("specialist"), "")
+def _fit(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The model as two tables: one row per field, and one per word that a field has used.
 
-
-def _commonest_spellings(training: DataFrame) -> dict[str, str]:
-    """The commonest fields, most common first, each with its commonest spelling."""
+    A field's score is its ``prior``, plus ``per_word`` for every word as if it were unseen, plus
+    the ``evidence`` of each word that it has seen.
+    """
+    uses = materialize(
+        training.select(F.explode("words").alias("word"), "field").groupBy("word", "field").count()
+    )
+    vocabulary = uses.select("word").distinct().count() + 1
+    lengths = F.sum(F.size("words")).alias("length")
     fields = (
-        training.groupBy("specialist")
-        .count()
-        .groupBy(_field().alias("field"))
+        training.groupBy("field", "specialist")
+        .agg(F.count("*").alias("examples"), lengths)
+        .groupBy("field")
         .agg(
-            F.sum("count").alias("examples"),
-            F.max_by("specialist", F.struct("count", "specialist")).alias("spelling"),
+            F.max_by("specialist", F.struct("examples", "specialist")).alias("spelling"),
+            _exact_log(F.sum("examples")).alias("prior"),
+            _exact_log(SMOOTHING / (F.sum("length") + SMOOTHING * vocabulary)).alias("per_word"),
         )
-        .orderBy(F.desc("examples"), "field")
     )
-    return {row.field: row.spelling for row in fields.take(MOST_FIELDS)}
+    evidence = _exact_log(1 + F.col("count") / SMOOTHING).alias("evidence")
+    return materialize(fields), uses.select("word", "field", evidence)
 
 
-def _with_word_counts(complaints: DataFrame) -> DataFrame:
-    counter = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    return counter.transform(complaints.withColumn("words", words("text")))
+def _exact_log(value: Column) -> Column:
+    """A logarithm in whole millionths, so that equal texts get equal sums in any order."""
+    return F.floor(F.log(value) * 1e6)

@@ -25,7 +25,9 @@ from nightmart.workspace import materialize
 # A piece's neighbours are those that users most often discover right before or after it.
 DISCOVERY_GAP = timedelta(hours=1)
 FEWEST_STEPS = 2
-NEIGHBOURS_PER_PIECE = 4
+# A user makes at most two steps at a piece, so its strengths add up to less than 2. This floor
+# therefore bounds its neighbours by itself.
+WEAKEST_NEIGHBOUR = 0.02
 # Added to a piece's audience, so that a few chance steps don't make a strong neighbour.
 AUDIENCE_PRIOR = 20
 LIKE_WEIGHT = 2
@@ -82,18 +84,19 @@ def _discoveries(tables: Tables, run_time: datetime) -> DataFrame:
 
 
 def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Each piece's strongest neighbours, with pieces named by their rank in popularity."""
+    """Each piece's neighbours, with pieces named by their rank in popularity."""
     steps = successive_values(history, "user_id", "discovered_at", ["rank"], DISCOVERY_GAP)
     both_ways = (
         F.struct(F.col(one).alias("rank"), F.col(other).alias("neighbour"))
         for one, other in (("previous_rank", "rank"), ("rank", "previous_rank"))
     )
     counts = steps.select(F.inline(F.array(*both_ways))).groupBy("rank", "neighbour").count()
-    order = [F.desc("count"), F.asc("neighbour")]
-    repeated = counts.where(F.col("count") >= FEWEST_STEPS)
-    strongest = top_per_group(repeated, ["rank"], order, NEIGHBOURS_PER_PIECE)
     strength = F.col("count") / (F.col("audience") + AUDIENCE_PRIOR)
-    return strongest.join(catalogue, "rank").select("rank", "neighbour", strength.alias("strength"))
+    return (
+        lookup(counts.where(F.col("count") >= FEWEST_STEPS), catalogue, ["rank"], "inner")
+        .select("rank", "neighbour", strength.alias("strength"))
+        .where(F.col("strength") >= WEAKEST_NEIGHBOUR)
+    )
 
 
 def _most_popular(users: DataFrame, size: int) -> DataFrame:

@@ -5,31 +5,28 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from nightmart.functions.text import words
 from nightmart.learning.points import can_be_clustered
 from nightmart.operators.aggregates import share_within
-from nightmart.operators.rows import literal_rows, no_rows, one_per_id
+from nightmart.operators.joins import lookup
+from nightmart.operators.ordering import top_per_group
+from nightmart.operators.rows import one_per_id
 from nightmart.sources import Source, open_tables
 from nightmart.workspace import materialize
 
 # A word can tell of a theme if at least two posts use it, but no more than this share of them.
 COMMONEST_WORD_SHARE = 0.15
-# These bound the model, and with it the table of word votes that is broadcast.
-VOCABULARY_SIZE = 20_000
-LONGEST_WORD = 40
+# Words are hashed into at most so many features for the clustering, which bounds its centres.
+MOST_FEATURES = 2**15
 
 CLUSTERS_PER_THEME = 5
 WORDS_PER_THEME = 8
 
 _MARKUP_AND_LINKS = r"</?[A-Za-z][^<>]*>|https?://\S+"
-_RESULT = (
-    "forum_id bigint, name string, topic int, top_words string, post_count bigint, share double"
-)
 
 
 def forum_post_topics(
@@ -39,7 +36,7 @@ def forum_post_topics(
 
     Returns one row per known forum and theme that occurs in it. ``top_words`` names the theme,
     ``post_count`` counts the forum's posts about it, and a forum's ``share`` values add up to 1.
-    Themes are numbered from the largest. A post without a telling word has no theme.
+    Themes are numbered from the largest. Posts without a telling word count under a null theme.
 
     Posts are short and mostly about one thing, so they are clustered by the words they use. K-means
     tends to split one theme and fuse two others; it is therefore asked for several clusters per
@@ -52,31 +49,30 @@ def forum_post_topics(
             "id", "forum_id", F.array_distinct(words(plain_text)).alias("words")
         )
     )
-    vocabulary = _telling_words(posts)
-    if not vocabulary:
-        return no_rows(spark, StructType.fromDDL(_RESULT))
-
-    votes = _word_votes(_theme_profiles(posts, vocabulary, themes, seed), vocabulary)
+    uses = materialize(_telling_uses(posts))
+    votes = materialize(_word_votes(_clustered_posts(uses, themes, seed)))
     theme_of_post = (
-        posts.select("id", "forum_id", F.explode("words").alias("word"))
-        .join(F.broadcast(literal_rows(spark, votes)), "word")
-        .groupBy("id", "forum_id", "topic")
+        lookup(uses, votes, ["word"], "inner")
+        .groupBy("id", "topic")
         .agg(F.sum("vote").alias("votes"))
-        .groupBy("id", "forum_id")
+        .groupBy("id")
         .agg(F.max_by("topic", F.struct("votes", "topic")).alias("topic"))
     )
-    names = [
-        " ".join([vote["word"] for vote in votes if vote["topic"] == topic][:WORDS_PER_THEME])
-        for topic in range(themes)
-    ]
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    names = (
+        top_per_group(votes, ["topic"], [F.desc("vote"), F.asc("word")], WORDS_PER_THEME)
+        .groupBy("topic")
+        .agg(F.array_join(in_order, " ").alias("top_words"))
+    )
     forums = tables["forums"].select(F.col("id").alias("forum_id"), "name").distinct()
     return (
-        theme_of_post.groupBy("forum_id", "topic")
+        posts.join(theme_of_post, "id", "left")
+        .groupBy("forum_id", "topic")
         .agg(F.count("*").alias("post_count"))
         .join(forums, "forum_id")
-        .withColumn("top_words", F.get(F.lit(names), "topic"))
+        .join(F.broadcast(names), "topic", "left")
         .withColumn("share", share_within("post_count", "forum_id"))
-        .to(StructType.fromDDL(_RESULT))
+        .select("forum_id", "name", "topic", "top_words", "post_count", "share")
     )
 
 
@@ -103,35 +99,44 @@ def unite_clusters(word_weights: np.ndarray, count: int) -> list[tuple[int, ...]
     return sorted(groups, key=lambda group: -word_weights[list(group)].sum())
 
 
-def _telling_words(posts: DataFrame) -> list[str]:
-    usage = posts.select(F.explode("words").alias("word")).groupBy("word").count()
+def _telling_uses(posts: DataFrame) -> DataFrame:
+    """Each post's ``id`` with each ``word`` of it that can tell of a theme."""
+    uses = posts.select("id", F.explode("words").alias("word"))
     most_posts = max(2, COMMONEST_WORD_SHARE * posts.count())
-    is_word = F.length("word") <= LONGEST_WORD
-    telling = usage.where(is_word & F.col("count").between(2, most_posts))
-    return [row.word for row in telling.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
+    telling = uses.groupBy("word").count().where(F.col("count").between(2, most_posts))
+    return lookup(uses, telling.select("word"), ["word"], "semi")
 
 
-def _theme_profiles(posts: DataFrame, vocabulary: list[str], themes: int, seed: int) -> np.ndarray:
-    """Cluster all posts, and return how much each theme uses each word."""
-    flagged = CountVectorizerModel.from_vocabulary(vocabulary, "words", "features").transform(posts)
-    points = flagged.where(F.size(F.unwrap_udt("features")["values"]) > 0)
+def _clustered_posts(uses: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Each post's telling ``words``, and the ``topic`` of the cluster that it falls in."""
+    width = min(4 * uses.agg(F.approx_count_distinct("word")).first()[0] + 1, MOST_FEATURES)
+    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=width, binary=True)
+    posts = materialize(uses.groupBy("id").agg(F.collect_list("word").alias("words")))
+    points = hasher.transform(posts)
     if not can_be_clustered(points):
-        return np.ones((1, len(vocabulary)))
+        return points.withColumn("topic", F.lit(0))
     learner = KMeans(k=CLUSTERS_PER_THEME * themes, distanceMeasure="cosine", maxIter=8, seed=seed)
     model = learner.fit(points)
     centres = np.array(model.clusterCenters())
-    word_weights = centres * np.c_[model.summary.clusterSizes[: len(centres)]]
-    groups = unite_clusters(word_weights, themes)
-    return np.array([word_weights[list(group)].sum(axis=0) for group in groups])
-
-
-def _word_votes(profiles: np.ndarray, vocabulary: list[str]) -> list[dict]:
-    """Each word with the theme that uses it most beyond chance, the strongest votes first."""
-    overall = profiles.sum(axis=0)
-    by_chance = np.outer(profiles.sum(axis=1) / profiles.sum(), overall)
-    excess = (profiles - by_chance) / np.sqrt(overall + 1)
-    votes = [
-        {"word": word, "topic": int(by_theme.argmax()), "vote": float(by_theme.max())}
-        for word, by_theme in zip(vocabulary, excess.T)
-    ]
-    return sorted(votes, key=lambda vote: -vote["vote"])
+    groups = unite_clusters(centres * np.c_[model.summary.clusterSizes[: len(centres)]], themes)
+    topic_of = {cluster: topic for topic, group in enumerate(groups) for cluster in group}
+    topics = F.lit([topic for _, topic in sorted(topic_of.items())])
+    return model.transform(points).withColumn("topic", F.get(topics, "prediction"))
+
+
+def _word_votes(posts: DataFrame) -> DataFrame:
+    """Each ``word`` with the ``topic`` that uses it most beyond chance, and its ``vote``."""
+    usage = materialize(
+        posts.select(F.explode("words").alias("word"), "topic").groupBy("word", "topic").count()
+    )
+    sizes = dict(usage.groupBy("topic").sum("count").collect())
+    total = sum(sizes.values()) or 1
+    shares = F.lit([sizes.get(topic, 0) / total for topic in range(max(sizes, default=0) + 1)])
+    overall = F.sum("count").over(Window.partitionBy("word"))
+    excess = (F.col("count") - F.get(shares, "topic") * overall) / F.sqrt(overall + 1)
+    return (
+        usage.withColumn("vote", excess)
+        .groupBy("word")
+        .agg(F.max(F.struct("vote", "topic")).alias("best"))
+        .select("word", "best.*")
+    )

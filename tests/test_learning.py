@@ -73,6 +73,21 @@ def test_recommendations_are_complete_for_a_crawler_and_a_newcomer(spark, tmp_pa
     assert [len(offers[user]) for user in (1, 2, 3)] == [0, 2, 5]
 
 
+def test_all_strong_neighbours_are_recommended_before_popular_pieces(spark, tmp_path):
+    paths = [(0, 1 + user % 5) for user in range(100)] + [(9,)] * 21 + [(0,)]
+    view = {"kind": "music", "activity": "view", "updated_at": OLD}
+    source = source_with(
+        tmp_path,
+        publications=[{"id": n, "kind": "music"} for n in range(10)],
+        engagements=[
+            {
+                **view, "user_id": user, "content_id": n
+            } for user, path in enumerate(paths) for n in path
+        ],
+    )
+    assert checked_recommendations(spark, source)[1][121] == {("music", n) for n in range(1, 6)}
+
+
 def test_recommendations_cope_with_awkward_rows(spark, awkward):
     checked_recommendations(spark, awkward)
 
@@ -100,6 +115,26 @@ def test_complaints_are_routed_far_better_than_by_the_commonest_field(spark, sam
     assert (correct - commonest) / len(labelled) > 0.4
 
 
+def spelt(number):
+    """A made-up word of letters for each number."""
+    return str(number).translate(str.maketrans("0123456789", "abcdefghij"))
+
+
+def test_any_number_of_fields_is_learned(spark, tmp_path):
+    ids = range(400)
+    source = source_with(
+        tmp_path,
+        complaints=[
+            {"id": n, "message": f"i feel {spelt(n // 2)}x", "created_at": (OLD, RECENT)[n % 2]}
+            for n in ids
+        ],
+        consultations=[{"id": n, "complaint_id": n, "doctor_id": n // 2} for n in ids],
+        doctors=[{"id": n, "specialist": spelt(n)} for n in ids],
+    )
+    routes = checked_routes(spark, source)
+    assert [predicted for *_, predicted in routes] == [spelt(n) for n in range(200)]
+
+
 def test_routing_copes_with_awkward_rows(spark, awkward):
     checked_routes(spark, awkward)
 
@@ -191,14 +226,26 @@ def test_planted_themes_are_recovered(spark, tmp_path):
         return {"id": number, "forum_id": forum, "content": " ".join(own + noise)}
 
     posts = [post(number) for number in range(600)]
-    odd = [*posts[:20], {"id": -1, "forum_id": 0}, {**posts[0], "id": -2, "forum_id": 99}]
+    odd = [*posts[:20], {"id": -1, "forum_id": 6}, {**posts[0], "id": -2, "forum_id": 99}]
     source = source_with(tmp_path, posts=posts + odd, forums=[{"id": n} for n in range(7)])
     mixes = rows_of(forum_post_topics(spark, source, themes=len(letters)))
+    assert mixes.pop() == (6, None, None, None, 1, 1.0)
     assert [(row[0], *row[4:]) for row in mixes] == [(n, 100, 1.0) for n in range(len(letters))]
     for forum, _, _, top_words, _, _ in mixes:
         assert {word[0] for word in top_words.split()} == {letters[forum]}
 
 
+def test_every_post_has_a_theme_however_large_the_vocabulary(spark, tmp_path):
+    texts = [" ".join(spelt(25 * (n // 2) + k) for k in range(25)) for n in range(2000)]
+    posts = [
+        {"id": n, "forum_id": 1, "content": text} for n, text in enumerate(texts + ["z" * 99] * 2)
+    ]
+    mixes = rows_of(
+        forum_post_topics(spark, source_with(tmp_path, posts=posts, forums=[{"id": 1}]), 2)
+    )
+    assert sum(count for _, _, topic, _, count, _ in mixes if topic is not None) == len(posts)
+
+
 @pytest.mark.parametrize("source", ["small_sample", "awkward"])
 def test_the_themes_of_a_forum_add_up_to_one(spark, request, source):
     shares = Counter()
