@@ -1,11 +1,12 @@
 """Integer coercion, and arithmetic whose nulls and zeros don't depend on ANSI mode."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, StringType
 
-MONEY = "decimal(28,2)"
+MOST_DECIMAL_DIGITS = 38
 
+_TOTAL_DIGITS = 26
 _BIGINT_DIGITS = 19
 _SHORT_INTEGER = r"\A[0-9]{1,18}\z"
 # Groups: sign, whole digits, fraction digits, exponent.
@@ -17,9 +18,18 @@ def fill_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
-def money_total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of the non-null amounts, and 0 if there are none."""
-    return fill_zero(F.sum(amount)).cast(MONEY)
+def total_type(rows: DataFrame, column: str) -> DataType:
+    """A type that holds sums of a column without rounding, and sums of those sums too."""
+    own = rows.schema[column].dataType
+    if isinstance(own, FloatType | DoubleType):
+        return DoubleType()
+    precision, scale = (own.precision, own.scale) if isinstance(own, DecimalType) else (0, 0)
+    return DecimalType(min(max(precision, _TOTAL_DIGITS + scale), MOST_DECIMAL_DIGITS), scale)
+
+
+def money_total(amount: Column | str, as_type: DataType) -> Column:
+    """Aggregate: the sum of the non-null amounts in their `total_type`, and 0 if there are none."""
+    return fill_zero(F.sum(amount)).cast(as_type)
 
 
 def coerce_integer(value: Column, source_type: DataType = StringType()) -> Column:

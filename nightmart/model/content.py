@@ -67,16 +67,20 @@ def engagements_between(engagements: DataFrame, first: date, last: date) -> Data
     return engagements.where(falls_within(F.col("updated_at"), first, last))
 
 
+def counts_by_day(engagements: DataFrame, measures: dict[str, Column] | None = None) -> DataFrame:
+    """Likes and views, or other measures, per piece and ``report_day`` with any row."""
+    return (
+        without_null(engagements, ["content_id", "updated_at"])
+        .groupBy(*PIECE, day_of("updated_at").alias("report_day"))
+        .agg(*named(measures or like_and_view_counts()))
+    )
+
+
 def daily_counts(
     engagements: DataFrame, known: DataFrame, measures: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Likes and views, or other measures, per known piece and ``report_day`` with any row.
+    """The `counts_by_day` of known pieces.
 
     Counting comes before the join, which leaves even the hottest piece with one row per day.
     """
-    return (
-        without_null(engagements, ["content_id", "updated_at"])
-        .groupBy(*PIECE, day_of("updated_at").alias("report_day"))
-        .agg(*named(measures or like_and_view_counts()))
-        .join(known.select(*PIECE).distinct(), PIECE, "semi")
-    )
+    return counts_by_day(engagements, measures).join(known.select(*PIECE).distinct(), PIECE, "semi")

@@ -4,34 +4,26 @@ A payment counts by the state of its consultation, which must be valid and settl
 own status is not consulted; the `reconcile_payments` job shows what that amounts to.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from nightmart.functions.numbers import money_total
+from nightmart.functions.numbers import MOST_DECIMAL_DIGITS, money_total, total_type
 from nightmart.model.consultations import is_settled, is_valid
 from nightmart.operators.aggregates import aggregate_with_latest
-from nightmart.operators.joins import narrow_to
+from nightmart.operators.joins import lookup, narrow_to
 from nightmart.operators.rows import one_per_id
 from nightmart.sources import Tables
 
+_COPIES_DIGITS = 13
+
 
 def payment_totals(payments: DataFrame, consultations: DataFrame) -> DataFrame:
     """Each user's total over pairs of a payment row and its consultation row, and newest payment.
 
-    Repeated rows on either side multiply. The pairs are never formed: each side is reduced to one
-    row per consultation, and the sum of its payments is multiplied by its number of copies.
+    Repeated rows on either side multiply. The pairs are never formed: consultations are reduced to
+    one row each, and a price is multiplied by the number of copies.
     """
-    paid = combine_payment_totals(
-        payments.select(
-            "consultation_id",
-            F.col("price").alias("total_amount"),
-            F.col("id").alias("payment_id"),
-            "updated_at",
-        ),
-        keys=["consultation_id"],
-    )
     billed = (
         consultations.where(is_valid() & is_settled() & F.col("user_id").isNotNull())
         .groupBy(F.col("id").alias("consultation_id"))
@@ -41,10 +33,20 @@ def payment_totals(payments: DataFrame, consultations: DataFrame) -> DataFrame:
             F.count("*").alias("copies"),
         )
     )
+    paid = payments.select(
+        F.col("id").alias("payment_id"), "consultation_id", "price", "updated_at"
+    )
+    counted = lookup(paid, billed, ["consultation_id"], "inner")
+    amount = F.col("price") * F.col("copies").cast(DecimalType(_COPIES_DIGITS))
+    price_digits = getattr(paid.schema["price"].dataType, "precision", 0)
+    if price_digits + _COPIES_DIGITS >= MOST_DECIMAL_DIGITS:
+        # Spark would round so wide a product, so the price is added once per copy instead.
+        counted = counted.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
+        amount = F.col("price")
     return combine_payment_totals(
-        paid.join(billed, "consultation_id").select(
+        counted.select(
             "user_id",
-            (F.col("total_amount") * F.col("copies")).alias("total_amount"),
+            amount.cast(total_type(payments, "price")).alias("total_amount"),
             "payment_id",
             "consultation_id",
             "doctor_id",
@@ -59,12 +61,16 @@ def batch_totals(payments: DataFrame, consultations: DataFrame) -> DataFrame:
     return payment_totals(payments, concerned)
 
 
-def combine_payment_totals(
-    totals: DataFrame, keys: Sequence[str] = ("user_id",), **further_measures: Column
-) -> DataFrame:
-    """Add up partial totals per key, beside the newest payment. The result is a total again."""
-    measures = {"total_amount": money_total("total_amount"), **further_measures}
-    return aggregate_with_latest(totals, keys, measures, tiebreak="payment_id")
+def combine_payment_totals(totals: DataFrame, **further_measures: Column) -> DataFrame:
+    """Add up partial totals per user, beside the newest payment. The result is a total again."""
+    total = money_total("total_amount", total_type(totals, "total_amount"))
+    measures = {"total_amount": total, **further_measures}
+    return aggregate_with_latest(totals, ["user_id"], measures, tiebreak="payment_id")
+
+
+def price_total(tables: Tables, amount: Column | str) -> Column:
+    """Aggregate: the `money_total` of amounts that stem from the source's prices."""
+    return money_total(amount, total_type(tables["payments"], "price"))
 
 
 def consultations_with_revenue(tables: Tables) -> DataFrame:

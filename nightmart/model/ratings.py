@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import parse_timestamp
+from nightmart.functions.numbers import total_type
 from nightmart.operators.aggregates import aggregate_with_latest
 
 
@@ -14,7 +15,7 @@ def rating_tallies(ratings: DataFrame) -> DataFrame:
     return ratings.select(
         "doctor_id",
         F.col("rate").isNotNull().cast("bigint").alias("rating_count"),
-        F.col("rate").cast("decimal(38,0)").alias("rating_sum"),
+        F.col("rate").cast(total_type(ratings, "rate")).alias("rating_sum"),
         "id",
         "user_id",
         parse_timestamp(F.col("updated_at")).alias("updated_at"),
@@ -23,7 +24,8 @@ def rating_tallies(ratings: DataFrame) -> DataFrame:
 
 def combine_rating_tallies(tallies: DataFrame, keys: Sequence[str] = ("doctor_id",)) -> DataFrame:
     """Add up tallies per key, beside the newest rating. The result is a tally again."""
-    measures = {"rating_count": F.sum("rating_count"), "rating_sum": F.sum("rating_sum")}
+    rating_sum = F.sum("rating_sum").cast(total_type(tallies, "rating_sum"))
+    measures = {"rating_count": F.sum("rating_count"), "rating_sum": rating_sum}
     return aggregate_with_latest(tallies, keys, measures)
 
 

@@ -11,14 +11,9 @@ from pyspark.sql import functions as F
 
 from nightmart.clock import current_run_time, days_between, report_day
 from nightmart.functions.dates import day_literal, day_of
+from nightmart.functions.numbers import fill_zero
 from nightmart.model.consultations import combine_consultation_tallies, consultation_tallies
-from nightmart.model.content import (
-    PIECE,
-    POST,
-    content_keys,
-    engagements_between,
-    like_and_view_counts,
-)
+from nightmart.model.content import PIECE, POST, content_keys, counts_by_day, engagements_between
 from nightmart.model.ratings import combine_rating_tallies, mean_rating, rating_tallies
 from nightmart.operators.aggregates import aggregate_per_entity
 from nightmart.sinks.folder import Target, open_warehouse
@@ -43,15 +38,23 @@ def backfill_engagement_snapshots(
     first_day = first_day or last_day.replace(day=1)
     days = days_between(first_day, last_day)
     tables = open_tables(spark, source)
-    calendar = F.sequence(day_literal(first_day), day_literal(last_day))
-    snapshots = aggregate_per_entity(
-        content_keys(tables).withColumn("report_day", F.explode(calendar)),
-        engagements_between(tables["engagements"], first_day, last_day).select(
-            *PIECE, day_of("updated_at").alias("report_day"), "activity"
-        ),
-        [*PIECE, "report_day"],
-        like_and_view_counts(),
-    ).withColumn("view_count", F.when(F.col("kind") != POST, F.col("view_count")))
+    active_days = counts_by_day(engagements_between(tables["engagements"], first_day, last_day))
+    entry = F.struct("report_day", F.struct("total_like", "view_count"))
+    pieces = aggregate_per_entity(
+        content_keys(tables),
+        active_days.select(*PIECE, entry.alias("entry")),
+        PIECE,
+        {"by_day": F.map_from_entries(F.collect_list("entry"))},
+    )
+    # Idle days are filled in last, so that they pass through no aggregate.
+    calendar = F.explode(F.sequence(day_literal(first_day), day_literal(last_day)))
+    counts = F.try_element_at("by_day", "report_day")
+    snapshots = pieces.withColumn("report_day", calendar).select(
+        *PIECE,
+        "report_day",
+        fill_zero(counts["total_like"]).alias("total_like"),
+        F.when(F.col("kind") != POST, fill_zero(counts["view_count"])).alias("view_count"),
+    )
 
     stored = open_warehouse(spark, target).table("engagement_snapshots", "report_day")
     stored.replace_days(snapshots, days)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from nightmart.clock import ONE_DAY, current_run_time
 from nightmart.functions.dates import day_of
-from nightmart.functions.numbers import fill_zero, money_total
+from nightmart.functions.numbers import fill_zero
 from nightmart.model.consultations import is_settled, is_valid
 from nightmart.model.content import EVENT_DAY, PIECE, content_keys, daily_counts, is_like, is_view
+from nightmart.model.payments import price_total
 from nightmart.operators.joins import lookup
 from nightmart.sinks.folder import Target, open_warehouse
 from nightmart.sources import Source, open_tables
@@ -110,8 +111,8 @@ def reconcile_payments(spark: SparkSession, source: Source, target: Target = Non
     summed = F.when(is_counted, F.col("price") * (F.col("copies") * F.col("consultation_copies")))
     return judged.groupBy("outcome", F.col("status").alias("own_status")).agg(
         F.count("*").alias("payment_count"),
-        money_total("price").alias("amount"),
-        money_total(summed).alias("fact_amount"),
+        price_total(tables, "price").alias("amount"),
+        price_total(tables, summed).alias("fact_amount"),
     )
 
 

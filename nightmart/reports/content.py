@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from nightmart.clock import current_run_time, report_day
 from nightmart.functions.dates import falls_within
+from nightmart.functions.numbers import fill_zero
 from nightmart.model.content import (
     PIECE,
     POST,
@@ -16,12 +17,13 @@ from nightmart.model.content import (
     like_and_view_counts,
     published_pieces,
 )
-from nightmart.operators.aggregates import aggregate_per_entity
+from nightmart.operators.aggregates import aggregate_per_entity, named
 from nightmart.operators.joins import lookup
 from nightmart.operators.ordering import top_per_group
-from nightmart.operators.rows import without_null
+from nightmart.operators.rows import stack, without_null
 from nightmart.operators.similarity import most_similar_sets
 from nightmart.sources import Source, open_tables
+from nightmart.workspace import materialize
 
 
 def top_content_daily(spark: SparkSession, source: Source, size: int = 10) -> DataFrame:
@@ -63,25 +65,26 @@ def author_engagement(spark: SparkSession, source: Source) -> DataFrame:
     """Per author and kind: pieces, idle pieces, likes, views and the exact distinct audience."""
     tables = open_tables(spark, source)
     pieces = without_null(published_pieces(tables, "doctor_id"), ["doctor_id"])
-    per_piece = aggregate_per_entity(
-        pieces,
-        tables["engagements"].select(*PIECE, "activity"),
-        PIECE,
-        {"doctor_id": F.max("doctor_id"), "rows": F.count("activity"), **like_and_view_counts()},
+    visits = materialize(
+        lookup(
+            without_null(tables["engagements"], ["content_id"])
+            .where(F.col("kind") != POST)
+            .groupBy("content_id", "user_id", "kind")
+            .agg(*named(like_and_view_counts())),
+            pieces,
+            PIECE,
+            "inner",
+        )
     )
-    totals = per_piece.groupBy("doctor_id", "kind").agg(
-        F.count("*").alias("piece_count"),
-        F.count_if(F.col("rows") == 0).alias("idle_count"),
-        F.sum("total_like").alias("total_like"),
-        F.sum("view_count").alias("view_count"),
+    author = ["doctor_id", "kind"]
+    sums = [fill_zero(F.sum(name)).alias(name) for name in like_and_view_counts()]
+    per_piece = stack([pieces, visits]).groupBy("content_id", *author).agg(*sums)
+    is_idle = F.col("total_like") + F.col("view_count") == 0
+    totals = per_piece.groupBy(*author).agg(
+        F.count("*").alias("piece_count"), F.count_if(is_idle).alias("idle_count"), *sums
     )
-    visits = without_null(tables["engagements"], ["content_id", "user_id"])
-    audiences = (
-        lookup(visits, pieces, PIECE, "inner")
-        .groupBy("doctor_id", "kind")
-        .agg(F.count_distinct("user_id").alias("audience"))
-    )
-    return totals.join(audiences, ["doctor_id", "kind"], "left").fillna(0, ["audience"])
+    audiences = visits.groupBy(*author).agg(F.count_distinct("user_id").alias("audience"))
+    return totals.join(audiences, author, "left").fillna(0, ["audience"])
 
 
 def forum_activity(spark: SparkSession, source: Source) -> DataFrame:

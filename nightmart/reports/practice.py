@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import month_of, week_of
-from nightmart.functions.numbers import MONEY, fill_zero, money_total
+from nightmart.functions.numbers import fill_zero
 from nightmart.model.consultations import (
     SETTLED,
     is_finished,
@@ -13,7 +13,7 @@ from nightmart.model.consultations import (
     plausible_age,
     with_doctor,
 )
-from nightmart.model.payments import consultations_with_revenue
+from nightmart.model.payments import consultations_with_revenue, price_total
 from nightmart.operators.aggregates import named, share_within
 from nightmart.operators.joins import lookup
 from nightmart.operators.ordering import rank_descending
@@ -36,7 +36,7 @@ def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("consultation_count"),
             F.count_distinct("user_id").alias("patient_count"),
-            money_total("revenue").alias("revenue"),
+            price_total(tables, "revenue").alias("revenue"),
         )
     )
     ratings = (
@@ -48,7 +48,7 @@ def doctor_scorecard(spark: SparkSession, source: Source) -> DataFrame:
         doctors.join(practice, "doctor_id", "left")
         .join(ratings, "doctor_id", "left")
         .fillna(0, ["consultation_count", "patient_count", "rating_count"])
-        .withColumn("revenue", fill_zero("revenue").cast(MONEY))
+        .withColumn("revenue", fill_zero("revenue").cast(practice.schema["revenue"].dataType))
     )
     return rank_descending(scorecard, ["specialist"], "revenue", "revenue_rank")
 
@@ -104,7 +104,7 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
             (len(levels) - F.bit_count(F.grouping_id())).alias("depth"),
             F.count("*").alias("payment_count"),
             F.count_distinct("user_id").alias("payer_count"),
-            money_total("price").alias("revenue"),
+            price_total(tables, "price").alias("revenue"),
         )
         .select("depth", *levels, "payment_count", "payer_count", "revenue")
     )
@@ -112,9 +112,9 @@ def revenue_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 def payment_method_mix(spark: SparkSession, source: Source) -> DataFrame:
     """Per week, payment method and bank: attempts, and how many settled by their own status."""
-    groups = ["week_start", "payment_type", "bank"]
+    tables, groups = open_tables(spark, source), ["week_start", "payment_type", "bank"]
     attempts = (
-        open_tables(spark, source)["payments"]
+        tables["payments"]
         .withColumns({"week_start": week_of("updated_at"), "settled": F.col("status") == SETTLED})
         .select("id", *groups, "settled", "price")
         .distinct()
@@ -124,7 +124,7 @@ def payment_method_mix(spark: SparkSession, source: Source) -> DataFrame:
         .agg(
             F.count("*").alias("attempt_count"),
             F.count_if("settled").alias("settled_count"),
-            money_total(F.when(F.col("settled"), F.col("price"))).alias("settled_amount"),
+            price_total(tables, F.when(F.col("settled"), F.col("price"))).alias("settled_amount"),
         )
         .withColumn("settlement_rate", F.col("settled_count") / F.col("attempt_count"))
         .withColumn("attempt_share", share_within("attempt_count", "week_start"))

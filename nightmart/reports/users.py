@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import week_of
-from nightmart.functions.numbers import money_total
 from nightmart.functions.text import comparable_email, comparable_phone_number
 from nightmart.model.activity import activity_per_user
-from nightmart.model.payments import consultations_with_revenue
+from nightmart.model.payments import consultations_with_revenue, price_total
 from nightmart.operators.graphs import connected_components
 from nightmart.operators.joins import lookup
 from nightmart.operators.rows import one_per_id, without_null
@@ -20,7 +19,7 @@ def user_activity_profile(spark: SparkSession, source: Source) -> DataFrame:
     return activity_per_user(
         tables,
         consultations_with_revenue(tables),
-        total_amount=money_total("revenue"),
+        total_amount=price_total(tables, "revenue"),
         last_active_at=F.max("updated_at"),
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 _BIGINT, _TEXT, _FLAG = LongType(), StringType(), BooleanType()
@@ -91,10 +92,13 @@ SCHEMAS: dict[str, StructType] = {
 
 Conversions = Mapping[str, tuple[type[DataType], ...]]
 
-# Columns that the dimensions convert, with the further types they can convert from.
+# Columns that the jobs convert or add up, with the further types they can do that for.
 CONVERTED_COLUMNS: Conversions = {
     "consultations.complaint_id": (NumericType, StringType),
-    "moods.date": (DateType, TimestampNTZType),
+    "moods.date": (DateType, TimestampNTZType, TimestampType),
+    "ratings.rate": (NumericType,),
+    "users.points": (NumericType,),
+    "doctors.experience": (NumericType, StringType),
 }
 
 
@@ -141,4 +145,8 @@ def _stands_for(found: DataType, wanted: DataType) -> bool:
         return isinstance(found, IntegralType) or is_whole_decimal
     if isinstance(wanted, DecimalType):
         return isinstance(found, NumericType)
-    return found == wanted
+    if isinstance(wanted, BooleanType):
+        # MySQL has no boolean type; its flags are tiny integers.
+        return isinstance(found, BooleanType | IntegralType)
+    # Zoned timestamps fall on the days of the session's time zone.
+    return found == wanted or (found, wanted) == (TimestampType(), _TIME)

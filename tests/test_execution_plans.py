@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from nightmart.model.dimensions import DIMENSIONS
 from nightmart.model.facts import FACTS
 from nightmart.model.star import build_table
-from nightmart.operators.joins import lookup
+from nightmart.operators.joins import lookup, narrow_to, repeated_lookup
 from nightmart.plans.extract import extract_new_engagements
 from nightmart.plans.refresh import build_tables
 from nightmart.reports import content, estimates, moods, practice, users
 from nightmart.sources import open_tables
+from tests.comparison import assert_same_table
 from tests.tables import SAMPLE_RUN_TIME
 
 
@@ -45,7 +46,7 @@ def test_dimensions_need_no_shuffle(plan_of, tables, name):
 @pytest.mark.parametrize("name", FACTS)
 def test_facts_aggregate_before_every_shuffle(plan_of, tables, name):
     plan = plan_of(build_table(name, tables, SAMPLE_RUN_TIME))
-    expected = 3 if name == "fact_transaction_fix" else 1
+    expected = 2 if name == "fact_transaction_fix" else 1
     assert shuffles(plan) == len(re.findall(r"Exchange .*\n.*partial_", plan)) == expected
 
 
@@ -97,6 +98,22 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates(spark, plan_of, confi
     assert not is_split(rows.join(totals, "key", "left"))
 
 
+def test_a_repeated_lookup_splits_a_hot_key_and_shuffles_only_the_table(spark, plan_of, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    table = spark.range(9000).selectExpr("id AS key", "2 * id AS twice")
+    with repeated_lookup(rows, "key", rows_per_salt=500) as join:
+        joined = join(table)
+        assert_same_table(joined, rows.join(table, "key"))
+        assert max(n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()) < 2000
+        assert shuffles(plan_of(join(table)).partition("InMemoryTableScan")[0]) == 0
+
+
+def test_the_keys_of_a_small_batch_reach_the_scan(spark, plan_of, tables):
+    narrowed = narrow_to(tables["consultations"], ["id"], spark.range(5, 8))
+    assert "GreaterThanOrEqual(id,5), LessThanOrEqual(id,7)" in plan_of(narrowed)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, plan_of, tables):
     plan = plan_of(content.top_content_daily(spark, tables))
     assert re.search(r"WindowGroupLimit.*Partial", plan)
