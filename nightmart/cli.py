@@ -14,11 +14,12 @@ from pyspark.sql import SparkSession
 from nightmart.jobs import JOBS
 from nightmart.session import build_session
 from nightmart.sinks import AnyTarget
-from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
+from nightmart.sinks.catalog import CatalogWarehouse
 from nightmart.sinks.folder import FolderWarehouse
+from nightmart.sinks.jdbc import JdbcWarehouse
 from nightmart.sources import Source
 from nightmart.sources.catalog import CatalogDatabase
-from nightmart.sources.jdbc import DEFAULT_SHARES, Connection, JdbcDatabase
+from nightmart.sources.jdbc import DEFAULT_CONNECTIONS, Connection, JdbcDatabase
 from nightmart.streaming.runner import Pace
 
 _CATALOG = "catalog:"
@@ -85,7 +86,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
     elif parameter.name in ("source", "target"):
         command.add_argument(flag, required=True, help="folder")
-    elif parameter.name == "run_time":
+    elif parameter.name == "run_time" and parameter.default is None:
         command.add_argument(flag, type=datetime.fromisoformat, help="default: now")
     elif annotation is Pace:
         command.add_argument("--files-per-batch", type=int, help="default: all that are waiting")
@@ -119,7 +120,7 @@ def _target(spark: SparkSession, address: str, options_file: Path | None) -> Any
 
 
 def _jdbc_access(url: str, options_file: Path | None) -> tuple[Connection, int]:
-    """A connection and its shares per table. A file keeps the login out of the process list."""
+    """A connection and how many a table may use. A file keeps the login off the process list."""
     options = {} if options_file is None else json.loads(options_file.read_text())
-    shares = int(options.pop("numPartitions", DEFAULT_SHARES))
-    return Connection(url, {name: str(value) for name, value in options.items()}), shares
+    connections = int(options.pop("numPartitions", DEFAULT_CONNECTIONS))
+    return Connection(url, {name: str(value) for name, value in options.items()}), connections

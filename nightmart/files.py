@@ -1,11 +1,14 @@
 """Folder listings and small records, on whichever file system Spark is set up to reach."""
 
+import bisect
 import json
 import os
 import uuid
 
 from pyspark.sql import SparkSession
 
+_MADE_HERE: set[str] = set()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job recorded a change first, so this job's view is out of date."""
@@ -36,6 +39,10 @@ class Folder:
             return []
         return sorted(item.getPath().getName() for item in self._system.listStatus(self._location))
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files in a subfolder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def fingerprint(self, name: str) -> str:
         """A short text that tells apart different states of a file or subfolder.
 
@@ -65,6 +72,23 @@ class Folder:
         if self.has(name) or not self._system.rename(draft, self._child(name)):
             raise ConcurrentWriteError(f"Another job has written {self.path}/{name}")
 
+    def move(self, name: str, new_name: str) -> None:
+        """Rename a file or subfolder to a path within this folder that is still free."""
+        self._system.mkdirs(self._child(new_name).getParent())
+        if self.has(new_name) or not self._system.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Can't move {name} to {new_name} in {self.path}")
+
+    def reserve(self) -> None:
+        """Note that this application is about to make the folder, and so may discard it."""
+        if self.exists():
+            raise FileExistsError(f"{self.path} exists already")
+        _MADE_HERE.add(self.path)
+
+    def discard_if_own(self, part: str = "") -> None:
+        """Remove the folder or a subfolder, but only if this very application has made it."""
+        if self.path in _MADE_HERE:
+            self._system.delete(self._child(part) if part else self._location, True)
+
     def discard_at_exit(self) -> None:
         """Have the folder removed when the Spark application ends."""
         self._system.deleteOnExit(self._location)
@@ -78,8 +102,7 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        stems = (name.removesuffix(".json") for name in self._folder.names())
-        self._number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
+        self._number = self._newest_number()
         self.latest: dict | None = None
         if self._number:
             self.latest = json.loads(self._folder.read_text(self._file_name(self._number)))
@@ -90,6 +113,17 @@ class Journal:
         self._number += 1
         self.latest = record
 
+    def _newest_number(self) -> int:
+        """Records are numbered without gaps, so a search finds the last without listing them."""
+
+        def is_free(number: int) -> bool:
+            return not self._folder.has(self._file_name(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect.bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_free) - 1
+
     @staticmethod
     def _file_name(number: int) -> str:
         return f"{number:010d}.json"

@@ -1,7 +1,7 @@
 """Submit independent Spark jobs side by side, so small tables don't queue behind large ones."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from concurrent.futures import ALL_COMPLETED, FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,23 +13,27 @@ CONCURRENT_JOBS = 8
 
 
 def for_each_table(
-    spark: SparkSession, names: Iterable[str], action: Callable[[str], Result]
+    spark: SparkSession,
+    names: Iterable[str],
+    action: Callable[[str], Result],
+    keep_going: bool = False,
 ) -> dict[str, Result]:
     """Run ``action`` for every table name and return the results by name.
 
-    After a failure no further action starts. Those under way are awaited, and then the original
-    error is raised with a note that names its table.
+    After a failure no further action starts, unless ``keep_going`` is set. Those under way are
+    awaited, and then the first error is raised, with notes that name its table and any others.
     """
-
-    def run(name: str) -> Result:
-        try:
-            return action(name)
-        except Exception as error:
-            error.add_note(f"While working on table {name}")
-            raise
-
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = {name: pool.submit(inheritable_thread_target(spark)(run), name) for name in names}
-        wait(futures.values(), return_when=FIRST_EXCEPTION)
+        in_session = inheritable_thread_target(spark)
+        futures = {name: pool.submit(in_session(action), name) for name in names}
+        wait(futures.values(), return_when=ALL_COMPLETED if keep_going else FIRST_EXCEPTION)
         pool.shutdown(cancel_futures=True)
-    return {name: future.result() for name, future in futures.items() if not future.cancelled()}
+    finished = {name: future for name, future in futures.items() if not future.cancelled()}
+    errors = [(name, future.exception()) for name, future in finished.items() if future.exception()]
+    if errors:
+        (name, first), *others = errors
+        first.add_note(f"While working on table {name}")
+        for name, error in others:
+            first.add_note(f"Table {name} failed too: {error}")
+        raise first
+    return {name: future.result() for name, future in finished.items()}

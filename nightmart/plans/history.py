@@ -1,16 +1,24 @@
-"""Correct and tidy the history that appended tables build up."""
+"""Correct the history that facts build up, and keep the one that a replaced dimension forgets."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightmart.functions.dates import day_of
+from nightmart.clock import current_run_time
+from nightmart.functions.dates import day_literal, day_of, timestamp_literal
 from nightmart.model.star import build_table, check_inputs
+from nightmart.sinks.base import RUN_DATE
 from nightmart.sinks.folder import FolderTable, Target, open_warehouse
+from nightmart.sinks.repair import extend_repaired, is_repaired, repair_history
 from nightmart.sources import Source, open_tables
 
 SNAPSHOT_DAY = "upload_at"
+CONSULTATION_HISTORY = "consultation_history"
+
+# Versions are stored by the day they ended, so all current ones lie under the null day.
+CLOSED_ON = "closed_on"
 
 
 def redo_snapshot(
@@ -24,54 +32,81 @@ def redo_snapshot(
     return history.read()
 
 
-def repair_fact(spark: SparkSession, name: str, key: str, target: Target) -> DataFrame:
-    """Clean a stored fact of same-day reruns, flag each key's current row, and return the fact."""
+def repair_fact(
+    spark: SparkSession, name: str, key: str, target: Target, stamp: str | None = None
+) -> DataFrame:
+    """Clean a stored fact of same-day reruns, flag each key's current row, and return the fact.
+
+    Later runs of the daily job keep the fact clean and its flags true.
+    """
     history = open_warehouse(spark, target).table(name)
-    repair_history(history, key)
+    repair_history(history, key, stamp)
     return history.read()
 
 
-def compact_table(spark: SparkSession, name: str, target: Target) -> DataFrame:
-    """Rewrite the many small loads of a stored table as few large files, and return the table.
-
-    Of a table stored by day, only the days with several loads are rewritten. Marks are kept, so a
-    stream or an incremental extract carries on where it was.
-    """
-    table = open_warehouse(spark, target).table(name)
-    if table.day_column is None:
-        table.replace(table.read().hint("rebalance"))
-    elif days := table.days(min_loads=2):
-        table.replace_days(table.read(days), days)
-    return table.read()
+def track_consultations(
+    spark: SparkSession, source: Source, target: Target = None, run_time: datetime | None = None
+) -> DataFrame:
+    """Record each change in the statuses of a consultation, and return all their versions."""
+    states = open_tables(spark, source)["consultations"].select(
+        F.col("id").alias("consultation_id"), "user_id", "doctor_id", "status", "payment_status"
+    )
+    history = open_warehouse(spark, target).table(CONSULTATION_HISTORY, CLOSED_ON)
+    watched, taken_at = ["status", "payment_status"], run_time or current_run_time()
+    record_versions(history, states.distinct(), "consultation_id", watched, taken_at)
+    return history.read().drop(CLOSED_ON).withColumn("is_current", F.isnull("valid_to"))
 
 
 def replace_snapshot_day(history: FolderTable, snapshot: DataFrame, run_day: date) -> None:
     """Swap the slice of one run day for a fresh snapshot, which may be empty.
 
-    If the history is stored by ``upload_at``, its other days are neither read nor rewritten.
-    A history that grew by plain appends has to be rewritten as a whole.
+    The other days of a history that the daily job has loaded are neither read nor rewritten, except
+    for the flags of a repaired one. Loads that were appended without a run day are rewritten.
     """
     if SNAPSHOT_DAY not in snapshot.columns:
         raise ValueError(f"Rows without the column {SNAPSHOT_DAY} are no snapshot")
-    if history.day_column == SNAPSHOT_DAY:
+    loads = history.folders_by_day()
+    if is_repaired(history):
+        extend_repaired(history, snapshot, [run_day])
+    elif history.day_column == RUN_DATE:
+        history.replace_days(snapshot.withColumn(RUN_DATE, day_literal(run_day)), [run_day])
+    elif history.day_column == SNAPSHOT_DAY:
         history.replace_days(snapshot, [run_day])
-    elif history.exists:
-        other_days = history.read().where(~F.col(SNAPSHOT_DAY).eqNullSafe(run_day.isoformat()))
-        history.replace(other_days.unionByName(snapshot))
+    elif mixed := loads.get(None):
+        others = history.read_folders(mixed).where(~F.col(SNAPSHOT_DAY).eqNullSafe(str(run_day)))
+        history.swap(mixed + loads.get(run_day, []), others.unionByName(snapshot))
     else:
-        history.replace(snapshot)
+        history.swap(loads.get(run_day, []), snapshot, run_day=run_day)
 
 
-def repair_history(history: FolderTable, key: str, stamp: str = "uploaded_at") -> None:
-    """Keep only the last load of each ``key`` and ``run_date``, and flag each key's current row.
+def record_versions(
+    history: FolderTable, states: DataFrame, key: str, watched: Sequence[str], taken_at: datetime
+) -> None:
+    """Bring a history up to date with an extract that has one row per ``key``, in one commit.
 
-    A cumulative fact holds a full copy per load, so reports must filter on ``is_current`` to count
-    anything once. The history is replaced in one commit, and repairing it again changes nothing.
+    A version ends when a ``watched`` column changes or its key vanishes. Only current versions are
+    read and rewritten. An extract that is no newer than the last one changes nothing.
     """
-    rows = history.read().drop("run_date", "is_current")
-    values = [name for name in rows.columns if name != key]
-    last_load = F.max(F.struct(stamp, *(name for name in values if name != stamp)))
-    daily = rows.groupBy(key, day_of(stamp).alias("run_date")).agg(last_load.alias("last_load"))
-    is_current = F.col("run_date").eqNullSafe(F.max("run_date").over(Window.partitionBy(key)))
-    kept = (F.col("last_load")[name].alias(name) for name in values)
-    history.replace(daily.select(key, "run_date", *kept, is_current.alias("is_current")))
+    if taken_at <= datetime.fromisoformat(history.marks.get("taken_at", "0001-01-01")):
+        return
+    now, never = timestamp_literal(taken_at), F.lit(None).cast("timestamp_ntz")
+    versions = states.withColumns({"valid_from": now, "valid_to": never})
+    if history.exists:
+        before, after = (
+            rows.select(key, F.struct(*versions.columns).alias(side))
+            for side, rows in (("old", history.read([None])), ("new", versions))
+        )
+        old, new = F.col("old"), F.col("new")
+
+        def state(version: Column) -> Column:
+            return F.struct(*(version[name] for name in (key, *watched)))
+
+        changed = F.array_compact(F.array(old.withField("valid_to", now), new))
+        outcome = F.when(state(old) == state(new), F.array(old)).otherwise(changed)
+        versions = before.join(after, key, "full").select(F.inline(outcome))
+    history.swap(
+        history.folders_by_day().get(None, []),
+        versions.withColumn(CLOSED_ON, day_of("valid_to")),
+        {"taken_at": taken_at.isoformat()},
+        arranged=True,
+    )

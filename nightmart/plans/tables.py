@@ -29,8 +29,9 @@ def refresh_table(
     run_time = run_time or current_run_time()
     tables = open_tables(spark, source)
     check_inputs(tables, [name])
-    rows, run_date = build_table(name, tables, run_time), run_time.date() if by_run_date else None
-    return load_tables(open_target(spark, target), {name: rows}, run_date)[name].read()
+    outputs = {name: build_table(name, tables, run_time)}
+    loaded = load_tables(open_target(spark, target), outputs, run_time.date(), by_run_date)
+    return loaded[name].read()
 
 
 def dim_users(spark: SparkSession, source: Source, target: AnyTarget = None) -> DataFrame:

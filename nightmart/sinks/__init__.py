@@ -2,8 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from nightmart.sinks.base import Warehouse
 from nightmart.sinks.folder import Target, open_warehouse
-from nightmart.sinks.routing import Warehouse
 
 AnyTarget = Target | Warehouse
 

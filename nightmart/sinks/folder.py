@@ -8,12 +8,12 @@ record that lists the table's current folders::
     <warehouse>/<table>/journal/0000000001.json
 
 Rows are visible only once that record exists. It also holds *marks*: notes such as "batch 7 is
-applied" that become durable together with the rows. Nothing is ever moved or deleted.
+applied" that become durable together with the rows. A load neither moves nor deletes anything.
 """
 
 import os
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Collection, Iterator, Mapping
 from datetime import date
 
@@ -22,10 +22,9 @@ from pyspark.sql.types import StructType
 
 from nightmart.files import Folder, Journal
 from nightmart.operators.rows import no_rows
-from nightmart.sinks.routing import check_table_name
+from nightmart.sinks.base import Marks, check_table_name
 from nightmart.workspace import fresh_folder
 
-Marks = Mapping[str, str | int]
 Days = Collection[date | None]
 
 # How Spark names the partition folder of null values.
@@ -56,11 +55,19 @@ class FolderTable:
         """The marks of all committed loads; a later mark replaces an earlier one of its name."""
         return self._state.get("marks", {})
 
+    @property
+    def folders(self) -> list[str]:
+        """The folders that hold the committed rows: one per load, or per load and day."""
+        return self._state.get("folders", [])
+
     def read(self, days: Days | None = None) -> DataFrame:
         """The committed rows, or only those of some days. Later loads don't change the result."""
+        return self.read_folders(self.folders if days is None else self.folders_on(days))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not self.exists:
             raise FileNotFoundError(f"No table has been loaded at {self.path}")
-        folders = self._folders if days is None else self._on_days(self._folders, days)
         schema = self._schema
         if not folders:
             return no_rows(self._spark, schema)
@@ -68,48 +75,95 @@ class FolderTable:
         rows = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
         return rows.drop("_load").to(schema)
 
-    def days(self, min_loads: int = 1) -> set[date | None]:
-        """The days that hold rows of at least so many loads, with None for undated rows."""
+    def days(self) -> set[date | None]:
+        """The days that hold rows, with None for undated rows."""
         self._require_day_column()
-        loads = Counter(map(_day_of_folder, self._folders))
-        return {day for day, count in loads.items() if count >= min_loads}
+        return set(self.folders_by_day())
+
+    def folders_on(self, days: Days) -> list[str]:
+        """The folders of some days, in a table that is stored by day."""
+        return self._on_days(self.folders, days)
+
+    def folders_by_day(self) -> dict[date | None, list[str]]:
+        """The folders by the day column, or without one by the run day of their load."""
+        found = defaultdict(list)
+        for folder in self.folders:
+            if self.day_column is not None:
+                found[_day_of_folder(folder)].append(folder)
+            else:
+                run_day = self._loads.get(folder, {}).get("run_day")
+                found[run_day and date.fromisoformat(run_day)].append(folder)
+        return dict(found)
+
+    def folders_by_load(self) -> list[tuple[int, list[str]]]:
+        """The bytes that each load wrote, with those of its folders that are still current."""
+        found = defaultdict(list)
+        for folder in self.folders:
+            found[_load_of_folder(folder)].append(folder)
+        return [(self._loads.get(load, {}).get("bytes", 0), own) for load, own in found.items()]
 
     def create_if_absent(self, schema: StructType) -> None:
         if not self.exists:
-            self._commit(schema, [], None)
+            self._commit(schema, [], None, {})
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> None:
         """Replace all rows and the schema. The new rows may be derived from the old."""
-        self._commit(rows.schema, self._write(rows), marks)
+        self._load(rows.schema, [], self._by_day(rows), marks)
+
+    def store_by_day(self, day_column: str, rows: DataFrame, marks: Marks | None = None) -> None:
+        """Like `replace`, but store the table by a day column from now on."""
+        self.day_column = day_column
+        self.replace(rows, marks)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> None:
-        """Add rows, with no check of keys."""
-        schema = self._schema_to_extend(rows)
-        self._commit(schema, self._folders + self._write(rows), marks)
+    def append(
+        self, rows: DataFrame, marks: Marks | None = None, run_day: date | None = None
+    ) -> None:
+        """Add rows, with no check of keys. By its ``run_day`` the load can be found again."""
+        self.swap([], rows, marks, run_day)
 
     def replace_days(self, rows: DataFrame, days: Days, marks: Marks | None = None) -> None:
         """Replace the named days and no others. A named day without new rows ends up empty."""
-        schema = self._schema_to_extend(rows)
-        replaced = set(self._on_days(self._folders, days))
-        written = self._write(rows, single_day=len(days) == 1)
-        if self._on_days(written, days) != written:
-            raise ValueError(f"Some rows for {self.path} lie outside the days being replaced")
-        kept = [folder for folder in self._folders if folder not in replaced]
-        self._commit(schema, kept + written, marks)
+        kept = self._without(self.folders_on(days))
+        arranged = rows if len(days) == 1 else self._by_day(rows)
+        self._load(self._schema_to_extend(rows), kept, arranged, marks, only_days=days)
+
+    def swap(
+        self,
+        folders: Collection[str],
+        rows: DataFrame,
+        marks: Marks | None = None,
+        run_day: date | None = None,
+        arranged: bool = False,
+    ) -> None:
+        """Put rows in the place of some folders. ``arranged`` rows are written as they lie."""
+        schema, kept = self._schema_to_extend(rows), self._without(folders)
+        self._load(schema, kept, rows if arranged else self._by_day(rows), marks, run_day)
+
+    def drop(self, folders: Collection[str]) -> None:
+        """Take some folders out of the table. No row is read or written."""
+        if folders:
+            self._commit(self._schema, self._without(folders), None, {})
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced, failed or unfinished loads, for a retention policy to clear."""
-        loads = Folder(self._spark, f"{self.path}/data").names()
-        present = {folder for load in loads for folder in self._folders_of(load) or [load]}
-        return [f"{self.path}/data/{folder}" for folder in sorted(present - set(self._folders))]
+        return [f"{self.path}/data/{folder}" for folder in self._unused()]
+
+    def discard_own_unused(self) -> None:
+        """Remove the `unused_folders` that this application wrote. It never removes another's.
+
+        Reads that were opened before those folders were replaced fail afterwards.
+        """
+        for folder in self._unused():
+            load, _, day = folder.partition("/")
+            Folder(self._spark, f"{self.path}/data/{load}").discard_if_own(day)
 
     @property
     def _state(self) -> dict:
         return self._journal.latest or {}
 
     @property
-    def _folders(self) -> list[str]:
-        return self._state.get("folders", [])
+    def _loads(self) -> dict[str, dict]:
+        return self._state.get("loads", {})
 
     @property
     def _schema(self) -> StructType:
@@ -135,13 +189,41 @@ class FolderTable:
             )
         return self._schema
 
-    def _write(self, rows: DataFrame, single_day: bool = False) -> list[str]:
-        if self.day_column is not None and not single_day:
-            # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
-            rows = rows.hint("rebalance", self.day_column)
+    def _without(self, folders: Collection[str]) -> list[str]:
+        unwanted = set(folders)
+        return [folder for folder in self.folders if folder not in unwanted]
+
+    def _unused(self) -> list[str]:
+        in_use = set(map(_load_of_folder, self.folders))
+        present = {
+            folder
+            for load in Folder(self._spark, f"{self.path}/data").names()
+            for folder in (self._folders_of(load) if load in in_use else [load])
+        }
+        return sorted(present - set(self.folders))
+
+    def _by_day(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gathers a quiet day into one file and splits a busy one over many tasks."""
+        return rows if self.day_column is None else rows.hint("rebalance", self.day_column)
+
+    def _load(
+        self,
+        schema: StructType,
+        kept: list[str],
+        rows: DataFrame,
+        marks: Marks | None,
+        run_day: date | None = None,
+        only_days: Days | None = None,
+    ) -> None:
         load = f"_load={uuid.uuid4()}"
+        Folder(self._spark, f"{self.path}/data/{load}").reserve()
         rows.write.parquet(f"{self.path}/data/{load}", partitionBy=self.day_column)
-        return self._folders_of(load)
+        written = self._folders_of(load)
+        if only_days is not None and self._on_days(written, only_days) != written:
+            raise ValueError(f"Some rows for {self.path} lie outside the days being replaced")
+        size = Folder(self._spark, f"{self.path}/data").size(load)
+        details = {"bytes": size, "run_day": run_day and run_day.isoformat()}
+        self._commit(schema, kept + written, marks, {load: details})
 
     def _folders_of(self, load: str) -> list[str]:
         if self.day_column is None:
@@ -149,12 +231,17 @@ class FolderTable:
         names = Folder(self._spark, f"{self.path}/data/{load}").names()
         return [f"{load}/{name}" for name in names if name.startswith(f"{self.day_column}=")]
 
-    def _commit(self, schema: StructType, folders: list[str], marks: Marks | None) -> None:
+    def _commit(
+        self, schema: StructType, folders: list[str], marks: Marks | None, new_loads: dict
+    ) -> None:
+        in_use = set(map(_load_of_folder, folders))
+        loads = {load: own for load, own in (self._loads | new_loads).items() if load in in_use}
         self._journal.add(
             {
                 "schema": schema.toNullable().jsonValue(),
                 "day_column": self.day_column,
                 "folders": folders,
+                "loads": loads,
                 "marks": {**self.marks, **(marks or {})},
             }
         )
@@ -198,6 +285,10 @@ def open_warehouse(spark: SparkSession, target: Target) -> FolderWarehouse:
     return FolderWarehouse(spark, fresh_folder(spark, "warehouse") if target is None else target)
 
 
+def _load_of_folder(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _day_of_folder(folder: str) -> date | None:
     label = folder.rpartition("=")[2]
     return None if label == _UNDATED else date.fromisoformat(label)

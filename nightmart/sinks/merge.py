@@ -1,14 +1,21 @@
-"""Loads that combine new rows with stored ones. Each is a single commit."""
+"""Loads that combine new rows with stored ones."""
 
-from collections.abc import Callable
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.operators.rows import one_per_id, stack
-from nightmart.sinks.folder import FolderTable, Marks
-from nightmart.workspace import cached, materialize
+from nightmart.sinks.base import Marks
+from nightmart.sinks.folder import FolderTable
+from nightmart.workspace import materialize
+
+Combine = Callable[[DataFrame], DataFrame]
+
+LOADS_PER_MERGE = 8
 
 
 def days_in(rows: DataFrame, day_column: str) -> set[date | None]:
@@ -17,24 +24,43 @@ def days_in(rows: DataFrame, day_column: str) -> set[date | None]:
 
 
 def merge_totals(
+    table: FolderTable, totals: DataFrame, combine: Combine, marks: Marks | None = None
+) -> None:
+    """Fold the totals of new rows into the stored totals, which rewrites all of them.
+
+    ``combine`` reduces totals to one row per key.
+    """
+    table.replace(combine(stack([table.read(), totals])) if table.exists else totals, marks)
+
+
+def accumulate(
     table: FolderTable,
-    totals: DataFrame,
-    combine: Callable[[DataFrame], DataFrame],
+    rows: DataFrame,
     marks: Marks | None = None,
+    combine: Combine | None = None,
+    order: Sequence[str] = (),
 ) -> None:
-    """Fold the totals of new rows into the stored totals.
+    """Append one of many small loads, and keep their number logarithmic in the table's size.
 
-    ``combine`` reduces totals to one row per key. Of a table stored by day, only the days that
-    occur in ``totals`` are read and rewritten.
+    Whenever eight loads are of about one size, they are rewritten as one, through ``combine`` if
+    the rows are partial totals. So a load writes what it holds, and each row is rewritten only a
+    few times in its life. Files of a table stored by day are sorted by ``order``.
     """
-    if not table.exists:
-        table.replace(totals, marks)
-    elif table.day_column is None:
-        table.replace(combine(stack([table.read(), totals])), marks)
-    else:
-        with cached(totals):
-            days = days_in(totals, table.day_column)
-            table.replace_days(combine(stack([table.read(days), totals])), days, marks)
+
+    def store(replaced: list[str], new: DataFrame, own_marks: Marks | None = None) -> None:
+        if order:
+            new = new.repartitionByRange(table.day_column, *order)
+            new = new.sortWithinPartitions(table.day_column, *order)
+        table.swap(replaced, new, own_marks, arranged=bool(order))
+
+    store([], rows, marks)
+    while crowded := _crowded_folders(table):
+        merged = table.read_folders(crowded)
+        if combine is not None:
+            merged = combine(merged)
+        elif table.day_column is None:
+            merged = merged.hint("rebalance")
+        store(crowded, merged)
 
 
 def upsert(table: FolderTable, changes: DataFrame) -> None:
@@ -49,3 +75,12 @@ def upsert(table: FolderTable, changes: DataFrame) -> None:
     changed = changes.join(known, "id", "left").fillna({"outcome": "inserted"})
     kept = stored.join(changes, "id", "anti").withColumn("outcome", F.lit("kept"))
     table.replace(kept.unionByName(changed))
+
+
+def _crowded_folders(table: FolderTable) -> list[str]:
+    """The folders of the smallest size class that is due to be merged, if any is."""
+    classes = defaultdict(list)
+    for size, folders in table.folders_by_load():
+        classes[int(math.log(size + 1, LOADS_PER_MERGE))].append(folders)
+    due = (loads for _, loads in sorted(classes.items()) if len(loads) >= LOADS_PER_MERGE)
+    return [folder for folders in next(due, []) for folder in folders]

@@ -1,48 +1,22 @@
 """Load a set of named tables, choosing between replace and append by the name."""
 
 import logging
-import re
 from collections.abc import Mapping
 from datetime import date
-from typing import Literal, Protocol, runtime_checkable
+from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame
 
 from nightmart.functions.dates import day_literal
 from nightmart.parallel import for_each_table
+from nightmart.sinks.base import RUN_DATE, Marks, Table, Warehouse
+from nightmart.sinks.repair import extend_repaired, is_repaired
 
 logger = logging.getLogger(__name__)
 
 # Tables whose name starts with this prefix, in exactly this case, keep their history.
 FACT_PREFIX = "fact_"
 
-RUN_DATE = "run_date"
-
-
-class Table(Protocol):
-    """A load target. Each load creates it if absent and returns only once it is committed.
-
-    A table that was opened with a day column also has ``replace_days(rows, days)``.
-    """
-
-    def create_if_absent(self, schema: StructType) -> None: ...
-
-    def replace(self, rows: DataFrame) -> None: ...
-
-    def append(self, rows: DataFrame) -> None: ...
-
-    def read(self) -> DataFrame: ...
-
-
-@runtime_checkable
-class Warehouse(Protocol):
-    """A place that holds load targets by name."""
-
-    spark: SparkSession
-
-    def table(self, name: str, day_column: str | None = None) -> Table: ...
-
 
 def load_mode(name: str) -> Literal["append", "replace"]:
     """Facts are appended to. Dimensions and all other tables are replaced."""
@@ -50,40 +24,49 @@ def load_mode(name: str) -> Literal["append", "replace"]:
 
 
 def load_tables(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], run_date: date | None = None
+    warehouse: Warehouse,
+    tables: Mapping[str, DataFrame],
+    run_day: date | None = None,
+    by_run_date: bool = False,
+    run: str | None = None,
 ) -> dict[str, Table]:
     """Load tables side by side, each in the mode of its name, and return once all are committed.
 
-    With ``run_date``, facts gain that column, and the rows replace those of an earlier load of the
-    same date instead of adding to them.
+    ``by_run_date``, facts gain that column, and the rows replace those of an earlier load of the
+    same ``run_day`` instead of adding to them. A broken load doesn't hold up the others, and is
+    raised at the end. If the ``run`` has a name, repeating it loads only the tables that lack it.
     """
-    targets = {name: target_of(warehouse, name, run_date) for name in tables}
+    targets = {name: target_of(warehouse, name, by_run_date) for name in tables}
+    marks = None if run is None else {"run": run}
 
     def load(name: str) -> None:
-        load_table(targets[name], name, tables[name], run_date)
+        if run is None or targets[name].marks.get("run") != run:
+            load_table(targets[name], name, tables[name], run_day, by_run_date, marks)
 
-    for_each_table(warehouse.spark, tables, load)
+    for_each_table(warehouse.spark, tables, load, keep_going=True)
     return targets
 
 
-def target_of(warehouse: Warehouse, name: str, run_date: date | None) -> Table:
+def target_of(warehouse: Warehouse, name: str, by_run_date: bool) -> Table:
     """Open a table in the layout that `load_table` needs."""
-    is_dated = run_date is not None and load_mode(name) == "append"
-    return warehouse.table(name, RUN_DATE if is_dated else None)
-
-
-def load_table(target: Table, name: str, rows: DataFrame, run_date: date | None, **options) -> None:
-    """Load one table in the mode of its name. ``options``, such as marks, go to the target."""
+    return warehouse.table(name, RUN_DATE if by_run_date and load_mode(name) == "append" else None)
+
+
+def load_table(
+    target: Table,
+    name: str,
+    rows: DataFrame,
+    run_day: date | None,
+    by_run_date: bool = False,
+    marks: Marks | None = None,
+) -> None:
+    """Load one table in the mode of its name. A fact that has been repaired stays repaired."""
     if load_mode(name) == "replace":
-        target.replace(rows, **options)
-    elif run_date is None:
-        target.append(rows, **options)
+        target.replace(rows, marks)
+    elif is_repaired(target):
+        extend_repaired(target, rows, [run_day] if by_run_date else [], marks)
+    elif by_run_date:
+        target.replace_days(rows.withColumn(RUN_DATE, day_literal(run_day)), [run_day], marks)
     else:
-        target.replace_days(rows.withColumn(RUN_DATE, day_literal(run_date)), [run_date], **options)
+        target.append(rows, marks, run_day)
     logger.info("Loaded %s", name)
-
-
-def check_table_name(name: str) -> None:
-    """Names can come from a discovered source, so refuse any that could leave the warehouse."""
-    if not re.fullmatch(r"\w[\w$ -]*", name):
-        raise ValueError(f"Not a usable table name: {name!r}")

@@ -34,10 +34,11 @@ OPERATIONAL_TABLES = (*PUBLICATION_TABLES, *ENGAGEMENT_TABLES, PAYMENT_TABLE)
 def stacked_layout(tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
     """Present twenty operational tables as the twelve that the jobs read.
 
-    A source that is stacked already passes through. Kind and activity are constants of each
-    branch of a union, so a job that filters on them scans only the tables it needs.
+    A source that is stacked already passes through, and a staged log takes the place of the seven.
+    Kind and activity are constants of each branch of a union, so a job that filters on them scans
+    only the tables it needs.
     """
-    if "engagements" in tables or not any(name in tables for name in ENGAGEMENT_TABLES):
+    if "publications" in tables or not any(name in tables for name in ENGAGEMENT_TABLES):
         return tables
     _check_parts(tables)
     publications = stack(
@@ -51,10 +52,10 @@ def stacked_layout(tables: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:
         for name, (kind, activity) in ENGAGEMENT_TABLES.items()
     )
     return {
-        **{name: tables[name] for name in SCHEMAS if name in tables},
         "publications": publications,
         "engagements": engagements,
         "payments": tables[PAYMENT_TABLE],
+        **{name: tables[name] for name in SCHEMAS if name in tables},
     }
 
 

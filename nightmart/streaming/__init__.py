@@ -2,5 +2,6 @@
 
 Events arrive up to weeks late and none may be dropped, which rules out watermarks, and without a
 watermark Spark's state store would grow for ever. So these jobs keep their state in the stored
-tables themselves, mostly by day, and each micro-batch merges into the part that it touches.
+tables themselves. A micro-batch appends what it holds, as rows or as partial totals, and loads are
+merged as they pile up (see `accumulate`), so its cost doesn't grow with the stored history.
 """

@@ -11,13 +11,14 @@ from nightmart.operators.joins import join_followers, narrow_to
 from nightmart.operators.rows import stack, without_null
 from nightmart.operators.timelines import merge_spans
 from nightmart.sinks.folder import FolderTable, Target, open_warehouse
-from nightmart.sinks.merge import days_in
+from nightmart.sinks.merge import accumulate, days_in
 from nightmart.streaming.runner import MicroBatch, Pace, SourceFolder, follow, run_stream
-from nightmart.workspace import cached
 
 SESSION_GAP = timedelta(minutes=30)
 LIKE_WINDOW = timedelta(minutes=30)
 
+SESSIONS = "user_sessions"
+
 _VISIT = ["user_id", *PIECE]
 _EVENT = [*_VISIT, "activity", "updated_at"]
 
@@ -27,20 +28,14 @@ def stream_user_sessions(
 ) -> DataFrame:
     """Keep each user's sessions current; more than half an hour of silence ends one.
 
-    A late event can extend a session or unite two. Sessions are stored by the day they end, so
-    those that ended before a batch's earliest event could reach them are left alone.
+    A late event can extend a session or unite two. Each batch stores the sessions that it sees on
+    its own, and `live_user_sessions` unites them.
     """
-    table = open_warehouse(spark, target).table("user_sessions", "end_day")
+    warehouse = open_warehouse(spark, target)
+    table = warehouse.table(SESSIONS)
 
     def load(batch: MicroBatch) -> None:
-        if not table.exists:
-            table.append(_sessions(batch.rows), batch.marks)
-            return
-        with cached(_sessions(batch.rows)) as fresh:
-            (reach,) = fresh.agg(day_of(F.min("session_start") - F.lit(SESSION_GAP))).first()
-            reopened = {day for day in table.days() if reach is not None and day >= reach}
-            merged = _sessions(stack([table.read(reopened), fresh]))
-            table.replace_days(merged, reopened | days_in(fresh, "end_day"), batch.marks)
+        accumulate(table, _sessions(batch.rows), batch.marks, _sessions)
 
     events = without_null(follow(spark, source, "engagements", pace), ["user_id", "updated_at"])
     spans = events.select(
@@ -51,7 +46,12 @@ def stream_user_sessions(
         is_view().cast("bigint").alias("view_count"),
     )
     run_stream(spans, table, load, pace)
-    return table.read().drop("end_day")
+    return live_user_sessions(spark, warehouse)
+
+
+def live_user_sessions(spark: SparkSession, target: Target) -> DataFrame:
+    """Each user's sessions, as far as their stream has come."""
+    return _sessions(open_warehouse(spark, target)[SESSIONS])
 
 
 def stream_view_to_like(
@@ -59,8 +59,8 @@ def stream_view_to_like(
 ) -> DataFrame:
     """Store each pair of a view and a like of the same user and piece within half an hour of it.
 
-    Either may arrive first, so all events are kept by day. A pair is stored by the batch that
-    first completes it.
+    Either may arrive first, so all events are kept, by day and in order of user. A pair is stored
+    by the batch that first completes it.
     """
     warehouse = open_warehouse(spark, target)
     matches = warehouse.table("views_to_likes")
@@ -68,19 +68,22 @@ def stream_view_to_like(
 
     def load(batch: MicroBatch) -> None:
         if not batch.is_in(matches):
-            matches.append(_new_matches(_with_earlier_events(batch.rows, seen)), batch.marks)
-        seen.append(batch.rows.withColumn(EVENT_DAY, day_of("updated_at")), batch.marks)
+            accumulate(matches, _new_matches(_with_earlier_events(batch.rows, seen)), batch.marks)
+        events = batch.rows.withColumn(EVENT_DAY, day_of("updated_at")).distinct()
+        accumulate(seen, events, batch.marks, DataFrame.distinct, order=_EVENT)
 
-    arrivals = without_null(follow(spark, source, "engagements", pace), _EVENT).select(*_EVENT)
-    run_stream(arrivals, seen, load, pace)
+    views, likes = (
+        without_null(follow(spark, source, "engagements", pace), _EVENT).where(activity)
+        for activity in (is_view(), is_like())
+    )
+    run_stream(views.union(likes).select(*_EVENT), seen, load, pace)
     return matches.read()
 
 
 def _sessions(spans: DataFrame) -> DataFrame:
-    sessions = merge_spans(
+    return merge_spans(
         spans, "user_id", "session_start", "session_end", ["total_like", "view_count"], SESSION_GAP
     )
-    return sessions.withColumn("end_day", day_of("session_end"))
 
 
 def _with_earlier_events(arrivals: DataFrame, seen: FolderTable) -> DataFrame:

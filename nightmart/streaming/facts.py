@@ -1,63 +1,72 @@
 """Streaming forms of the facts.
 
-Each micro-batch is reduced by the code that builds the daily fact, and then combined with the
-stored totals. Sums and "newest row" don't depend on order, so neither does the result. Tables at
-rest are read anew for every batch.
+Each micro-batch is reduced by the code that builds the daily fact, and stored as partial totals.
+Sums and "newest row" don't depend on order, so the parts can be combined at any time: for good as
+they pile up, and on the fly by the ``live_`` jobs, which give one current row per key. Tables at
+rest are read anew each time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.model.consultations import combine_consultation_tallies, consultation_tallies
-from nightmart.model.content import PIECE, content_keys, daily_counts
+from nightmart.model.content import PIECE, content_keys, counts_by_day
 from nightmart.model.facts import PAYMENT_FACT_COLUMNS
 from nightmart.model.payments import batch_totals, combine_payment_totals
 from nightmart.model.ratings import combine_rating_tallies, mean_rating, rating_tallies
-from nightmart.operators.joins import narrow_to
 from nightmart.sinks.folder import Target, open_warehouse
-from nightmart.sinks.merge import merge_totals
-from nightmart.sources import open_tables
+from nightmart.sinks.merge import accumulate
+from nightmart.sources import Source, open_tables
 from nightmart.streaming.runner import MicroBatch, Pace, SourceFolder, follow, run_stream
 
+ENGAGEMENT_DAYS = "live_engagement_days"
+CONSULTATION_DAYS = "live_consultation_days"
+PAYMENT_TOTALS = "live_payment_totals"
+DOCTOR_RATINGS = "live_doctor_ratings"
+
+_DOCTOR_DAY = ["doctor_id", "report_day"]
+
 
 def stream_engagement_daily(
     spark: SparkSession, source: SourceFolder, target: Target = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the likes and views per known piece and day current. Late rows correct their own day."""
-    table = open_warehouse(spark, target).table("live_engagement_days", "report_day")
-
-    def combine(counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*PIECE, "report_day").agg(
-            F.sum("total_like").alias("total_like"), F.sum("view_count").alias("view_count")
-        )
+    warehouse = open_warehouse(spark, target)
+    table = warehouse.table(ENGAGEMENT_DAYS, "report_day")
 
     def load(batch: MicroBatch) -> None:
-        known = content_keys(open_tables(spark, source))
-        if table.exists:
-            known = narrow_to(known, PIECE, batch.rows.select(*PIECE))
-        merge_totals(table, daily_counts(batch.rows, known), combine, batch.marks)
+        accumulate(table, counts_by_day(batch.rows), batch.marks, _combine_counts)
 
     events = follow(spark, source, "engagements", pace).select(*PIECE, "activity", "updated_at")
     run_stream(events, table, load, pace)
-    return table.read()
+    return live_engagement_daily(spark, source, warehouse)
+
+
+def live_engagement_daily(spark: SparkSession, source: Source, target: Target) -> DataFrame:
+    """The likes and views per day of the pieces known by now, as far as their stream has come."""
+    counts = _combine_counts(open_warehouse(spark, target)[ENGAGEMENT_DAYS])
+    return counts.join(content_keys(open_tables(spark, source)).distinct(), PIECE, "semi")
 
 
 def stream_consultation_daily(
     spark: SparkSession, source: SourceFolder, target: Target = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each doctor's valid consultations per day current, beside the day's latest one."""
-    table = open_warehouse(spark, target).table("live_consultation_days", "report_day")
-    keys = ["doctor_id", "report_day"]
-
-    def combine(tallies: DataFrame) -> DataFrame:
-        return combine_consultation_tallies(tallies, keys)
+    warehouse = open_warehouse(spark, target)
+    table = warehouse.table(CONSULTATION_DAYS, "report_day")
 
     def load(batch: MicroBatch) -> None:
-        merge_totals(table, combine(batch.rows), combine, batch.marks)
+        accumulate(table, _combine_doctor_days(batch.rows), batch.marks, _combine_doctor_days)
 
     tallies = consultation_tallies(follow(spark, source, "consultations", pace))
     run_stream(tallies, table, load, pace)
-    return table.read().select(*keys, "total_consultation", "id", "user_id", "updated_at")
+    return live_consultation_daily(spark, warehouse)
+
+
+def live_consultation_daily(spark: SparkSession, target: Target) -> DataFrame:
+    """Each doctor's valid consultations per day, as far as their stream has come."""
+    tallies = _combine_doctor_days(open_warehouse(spark, target)[CONSULTATION_DAYS])
+    return tallies.select(*_DOCTOR_DAY, "total_consultation", "id", "user_id", "updated_at")
 
 
 def stream_payment_totals(
@@ -67,27 +76,49 @@ def stream_payment_totals(
 
     A payment is judged by the state of its consultation at the time it arrives.
     """
-    table = open_warehouse(spark, target).table("live_payment_totals")
+    warehouse = open_warehouse(spark, target)
+    table = warehouse.table(PAYMENT_TOTALS)
 
     def load(batch: MicroBatch) -> None:
         totals = batch_totals(batch.rows, open_tables(spark, source)["consultations"])
-        merge_totals(table, totals, combine_payment_totals, batch.marks)
+        accumulate(table, totals, batch.marks, combine_payment_totals)
 
     payments = follow(spark, source, "payments", pace)
     run_stream(payments.select("id", "consultation_id", "price", "updated_at"), table, load, pace)
-    return table.read().select(*PAYMENT_FACT_COLUMNS)
+    return live_payment_totals(spark, warehouse)
+
+
+def live_payment_totals(spark: SparkSession, target: Target) -> DataFrame:
+    """Each user's all-time amount, as far as the stream of payments has come."""
+    totals = combine_payment_totals(open_warehouse(spark, target)[PAYMENT_TOTALS])
+    return totals.select(*PAYMENT_FACT_COLUMNS)
 
 
 def stream_doctor_ratings(
     spark: SparkSession, source: SourceFolder, target: Target = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep each doctor's mean rating current, beside the latest rating."""
-    table = open_warehouse(spark, target).table("live_doctor_ratings")
+    warehouse = open_warehouse(spark, target)
+    table = warehouse.table(DOCTOR_RATINGS)
 
     def load(batch: MicroBatch) -> None:
-        merge_totals(table, combine_rating_tallies(batch.rows), combine_rating_tallies, batch.marks)
+        accumulate(table, combine_rating_tallies(batch.rows), batch.marks, combine_rating_tallies)
 
     run_stream(rating_tallies(follow(spark, source, "ratings", pace)), table, load, pace)
-    return table.read().select(
-        "doctor_id", "rating_count", mean_rating(), "id", "user_id", "updated_at"
+    return live_doctor_ratings(spark, warehouse)
+
+
+def live_doctor_ratings(spark: SparkSession, target: Target) -> DataFrame:
+    """Each doctor's mean rating, as far as the stream of ratings has come."""
+    tallies = combine_rating_tallies(open_warehouse(spark, target)[DOCTOR_RATINGS])
+    return tallies.select("doctor_id", "rating_count", mean_rating(), "id", "user_id", "updated_at")
+
+
+def _combine_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PIECE, "report_day").agg(
+        F.sum("total_like").alias("total_like"), F.sum("view_count").alias("view_count")
     )
+
+
+def _combine_doctor_days(tallies: DataFrame) -> DataFrame:
+    return combine_consultation_tallies(tallies, _DOCTOR_DAY)

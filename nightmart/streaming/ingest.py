@@ -4,17 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import day_of
+from nightmart.model.content import EVENT_DAY
 from nightmart.model.moods import mood_labels, with_mood_day
 from nightmart.operators.joins import lookup, narrow_to
 from nightmart.operators.rows import stack
 from nightmart.sinks.folder import Target, open_warehouse
-from nightmart.sinks.merge import days_in
+from nightmart.sinks.merge import accumulate, days_in
 from nightmart.sources import open_tables
 from nightmart.sources.schemas import SCHEMAS
 from nightmart.streaming.runner import MicroBatch, Pace, SourceFolder, follow, run_stream
 from nightmart.workspace import cached
 
 LOADED = "loaded"
+ENGAGEMENT_LOG = "engagement_log"
 MOOD_ENTRIES = "mood_entries"
 QUARANTINED_MOODS = "quarantined_moods"
 
@@ -36,8 +38,8 @@ def stream_mood_ingest(
     def load(batch: MicroBatch) -> None:
         with cached(judge_entries(batch.rows, open_tables(spark, source)["mood_types"])) as judged:
             if not batch.is_in(quarantine):
-                quarantine.append(judged.where(~is_loaded), batch.marks)
-            entries.append(judged.where(is_loaded).select(*_ENTRY_COLUMNS), batch.marks)
+                accumulate(quarantine, judged.where(~is_loaded), batch.marks)
+            accumulate(entries, judged.where(is_loaded).select(*_ENTRY_COLUMNS), batch.marks)
 
     run_stream(follow(spark, source, "moods", pace), entries, load, pace)
     loaded = entries.read().withColumn("outcome", F.lit(LOADED))
@@ -74,13 +76,23 @@ def stream_engagement_dedupe(
 
     def load(batch: MicroBatch) -> None:
         if not log.exists:
-            log.append(batch.rows.distinct(), batch.marks)
+            accumulate(log, batch.rows.distinct(), batch.marks)
             return
         with cached(batch.rows.distinct()) as events:
             stored = log.read(days_in(events, "arrival_day"))
             similar = narrow_to(stored, columns, events.select(*columns)).select(*columns)
-            log.append(lookup(events, similar, columns, "anti", match_nulls=True), batch.marks)
+            accumulate(log, lookup(events, similar, columns, "anti", match_nulls=True), batch.marks)
 
     arrivals = follow(spark, source, "engagements", pace)
     run_stream(arrivals.withColumn("arrival_day", day_of("created_at")), log, load, pace)
     return log.read().select(*columns)
+
+
+def stream_engagement_log(
+    spark: SparkSession, source: SourceFolder, target: Target = None, pace: Pace = Pace()
+) -> DataFrame:
+    """Store the like and view log unchanged as it arrives, by event day."""
+    log = open_warehouse(spark, target).table(ENGAGEMENT_LOG, EVENT_DAY)
+    events = follow(spark, source, "engagements", pace).withColumn(EVENT_DAY, day_of("updated_at"))
+    run_stream(events, log, lambda batch: accumulate(log, batch.rows, batch.marks), pace)
+    return log.read()

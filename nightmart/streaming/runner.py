@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nightmart.files import Folder
 from nightmart.operators.rows import no_rows
-from nightmart.sinks.folder import FolderTable, Marks
+from nightmart.sinks.base import Marks
+from nightmart.sinks.folder import FolderTable
 from nightmart.sources.parquet import ParquetFolder
 from nightmart.sources.schemas import SCHEMAS
 

@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 
 from nightmart.clock import ONE_DAY
 from nightmart.plans.backfill import backfill_consultation_facts, backfill_engagement_snapshots
-from nightmart.plans.extract import engagement_log, extract_new_engagements, stage_increment
-from nightmart.plans.history import compact_table, redo_snapshot, repair_fact, replace_snapshot_day
+from nightmart.plans.extract import extract_database, extract_new_engagements, stage_increment
+from nightmart.plans.history import (
+    redo_snapshot,
+    repair_fact,
+    replace_snapshot_day,
+    track_consultations,
+)
 from nightmart.plans.merge import merge_payment_batch, upsert_users
+from nightmart.plans.publish import publish_warehouse
+from nightmart.plans.refresh import DailyRun, refresh_warehouse
+from nightmart.plans.retention import compact_table, erase_closed_accounts, expire_old_loads
 from nightmart.plans.tables import fact_article_fix, fact_post_fix, fact_transaction_fix
+from nightmart.quality.comparison import compare_warehouses
 from nightmart.quality.reconciliation import reconcile_payments
 from nightmart.sinks.folder import FolderWarehouse
 from nightmart.sinks.merge import upsert
@@ -29,7 +38,7 @@ def warehouse(spark, tmp_path):
 def test_increments_add_up_to_the_log_and_can_feed_the_daily_job(spark, awkward, warehouse):
     for run_time in (at("2024-01-09"), at("2024-01-15"), at("2024-01-09")):
         extract_new_engagements(spark, awkward, warehouse.path, run_time)
-    tables, staged = open_tables(spark, awkward), engagement_log(warehouse)
+    tables, staged = open_tables(spark, awkward), warehouse.table("engagements")
     assert [stage_increment(tables["engagements"], staged, None) for _ in range(2)] == [True, False]
     log = staged.read()
     assert_same_table(log.select(*tables["engagements"].columns), tables["engagements"])
@@ -38,6 +47,44 @@ def test_increments_add_up_to_the_log_and_can_feed_the_daily_job(spark, awkward,
     assert_same_table(snapshot, run_sql(statement_of(fact_article_fix), awkward))
 
 
+def event(content_id, happened, arrived):
+    times = {"updated_at": happened and at(happened), "created_at": arrived and at(arrived)}
+    return {"kind": "post", "activity": "like", "content_id": content_id, **times}
+
+
+def test_the_log_equals_a_source_that_changes_behind_the_mark(spark, warehouse, tmp_path):
+    def log_after(number, events, run_time, recheck_days=None):
+        source = write_tables(tmp_path / str(number), engagements=events)
+        log = extract_new_engagements(spark, source, warehouse, at(run_time), recheck_days)
+        return log.drop("increment", "event_day"), open_tables(spark, source)["engagements"]
+
+    quiet, repeated = event(1, "2024-01-01", "2024-01-01"), event(2, "2024-01-02", "2024-01-02")
+    touched = event(3, "2024-01-03", "2024-01-03")
+    assert_same_table(*log_after(1, [quiet, repeated, touched], "2024-01-10"))
+    quiet_files = warehouse.table("engagements").read([date(2024, 1, 1)]).inputFiles()
+
+    events = [quiet, repeated, repeated, {**touched, "updated_at": at("2024-01-10")}]
+    events += [event(4, None, None), event(5, "2024-01-09", "2024-01-09")]
+    events.append(event(6, "2024-01-01", "2024-01-10"))
+    recent, _ = log_after(2, events, "2024-01-11", recheck_days=3)
+    assert [row[0] for row in rows_of(recent)] == [1, 2, 3, 3, 4, 5, 6]
+    assert_same_table(*log_after(3, events, "2024-01-11"))
+    assert set(quiet_files) < set(warehouse["engagements"].inputFiles())
+
+
+@pytest.mark.parametrize("order", ["full, increment", "increment, full, increment", "by day"])
+def test_both_extracts_and_the_daily_job_share_a_staging_folder(spark, awkward, warehouse, order):
+    for step in order.split(", "):
+        if step == "increment":
+            extract_new_engagements(spark, awkward, warehouse, at("2024-02-01"))
+        else:
+            described = extract_database(spark, awkward, warehouse, by_day=step == "by day")
+            assert_same_table(described, run_sql(statement_of(extract_database), awkward))
+    assert warehouse.table("engagements").day_column == "event_day"
+    expected = run_sql(statement_of(refresh_warehouse), awkward)
+    assert_same_table(refresh_warehouse(spark, warehouse), expected)
+
+
 def test_payment_batches_merge_in_any_order_and_only_once(spark, awkward, warehouse):
     tables = open_tables(spark, awkward)
 
@@ -115,6 +162,127 @@ def test_a_repair_keeps_the_last_load_of_each_day(spark, warehouse):
         ]
 
 
+@pytest.mark.parametrize("by_run_date", [False, True])
+def test_redo_and_repair_fit_between_daily_runs(spark, warehouse, tmp_path, by_run_date):
+    ratings = [{"id": 1, "doctor_id": 1, "rate": 5}]
+    source = write_tables(tmp_path / "a", posts=[{"id": 1}], engagements=[], ratings=ratings)
+
+    def run(day, folder=source):
+        names = ["fact_post_fix", "fact_rating_fix"]
+        DailyRun.start(folder, warehouse, at(f"2024-01-{day} 06:00"), names, by_run_date).load()
+
+    def files_of(day):
+        table = warehouse.table("fact_post_fix")
+        return table.read_folders(table.folders_by_day()[date(2024, 1, day)]).inputFiles()
+
+    def likes_after_redo(day):
+        write_tables(source, engagements=[event(1, f"2024-01-{day - 1}", None)])
+        history = redo_snapshot(spark, "fact_post_fix", source, warehouse, at(f"2024-01-{day}"))
+        return [likes for _, likes in rows_of(history["upload_at", "total_like"])]
+
+    for day in (13, 14, 15, 15):
+        run(day)
+    untouched = files_of(13) + files_of(15)
+    assert likes_after_redo(14) == ([0, 1, 0] if by_run_date else [0, 1, 0, 0])
+    assert sorted(files_of(13) + files_of(15)) == sorted(untouched)
+
+    repair_fact(spark, "fact_post_fix", "post_id", warehouse)
+    repair_fact(spark, "fact_rating_fix", "doctor_id", warehouse)
+    untouched = files_of(13)
+    assert likes_after_redo(14) == [0, 2, 0]
+    other_doctor = [{"id": 2, "doctor_id": 2, "rate": 3}]
+    for _ in range(2):
+        run(
+            16,
+            write_tables(tmp_path / "b", posts=[{"id": 1}], engagements=[], ratings=other_doctor),
+        )
+    assert files_of(13) == untouched
+    flags = rows_of(warehouse["fact_post_fix"]["run_date", "is_current"])
+    assert [is_current for _, is_current in flags] == [False, False, False, True]
+    current = warehouse["fact_rating_fix"].where("is_current")["doctor_id", "run_date"]
+    assert rows_of(current) == [(1, date(2024, 1, 15)), (2, date(2024, 1, 16))]
+
+
+def test_a_consultation_can_vanish_and_return_to_an_earlier_state(spark, warehouse, tmp_path):
+    for number, (day, states) in enumerate(
+        [(11, [None]), (12, [None, None]), (13, ["done"]), (12, ["stale"]), (14, []), (15, [None])]
+    ):
+        rows = [{"id": 1, "status": status} for status in states]
+        source = write_tables(tmp_path / str(number), consultations=rows)
+        history = track_consultations(spark, source, warehouse, at(f"2024-01-{day}"))
+    versions = history.select(F.day("valid_from"), F.day("valid_to"), "status", "is_current")
+    assert rows_of(versions) == [
+        (11, 13, None, False), (13, 14, "done", False), (15, None, None, True)
+    ]
+
+
+@pytest.mark.parametrize("by_run_date", [False, True])
+def test_erasing_compacting_and_expiring_fit_between_daily_runs(
+    spark, warehouse, tmp_path, by_run_date
+):
+    paid = {"doctor_id": 1, "status": "done", "payment_status": "settlement"}
+    source = write_tables(
+        tmp_path / "source",
+        users=[{"id": 1}, {"id": 2, "deleted_at": at("2024-01-01")}],
+        consultations=[{"id": n, "user_id": n, **paid} for n in (1, 2)],
+        payments=[{"id": n, "consultation_id": n, "price": Decimal(n)} for n in (1, 2)],
+        ratings=[{"id": n, "user_id": n, "doctor_id": n, "rate": 4} for n in (1, 2)],
+    )
+    names = ["fact_rating_fix", "fact_transaction_fix"]
+    for day in (14, 15, 16):
+        DailyRun.start(source, warehouse, at(f"2024-01-{day}"), names, by_run_date).load()
+
+    for _ in range(2):
+        assert erase_closed_accounts(spark, source, warehouse).isEmpty()
+        compact_table(spark, names[0], warehouse)
+    for name, users in zip(names, ([1, 1, 1, None, None, None], [1, 1, 1])):
+        on_disk = spark.read.parquet(f"{warehouse.path}/{name}/data", recursiveFileLookup=True)
+        assert [user for (user,) in rows_of(on_disk[["user_id"]])] == users
+
+    expired = expire_old_loads(spark, warehouse, date(2024, 1, 15))
+    assert rows_of(expired) == [(names[0], 6, 4, 16.0, 4), (names[1], 3, 2, 2.0, 2)]
+    DailyRun.start(source, warehouse, at("2024-01-17"), names, by_run_date).load()
+    assert warehouse[names[0]].count() == 6
+
+
+def test_published_tables_show_exactly_the_current_rows(spark, warehouse, tmp_path):
+    def publish():
+        publish_warehouse(spark, warehouse, f"{tmp_path}/open data", "published")
+        shown = [spark.read.parquet(f"{tmp_path}/open data/{name}") for name in warehouse]
+        for name, rows in zip(warehouse, shown):
+            assert_same_table(rows, warehouse[name])
+            assert_same_table(spark.table(f"published.{name}"), rows)
+        return [set(rows.inputFiles()) for rows in shown]
+
+    spark.sql("CREATE DATABASE published")
+    warehouse.table("dim").replace(spark.range(3))
+    warehouse.table("fact").append(spark.range(2))
+    files = publish()
+    assert publish() == files
+    warehouse.table("dim").replace(spark.range(0).toDF("renamed"))
+    warehouse.table("fact").append(spark.range(2))
+    assert files[1] < publish()[1]
+
+    spark.range(1).write.saveAsTable("published.foreign")
+    warehouse.table("foreign").replace(spark.range(0).toDF("other"))
+    with pytest.raises(FileExistsError, match="another table"):
+        publish()
+    assert spark.table("published.foreign").count() == 1
+
+
+def test_warehouses_are_compared_by_whole_rows_and_copies(spark):
+    rows = frame(spark, "a int, b string", [(1, None), (1, None), (1, None), (2, "x"), (3, "y")])
+    others = frame(spark, "b string, a int", [(None, 1), (None, 1), ("X", 2), ("y", 3), ("y", 3)])
+    left = {"changed": rows, "empty": rows.limit(0), "gone": rows, "renamed": rows}
+    right = {"changed": others, "empty": others.limit(0), "renamed": rows.toDF("a", "c")}
+    assert rows_of(compare_warehouses(spark, left, right)) == [
+        ("changed", 5, 5, 3, 2, 2, "different"),
+        ("empty", 0, 0, 0, 0, 0, "equal"),
+        ("gone", 5, 0, 0, 5, 0, "missing"),
+        ("renamed", 5, 5, 0, 5, 5, "different"),
+    ]
+
+
 @pytest.mark.parametrize(("day_column", "folders"), [("day", 2), (None, 1)])
 def test_compacting_keeps_rows_and_marks(spark, warehouse, day_column, folders):
     table = warehouse.table("t", day_column)

@@ -12,9 +12,10 @@ from nightmart.jobs import JOBS
 from nightmart.model.star import TABLE_NAMES
 from nightmart.plans import refresh
 from nightmart.plans.refresh import DailyRun, SourceChangedError, refresh_warehouse
-from nightmart.plans.tables import dim_user_moods, dim_users, fact_rating_fix
-from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
+from nightmart.plans.tables import dim_user_moods, dim_users, fact_rating_fix, fact_transaction_fix
+from nightmart.sinks.catalog import CatalogWarehouse
 from nightmart.sinks.folder import FolderTable, FolderWarehouse
+from nightmart.sinks.jdbc import JdbcWarehouse
 from nightmart.sinks.routing import load_tables
 from nightmart.sources import open_tables
 from nightmart.sources.jdbc import Connection, JdbcDatabase
@@ -148,3 +149,17 @@ def test_an_unreadable_diary_date_leaves_the_dimension_as_it_was(spark, warehous
     with pytest.raises(Exception, match="Not a date: soon"):
         dim_user_moods(spark, source, warehouse)
     assert rows_of(warehouse["dim_user_moods"]) == [(1, None, None, at("2024-01-15"))]
+
+
+@pytest.mark.parametrize("price_type", ["decimal(19,3)", "decimal(38,18)", "double"])
+def test_finer_numbers_than_declared_are_not_rounded(spark, tmp_path, price_type):
+    paid = {"id": 1, "user_id": 1, "status": "done", "payment_status": "settlement"}
+    rows = {"payments": [{"id": 1, "consultation_id": 1}], "ratings": [{"id": 1, "doctor_id": 1}]}
+    tables = dict(open_tables(spark, write_tables(tmp_path, consultations=[paid] * 2, **rows)))
+    tables["payments"] = tables["payments"].withColumn(
+        "price", F.lit("1.004000000001").cast(price_type)
+    )
+    tables["ratings"] = tables["ratings"].withColumn("rate", F.lit("4.5").cast(price_type))
+    price = tables["payments"].first().price
+    assert fact_transaction_fix(spark, tables).first().total_amount == 2 * price
+    assert fact_rating_fix(spark, tables).first().avg_rating == 4.5

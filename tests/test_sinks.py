@@ -7,11 +7,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from nightmart.files import ConcurrentWriteError
-from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
+from nightmart.files import ConcurrentWriteError, Journal
+from nightmart.sinks.catalog import CatalogWarehouse
 from nightmart.sinks.folder import FolderWarehouse
+from nightmart.sinks.jdbc import JdbcWarehouse
 from nightmart.sinks.routing import load_tables
-from nightmart.sources.jdbc import Connection, JdbcDatabase
+from nightmart.sources.jdbc import Connection, JdbcDatabase, table_names
 from nightmart.workspace import fresh_folder, materialize
 from tests.comparison import rows_of
 from tests.tables import frame
@@ -47,20 +48,58 @@ def test_only_facts_keep_their_history(spark, any_warehouse):
     assert any_warehouse.table("dim_x").read().dtypes == [("id", "bigint")]
 
 
-@pytest.mark.parametrize("any_warehouse", ["folder", "catalog"], indirect=True)
 def test_a_dated_load_replaces_only_its_own_date(spark, any_warehouse):
     loads = [(MONDAY, 3, 3), (MONDAY, 3, 3), (TUESDAY, 2, 5), (TUESDAY, 0, 3)]
     for run_date, size, history in loads:
-        loaded = load_tables(any_warehouse, {"fact_x": spark.range(size)}, run_date)
+        loaded = load_tables(any_warehouse, {"fact_x": spark.range(size)}, run_date, True)
         assert loaded["fact_x"].read().count() == history
     assert rows_of(any_warehouse.table("fact_x").read()) == [(n, MONDAY) for n in range(3)]
 
 
 @pytest.mark.parametrize("any_warehouse", ["database"], indirect=True)
-def test_a_database_refuses_dated_loads_before_any_write(spark, any_warehouse):
-    with pytest.raises(ValueError, match="can't store fact_x by run_date"):
-        load_tables(any_warehouse, dict.fromkeys(["dim_x", "fact_x"], spark.range(1)), MONDAY)
-    assert list(JdbcDatabase(spark, any_warehouse.connection)) == []
+def test_a_database_that_refuses_a_row_keeps_its_tables_and_a_retry_doubles_nothing(
+    spark, any_warehouse
+):
+    def sizes_after(size, run):
+        loaded = load_tables(any_warehouse, dict.fromkeys(names, spark.range(size)), run=run)
+        return [table.read().count() for table in loaded.values()]
+
+    names = ["dim_x", "fact_x", "fact_y"]
+    assert sizes_after(2, "first") == [2, 2, 2]
+    any_warehouse.transact(
+        *(
+            f'ALTER TABLE "{name}" ADD CONSTRAINT {name}_rule CHECK ("id" < 40)'
+            for name in names[:2]
+        )
+    )
+    with pytest.raises(Exception, match="(?s)check constraint.*table dim_x.*fact_x failed too"):
+        sizes_after(50, "second")
+    assert [any_warehouse.table(name).read().count() for name in names] == [2, 2, 52]
+
+    any_warehouse.transact(*(f'ALTER TABLE "{n}" DROP CONSTRAINT {n}_rule' for n in names[:2]))
+    assert sizes_after(50, "second") == [50, 52, 52]
+    assert list(JdbcDatabase(spark, any_warehouse.connection)) == names
+    assert len(table_names(spark, any_warehouse.connection)) == len(names) + 1
+
+
+@pytest.mark.parametrize("any_warehouse", ["database"], indirect=True)
+def test_a_replaced_database_table_keeps_its_indexes(spark, any_warehouse):
+    any_warehouse.table("t").replace(spark.range(1))
+    any_warehouse.transact('CREATE UNIQUE INDEX by_id ON "t" ("id")')
+    any_warehouse.table("t").replace(spark.range(2))
+    with pytest.raises(Exception, match="duplicate key"):
+        any_warehouse.table("t").append(spark.range(3))
+    assert rows_of(any_warehouse.table("t").read()) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("any_warehouse", ["database"], indirect=True)
+def test_two_attempts_cannot_both_load_a_database_table(spark, any_warehouse):
+    first, second = any_warehouse.table("t"), any_warehouse.table("t")
+    assert first.marks == second.marks == {}
+    first.append(spark.range(1), {"run": "one"})
+    with pytest.raises(Exception, match="duplicate key"):
+        second.append(spark.range(1), {"run": "one"})
+    assert rows_of(first.read()) == [(0,)]
 
 
 def test_creating_a_table_leaves_an_existing_one_alone(spark, any_warehouse):
@@ -164,3 +203,21 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         fresh_folder(SimpleNamespace(conf={}, sparkContext=context), "step")
+
+
+def test_a_journal_finds_its_newest_record(spark, tmp_path):
+    for number in range(10):
+        journal = Journal(spark, str(tmp_path))
+        assert journal.latest == ({"number": number} if number else None)
+        journal.add({"number": number + 1})
+
+
+def test_only_unused_folders_of_this_application_are_ever_removed(spark, folder):
+    table = folder.table("t", "day")
+    table.append(daily(spark, (MONDAY, 1), (TUESDAY, 2)))
+    table.replace_days(daily(spark, (TUESDAY, 3)), [TUESDAY])
+    (Path(urlparse(table.path).path) / "data" / "_load=of-an-earlier-run").mkdir()
+    assert len(table.unused_folders()) == 2
+    table.discard_own_unused()
+    assert table.unused_folders() == [f"{table.path}/data/_load=of-an-earlier-run"]
+    assert rows_of(table.read()) == [(MONDAY, 1), (TUESDAY, 3)]

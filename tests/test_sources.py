@@ -1,4 +1,5 @@
 import uuid
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,14 +7,15 @@ from pyspark.sql import functions as F
 from nightmart.model.star import TABLE_NAMES, build_table, check_inputs
 from nightmart.plans.extract import extract_database
 from nightmart.quality.audits import validate_sources
-from nightmart.sinks.external import CatalogWarehouse, JdbcWarehouse
+from nightmart.sinks.catalog import CatalogWarehouse
 from nightmart.sinks.folder import FolderWarehouse
+from nightmart.sinks.jdbc import JdbcWarehouse
 from nightmart.sources import open_tables
 from nightmart.sources.catalog import CatalogDatabase
 from nightmart.sources.jdbc import Connection, JdbcDatabase, scan_table
 from nightmart.sources.layout import ENGAGEMENT_TABLES, PUBLICATION_TABLES
 from nightmart.sources.parquet import ParquetFolder
-from nightmart.sources.schemas import SchemaError
+from nightmart.sources.schemas import SCHEMAS, SchemaError
 from tests.comparison import assert_same_table, rows_of
 from tests.tables import at, frame, write_tables
 
@@ -97,8 +99,10 @@ def test_an_extract_replaces_the_last_by_exact_copies(spark, small_sample, awkwa
         assert_same_table(staged[name], source[name])
 
 
-def test_an_unreadable_table_fails_the_extract_with_its_cause(spark, tmp_path):
-    write_tables(tmp_path, users=[{"id": 1}])
+def test_a_missing_or_unreadable_table_fails_the_extract_with_its_cause(spark, tmp_path):
+    write_tables(tmp_path, **dict.fromkeys(SCHEMAS.keys() - {"ratings"}, []))
+    with pytest.raises(SchemaError, match="table ratings is missing"):
+        extract_database(spark, tmp_path)
     # A deliberately corrupt file, made up for the test.
     (tmp_path / "ratings.parquet").write_text("not a table at all")
     with pytest.raises(Exception, match=r"(?s)not a Parquet file.*While working on table ratings"):
@@ -139,6 +143,33 @@ def test_timestamps_do_not_shift_in_either_direction(spark, database, any_jvm_zo
     assert_same_table(scan_table(spark, database, "times"), rows)
 
 
+def test_the_database_itself_picks_one_day_in_any_zone(spark, database, any_jvm_zone):
+    texts = ["2024-01-14 23:59:59.999999", "2024-01-15", "2024-01-15 23:59:59.999999", "2024-01-16"]
+    rows = [(n, at(text)) for n, text in enumerate(texts)]
+    JdbcWarehouse(spark, database).table("log").replace(
+        frame(spark, "id long, time timestamp_ntz", rows)
+    )
+    day = JdbcDatabase(spark, database).on_day(["log"], "time", date(2024, 1, 15))
+    assert rows_of(day["log"]) == rows[1:3]
+
+
+def test_shares_follow_the_row_count_but_not_the_connections(spark, database, capsys):
+    JdbcWarehouse(spark, database).table("keys").replace(spark.range(1000))
+    rows = scan_table(spark, database, "keys", connections=2, rows_per_share=100)
+    rows.explain()
+    assert "numPartitions=10" in capsys.readouterr().out
+    assert share_sizes(rows) == [500, 500]
+
+
+def test_mysql_streams_its_rows_and_lists_its_own_database():
+    # The host is made up for the test.
+    connection = Connection("jdbc:MySQL://db.example/app", {"fetchsize": "5"})
+    assert connection.properties.items() >= {"useCursorFetch": "true", "fetchsize": "5"}.items()
+    assert connection.table_listing == (
+        "SELECT table_name FROM information_schema.tables WHERE table_schema = DATABASE()"
+    )
+
+
 def test_the_tables_of_a_database_are_discovered(spark, database):
     target = JdbcWarehouse(spark, database)
     target.table("labels").replace(frame(spark, "label string", [("",), (None,), ("a ",)]))

@@ -10,7 +10,9 @@ from nightmart.jobs import JOBS, jobs_in
 from nightmart.statements import has_statement, statement_of
 from tests.comparison import assert_same_table, run_sql
 
-STATED_JOBS = {job.__name__: job for job in [*JOBS.values(), *jobs_in("steps")] if has_statement(job)}
+STATED_JOBS = {
+    job.__name__: job for job in [*JOBS.values(), *jobs_in("steps")] if has_statement(job)
+}
 
 
 @pytest.fixture(scope="module")

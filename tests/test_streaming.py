@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from nightmart.files import Journal
 from nightmart.sinks.folder import FolderWarehouse
+from nightmart.sinks.merge import LOADS_PER_MERGE
 from nightmart.statements import statement_of
 from nightmart.streaming import behaviour, facts, ingest
 from nightmart.streaming.runner import Pace
@@ -21,6 +22,7 @@ STREAMS = [
     (facts.stream_doctor_ratings, "ratings"),
     (ingest.stream_mood_ingest, "moods"),
     (ingest.stream_engagement_dedupe, "engagements"),
+    (ingest.stream_engagement_log, "engagements"),
     (behaviour.stream_view_to_like, "engagements"),
     (behaviour.stream_user_sessions, "engagements"),
 ]
@@ -53,6 +55,33 @@ def test_a_stream_survives_restarts_and_a_crash(spark, tmp_path, monkeypatch, jo
     assert_same_table(stored, run_sql(statement_of(job), source))
 
 
+@pytest.mark.parametrize(("job", "streamed"), STREAMS)
+def test_one_row_that_is_weeks_late_rewrites_nothing(spark, tmp_path, job, streamed):
+    tables, target = awkward_rows(), FolderWarehouse(spark, tmp_path / "target")
+    source = write_tables(tmp_path / "source", **tables)
+    job(spark, source, target)
+    before = {name: set(target.table(name).folders) for name in target}
+    write_tables(source, **{streamed: [{**tables[streamed][0], "updated_at": at("2023-11-05")}]})
+    job(spark, source, target)
+    for name, folders in before.items():
+        table = target.table(name)
+        assert folders <= set(table.folders)
+        assert table.read_folders(set(table.folders) - folders).count() <= 1
+
+
+@pytest.mark.parametrize(("job", "streamed"), [STREAMS[3], STREAMS[-1]])
+def test_loads_are_merged_as_they_pile_up(spark, tmp_path, job, streamed):
+    target = FolderWarehouse(spark, tmp_path / "target")
+    for start in range(20):
+        source = write_tables(
+            tmp_path / "source", **{streamed: awkward_rows()[streamed][start::20]}
+        )
+    stored = job(spark, source, target, Pace(files_per_batch=1))
+    assert_same_table(stored, run_sql(statement_of(job), source))
+    (name,) = target
+    assert len(target.table(name).folders) < LOADS_PER_MERGE
+
+
 def test_a_late_event_unites_sessions_across_midnight(spark, tmp_path):
     def sessions_after(*events):
         source = write_tables(tmp_path / "source", engagements=list(events))
