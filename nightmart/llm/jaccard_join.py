@@ -98,8 +98,8 @@ def _profiles(documents: DataFrame, similarity: Similarity, shard_bytes: int) ->
     """Each row's ``id`` and ``n_shingles``. One that may link also has a ``fingerprint`` of its
     set, its ``text``, and those of its ``rarest`` shingles that some other row holds."""
     rows = documents.select(row_identity().alias("id"), "doc_id", "text")
-    shards, count = deal(rows, shard_bytes)
-    census = Census(count)
+    shards, routes = deal(rows, shard_bytes)
+    census = Census(routes)
 
     def shingles(shard: pa.Table) -> np.ndarray:
         return similarity.sets(shard["text"])[0]

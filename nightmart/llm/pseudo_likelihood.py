@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nightmart.llm.arrays import Words, bounded_slices, row_of_each, split_words, unpack
-from nightmart.llm.shards import SHARD_BYTES, Census, deal, with_answers
+from nightmart.llm.shards import SHARD_BYTES, Census, Routes, deal, with_answers
 from nightmart.llm.window_network import NO_TARGET, Learner, Network
 from nightmart.workspace import materialize
 
@@ -105,8 +105,9 @@ def score_documents(
     """
     lexicon, weights, masses, counts = model
     network, rows = lexicon.network(), documents.select("doc_id", "text")
-    shards, count = deal(rows, shard_bytes)
-    census = Census(max(count, counts.count() * 8 // shard_bytes), whole_keys=True)
+    shards, routes = deal(rows, shard_bytes)
+    buckets = max(routes.buckets, counts.count() * 8 // shard_bytes)
+    census = Census(Routes.between(buckets), whole_keys=True)
 
     def word_keys(shard: pa.Table) -> np.ndarray:
         return split_words(shard["text"]).hashes()
@@ -123,7 +124,7 @@ def score_documents(
         return pa.table(columns, ["doc_id", "n_tokens", "log_likelihood"])
 
     added = StructType.fromDDL("n_tokens long, log_likelihood double")
-    answers = census.answers_from(counts.select("key", "total"), census.tally(shards, word_keys))
+    answers = census.answers(census.tally(shards, word_keys), counts.select("key", "total"))
     scores = with_answers(shards, answers, score, StructType([rows.schema["doc_id"], *added]))
     per_token = F.try_divide("log_likelihood", "n_tokens")
     return scores.withColumn("pseudo_perplexity", F.exp(-per_token))

@@ -4,8 +4,7 @@ A window is any ``min_bytes`` consecutive bytes of a text. Equal windows are fou
 a Burrows-Wheeler transform (see `burrows_wheeler`). One transform of a whole corpus fits no task,
 so the corpus is cut into many small blocks in a way that never parts equal windows:
 
-1. A window's anchor is its half-length substring with the lowest hash. Equal windows have equal
-   anchors, and neighbouring windows mostly share theirs; such a run of windows is a segment.
+1. Windows are grouped into `segments` by an anchor, which equal windows have in common.
 2. Anchors are counted over the corpus. A segment whose anchor is in no other document can't match.
 3. The other segments go to the block of their anchor, equal ones once per shard. If an anchor is
    too common for a block, its windows go one by one to the block of their own hash.
@@ -22,69 +21,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightmart.llm.arrays import (
-    bounded_runs,
-    mix,
-    offsets_of,
-    pack,
-    ranges,
-    row_of_each,
-    run_offsets,
-    unpack,
-)
+from nightmart.llm.arrays import bounded_runs, offsets_of, pack, ranges, run_offsets, unpack
 from nightmart.llm.burrows_wheeler import lowest_among_equal_windows
 from nightmart.llm.expressions import column_named
-from nightmart.llm.shards import SHARD_BYTES, Census, deal, with_answers
+from nightmart.llm.segments import BLOCK_BYTES, Segments, Shard, hash_at, segments_of
+from nightmart.llm.shards import SHARD_BYTES, Census, Routes, deal, with_answers
 
-# Text is hashed and indexed in pieces of this many bytes, which stay in the processor's cache.
-_BLOCK_BYTES = 1 << 16
-# With at most this many windows per segment, an anchor's segments stay within an indexable block.
-_MOST_WINDOWS = 256
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
-# A row holds what one shard sends to one bucket. ``spans`` are those the shard has settled itself.
-_PARCEL = (
-    "bucket long, from_shard long, blocks binary, doc_ids binary, starts binary, windows binary,"
-    " bytes binary, spans binary"
+# A row holds a parcel of segments for a bucket, or spans that are settled and only pass through it.
+_MAIL = "bucket long, heads binary, strings binary, to_shard long, spans binary"
+_HEAD = np.dtype(
+    [("key", "u8"), ("doc_id", "i8"), ("shard", "i4"), ("start", "i4"), ("length", "i2")]
 )
 
 
-class _Shard(NamedTuple):
-    """A shard's rows in a fixed order, and their texts end to end."""
+class _Parcel(NamedTuple):
+    """Segments away from their shards: where each came from, and its bytes."""
 
-    rows: pa.Table
-    text: np.ndarray
-    offsets: np.ndarray
+    heads: np.ndarray
+    strings: pa.Array
 
     @staticmethod
-    def of(documents: pa.Table) -> "_Shard":
-        rows = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        return _Shard(rows, *unpack(rows["text"]))
-
-    def row_at(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, positions, "right") - 1
-
-    def doc_ids(self) -> np.ndarray:
-        """The ids of the rows that have one, which come first."""
-        return self.rows["doc_id"].drop_null().to_numpy().astype(np.int64)
-
-
-class _Segments(NamedTuple):
-    """Runs of windows in a shard's text, each with the hash that picks its block."""
+    def of(shard: Shard, segments: Segments, width: int) -> "_Parcel":
+        heads = np.empty(len(segments.keys), _HEAD)
+        heads["key"], heads["shard"] = segments.keys, shard.rows["shard"][0].as_py()
+        heads["doc_id"] = shard.doc_ids()[shard.row_at(segments.starts)]
+        heads["start"], heads["length"] = segments.starts, segments.windows + width - 1
+        return _Parcel(heads, segments.bytes_in(shard.text, width))
 
-    starts: np.ndarray
-    windows: np.ndarray
-    keys: np.ndarray
-
-    def take(self, chosen: np.ndarray) -> "_Segments":
-        return _Segments(*(field[chosen] for field in self))
-
-    def bytes_in(self, text: np.ndarray, width: int) -> pa.Array:
-        lengths = self.windows + width - 1
-        return pack(text[ranges(self.starts, lengths)], offsets_of(lengths))
-
-    def spans(self, width: int) -> np.ndarray:
-        return np.column_stack((self.starts, self.windows + width - 1))
+    @staticmethod
+    def read(mail: pa.Table) -> "_Parcel":
+        heads, _ = unpack(mail["heads"], _HEAD)
+        return _Parcel(heads, pack(unpack(mail["strings"])[0], offsets_of(heads["length"])))
+
+    def without_copies(self) -> tuple["_Parcel", np.ndarray]:
+        """Of equal segments those of the lowest id, and the heads of all others."""
+        codes, _, lowest = _distinct(self.strings, self.heads["doc_id"])
+        is_copy = lowest[codes] < self.heads["doc_id"]
+        return _Parcel(self.heads[~is_copy], self.strings.filter(~is_copy)), self.heads[is_copy]
+
+    def mail(self, stops: np.ndarray, settled: np.ndarray) -> pa.Table:
+        """One row for each stop, and one for each shard that has ``settled`` segments."""
+        order = np.argsort(stops, kind="stable")
+        offsets, (text, text_offsets) = run_offsets(stops[order]), unpack(self.strings.take(order))
+        parcels = {
+            "bucket": stops[order[offsets[:-1]]].astype(np.int64),
+            "heads": pack(self.heads[order].view(np.uint8), offsets * _HEAD.itemsize),
+            "strings": pack(text, text_offsets[offsets]),
+        }
+        spans = _spans_by_shard(settled)
+        rows = [pa.table(parcels), spans.append_column("bucket", spans["to_shard"])]
+        return pa.concat_tables(rows, promote_options="default")
 
 
 def remove_repeats(
@@ -114,27 +102,36 @@ def remove_repeats(
     rows = documents.select(
         "doc_id", "text", *(column_named(name).alias(alias) for name, alias in aliases.items())
     )
-    shards, count = deal(rows, shard_bytes)
-    census = Census(count)
+    shards, routes = deal(rows, shard_bytes)
+    census = Census(routes)
 
     def anchors(documents: pa.Table) -> np.ndarray:
-        return _segments(_Shard.of(documents), min_bytes).keys
+        return segments_of(Shard.of(documents), min_bytes).keys
 
     def send(documents: pa.Table, answers: pa.Table) -> pa.Table:
-        shard = _Shard.of(documents)
-        segments = _segments(shard, min_bytes)
+        shard = Shard.of(documents)
+        segments = segments_of(shard, min_bytes)
         totals = census.read_answers(segments.keys, answers)
-        return _parcels(shard, segments, totals, min_bytes, common_anchor, count)
+        return _send(shard, segments, totals, min_bytes, common_anchor, routes)
+
+    def relay(mail: pa.Table) -> pa.Table:
+        parcel, copies = _Parcel.read(mail).without_copies()
+        onward = parcel.mail(routes.bucket_of(parcel.heads["key"]), copies)
+        return pa.concat_tables([onward, _passing_through(mail).cast(onward.schema)])
 
-    def search(parcels: pa.Table) -> pa.Table:
-        return _search_bucket(parcels, min_bytes)
+    def search(mail: pa.Table) -> pa.Table:
+        spans = _spans_by_shard(_search_bucket(_Parcel.read(mail), min_bytes))
+        settled = _passing_through(mail).select(spans.column_names)
+        return pa.concat_tables([spans, settled.cast(spans.schema)])
 
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
         spans = unpack(answers["spans"], np.int32)[0].reshape(-1, 2)
-        return _cut(_Shard.of(documents), spans, whole_characters)
+        return _cut(Shard.of(documents), spans, whole_characters)
 
-    parcels = with_answers(shards, census.answers(census.tally(shards, anchors)), send, _PARCEL)
-    spans = parcels.groupBy("bucket").applyInArrow(search, "to_shard long, spans binary")
+    mail = with_answers(shards, census.answers(census.tally(shards, anchors)), send, _MAIL)
+    if routes.has_relays:
+        mail = mail.groupBy("bucket").applyInArrow(relay, _MAIL)
+    spans = mail.groupBy("bucket").applyInArrow(search, "to_shard long, spans binary")
     added = StructType.fromDDL(
         f"text {'string' if whole_characters else 'binary'},"
         " removed_spans array<struct<start: long, end: long>>"
@@ -144,134 +141,61 @@ def remove_repeats(
     return result.select(*restored, "removed_spans")
 
 
-def _segments(shard: _Shard, width: int) -> _Segments:
-    """Group all windows of the documents that have an id by their anchors."""
-    borders = shard.offsets[: len(shard.doc_ids()) + 1]
-    anchor_bytes, last_window = width // 8 * 4, borders[-1] - width
-    # The windows between the two cuts at a document's end cross into the next, and are dropped.
-    is_cut = np.zeros(max(0, last_window + 1), bool)
-    cuts = np.concatenate((borders, borders - width + 1))
-    is_cut[cuts[(cuts >= 0) & (cuts <= last_window)]] = True
-
-    starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    for first in range(0, last_window + 1, _BLOCK_BYTES):
-        piece = shard.text[first : min(first + _BLOCK_BYTES + width - 1, borders[-1])]
-        anchor_at = _anchor_positions(piece, width, anchor_bytes)
-        is_start = is_cut[first : first + _BLOCK_BYTES] | (np.diff(anchor_at, prepend=-1) != 0)
-        found = np.flatnonzero(is_start)
-        starts.append(first + found)
-        anchors.append(first + anchor_at[found])
-    starts = np.concatenate(starts)
-    keys = _hash_at(shard.text, np.concatenate(anchors), anchor_bytes)
-
-    # In periodic text the anchor moves with every period but stays the same string.
-    runs = run_offsets(keys, np.cumsum(is_cut[starts]))
-    run_start = np.repeat(starts[runs[:-1]], np.diff(runs))
-    firsts = run_offsets(run_start, (starts - run_start) // _MOST_WINDOWS)[:-1]
-    starts, keys = starts[firsts], keys[firsts]
-    segments = _Segments(starts, np.diff(starts, append=last_window + 1), keys)
-    return segments.take(starts + width <= shard.offsets[shard.row_at(starts) + 1])
-
-
-def _anchor_positions(text: np.ndarray, width: int, anchor_bytes: int) -> np.ndarray:
-    """For each window, where its first substring of ``anchor_bytes`` with the lowest hash lies."""
-    words = np.ndarray(len(text) - 3, "<u4", text, strides=1).copy()
-    count = len(text) - anchor_bytes + 1
-    hashes = np.zeros(count, np.uint32)
-    for offset in range(0, anchor_bytes, 4):
-        hashes += words[offset : offset + count]
-        hashes *= np.uint32(0x9E3779B1)
-    lowest = hashes.astype(np.int64) << 31 | np.arange(count)
-    covered, choices = 1, width - anchor_bytes + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        lowest = np.minimum(lowest[:-step], lowest[step:])
-        covered += step
-    return lowest & 0x7FFFFFFF
-
-
-def _hash_at(text: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of the ``length`` bytes at each start."""
-    words = np.ndarray(max(0, len(text) - 7), "<u8", text, strides=1)
-    hashes = np.zeros(len(starts), np.uint64)
-    for offset in range(0, length, 8):
-        hashes = mix(hashes + words[starts + min(offset, length - 8)])
-    return hashes
-
-
-def _parcels(
-    shard: _Shard, segments: _Segments, totals: np.ndarray, width: int, common: int, buckets: int
+def _send(
+    shard: Shard, segments: Segments, totals: np.ndarray, width: int, common: int, routes: Routes
 ) -> pa.Table:
-    """Address the segments that may match to their buckets."""
+    """Mail the segments that may match. Those that the shard itself holds earlier are settled."""
     segments, totals = segments.take(totals > 1), totals[totals > 1]
     in_row = segments.keys + shard.row_at(segments.starts).astype(np.uint64)
     _, index, counts = np.unique(in_row, return_inverse=True, return_counts=True)
     is_shared, is_common = totals > counts[index], totals > common
 
-    rare, rare_copies = _first_copies(shard, segments.take(is_shared & ~is_common), width)
-    frequent, frequent_copies = _first_copies(shard, segments.take(is_shared & is_common), width)
-    starts = ranges(frequent.starts, frequent.windows)
-    singles = _Segments(starts, np.ones_like(starts), _hash_at(shard.text, starts, width))
-    singles, single_copies = _first_copies(shard, singles, width)
-    settled = np.concatenate((rare_copies, frequent_copies, single_copies)).astype(np.int32)
-
-    sent = _Segments(*map(np.concatenate, zip(rare, singles)))
-    bucket_of = ((sent.keys >> 32) % buckets).astype(np.int64)
-    order = np.argsort(bucket_of, kind="stable")
-    sent, bucket_of = sent.take(order), bucket_of[order]
-    # One more row, without segments, carries the settled spans through the shard's own bucket.
-    offsets = np.append(run_offsets(bucket_of), len(order))
-    number = shard.rows["shard"][0]
-    text, text_offsets = unpack(sent.bytes_in(shard.text, width))
-    return pa.table(
-        {
-            "bucket": np.append(bucket_of[offsets[:-2]], number.as_py()),
-            "from_shard": pa.repeat(number, len(offsets) - 1),
-            "blocks": pack(sent.keys.astype(np.uint32), offsets),
-            "doc_ids": pack(shard.doc_ids()[shard.row_at(sent.starts)], offsets),
-            "starts": pack(sent.starts.astype(np.int32), offsets),
-            "windows": pack(sent.windows.astype(np.int16), offsets),
-            "bytes": pack(text, text_offsets[offsets]),
-            "spans": pa.array([None] * (len(offsets) - 2) + [settled.tobytes()], pa.binary()),
-        }
-    )
+    def first_copies(chosen: Segments) -> tuple[_Parcel, np.ndarray]:
+        return _Parcel.of(shard, chosen, width).without_copies()
+
+    rare, rare_copies = first_copies(segments.take(is_shared & ~is_common))
+    frequent, frequent_copies = first_copies(segments.take(is_shared & is_common))
+    starts = ranges(frequent.heads["start"], frequent.heads["length"] - width + 1)
+    windows = Segments(starts, np.ones_like(starts), hash_at(shard.text, starts, width))
+    singles, single_copies = first_copies(windows)
 
+    heads = np.concatenate((rare.heads, singles.heads))
+    stops = routes.first_stop(heads["key"], shard.rows["shard"][0].as_py())
+    settled = np.concatenate((rare_copies, frequent_copies, single_copies))
+    return _Parcel(heads, pa.concat_arrays([rare.strings, singles.strings])).mail(stops, settled)
 
-def _first_copies(shard: _Shard, segments: _Segments, width: int) -> tuple[_Segments, np.ndarray]:
-    """Of equal segments, those of the lowest id, and the spans of all others."""
-    doc_ids = shard.doc_ids()[shard.row_at(segments.starts)]
-    codes, _, lowest = _distinct(segments.bytes_in(shard.text, width), doc_ids)
-    is_copy = lowest[codes] < doc_ids
-    return segments.take(~is_copy), segments.take(is_copy).spans(width)
+
+def _passing_through(mail: pa.Table) -> pa.Table:
+    return mail.filter(mail["to_shard"].is_valid())
+
+
+def _spans_by_shard(heads: np.ndarray) -> pa.Table:
+    """One row per shard, with the starts and lengths of its bytes to remove."""
+    heads = heads[np.argsort(heads["shard"])]
+    offsets, spans = run_offsets(heads["shard"]), np.column_stack((heads["start"], heads["length"]))
+    shards = heads["shard"][offsets[:-1]].astype(np.int64)
+    return pa.table({"to_shard": shards, "spans": pack(spans.ravel(), 2 * offsets)})
 
 
 def _distinct(strings: pa.Array, doc_ids: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Each string's place among the distinct ones, those, and the lowest id of each of them."""
     encoded = strings.dictionary_encode()
     codes, lowest = encoded.indices.to_numpy(), np.full(len(encoded.dictionary), _NO_DOCUMENT)
-    np.minimum.at(lowest, codes, doc_ids)
+    np.minimum.at(lowest, codes, np.ascontiguousarray(doc_ids))
     return codes, encoded.dictionary, lowest
 
 
-def _search_bucket(parcels: pa.Table, width: int) -> pa.Table:
-    """Search a bucket block by block, and address the spans to remove to their shards."""
-    keys, offsets = unpack(parcels["blocks"], np.uint32)
-    senders = parcels["from_shard"].to_numpy()
-    shard_of = senders[row_of_each(offsets)]
-    doc_ids, _ = unpack(parcels["doc_ids"], np.int64)
-    starts, _ = unpack(parcels["starts"], np.int32)
-    lengths = unpack(parcels["windows"], np.int16)[0].astype(np.int64) + width - 1
-    strings = pack(unpack(parcels["bytes"])[0], offsets_of(lengths))
-
-    settled, settled_offsets = unpack(parcels["spans"], np.int32)
-    spans, shards = [settled.reshape(-1, 2)], [senders[row_of_each(settled_offsets // 2)]]
-    order = np.argsort(keys)
-    key_offsets = run_offsets(keys[order])
-    codes, distinct, lowest = _distinct(strings.take(order), doc_ids[order])
+def _search_bucket(parcel: _Parcel, width: int) -> np.ndarray:
+    """Search a bucket block by block. Returns heads that are cut down to the bytes to remove."""
+    order = np.argsort(parcel.heads["key"])
+    heads = parcel.heads[order]
+    key_offsets = run_offsets(heads["key"])
+    codes, distinct, lowest = _distinct(parcel.strings.take(order), heads["doc_id"])
     # Distinct strings are numbered as they first appear, so those of one key are consecutive.
     code_offsets = np.append(codes[key_offsets[:-1]], len(distinct))
     text, text_offsets = unpack(distinct)
-    for first, last in bounded_runs(text_offsets[code_offsets], _BLOCK_BYTES):
+    removed = [heads[:0]]
+    for first, last in bounded_runs(text_offsets[code_offsets], BLOCK_BYTES):
         low, high = code_offsets[first], code_offsets[last]
         members = slice(key_offsets[first], key_offsets[last])
         found, within, covered = _search_block(
@@ -279,19 +203,13 @@ def _search_bucket(parcels: pa.Table, width: int) -> pa.Table:
             text_offsets[low : high + 1] - text_offsets[low],
             lowest[low:high],
             codes[members] - low,
-            doc_ids[order[members]],
+            heads["doc_id"][members],
             width,
         )
-        found = order[members][found]
-        spans.append(np.column_stack((starts[found] + within, covered)).astype(np.int32))
-        shards.append(shard_of[found])
-
-    spans, shards = np.concatenate(spans), np.concatenate(shards)
-    order = np.argsort(shards)
-    offsets = run_offsets(shards[order])
-    return pa.table(
-        {"to_shard": shards[order[offsets[:-1]]], "spans": pack(spans[order].ravel(), 2 * offsets)}
-    )
+        removed.append(heads[members][found])
+        removed[-1]["start"] += within
+        removed[-1]["length"] = covered
+    return np.concatenate(removed)
 
 
 def _search_block(
@@ -320,7 +238,7 @@ def _search_block(
     return found, positions[runs[:-1]] - offsets[codes[found]], np.diff(runs) + width - 1
 
 
-def _cut(shard: _Shard, spans: np.ndarray, whole_characters: bool) -> pa.Table:
+def _cut(shard: Shard, spans: np.ndarray, whole_characters: bool) -> pa.Table:
     """The shard's rows without the bytes of ``spans``, which are starts and lengths."""
     spans = spans[np.argsort(spans[:, 0])].astype(np.int64)
     starts, ends = spans[:, 0], np.maximum.accumulate(spans[:, 0] + spans[:, 1])

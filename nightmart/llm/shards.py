@@ -3,7 +3,7 @@
 Shingles, anchors and words outnumber documents by hundreds to one, so they don't travel as rows.
 A shard counts its own keys and sends them, packed, to buckets that each own a range of keys. The
 buckets add up and answer in the order they were asked. However common a key is, it costs its
-bucket one entry per shard.
+bucket one entry per sender, and `Routes` bounds the number of senders.
 """
 
 import math
@@ -20,12 +20,50 @@ from nightmart.llm.arrays import pack, run_offsets, unpack
 
 # Bytes of text per shard. A task needs about thirty times as much memory.
 SHARD_BYTES = 4 << 20
+# The most buckets that a shard sends to directly.
+FAN_OUT = 1 << 16
 
+_TALLY = "bucket long, from_shard long, keys binary, counts binary"
 _ANSWER = "to_shard long, bucket long, totals binary"
 
 
-def deal(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
-    """The documents with a ``shard`` number, and the number of shards.
+class Routes(NamedTuple):
+    """How evenly spread 64-bit keys get from the shards to about as many buckets.
+
+    With millions of shards, a message from one shard to one bucket would hold a single key, and a
+    key that all shards have would flood its bucket. Keys then go through relays. Each relay serves
+    one group of shards for one of the ``ranges`` of keys, merges what they have in common, and
+    sends on to the ``parts`` of its range. Both numbers are the square root of the number of
+    shards.
+    """
+
+    ranges: int
+    parts: int = 1
+
+    @staticmethod
+    def between(shards: int) -> "Routes":
+        side = math.isqrt(shards - 1) + 1
+        return Routes(shards) if shards <= FAN_OUT else Routes(side, side)
+
+    @property
+    def buckets(self) -> int:
+        return self.ranges * self.parts
+
+    @property
+    def has_relays(self) -> bool:
+        return self.parts > 1
+
+    def bucket_of(self, keys: np.ndarray) -> np.ndarray:
+        return (keys >> 32) * np.uint64(self.buckets) >> 32
+
+    def first_stop(self, keys: np.ndarray, shard: int) -> np.ndarray:
+        """The bucket or relay to which a shard sends each key. It rises with the key."""
+        group = shard - shard % self.ranges if self.has_relays else 0
+        return self.bucket_of(keys) // self.parts + group
+
+
+def deal(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, Routes]:
+    """The documents with a ``shard`` number, and the routes between the shards.
 
     The number follows from ``doc_id`` and ``text``, so a source or a group of copies spreads over
     all shards, and a retried task deals alike. Within one query, all readers of the result share
@@ -34,7 +72,7 @@ def deal(documents: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFram
     size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0]
     count = math.ceil((size or 1) / shard_bytes)
     shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-    return documents.withColumn("shard", shard).repartition("shard"), count
+    return documents.withColumn("shard", shard).repartition("shard"), Routes.between(count)
 
 
 def with_answers(
@@ -56,67 +94,103 @@ class Census(NamedTuple):
     low, and all shards get the same total for the same key.
     """
 
-    buckets: int
+    routes: Routes
     whole_keys: bool = False
 
     def tally(self, shards: DataFrame, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Each shard's own counts of the keys that ``keys_of`` finds in it, by bucket."""
+        """Each shard's own counts of the keys that ``keys_of`` finds in it, by bucket or relay."""
 
         def count(documents: pa.Table) -> pa.Table:
             slots, counts = np.unique(self._slots(keys_of(documents)), return_counts=True)
-            buckets = self._bucket_of(slots) if self.whole_keys else slots >> 32
-            offsets = run_offsets(buckets)
-            return pa.table(
-                {
-                    "bucket": buckets[offsets[:-1]].astype(np.int64),
-                    "from_shard": pa.repeat(documents["shard"][0], len(offsets) - 1),
-                    "keys": pack(slots.astype(self._dtype), offsets),
-                    "counts": pack(counts.astype(np.uint32), offsets),
-                }
-            )
-
-        schema = "bucket long, from_shard long, keys binary, counts binary"
-        return shards.groupBy("shard").applyInArrow(count, schema)
-
-    def answers(self, tallies: DataFrame) -> DataFrame:
-        """The corpus totals of each shard's keys, for `with_answers` and `read_answers`."""
-
-        def answer(bucket: pa.Table) -> pa.Table:
-            keys, offsets = unpack(bucket["keys"], self._dtype)
-            index = np.unique(keys, return_inverse=True)[1]
-            totals = np.bincount(index, unpack(bucket["counts"], np.uint32)[0]).astype(np.uint64)
-            totals = np.minimum(totals, np.iinfo(self._dtype).max).astype(self._dtype)
-            columns = [bucket["from_shard"], bucket["bucket"], pack(totals[index], offsets)]
-            return pa.table(columns, ["to_shard", "bucket", "totals"])
-
-        return tallies.groupBy("bucket").applyInArrow(answer, _ANSWER)
-
-    def answers_from(self, table: DataFrame, tallies: DataFrame) -> DataFrame:
-        """Like `answers`, but from a table of whole keys: each ``key`` with its ``total``."""
-
-        def answer(bucket: pa.Table, known: pa.Table) -> pa.Table:
-            keys, offsets = unpack(bucket["keys"], np.int64)
-            index = pd.Index(known["key"].to_numpy()).get_indexer(keys)
-            totals = np.append(known["total"].to_numpy(), 0)[index]
-            columns = [bucket["from_shard"], bucket["bucket"], pack(totals, offsets)]
-            return pa.table(columns, ["to_shard", "bucket", "totals"])
-
-        bucket_of = F.shiftright(F.shiftrightunsigned("key", 32) * self.buckets, 32)
-        known = table.withColumn("home", bucket_of).groupBy("home")
-        return tallies.groupBy("bucket").cogroup(known).applyInArrow(answer, _ANSWER)
+            return self._messages(slots, counts, documents["shard"][0].as_py())
+
+        return shards.groupBy("shard").applyInArrow(count, _TALLY)
+
+    def answers(self, tallies: DataFrame, known: DataFrame | None = None) -> DataFrame:
+        """The totals of each shard's keys, for `with_answers` and `read_answers`.
+
+        They are the sums of all tallies, or else come from a table of ``known`` whole keys, which
+        has each ``key`` with its ``total``.
+        """
+        if self.routes.has_relays:
+            return self._relayed_answers(tallies, known)
+
+        def add_up(bucket: pa.Table) -> pa.Table:
+            _, index, totals = _sums(unpack(bucket["keys"], self._dtype)[0], self._counts(bucket))
+            return self._replies(bucket, totals[index])
+
+        def look_up(bucket: pa.Table, table: pa.Table) -> pa.Table:
+            keys, _ = unpack(bucket["keys"], np.int64)
+            index = pd.Index(table["key"].to_numpy()).get_indexer(keys)
+            return self._replies(bucket, np.append(table["total"].to_numpy(), 0)[index])
+
+        if known is None:
+            return tallies.groupBy("bucket").applyInArrow(add_up, _ANSWER)
+        bucket_of = F.shiftright(F.shiftrightunsigned("key", 32) * self.routes.buckets, 32)
+        homes = known.withColumn("home", bucket_of).groupBy("home")
+        return tallies.groupBy("bucket").cogroup(homes).applyInArrow(look_up, _ANSWER)
 
     def read_answers(self, keys: np.ndarray, answers: pa.Table) -> np.ndarray:
-        """The corpus total of each of the ``keys`` that a shard was tallied with."""
+        """The total of each of the ``keys`` that a shard was tallied with."""
         totals, _ = unpack(answers.sort_by("bucket")["totals"], self._dtype)
         return totals[np.unique(self._slots(keys), return_inverse=True)[1]]
 
+    def _relayed_answers(self, tallies: DataFrame, known: DataFrame | None) -> DataFrame:
+        """Towards the buckets a relay acts as one more shard, with the keys that it was sent."""
+        onward = Census(Routes(self.routes.buckets), self.whole_keys)
+
+        def forward(relay: pa.Table) -> pa.Table:
+            slots = onward._slots(unpack(relay["keys"], np.uint64)[0])
+            distinct, _, counts = _sums(slots, self._counts(relay))
+            return onward._messages(distinct, counts, relay["bucket"][0].as_py())
+
+        def reply(relay: pa.Table, answers: pa.Table) -> pa.Table:
+            keys, _ = unpack(relay["keys"], np.uint64)
+            return self._replies(relay, onward.read_answers(keys, answers))
+
+        relays = tallies.repartition("bucket").groupBy("bucket")
+        answers = onward.answers(relays.applyInArrow(forward, _TALLY), known)
+        return relays.cogroup(answers.groupBy("to_shard")).applyInArrow(reply, _ANSWER)
+
     @property
-    def _dtype(self) -> type:
-        return np.uint64 if self.whole_keys else np.uint32
+    def _sends_whole_keys(self) -> bool:
+        return self.whole_keys or self.routes.has_relays
 
-    def _bucket_of(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) * np.uint64(self.buckets) >> 32
+    @property
+    def _dtype(self) -> type:
+        return np.uint64 if self._sends_whole_keys else np.uint32
 
     def _slots(self, keys: np.ndarray) -> np.ndarray:
         """What is counted in place of each key. Sorted slots are sorted by bucket."""
-        return keys if self.whole_keys else self._bucket_of(keys) << 32 | keys & 0xFFFFFFFF
+        if self._sends_whole_keys:
+            return keys
+        return self.routes.bucket_of(keys) << 32 | keys & 0xFFFFFFFF
+
+    def _messages(self, slots: np.ndarray, counts: np.ndarray, sender: int) -> pa.Table:
+        stops = self.routes.first_stop(slots, sender) if self._sends_whole_keys else slots >> 32
+        offsets = run_offsets(stops)
+        return pa.table(
+            {
+                "bucket": stops[offsets[:-1]].astype(np.int64),
+                "from_shard": np.full(len(offsets) - 1, sender),
+                "keys": pack(slots.astype(self._dtype), offsets),
+                "counts": pack(self._saturated(counts), offsets),
+            }
+        )
+
+    def _counts(self, messages: pa.Table) -> np.ndarray:
+        return unpack(messages["counts"], self._dtype)[0]
+
+    def _replies(self, messages: pa.Table, totals: np.ndarray) -> pa.Table:
+        packed = pack(self._saturated(totals), unpack(messages["keys"], self._dtype)[1])
+        columns = [messages["from_shard"], messages["bucket"], packed]
+        return pa.table(columns, ["to_shard", "bucket", "totals"])
+
+    def _saturated(self, counts: np.ndarray) -> np.ndarray:
+        return np.minimum(counts.astype(np.uint64), np.iinfo(self._dtype).max).astype(self._dtype)
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, each key's place among them, and the sum of the counts of each."""
+    distinct, index = np.unique(keys, return_inverse=True)
+    return distinct, index, np.bincount(index, counts)

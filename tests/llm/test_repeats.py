@@ -60,8 +60,11 @@ def test_common_prefixes_match_comparing_the_rotations(symbols, limit):
     assert common_prefixes(text[order - 1], limit).tolist() == [0, *expected]
 
 
-@pytest.mark.parametrize("width, common_anchor", [(50, 2048), (50, 3), (17, 20)])
-def test_cuts_match_brute_force_over_many_shards(spark, width, common_anchor):
+@pytest.mark.parametrize(
+    "width, common_anchor, fan_out", [(50, 2048, 99), (50, 3, 2), (17, 20, 99)]
+)
+def test_cuts_match_brute_force_over_many_shards(spark, monkeypatch, width, common_anchor, fan_out):
+    monkeypatch.setattr("nightmart.llm.shards.FAN_OUT", fan_out)
     rows = overlapping_rows()
     result = remove_repeats(documents(spark, rows), width, False, 30_000, common_anchor)
     found = Counter((doc_id, text or b"") for doc_id, text in rows_of(result["doc_id", "text"]))
