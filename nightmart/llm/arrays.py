@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+import zstandard
 
 ArrowColumn = pa.Array | pa.ChunkedArray
 Ragged = tuple[np.ndarray, np.ndarray]
@@ -79,6 +80,18 @@ def unpack(column: ArrowColumn, dtype: np.dtype | type = np.uint8) -> Ragged:
     return values, (offsets - offsets[0]) // values.itemsize
 
 
+def compressed(column: pa.Array) -> pa.Array:
+    """Each binary value on its own in Zstandard, which shrinks text more than a shuffle does."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array(map(compress, column.to_pylist()), pa.binary())
+
+
+def decompressed(column: ArrowColumn) -> pa.Array:
+    """The inverse of `compressed`. Nulls stay."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([value and decompress(value) for value in column.to_pylist()], pa.binary())
+
+
 def flatten(column: ArrowColumn) -> Ragged:
     """The values and offsets of a column of lists of numbers."""
     lists = whole(column)

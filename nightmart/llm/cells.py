@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.llm.arrays import bounded_runs, offsets_of, run_offsets
@@ -26,22 +26,37 @@ LEAST_WEIGHT = 1 << 10
 
 def large_cells(members: DataFrame, block_weight: int) -> DataFrame:
     """Each ``cell`` that is too heavy for a task, with the number of ``blocks`` that it fills."""
-    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-    sizes = members.groupBy("cell").agg(blocks, F.count("*").alias("members"))
-    sizes = sizes.select("cell", F.least("blocks", "members").alias("blocks"))
+    sizes = members.groupBy("cell").agg(_blocks_of(F.lit(True), block_weight).alias("blocks"))
     return materialize(sizes.where("blocks > 2"))
 
 
-def tiles(members: DataFrame) -> DataFrame:
-    """Replace each cell by one for every two of its ``blocks``. A null stands for one block."""
-    blocks = F.coalesce("blocks", F.lit(1))
-    own, other = F.pmod(F.xxhash64("node"), blocks), F.col("other_block")
+def tiles(members: DataFrame, block_weight: int, is_settled: Column | None = None) -> DataFrame:
+    """Replace each cell that is too heavy for a task by one for every two of its blocks.
+
+    Members that are settled have blocks of their own, which never meet each other.
+    """
+    is_settled = F.lit(False) if is_settled is None else is_settled
+    sizes = materialize(
+        members.groupBy("cell")
+        .agg(
+            _blocks_of(~is_settled, block_weight).alias("open_blocks"),
+            _blocks_of(is_settled, block_weight).alias("settled_blocks"),
+        )
+        .where("open_blocks + settled_blocks > 2")
+    )
+    opened, settled = F.col("open_blocks"), F.col("settled_blocks")
+    is_apart, draw = is_settled & (settled > 0), F.xxhash64("node")
+    own = F.when(is_apart, opened + F.pmod(draw, settled)).otherwise(F.pmod(draw, opened))
+    partners, other = F.when(is_apart, opened).otherwise(opened + settled), F.col("other_block")
     marked = F.array_append("marks", F.xxhash64("cell", own))
     return (
-        members.withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        lookup(members, sizes, ["cell"])
+        .fillna({"open_blocks": 1, "settled_blocks": 0})
+        .where(partners > 0)
+        .withColumn("other_block", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("marks", F.when(own == other, F.col("marks")).otherwise(marked))
         .withColumn("cell", F.xxhash64("cell", F.least(own, other), F.greatest(own, other)))
-        .drop("blocks", "other_block")
+        .select(*members.columns)
     )
 
 
@@ -108,3 +123,9 @@ def label_groups(rows: DataFrame, classes: DataFrame, links: DataFrame) -> DataF
     is_alone = F.isnull("fingerprint")
     alone = rows.where(is_alone).withColumns({"n_links": F.lit(0), "first": F.col("id")})
     return lookup(rows.where(~is_alone), labels, ["fingerprint"]).unionByName(alone)
+
+
+def _blocks_of(is_chosen: Column, block_weight: int) -> Column:
+    """Aggregate: the blocks that some members fill. The heaviest member needs only one."""
+    weight = F.sum(F.when(is_chosen, F.col("weight")).otherwise(0))
+    return F.least(F.ceil(weight / block_weight), F.count_if(is_chosen))

@@ -27,13 +27,14 @@ from nightmart.llm.shingles import Similarity
 from nightmart.operators.joins import lookup, narrow_to
 from nightmart.workspace import materialize
 
-_PROFILE = "n_shingles long, fingerprint binary, rarest array<long>, text string"
+_PROFILE = "n_shingles long, n_unique long, fingerprint binary, rarest array<long>, text string"
 
 
 def near_duplicate_groups(
     documents: DataFrame,
     words: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     shard_bytes: int = SHARD_BYTES,
     block_weight: int = cells.BLOCK_WEIGHT,
 ) -> DataFrame:
@@ -45,18 +46,22 @@ def near_duplicate_groups(
     A null or empty text links with nothing, and a long one is compared whole. Every row is a
     document, even if it is repeated or its id is null; a null is the highest id. Other columns are
     ignored, and an empty table gives an empty result.
+
+    Counting the links in a mass of near copies takes the square of their number. Without
+    ``count_links`` that is spared; the groups are the same, and ``n_links`` is left out.
     """
-    return _groups(documents, words, threshold, shard_bytes, block_weight).select(
+    groups = _groups(documents, words, threshold, count_links, shard_bytes, block_weight).select(
         "id.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The row with the lowest id of each of the `near_duplicate_groups`, with all its columns."""
     copies, is_first = F.count("*"), F.every(F.col("id") == F.col("first"))
     surplus = materialize(
-        _groups(documents, words, threshold, SHARD_BYTES, cells.BLOCK_WEIGHT)
-        .where("n_links > 0")
+        _groups(documents, words, threshold, False, SHARD_BYTES, cells.BLOCK_WEIGHT)
+        .where(F.isnotnull("fingerprint"))
         .groupBy("id")
         .agg(is_first.alias("is_first"), (~is_first | (copies > 1)).alias("is_surplus"))
         .where("is_surplus")
@@ -70,7 +75,12 @@ def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float
 
 
 def _groups(
-    documents: DataFrame, words: int, threshold: float, shard_bytes: int, block_weight: int
+    documents: DataFrame,
+    words: int,
+    threshold: float,
+    every_link: bool,
+    shard_bytes: int,
+    block_weight: int,
 ) -> DataFrame:
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -86,17 +96,24 @@ def _groups(
             F.min("node").alias("node"), F.count("*").alias("copies"), F.min("id").alias("id")
         )
     )
-    starts = materialize(_starting_cells(linkable.join(classes, "node", "semi")))
-    weight = (F.col("n_shingles") + cells.LEAST_WEIGHT).alias("weight")
-    texts = narrow_to(linkable.select("node", weight, "text"), ["node"], starts.select("node"))
+    starts = materialize(_starting_cells(linkable.join(classes, "node", "semi"), similarity))
+    texts = narrow_to(linkable, ["node"], starts.select("node")).select(
+        "node",
+        (F.col("n_shingles") + cells.LEAST_WEIGHT).alias("weight"),
+        (F.col("n_unique") / F.col("n_shingles")).alias("oddity"),
+        "text",
+    )
     members = materialize(starts.join(classes.select("node", "copies"), "node").join(texts, "node"))
-    links = voronoi.join_cells(members, similarity, block_weight)
+    links = voronoi.join_cells(members, similarity, block_weight, every_link)
     return cells.label_groups(profiles.select("id", "n_shingles", "fingerprint"), classes, links)
 
 
 def _profiles(documents: DataFrame, similarity: Similarity, shard_bytes: int) -> DataFrame:
-    """Each row's ``id`` and ``n_shingles``. One that may link also has a ``fingerprint`` of its
-    set, its ``text``, and those of its ``rarest`` shingles that some other row holds."""
+    """Each row's ``id``, its ``n_shingles``, and the ``n_unique`` that no other row holds.
+
+    A row that may link also has a ``fingerprint`` of its set, its ``text``, and those of its
+    ``rarest`` shingles that aren't unique.
+    """
     rows = documents.select(row_identity().alias("id"), "doc_id", "text")
     shards, routes = deal(rows, shard_bytes)
     census = Census(routes)
@@ -119,6 +136,7 @@ def _profiles(documents: DataFrame, similarity: Similarity, shard_bytes: int) ->
             {
                 "id": shard["id"],
                 "n_shingles": sizes,
+                "n_unique": unique,
                 "fingerprint": pa.array(fingerprints, pa.binary()),
                 "rarest": pa.array(rarest, pa.list_(pa.int64())),
                 "text": pc.if_else(may_link, shard["text"], None),
@@ -129,9 +147,10 @@ def _profiles(documents: DataFrame, similarity: Similarity, shard_bytes: int) ->
     return with_answers(shards, census.answers(census.tally(shards, shingles)), profile, schema)
 
 
-def _starting_cells(nodes: DataFrame) -> DataFrame:
+def _starting_cells(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Each ``node`` in each of its cells, with its lower cells as ``marks``."""
-    holdings = nodes.select("node", F.explode("rarest").alias("shingle"))
+    holder = ["node", "n_shingles", "n_unique"]
+    holdings = nodes.select(*holder, F.explode("rarest").alias("shingle"))
     founders = (
         holdings.groupBy("shingle")
         .agg(F.min("node").alias("cell"), F.max("node").alias("last"))
@@ -139,15 +158,22 @@ def _starting_cells(nodes: DataFrame) -> DataFrame:
     )
     places = materialize(
         lookup(holdings, founders, ["shingle"], "inner")
-        .select("node", "cell")
+        .select(*holder, "cell")
         .distinct()
-        .groupBy("node")
+        .groupBy(*holder)
         .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
-        .select("node", "cells", F.posexplode("cells").alias("place", "cell"))
-        .select("node", "cell", F.slice("cells", 1, F.col("place")).alias("marks"))
+        .select("*", F.posexplode("cells").alias("place", "cell"))
+        .select(*holder, "cell", F.slice("cells", 1, F.col("place")).alias("marks"))
     )
     # A cell owns no pair if all of its members have the same lower cell first.
     lowest = F.coalesce(F.get("marks", 0), "cell")
     owns_pairs = (F.min(lowest) < F.max(lowest)) | (F.max(lowest) == F.col("cell"))
-    needed = places.groupBy("cell").agg(owns_pairs.alias("owns_pairs")).where("owns_pairs")
-    return lookup(places, needed, ["cell"], "semi")
+    needed = (
+        places.groupBy("cell")
+        .agg(owns_pairs.alias("owns_pairs"), F.min("n_shingles").alias("smallest"))
+        .where("owns_pairs")
+    )
+    size = F.col("n_shingles")
+    has_chance = similarity.links(size - F.col("n_unique"), size, F.col("smallest"))
+    members = lookup(places, needed, ["cell"], "inner").where(has_chance)
+    return members.select("node", "cell", "marks")

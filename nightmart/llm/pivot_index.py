@@ -8,6 +8,10 @@ enough pivots, and candidates are verified by their exact cosine.
 
 Lists carry signatures only. A vector itself travels just to the lists where it has a candidate,
 copies are indexed once, and a long list is cut into tiles rather than cut short.
+
+A mass of nearly equal vectors has a pivot in its middle, since pivots are sampled from the data.
+Vectors within half the linking angle of a pivot are its core. They all link with each other, so
+their links are counted rather than compared.
 """
 
 import itertools
@@ -28,6 +32,7 @@ from nightmart.workspace import materialize
 
 _FEWEST_PIVOTS = 128
 _SIMILARITIES_AT_ONCE = 1 << 21
+_CORE_MARK = -1
 
 
 class IndexShape(NamedTuple):
@@ -62,6 +67,8 @@ def near_duplicate_vectors(
     """
     if not 2 <= shape.posted <= shape.signature:
         raise ValueError("At least two pivots must be posted, and no more than the signature has")
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
     vector = F.col("embedding")
     fingerprint = F.struct("label", F.xxhash64(vector), F.xxhash64(F.size(vector), vector))
     rows = embeddings.select(
@@ -79,8 +86,8 @@ def near_duplicate_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    postings = _postings(classes, _fit_pivots(classes, threshold, shape), shape)
-    lists = cells.tiles(lookup(postings, cells.large_cells(postings, block_weight), ["cell"]))
+    signed = _with_signatures(classes, _fit_pivots(classes, threshold, shape), threshold, shape)
+    lists = cells.tiles(_postings(signed, shape), block_weight, F.col("in_core")).drop("in_core")
 
     def retrieve(members: pa.Table, parts: list[slice]) -> pa.Table:
         has_candidate = np.zeros(len(members), bool)
@@ -96,7 +103,7 @@ def near_duplicate_vectors(
 
     retrieved = cells.map_cells(lists, retrieve, lists.schema)
     with_vectors = retrieved.join(classes.select("node", "copies", vector), "node")
-    links = cells.find_links(with_vectors, verify)
+    links = cells.find_links(with_vectors, verify).unionByName(_links_within_cores(signed))
     return cells.label_groups(rows.drop("embedding"), classes, links).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -126,46 +133,68 @@ def _directions(vectors: Ragged, width: int | None = None) -> np.ndarray:
 
 
 def _fit_pivots(classes: DataFrame, threshold: float, shape: IndexShape) -> np.ndarray:
-    """Sampled vectors that are at least twice as far apart as linked ones.
+    """Directions of sampled vectors, each moved to the middle of those that it links with.
 
-    Closer pivots would change places on the slightest difference. Their number grows as the root
-    of the table's size, so the number of lists grows in step with it.
+    Pivots are over twice the linking angle apart. Closer ones would change places on the slightest
+    difference, and their cores could link. Their number grows as the root of the table's size, so
+    the number of lists grows in step with it.
     """
     count = classes.count()
     if not count:
-        return np.ones((1, 1), np.float32)
+        return np.ones((1, 1))
     wanted = min(max(math.isqrt(count // 2), _FEWEST_PIVOTS), shape.max_pivots)
     draw = F.xxhash64("fingerprint")
     sample = classes.where(F.pmod(draw, F.lit(count)) < 3 * wanted).orderBy(draw).limit(2 * wanted)
     directions = _directions(flatten(sample.select("embedding").toArrow()[0])).astype(np.float32)
-    pivots, found, closest = np.empty_like(directions), 0, 2 * max(threshold, 0) ** 2 - 1
+    pivots, found, closest = np.empty_like(directions), 0, 2 * threshold**2 - 1 - 1e-4
+
+    def is_apart(direction: np.ndarray) -> bool:
+        return (pivots[:found] @ direction < closest).all()
+
     for direction in directions:
-        if found < wanted and (pivots[:found] @ direction < closest).all():
-            pivots[found] = direction
-            found += 1
-    return pivots[:found]
+        if found < wanted and is_apart(direction):
+            middle = direction + directions[directions @ direction >= threshold].sum(axis=0)
+            pivots[found] = middle / np.linalg.norm(middle)
+            found += int(is_apart(pivots[found]))
+    exact = pivots[:found].astype(np.float64)
+    return exact / np.linalg.norm(exact, axis=1, keepdims=True)
 
 
-def _postings(classes: DataFrame, pivots: np.ndarray, shape: IndexShape) -> DataFrame:
-    """Each ``node`` with its ``signature`` in each of its lists, as members of cells."""
+def _with_signatures(
+    classes: DataFrame, pivots: np.ndarray, threshold: float, shape: IndexShape
+) -> DataFrame:
+    """Each ``node`` with its ``signature``, and the ``space`` of the vectors it may link with."""
     shared_pivots = classes.sparkSession.sparkContext.broadcast(pivots)
 
-    @F.arrow_udf("array<int>")
-    def signature(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    @F.arrow_udf("signature array<int>, in_core boolean")
+    def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         points = shared_pivots.value
         step = _SIMILARITIES_AT_ONCE // max(points.shape) + 1
         for vectors in batches:
             for first in range(0, len(vectors), step):
-                yield _signatures(vectors[first : first + step], points, shape.signature)
-
-    signed = materialize(
-        classes.select(
-            "node",
-            F.xxhash64("fingerprint.label", F.size("embedding")).alias("space"),
-            (F.size("embedding") + cells.LEAST_WEIGHT).alias("weight"),
-            signature("embedding").alias("signature"),
-        )
+                yield _signatures(vectors[first : first + step], points, threshold, shape.signature)
+
+    signed = classes.select(
+        "node",
+        "copies",
+        F.xxhash64("fingerprint.label", F.size("embedding")).alias("space"),
+        (F.size("embedding") + cells.LEAST_WEIGHT).alias("weight"),
+        sign("embedding").alias("signed"),
+    )
+    return materialize(signed.select("*", "signed.*").drop("signed"))
+
+
+def _links_within_cores(signed: DataFrame) -> DataFrame:
+    members = signed.where("in_core").withColumn("pivot", F.col("signature")[0])
+    cores = members.groupBy("space", "pivot").agg(
+        F.sum("copies").alias("rows"), F.min("node").alias("root")
     )
+    others = (F.col("rows") - F.col("copies")).alias("links")
+    return materialize(lookup(members, cores, ["space", "pivot"]).select("node", others, "root"))
+
+
+def _postings(signed: DataFrame, shape: IndexShape) -> DataFrame:
+    """Each ``node`` with its ``signature`` in each of its lists, as members of cells."""
     # Marks give a pair to the list of the two lowest-numbered pivots that both have posted.
     posted = F.col("posted")
     lists = (
@@ -176,20 +205,30 @@ def _postings(classes: DataFrame, pivots: np.ndarray, shape: IndexShape) -> Data
         for low, high in itertools.combinations(range(shape.posted), 2)
     )
     nearest = F.sort_array(F.slice("signature", 1, shape.posted)).cast("array<long>")
-    return signed.withColumn("posted", nearest).select(
-        "node", "weight", "signature", F.inline(F.array(*lists))
+    marked = F.when(F.col("in_core"), F.array_append("marks", F.lit(_CORE_MARK).cast("long")))
+    return (
+        signed.withColumn("posted", nearest)
+        .select("node", "weight", "signature", "in_core", F.inline(F.array(*lists)))
+        .withColumn("marks", F.coalesce(marked, "marks"))
     )
 
 
-def _signatures(vectors: pa.Array, pivots: np.ndarray, size: int) -> pa.Array:
-    """The nearest pivots in order. If there are too few, all signatures end in the same fillers."""
-    distances = -_directions(flatten(vectors), pivots.shape[1]).astype(np.float32) @ pivots.T
-    fillers = np.arange(2, 2 + max(0, size - len(pivots)), dtype=np.float32)
+def _signatures(vectors: pa.Array, pivots: np.ndarray, threshold: float, size: int) -> pa.Array:
+    """The nearest pivots in order, and whether a vector is in the core of the first.
+
+    If there are too few pivots, all signatures end in the same fillers.
+    """
+    values, offsets = flatten(vectors)
+    distances = -_directions((values, offsets), pivots.shape[1]) @ pivots.T
+    half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
+    in_core = (distances.min(axis=1) < -half_angle) & (np.diff(offsets) == pivots.shape[1])
+    fillers = np.arange(2, 2 + max(0, size - len(pivots)))
     distances = np.hstack((distances, np.tile(fillers, (len(vectors), 1))))
     nearest = np.argpartition(distances, size - 1, axis=1)[:, :size]
     order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1, kind="stable")
     in_order = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-    return pa.ListArray.from_arrays(np.arange(0, in_order.size + 1, size), in_order.ravel())
+    signatures = pa.ListArray.from_arrays(np.arange(0, in_order.size + 1, size), in_order.ravel())
+    return pa.StructArray.from_arrays([signatures, in_core], ["signature", "in_core"])
 
 
 def _candidates(

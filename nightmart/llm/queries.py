@@ -141,7 +141,8 @@ def archive_round_trip(spark: SparkSession, folder: Folder) -> DataFrame:
 
 def jaccard_components(spark: SparkSession, folder: Folder) -> DataFrame:
     """Each document's group, where links need 85% of the four-word shingles in common."""
-    return near_duplicate_groups(read_table(spark, folder, "documents"), words=4, threshold=0.85)
+    documents = read_table(spark, folder, "documents")
+    return near_duplicate_groups(documents, words=4, threshold=0.85, count_links=False)
 
 
 def masked_scores(spark: SparkSession, folder: Folder) -> DataFrame:

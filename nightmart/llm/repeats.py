@@ -21,7 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nightmart.llm.arrays import bounded_runs, offsets_of, pack, ranges, run_offsets, unpack
+from nightmart.llm.arrays import (
+    bounded_runs,
+    compressed,
+    decompressed,
+    offsets_of,
+    pack,
+    ranges,
+    run_offsets,
+    unpack,
+)
 from nightmart.llm.burrows_wheeler import lowest_among_equal_windows
 from nightmart.llm.expressions import column_named
 from nightmart.llm.segments import BLOCK_BYTES, Segments, Shard, hash_at, segments_of
@@ -52,8 +61,9 @@ class _Parcel(NamedTuple):
 
     @staticmethod
     def read(mail: pa.Table) -> "_Parcel":
-        heads, _ = unpack(mail["heads"], _HEAD)
-        return _Parcel(heads, pack(unpack(mail["strings"])[0], offsets_of(heads["length"])))
+        heads, _ = unpack(decompressed(mail["heads"]), _HEAD)
+        text, _ = unpack(decompressed(mail["strings"]))
+        return _Parcel(heads, pack(text, offsets_of(heads["length"])))
 
     def without_copies(self) -> tuple["_Parcel", np.ndarray]:
         """Of equal segments those of the lowest id, and the heads of all others."""
@@ -67,8 +77,8 @@ class _Parcel(NamedTuple):
         offsets, (text, text_offsets) = run_offsets(stops[order]), unpack(self.strings.take(order))
         parcels = {
             "bucket": stops[order[offsets[:-1]]].astype(np.int64),
-            "heads": pack(self.heads[order].view(np.uint8), offsets * _HEAD.itemsize),
-            "strings": pack(text, text_offsets[offsets]),
+            "heads": compressed(pack(self.heads[order].view(np.uint8), offsets * _HEAD.itemsize)),
+            "strings": compressed(pack(text, text_offsets[offsets])),
         }
         spans = _spans_by_shard(settled)
         rows = [pa.table(parcels), spans.append_column("bucket", spans["to_shard"])]

@@ -1,10 +1,11 @@
 """Texts as sets of word shingles, and the Jaccard distance between such sets."""
 
 from fractions import Fraction
-from typing import NamedTuple
+from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow.compute as pc
+from pyspark.sql import Column
 
 from nightmart.llm.arrays import (
     ArrowColumn,
@@ -16,6 +17,8 @@ from nightmart.llm.arrays import (
     whole,
 )
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 _SLICE_BYTES = 2 << 20
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -31,10 +34,10 @@ class Similarity(NamedTuple):
         """The greatest Jaccard distance of linked texts, rounded up."""
         return float(1 - self.threshold) + 1e-9
 
-    def links(self, shared: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Which pairs link, given what they share and each set's size. The test is in integers."""
+    def links(self, shared: Counts, size: Counts, other_size: Counts) -> Counts:
+        """Whether sets of these sizes link if they share so much. The test is in integers."""
         part, of = self.threshold.as_integer_ratio()
-        return shared * np.int64(part + of) - part * sizes >= part * sizes[:, None]
+        return shared * (part + of) - part * size >= part * other_size
 
     def spare(self, sizes: np.ndarray) -> np.ndarray:
         """How many of a set's shingles a linked set can lack."""

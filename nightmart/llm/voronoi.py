@@ -7,7 +7,9 @@ that window, and each linked pair meets in exactly one region where either of th
 
 Regions are split again in the same way: by Spark while they are too large for a task, and then
 within the task. A region that pivots no longer thin out, such as a mass of near copies, is
-compared in full, tile by tile if it is large.
+compared in full, tile by tile if it is large. If only the groups are wanted, those of its members
+that are known to reach its centre aren't compared with each other, so that a mass of any size
+costs in step with its members.
 """
 
 from collections.abc import Iterator
@@ -21,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from nightmart.llm import cells
 from nightmart.llm.arrays import Ragged, flatten, offsets_of, take_rows
-from nightmart.llm.pairs import Pairs, overlaps, owned_pairs, pairs_in, rows_in
+from nightmart.llm.pairs import Pairs, lowest_reachable, overlaps, owned_pairs, pairs_in, rows_in
 from nightmart.llm.shingles import Similarity
 from nightmart.operators.joins import lookup
 from nightmart.operators.rows import stack
@@ -32,8 +34,14 @@ _MOST_PIVOTS = 32
 _WORTHWHILE = 0.75
 
 
-def join_cells(members: DataFrame, similarity: Similarity, block_weight: int) -> DataFrame:
-    """All links within cells whose members have a ``text``, as `cells.find_links` gives them."""
+def join_cells(
+    members: DataFrame, similarity: Similarity, block_weight: int, every_link: bool
+) -> DataFrame:
+    """The links within cells, as `cells.find_links` gives them.
+
+    Members have a ``text``, and an ``oddity`` that is low for those that make good pivots. Without
+    ``every_link``, links may be left out where others connect their ends.
+    """
 
     def linked_pairs(rows: pa.Table, parts: list[slice]) -> Iterator[Pairs]:
         sets, marks = similarity.sets(rows["text"]), flatten(rows["marks"])
@@ -41,14 +49,18 @@ def join_cells(members: DataFrame, similarity: Similarity, block_weight: int) ->
             wanted = owned_pairs(rows_in(marks, cell))
             yield pairs_in(join_region(rows_in(sets, cell), wanted, similarity), cell)
 
-    ready = []
+    ready, settled, is_settled = [], [], F.isnotnull("root")
     while not (large := cells.large_cells(members, block_weight)).isEmpty():
         ready.append(lookup(members, large, ["cell"], "anti"))
-        placed = materialize(_with_regions(lookup(members, large, ["cell"], "inner"), similarity))
+        crowded = lookup(members, large, ["cell"], "inner")
+        placed = materialize(_place(crowded, similarity, settle=not every_link))
+        settled.append(placed.where(is_settled).select("node", "root"))
         thinned = materialize(_thinned_cells(placed))
-        ready.append(cells.tiles(lookup(placed, thinned, ["cell"], "anti").drop("regions")))
-        members = materialize(_regions_as_cells(lookup(placed, thinned, ["cell"], "semi")))
-    return cells.find_links(stack([*ready, members]), linked_pairs)
+        dense = lookup(placed, thinned, ["cell"], "anti")
+        ready.append(cells.tiles(dense, block_weight, is_settled).select(*members.columns))
+        split = _regions_as_cells(lookup(placed, thinned, ["cell"], "semi"))
+        members = materialize(split.select(*members.columns))
+    return stack([cells.find_links(stack([*ready, members]), linked_pairs), *settled])
 
 
 def join_region(sets: Ragged, wanted: np.ndarray, similarity: Similarity) -> np.ndarray:
@@ -58,7 +70,8 @@ def join_region(sets: Ragged, wanted: np.ndarray, similarity: Similarity) -> np.
     sets = pd.factorize(sets[0])[0], sets[1]
     homes, is_inside = regions(sets, np.arange(len(wanted)), similarity.radius)
     if np.square(is_inside.mean(axis=0)).sum() > _WORTHWHILE:
-        return wanted & similarity.links(overlaps(sets), np.diff(sets[1]))
+        sizes = np.diff(sets[1])
+        return wanted & similarity.links(overlaps(sets).astype(np.int64), sizes, sizes[:, None])
     linked = np.zeros_like(wanted)
     for region, rows in enumerate(map(np.flatnonzero, is_inside.T)):
         at_home, square = homes[rows] == region, np.ix_(rows, rows)
@@ -89,15 +102,16 @@ def regions(sets: Ragged, candidates: np.ndarray, radius: float) -> tuple[np.nda
     return homes, in_window & (np.arange(len(distances)) <= homes[:, None])
 
 
-def _with_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
+def _place(members: DataFrame, similarity: Similarity, settle: bool) -> DataFrame:
     """Add the ``regions`` of each member of large cells; the last one is its home.
 
-    Every block of a cell gets the same sample of candidates, and so picks the same pivots.
+    Every block of a cell gets the same candidates, and so picks the same pivots. The least odd is
+    the cell's centre. With ``settle``, it is the ``root`` of those that reach it within their
+    block.
     """
-    whole_row = F.struct(*members.columns)
     candidates = (
         members.groupBy("cell", F.pmod(F.xxhash64("node", "cell"), F.lit(_MOST_PIVOTS)))
-        .agg(F.min_by(whole_row, F.xxhash64("cell", "node")).alias("row"))
+        .agg(F.min_by(F.struct("*"), F.struct("oddity", F.xxhash64("cell", "node"))).alias("row"))
         .select("row.*", F.explode(F.sequence(F.lit(0), F.col("row.blocks") - 1)).alias("block"))
         .withColumn("is_candidate", F.lit(True))
     )
@@ -105,23 +119,31 @@ def _with_regions(members: DataFrame, similarity: Similarity) -> DataFrame:
         {"block": F.pmod(F.xxhash64("node"), "blocks"), "is_candidate": F.lit(False)}
     )
 
+    def place_block(rows: pa.Table) -> pa.Table:
+        values, offsets = similarity.sets(rows["text"])
+        sets, is_candidate = (pd.factorize(values)[0], offsets), rows["is_candidate"].to_numpy()
+        sample = np.flatnonzero(is_candidate)
+        sample = sample[np.argsort(rows["oddity"].to_numpy()[sample], kind="stable")]
+        _, is_inside = regions(sets, sample, similarity.radius)
+        numbers = pa.ListArray.from_arrays(
+            offsets_of(is_inside.sum(axis=1)), is_inside.nonzero()[1]
+        )
+
+        wanted = np.triu(np.full((len(rows), len(rows)), settle), 1)
+        groups = lowest_reachable(len(rows), *join_region(sets, wanted, similarity).nonzero())
+        reaches_centre = (groups == groups[sample[0]]) & settle
+        roots = pa.array(np.full(len(rows), rows["node"][sample[0]].as_py()), mask=~reaches_centre)
+        placed = rows.append_column("regions", numbers).append_column("root", roots)
+        return placed.filter(~is_candidate)
+
     def place(rows: pa.Table, blocks: list[slice]) -> pa.Table:
-        sets, is_candidate = similarity.sets(rows["text"]), rows["is_candidate"].to_numpy()
-        lists = []
-        for block in blocks:
-            values, offsets = rows_in(sets, block)
-            sample = np.flatnonzero(is_candidate[block])
-            _, is_inside = regions((pd.factorize(values)[0], offsets), sample, similarity.radius)
-            numbers = np.nonzero(is_inside)[1]
-            lists.append(pa.ListArray.from_arrays(offsets_of(is_inside.sum(axis=1)), numbers))
-        return rows.append_column("regions", pa.concat_arrays(lists)).filter(~is_candidate)
+        return pa.concat_tables(place_block(rows[block]) for block in blocks)
 
     dealt = in_blocks.unionByName(candidates).withColumns(
         {"whole_cell": F.col("cell"), "cell": F.xxhash64("cell", "block")}
     )
-    schema = StructType([*dealt.schema, *StructType.fromDDL("regions array<long>")])
-    placed = cells.map_cells(dealt, place, schema).withColumn("cell", F.col("whole_cell"))
-    return placed.select(*members.columns, "regions")
+    schema = StructType([*dealt.schema, *StructType.fromDDL("regions array<long>, root long")])
+    return cells.map_cells(dealt, place, schema).withColumn("cell", F.col("whole_cell"))
 
 
 def _thinned_cells(placed: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from nightmart.llm import voronoi
+from nightmart.llm import cells, voronoi
 from nightmart.llm.arrays import offsets_of
 from nightmart.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from nightmart.llm.pairs import overlaps
@@ -38,10 +38,13 @@ def links_by_hand(texts: list[str | None], size: int, percent: int) -> np.ndarra
     return (shared > 0) & (100 * shared >= percent * (sizes + sizes[:, None] - shared))
 
 
-def groups_by_hand(rows: list[tuple], size: int, percent: int) -> Counter:
+def groups_by_hand(rows: list[tuple], size: int, percent: int, count_links: bool) -> Counter:
     ids, texts = zip(*rows)
     groups = groups_by_brute_force(ids, links_by_hand(texts, size, percent))
-    return Counter((n, len(shingles_of(text, size)), *own) for (n, text), own in zip(rows, groups))
+    return Counter(
+        (n, len(shingles_of(text, size)), *group[: 1 + count_links])
+        for (n, text), group in zip(rows, groups)
+    )
 
 
 def drifting_texts(count: int) -> list[str]:
@@ -78,29 +81,49 @@ def test_a_cell_too_large_for_a_task_is_split_and_each_link_counts_once(spark):
         "CAST(array() AS array<long>) AS marks",
         "1L AS copies",
         "1L AS weight",
+        "0D AS oddity",
         "text",
     )
-    links = voronoi.join_cells(members, Similarity(4, Fraction(85, 100)), block_weight=15)
+    links = voronoi.join_cells(members, Similarity(4, Fraction(85, 100)), 15, every_link=True)
     expected = links_by_hand(texts, 4, 85).sum(axis=1) - 1
     assert rows_of(links.groupBy("node").sum("links")) == [
         row for row in enumerate(expected) if row[1]
     ]
 
 
-@pytest.mark.parametrize("size, percent, block_weight", [(4, 85, 20_000), (5, 80, 1 << 20)])
-def test_groups_and_links_match_brute_force(spark, size, percent, block_weight):
+@pytest.mark.parametrize(
+    "size, percent, count_links, block_weight",
+    [(4, 85, True, 12_000), (4, 85, False, 6_000), (5, 80, True, 1 << 20)],
+)
+def test_groups_and_links_match_brute_force(spark, size, percent, count_links, block_weight):
     texts = drifting_texts(40) + [edited(prose(n % 3, 120), n, n % 5) for n in range(240)]
     texts += [f"{prose(4, 50)} {prose(100 + n, n)}" for n in range(30)]
     # Cuts of one text, among them pairs that lie exactly on either threshold.
     texts += [" ".join(f"w{at}" for at in range(n)) for n in (20, 23, 24, 30, 3, 2)]
     rows = [(7919 * n % 1009, text) for n, text in enumerate(texts)] + odd_rows()
-    found = near_duplicate_groups(documents(spark, rows), size, percent / 100, 60_000, block_weight)
-    assert Counter(rows_of(found)) == groups_by_hand(rows, size, percent)
+    found = near_duplicate_groups(
+        documents(spark, rows), size, percent / 100, count_links, 60_000, block_weight
+    )
+    assert Counter(rows_of(found)) == groups_by_hand(rows, size, percent, count_links)
+
+
+def test_a_mass_of_near_copies_is_grouped_without_comparing_all_its_pairs(spark, monkeypatch):
+    find_links, compared = cells.find_links, []
+    monkeypatch.setattr(
+        cells, "find_links", lambda rows, how: compared.append(
+            rows.count()
+        ) or find_links(rows, how)
+    )
+    original = prose(1, 200)
+    rows = [(n, f"{edited(original, n, 2)} copy{n}") for n in range(6000)]
+    found = near_duplicate_groups(documents(spark, rows), count_links=False, block_weight=100_000)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, len(rows))]
+    assert compared[0] < len(rows)
 
 
 def test_groups_of_the_sample_match_brute_force(spark, small_sample, sample_texts):
     found = jaccard_components(spark, small_sample)
-    assert Counter(rows_of(found)) == groups_by_hand(sample_texts, 4, 85)
+    assert Counter(rows_of(found)) == groups_by_hand(sample_texts, 4, 85, count_links=False)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):

@@ -41,9 +41,17 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, size, bi
     assert len(found) >= 0.95 * len(above)
 
 
+def test_a_mass_of_nearly_equal_vectors_is_counted_without_its_pairs(spark):
+    random = np.random.default_rng(3)
+    mass = turned(unit(random.normal(size=(1, 16))).repeat(60_000, axis=0), 0.996, random)
+    found = near_duplicate_vectors(embeddings(spark, [(n, own, 0) for n, own in enumerate(mass)]))
+    assert rows_of(found.groupBy("component_id", "n_links").count()) == [(0, 59_999, 60_000)]
+
+
 def test_a_third_of_all_rows_in_one_group_is_tiled_and_counted_once(spark):
     random = np.random.default_rng(2)
-    crowd = turned(unit(random.normal(size=(1, 32))).repeat(200, axis=0), 0.9995, random)
+    middle = unit(random.normal(size=(1, 32))).repeat(100, axis=0)
+    crowd = np.vstack([turned(middle, cosine, random) for cosine in (0.9995, 0.993)])
     vectors = np.vstack((random.normal(size=(600, 32)), crowd, crowd[:50], 3 * crowd[:50]))
     vectors, labels = vectors.astype(np.float32), np.arange(len(vectors)) % 2
     rows = list(zip(range(len(vectors)), vectors, labels))
