@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightmart.functions.dates import time_slot
-from nightmart.operators.rows import text_last, without_null
+from nightmart.operators.rows import text_last, unused_name, without_null
 from nightmart.workspace import cached, materialize
 
 # At eight bytes a key, this keeps a broadcast to 32 MB of data.
@@ -32,7 +32,7 @@ def lookup(
     integers by their complements, which keeps Spark's fast integer join, and others null-safely.
     """
     types = [dict(side.dtypes) for side in (rows, table)]
-    table_keys = {key: f"_table_{key}" for key in keys}
+    table_keys = {key: unused_name(f"_key_{at}", rows, table) for at, key in enumerate(keys)}
 
     def matches(key: str) -> Column:
         own, other = F.col(key), F.col(table_keys[key])

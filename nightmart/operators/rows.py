@@ -37,6 +37,14 @@ def text_last(rows: DataFrame, keys: Iterable[str]) -> list[str]:
     return sorted(keys, key=lambda name: types[name] == "string")
 
 
+def unused_name(stem: str, *tables: DataFrame) -> str:
+    """A name for a working column that clashes with no column of the tables, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of all tables, matched by column name, with nulls where a table lacks a column."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

@@ -89,6 +89,12 @@ def test_a_lookup_fans_out_over_repeats_and_matches_nulls_on_request(spark, key_
     assert rows_of(lookup(rows, table, ["key"], "anti", match_nulls=True)) == [(2,)]
 
 
+def test_a_lookup_leaves_alone_columns_named_like_its_working_ones(spark):
+    rows = frame(spark, "key bigint, _KEY_0 string", [(1, "own")])
+    table = frame(spark, "key bigint, _key_0_ string", [(1, "found")])
+    assert rows_of(lookup(rows, table, ["key"])) == [(1, "own", "found")]
+
+
 def test_narrowing_keeps_every_match_and_gives_up_on_large_batches(spark, monkeypatch):
     rows = frame(spark, "key bigint", [(1,), (2,), (None,)])
     wanted = frame(spark, "other bigint", [(1,), (1,), (None,)])
