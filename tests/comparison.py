@@ -7,17 +7,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from nightmart.sources.schemas import SCHEMAS
-
 
 def run_sql(statement: str, folder: Path | str) -> pa.Table:
     """Run a statement in DuckDB over the Parquet tables of a folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
+        for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            if path.exists():
-                database.sql(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            database.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return database.sql(statement).to_arrow_table()
 
 

@@ -1,11 +1,11 @@
 """Every job whose result can be stated in SQL returns exactly that result."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-import nightmart
 from nightmart.jobs import JOBS, jobs_in
 from nightmart.statements import has_statement, statement_of
 from tests.comparison import assert_same_table, run_sql
@@ -46,5 +46,6 @@ def test_job_matches_its_statement(results, sources, name, source):
 
 
 def test_every_statement_belongs_to_a_job():
-    statements = Path(nightmart.__file__).parent.glob("*/sql/*.sql")
+    packages = {Path(inspect.getfile(job)).parent for job in STATED_JOBS.values()}
+    statements = (path for package in packages for path in package.glob("sql/*.sql"))
     assert sorted(path.stem for path in statements) == sorted(STATED_JOBS)
