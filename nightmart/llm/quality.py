@@ -8,7 +8,7 @@ source of program code may be full of symbols, while the same text stands out am
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightmart.llm.expressions import first_true, unused_name
+from nightmart.llm.expressions import first_true
 from nightmart.llm.robust_covariance import (
     chi_squared_quantile,
     fit_robust_models,
@@ -16,6 +16,7 @@ from nightmart.llm.robust_covariance import (
 )
 from nightmart.llm.text_statistics import with_text_statistics
 from nightmart.operators.joins import lookup
+from nightmart.operators.rows import unused_name
 from nightmart.workspace import materialize
 
 MIN_WORDS = 50
@@ -81,10 +82,10 @@ def judge(statistics: DataFrame, models: DataFrame, significance: float = 1e-6)
     a model. Length itself is never held against a text. Every row is judged on its own, other
     columns pass through, and an empty table gives an empty result.
     """
-    model = unused_name(statistics, "model")
+    model = unused_name("model", statistics)
     by_group = models.select("lang", "source", F.struct("centre", "whitening").alias(model))
     centre, whitening = F.col(model)["centre"], F.col(model)["whitening"]
-    vector = unused_name(statistics, "vector")
+    vector = unused_name("vector", statistics)
     distance = F.sqrt(squared_distance(F.col(vector), centre, whitening, len(_FLOORS)))
     limit = chi_squared_quantile(1 - significance, len(_FLOORS)) ** 0.5
     verdicts = [(F.col("base_failed"), False), (F.col("distance") > limit, False)]

@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from nightmart.llm.arrays import (
@@ -91,27 +92,34 @@ def remove_repeats(
     whole_characters: bool = True,
     shard_bytes: int = SHARD_BYTES,
     common_anchor: int = 2048,
+    output: str = "removed_spans",
 ) -> DataFrame:
     """Cut every byte covered by a window that also starts in a document with a lower ``doc_id``.
 
-    Returns every row, with what is left in ``text`` and the maximal removed runs in
-    ``removed_spans``, as UTF-8 offsets into the input. With ``whole_characters``, a character that
-    loses one byte goes entirely; without it the cut is exact and ``text`` is binary. An anchor that
+    Returns every row, with what is left in ``text`` and the maximal removed runs in the column
+    ``output``, as UTF-8 offsets into the input. With ``whole_characters``, a character that loses
+    one byte goes entirely; without it the cut is exact and ``text`` is binary. An anchor that
     occurs more than ``common_anchor`` times is spread over many blocks; no result depends on that.
 
     Windows are judged on the input and never cross documents. A null text stays null, and texts of
     any length are searched whole. Rows with the same id, such as repeated rows, take nothing from
     each other; a row without an id neither loses nor takes anything. Other columns pass through,
-    except one named ``removed_spans``. An empty table gives an empty result.
+    except one named as ``output`` is. An empty table gives an empty result.
     """
     if not 16 <= min_bytes <= 512 or common_anchor > 2048:
         raise ValueError("min_bytes must be 16 to 512, and common_anchor at most 2048")
-    names = [name for name in documents.columns if name != "removed_spans"]
+    names = documents.drop(output).columns
     others = [name for name in names if name not in ("doc_id", "text")]
     aliases = {name: f"other_{number}" for number, name in enumerate(others)}
     rows = documents.select(
         "doc_id", "text", *(column_named(name).alias(alias) for name, alias in aliases.items())
     )
+    added = StructType.fromDDL(
+        f"text {'string' if whole_characters else 'binary'},"
+        " removed_spans array<struct<start: long, end: long>>"
+    )
+    schema = StructType([*rows.drop("text").schema, *added])
+    arrow_schema = to_arrow_schema(schema)
     shards, routes = deal(rows, shard_bytes)
     census = Census(routes)
 
@@ -136,19 +144,16 @@ def remove_repeats(
 
     def cut(documents: pa.Table, answers: pa.Table) -> pa.Table:
         spans = unpack(answers["spans"], np.int32)[0].reshape(-1, 2)
-        return _cut(Shard.of(documents), spans, whole_characters)
+        # Timestamps arrive in the session's zone, but Spark takes them back only in UTC.
+        return _cut(Shard.of(documents), spans, whole_characters).cast(arrow_schema)
 
     mail = with_answers(shards, census.answers(census.tally(shards, anchors)), send, _MAIL)
     if routes.has_relays:
         mail = mail.groupBy("bucket").applyInArrow(relay, _MAIL)
     spans = mail.groupBy("bucket").applyInArrow(search, "to_shard long, spans binary")
-    added = StructType.fromDDL(
-        f"text {'string' if whole_characters else 'binary'},"
-        " removed_spans array<struct<start: long, end: long>>"
-    )
-    result = with_answers(shards, spans, cut, StructType([*rows.drop("text").schema, *added]))
+    result = with_answers(shards, spans, cut, schema)
     restored = (F.col(aliases.get(name, name)).alias(name) for name in names)
-    return result.select(*restored, "removed_spans")
+    return result.select(*restored, F.col("removed_spans").alias(output))
 
 
 def _send(

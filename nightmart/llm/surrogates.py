@@ -29,9 +29,12 @@ _MOST_ATTEMPTS = 40
 
 
 def replace_personal_data(
-    documents: DataFrame, key: bytes | None = None, given_names: Gazetteer = GIVEN_NAMES
+    documents: DataFrame,
+    key: bytes | None = None,
+    given_names: Gazetteer = GIVEN_NAMES,
+    output: str = "surrogates",
 ) -> DataFrame:
-    """Rewrite every ``text``, and list its ``surrogates`` by ``kind``, ``start`` and ``end``.
+    """Rewrite every ``text``, and list each surrogate's kind, start and end in ``output``.
 
     Names, e-mail and IP addresses, credentials, and phone, card, bank and social security numbers
     are replaced. Offsets count code points of the new text. Pass one secret ``key`` to runs whose
@@ -39,10 +42,10 @@ def replace_personal_data(
     key is a digest of the affected texts, which nobody can work out who doesn't hold them.
 
     A null text stays null, an empty one empty, and a long one is searched whole. Repeated rows stay
-    and are rewritten alike. Other columns pass through, except one named ``surrogates``. An empty
-    table gives an empty result.
+    and are rewritten alike. Other columns pass through, except one named as ``output`` is. An
+    empty table gives an empty result.
     """
-    documents = documents.drop("surrogates")
+    documents = documents.drop(output)
     is_affected = has_mentions(F.col("text"), given_names)
     affected = materialize(
         documents.where(is_affected).select(
@@ -63,8 +66,8 @@ def replace_personal_data(
         .groupBy("number")
         .agg(F.collect_list(F.struct("place", "kind", written.alias("written"))).alias("edits"))
     )
-    rewritten = _apply_edits(affected.join(edits, "number", "left"))
-    return rewritten.union(documents.where(~is_affected).withColumn("surrogates", F.array()))
+    rewritten = _apply_edits(affected.join(edits, "number", "left"), output)
+    return rewritten.union(documents.where(~is_affected).withColumn(output, F.array()))
 
 
 def assign_surrogates(mentions: DataFrame, key: bytes, given_names: Gazetteer) -> DataFrame:
@@ -105,7 +108,7 @@ def _key_from(affected: DataFrame) -> bytes:
     return hashlib.sha256(repr(tuple(affected.agg(*sums).first())).encode()).digest()
 
 
-def _apply_edits(rows: DataFrame) -> DataFrame:
+def _apply_edits(rows: DataFrame, output: str) -> DataFrame:
     """Put each row's text together from its gaps and edits."""
     edits, gaps = F.col("edits"), F.col("parts.gaps")
     pieces = F.zip_with(gaps, edits, lambda gap, edit: F.concat_ws("", gap, edit.written))
@@ -122,5 +125,5 @@ def _apply_edits(rows: DataFrame) -> DataFrame:
             F.col("row").withField("text", F.array_join("pieces", "")).alias("row"),
             F.zip_with(edits, F.slice(ends, 1, F.size(edits)), locate).alias("surrogates"),
         )
-        .select("row.*", "surrogates")
+        .select("row.*", F.col("surrogates").alias(output))
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightmart.llm.arrays import Words, bounded_slices, offsets_of, row_of_each, split_words, unpack
-from nightmart.llm.expressions import unused_name
+from nightmart.operators.rows import unused_name
 
 COUNTS = (
     "n_words",
@@ -46,7 +46,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
                 yield pa.StructArray.from_arrays([counts[name] for name in COUNTS], COUNTS)
 
     # Spark would run a deterministic function a second time for a filter on its result.
-    counts = unused_name(documents, "counts")
+    counts = unused_name("counts", documents)
     return (
         documents.withColumn(counts, measure.asNondeterministic()("text"))
         .withColumns({name: F.col(counts)[name] for name in COUNTS})

@@ -29,6 +29,7 @@ from nightmart.llm.warc_format import (
     sha1_label,
 )
 from nightmart.operators.joins import lookup
+from nightmart.operators.rows import unused_name
 from nightmart.workspace import materialize
 
 PAGE_ID_HEADER = "Page-ID"
@@ -132,14 +133,15 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
 
     ``records`` has ``record_type``, ``record_id`` and ``headers``, and is read more than once.
     """
+    records, target = records.drop("original"), unused_name("target", records)
     is_revisit = F.col("record_type").eqNullSafe("revisit")
-    revisits = records.where(is_revisit).withColumn("_target", F.col("headers")["warc-refers-to"])
+    revisits = records.where(is_revisit).withColumn(target, F.col("headers")["warc-refers-to"])
     originals = (
         records.where(~is_revisit)
-        .select(F.col("record_id").alias("_target"), F.struct(*columns).alias("original"))
-        .dropDuplicates(["_target"])
+        .select(F.col("record_id").alias(target), F.struct(*columns).alias("original"))
+        .dropDuplicates([target])
     )
-    resolved = lookup(revisits, originals, ["_target"]).drop("_target")
+    resolved = lookup(revisits, originals, [target]).drop(target)
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True)
 
 

@@ -12,6 +12,7 @@ _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu an er in ol ür é".s
 # Names that the operators use for their own working columns, and two that need quoting.
 CLASHING_NAMES = (
     *"shard bucket row id node cell number parts edits counts model vector kept n_words".split(),
+    *"other_0 _key_0 _key_1 fingerprint pool centre".split(),
     "a.b",
     "with space",
 )

@@ -109,11 +109,12 @@ def test_groups_and_links_match_brute_force(spark, size, percent, count_links, b
 
 def test_a_mass_of_near_copies_is_grouped_without_comparing_all_its_pairs(spark, monkeypatch):
     find_links, compared = cells.find_links, []
-    monkeypatch.setattr(
-        cells, "find_links", lambda rows, how: compared.append(
-            rows.count()
-        ) or find_links(rows, how)
-    )
+
+    def count_and_find(members, linked_pairs):
+        compared.append(members.count())
+        return find_links(members, linked_pairs)
+
+    monkeypatch.setattr(cells, "find_links", count_and_find)
     original = prose(1, 200)
     rows = [(n, f"{edited(original, n, 2)} copy{n}") for n in range(6000)]
     found = near_duplicate_groups(documents(spark, rows), count_links=False, block_weight=100_000)

@@ -95,6 +95,5 @@ def test_odd_rows_are_scored_alike_however_they_are_dealt(spark):
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_gives_no_scores(spark, rows):
     table = documents(spark, rows)
-    assert rows_of(
-        score_documents(table, train_masked_model(table))
-    ) == [(1, 0, 0, None)] * len(rows)
+    scores = score_documents(table, train_masked_model(table))
+    assert rows_of(scores) == [(1, 0, 0, None)] * len(rows)
