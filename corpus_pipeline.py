@@ -1,9 +1,13 @@
 """From raw documents to packed training sequences.
 
-Each stage takes the documents that the stage before it kept. All but the last return the columns
-of ``documents``, with ``n_chars`` kept true where a text has changed.
+Each stage takes the documents that the stage before it kept. All but the last return exactly the
+columns that they were given, whatever further columns are called, with ``n_chars`` kept true where
+a text has changed. Every stage reads texts of any length whole, accepts nulls in any column, and
+turns an empty table into an empty one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,32 +18,55 @@ from nightmart.llm.queries import END_OF_DOCUMENT, read_table
 from nightmart.llm.repeats import remove_repeats
 from nightmart.llm.surrogates import replace_personal_data
 from nightmart.llm.vocabulary import Vocabulary
+from nightmart.operators.rows import unused_name
+from nightmart.session import build_session
 from nightmart.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive, or outliers in their language and source."""
+    """Drop texts that are null, short, repetitive, or outliers in their language and source.
+
+    A null language or source is one of its own. Repeated rows stay or go together, and a text that
+    lies exactly on a limit stays.
+    """
     return keep_typical(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that shares 80% of its five-word shingles."""
+    """Keep the first document of each group that shares 80% of its five-word shingles.
+
+    Exactly 80% is enough. Of repeated rows one stays, and a null id comes last. Null and empty
+    texts are nobody's duplicates, so all of them stay.
+    """
     return drop_near_duplicates(docs, words=5, threshold=0.8)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 50 bytes that an earlier document holds. A text cut down to nothing goes."""
-    is_used_up = (F.size("removed_spans") > 0) & ~F.col("text").rlike(r"\S")
-    return _as_documents(remove_repeats(docs, min_bytes=50).where(~is_used_up), "removed_spans")
+    """Cut passages of 50 bytes that an earlier document holds. A text cut down to nothing goes.
+
+    Null and empty texts stay as they are. Rows with the same id take nothing from each other, and a
+    row without an id is left alone.
+    """
+    cuts = unused_name("edits", docs)
+    is_used_up = (F.size(cuts) > 0) & ~F.col("text").rlike(r"\S")
+    return _as_documents(remove_repeats(docs, min_bytes=50, output=cuts).where(~is_used_up), cuts)
 
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of names, addresses, numbers and credentials."""
-    return _as_documents(replace_personal_data(docs), "surrogates")
+    """Put surrogates in place of names, addresses, numbers and credentials.
+
+    Every row stays. Null and empty texts are unchanged, and repeated rows are rewritten alike.
+    """
+    edits = unused_name("edits", docs)
+    return _as_documents(replace_personal_data(docs, output=edits), edits)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the texts, and give each piece its place in a sequence of at most 4,096 tokens."""
+    """Tokenise the texts, and give each piece its place in a sequence of at most 4,096 tokens.
+
+    A null or empty text is just the closing token. Each row is packed, even if it is repeated or
+    has no id, and other columns are left behind.
+    """
     pieces = pack_documents(docs, Vocabulary(), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
 
@@ -61,8 +88,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--target", required=True, help="new folder for the packed pieces")
+    options = parser.parse_args(arguments)
+    run(build_session(), options.source).write.parquet(options.target)
+
+
 def _as_documents(edited: DataFrame, edits: str) -> DataFrame:
     if "n_chars" in edited.columns:
         length = F.when(F.size(edits) > 0, F.length("text")).otherwise(F.col("n_chars"))
         edited = edited.withColumn("n_chars", length)
     return edited.drop(edits)
+
+
+if __name__ == "__main__":
+    main()
