@@ -1,6 +1,10 @@
-"""The address in this corpus is made up for the test."""
+"""The addresses in these corpora are made up for the tests."""
+
+from decimal import Decimal
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from nightmart.workspace import materialize
@@ -45,6 +49,29 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tokenizer):
     assert ids.tolist() == tokenizer.encode(texts[3][105], add_special_tokens=False).ids + [2]
 
 
-def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
+@pytest.mark.parametrize(
+    "name, rows_lost",
+    [("quality_rules", 8), ("near_duplicates", 4), ("repeated_passages", 1), ("personal_data", 0)],
+)
+def test_a_stage_takes_odd_rows_and_columns_of_any_name_and_type(spark, name, rows_lost):
+    further = {
+        "n_chars": F.lit(None).cast("long"),
+        "REMOVED_SPANS": F.create_map(F.lit("key"), F.array(F.lit(1.5))),
+        "surrogates": F.lit("2024-03-10 01:59:59.999999").cast("timestamp"),
+        "edits_": F.struct(F.lit(Decimal("1.004")).alias("text")),
+    }
+    rows = [(*row, None, None) for row in [*odd_rows(), (1, f"{prose(1, 60)} a.b@mail.example")]]
+    docs = materialize(with_clashing_columns(documents(spark, rows)).withColumns(further))
+    kept = materialize(dict(corpus_pipeline.STAGES)[name](spark, docs, ""))
+    assert kept.dtypes == docs.dtypes
+    before, after = (table.drop("doc_id", "text", "n_chars") for table in (docs, kept))
+    assert after.collect() == [before.first()] * (len(rows) - rows_lost)
+    assert kept.where("n_chars != length(text)").isEmpty()
+
+
+def test_an_empty_corpus_gives_no_sequences(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+    corpus_pipeline.main(["--source", str(tmp_path), "--target", f"{tmp_path}/packed"])
+    packed = spark.read.parquet(f"{tmp_path}/packed")
+    assert "token_ids" in packed.columns and packed.isEmpty()
