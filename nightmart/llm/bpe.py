@@ -22,7 +22,7 @@ from nightmart.llm.arrays import Ragged, bounded_slices, offsets_of, pack, take_
 from nightmart.llm.vocabulary import NO_MERGE, Vocabulary
 
 TOKEN_ID = np.dtype("<u4")
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 # Merging side by side costs the square of a fragment's length, so longer ones use a heap.
 _LONGEST_SIDE_BY_SIDE = 64
