@@ -1,6 +1,8 @@
 """Find mentions of personal data in text, with Spark expressions alone."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,6 +34,9 @@ _TITLES = "Dr|Frau|Herr|Madame|Miss|Mme|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora|S
 _MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _CREDENTIAL_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+# Openings by which issuers mark their access keys, so that these need no label.
+_KEY_PREFIXES = ("AKIA", "ghp_", "sk_live_", "xoxb-")
+_KEY_PREFIX = f"(?:{'|'.join(_KEY_PREFIXES)})"
 _COUNTRY_CODE = r"\+(?:[17]|\d\d)"
 _NAME_WORD = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
@@ -48,7 +53,8 @@ _NUMBERS = {
 }
 PATTERNS = {
     "email": rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}",
-    "credential": rf"{_CREDENTIAL_LABEL}(?=[A-Za-z+/_.=-]{{0,99}}\d)[\w+/.=-]{{12,}}",
+    "credential": rf"{_CREDENTIAL_LABEL}(?=[A-Za-z+/_.=-]{{0,99}}\d)[\w+/.=-]{{12,}}"
+    rf"|(?<!\w){_KEY_PREFIX}[\w-]{{14,}}",
     **_NUMBERS,
 }
 _ANY_NUMBER = rf"(?=[\d(+A-Z])(?<!\w)(?<!\d[.-])(?:{'|'.join(_NUMBERS.values())})(?!\w|[.-]\d)"
@@ -60,9 +66,10 @@ _SEPARATORS = " .-()"
 
 def has_mentions(text: Column, given_names: Gazetteer) -> Column:
     """Whether `split_at_mentions` finds anything. Cheap tests spare most texts the patterns."""
+    may_hold_code = reduce(or_, map(text.contains, _KEY_PREFIXES), text.rlike(r"\d"))
     return text.isNotNull() & (
         text.contains("@") & text.rlike(PATTERNS["email"])
-        | text.rlike(r"\d") & (text.rlike(_ANY_NUMBER) | text.rlike(PATTERNS["credential"]))
+        | may_hold_code & (text.rlike(_ANY_NUMBER) | text.rlike(PATTERNS["credential"]))
         | text.rlike(_person_pattern(given_names))
     )
 
@@ -92,13 +99,14 @@ def split_at_mentions(text: Column, given_names: Gazetteer) -> Column:
 def describe(mention: Column) -> Column:
     """A struct of a mention's ``kind``, its harmless ``label``, its ``value`` and its ``entity``.
 
-    The label is a country code or the name of a credential. The entity is the value without case
-    and grouping, so all ways of writing the same thing share it.
+    The label is a country code, or the name and issuer's prefix of a credential. The entity is the
+    value without case and grouping, so all ways of writing the same thing share it.
     """
+    opening = f"^(?:{_COUNTRY_CODE}|(?:{_CREDENTIAL_LABEL})?{_KEY_PREFIX}?)"
     whole = ((mention.rlike(rf"^(?:{pattern})\z"), kind) for kind, pattern in PATTERNS.items())
 
     def parts(kind: Column) -> Column:
-        label = F.regexp_extract(mention, f"^(?:{_COUNTRY_CODE}|{_CREDENTIAL_LABEL})", 0)
+        label = F.regexp_extract(mention, opening, 0)
         label = F.when(kind.isin("phone", "credential"), label).otherwise("")
         value = F.substr(mention, F.length(label) + 1)
         plain = F.when(kind.isin(*_GROUPED_KINDS), F.translate(value, _SEPARATORS, ""))
