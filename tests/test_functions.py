@@ -2,11 +2,13 @@ import re
 import sys
 from datetime import date, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from nightmart.clock import days_between, report_day
 from nightmart.functions import dates, text
@@ -116,7 +118,8 @@ def test_coercion_never_rounds_or_cuts(spark, either_ansi_mode, value, data_type
 
 
 def test_a_total_of_only_nulls_is_zero(spark):
-    assert apply(spark, money_total, [None, None], "decimal(18,2)") == [Decimal("0.00")]
+    total = partial(money_total, as_type=DecimalType(28, 2))
+    assert apply(spark, total, [None, None], "decimal(18,2)") == [Decimal("0.00")]
 
 
 def test_timestamps_are_parsed_without_shifting(spark, either_ansi_mode):
