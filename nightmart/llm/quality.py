@@ -52,11 +52,19 @@ def fit_peer_models(statistics: DataFrame, min_peers: int = 60) -> DataFrame:
 
     ``statistics`` comes from `with_text_statistics`. A source with fewer than ``min_peers``
     documents in a language uses the model of that language, and a language with fewer that of the
-    corpus. A smaller corpus has no model. A null language or source is one of its own, and repeated
-    rows count as often as they come.
+    corpus. A smaller corpus has no model. A null language or source is one of its own.
+
+    A mass of copies would be the tightest half of its source, and make outliers of all other texts.
+    So peers with the same ``min_hash`` weigh as one document, at their mean. These are all repeated
+    rows and exact copies, and most near copies.
     """
+    mean = F.array(*(F.avg(F.col("vector")[axis]) for axis in range(len(_FLOORS))))
     points = materialize(
-        statistics.where(~_fails_base_rules()).select("lang", "source", _vector().alias("vector"))
+        statistics.where(~_fails_base_rules())
+        .select("min_hash", "lang", "source", _vector().alias("vector"))
+        .groupBy("min_hash", "lang", "source")
+        .agg(mean.alias("vector"))
+        .drop("min_hash")
     )
     levels = (["lang", "source"], ["lang"], [])
     pools = F.posexplode(F.array(*map(_pool_name, levels))).alias("level", "pool")

@@ -21,10 +21,13 @@ COUNTS = (
     "dup_line_chars",
     "n_upper_words",
     "n_non_letters",
+    "min_hash",
 )
 
 _SLICE_BYTES = 1 << 20
 _SYMBOLS = b"#*$%&|<>"
+_HASHED_WORDS = 5
+_HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _UNCOUNTED, _LETTER, _SYMBOL, _OTHER = range(4)
 
 
@@ -36,6 +39,9 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     which ``n_symbols`` are ``#*$%&|<>``. ``n_dup_lines`` have a word and equal an earlier line, and
     ``dup_line_chars`` is their length. ``n_repeat_words`` lie in three-word windows that occur more
     than once. A null or empty text has zeros throughout.
+
+    ``min_hash`` is the lowest hash of a five-word window, or 0 without one. Copies share it, and
+    other texts with the chance of their Jaccard similarity.
     """
 
     @F.arrow_udf(", ".join(f"{name} long" for name in COUNTS))
@@ -71,6 +77,7 @@ def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
         "dup_line_chars": dup_line_chars,
         "n_upper_words": _row_sums(is_upper, words.offsets),
         "n_non_letters": characters[_SYMBOL] + characters[_OTHER],
+        "min_hash": _min_hashes(words),
     }
 
 
@@ -100,6 +107,18 @@ def _is_in_repeated_window(words: Words) -> np.ndarray:
     return is_covered
 
 
+def _min_hashes(words: Words) -> np.ndarray:
+    rows, hashes = row_of_each(words.offsets), words.hashes()[words.codes]
+    windows = hashes
+    for step in range(1, _HASHED_WORDS):
+        windows = windows[:-1] * _HASH_MULTIPLIER + hashes[step:]
+    owners = rows[: len(windows)]
+    is_whole = owners == rows[_HASHED_WORDS - 1 :]
+    lowest = np.where(np.diff(words.offsets) < _HASHED_WORDS, 0, np.iinfo(np.int64).max)
+    np.minimum.at(lowest, owners[is_whole], windows[is_whole].view(np.int64))
+    return lowest
+
+
 def _duplicate_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The number and the characters of each text's lines that repeat an earlier one."""
     lists = pc.split_pattern(texts, "\n")

@@ -41,6 +41,13 @@ def test_counts_match_counting_by_hand(texts):
     assert list(zip(*(counts[name] for name in COUNTS[:5]))) == list(map(counted_by_hand, texts))
 
 
+@given(st.lists(st.text("ab ", max_size=30), min_size=1, max_size=6))
+def test_the_min_hash_of_a_text_does_not_depend_on_its_neighbours(texts):
+    alone = [count_texts(pa.array([text]))["min_hash"][0] for text in texts]
+    assert list(count_texts(pa.array(texts))["min_hash"]) == alone
+    assert [value == 0 for value in alone] == [len(words_of(text)) < 5 for text in texts]
+
+
 def test_odd_and_sample_rows_are_counted(spark, sample_texts):
     rows = odd_rows() + sample_texts
     found = with_text_statistics(documents(spark, rows)).select("doc_id", *COUNTS[:5])
@@ -82,6 +89,15 @@ def test_a_text_is_judged_by_the_peers_of_its_language_and_source(spark):
     assert rows_of(rejected.select("doc_id", "base_failed")) == [(row[0], False) for row in strays]
 
 
+def test_a_mass_of_copies_does_not_become_the_norm_of_its_source(spark):
+    clean = [(n, prose(n, 60 + 3 * n), "en", "news") for n in range(100)]
+    junk = with_symbols(prose(0, 90))
+    copies = [(n, junk, "en", "news") for n in range(1000, 1300)]
+    copies += [(n, f"{junk} offer {n}", "en", "news") for n in range(2000, 2300)]
+    kept = keep_typical(documents(spark, clean + copies))
+    assert rows_of(kept.select("doc_id")) == [row[:1] for row in clean]
+
+
 def test_verdicts_agree_with_the_labels(spark, sample):
     judged = quality_verdicts(spark, sample).where("NOT base_failed")
     labelled = judged.join(read_table(spark, sample, "labels"), "doc_id")
