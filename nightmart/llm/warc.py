@@ -55,7 +55,9 @@ def read_archives(
     """One row per record of the archives at ``path``, with its digests verified.
 
     ``file``, ``offset`` and ``length`` locate a record's gzip member. ``payload`` is the body of an
-    HTTP record, or else the whole block, and ``payload_digest`` its stated digest in hexadecimal.
+    HTTP record with its chunks joined, or else the whole block; a content encoding such as gzip
+    stays on it. ``payload_digest`` is its stated digest in hexadecimal.
+
     Damage shows as a row with an ``error``, after which reading goes on; with ``strict`` it fails
     the job. A folder without archives gives an empty result.
 

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -14,6 +15,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _CHUNK_BYTES = 1 << 14
 _LONGEST_HEADER = 1 << 24
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
+_CHUNKED = re.compile(rb"(?im)^transfer-encoding:[^\n]*\bchunked[ \t]*\r?$")
+_CHUNK_SIZE = re.compile(rb"(?:\A|\r?\n)([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 class Record(NamedTuple):
@@ -131,21 +135,38 @@ def _parse_headers(head: str) -> dict[str, str]:
 
 
 def _open_block(headers: dict[str, str], block: bytes) -> tuple[bytes | None, bytes, str | None]:
-    """The HTTP headers, the payload, and which digest is wrong, if any."""
-    http_headers, payload = None, block
-    if headers.get("content-type", "").startswith("application/http"):
-        http_headers, _, payload = block.partition(_BLANK_LINE)
-    contents = {"block": block}
+    """The HTTP headers, the payload, and which digest is wrong, if any.
+
+    The standard takes the digest of a chunked body after joining its chunks, but many crawlers
+    take it as the body was sent. Either is accepted.
+    """
+    http_headers, sent, payload = None, block, block
+    if headers.get("content-type", "").lower().startswith("application/http"):
+        head_end, body_start = _HTTP_HEAD_END.search(block).span()
+        http_headers, sent = block[:head_end], block[body_start:]
+        payload = _joined_chunks(sent) if _CHUNKED.search(http_headers) else sent
+    contents = {"block": [block]}
     is_partial = "warc-truncated" in headers or "warc-segment-number" in headers
     if headers.get("warc-type") != "revisit" and not is_partial:
-        contents["payload"] = payload
-    for part, content in contents.items():
+        contents["payload"] = [payload, sent]
+    for part, forms in contents.items():
         stated = parse_digest(headers.get(f"warc-{part}-digest", ""))
-        if stated and hashlib.new(stated[0], content).digest() != stated[1]:
+        if stated and all(hashlib.new(stated[0], form).digest() != stated[1] for form in forms):
             return http_headers, payload, f"the {part} digest is wrong"
     return http_headers, payload, None
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """A body without its chunk framing. One that is cut short or already joined stays as it is."""
+    chunks, position = [], 0
+    while line := _CHUNK_SIZE.match(body, position):
+        if not (size := int(line[1], 16)):
+            return b"".join(chunks)
+        position = line.end() + size
+        chunks.append(body[line.end() : position])
+    return body
+
+
 def _next_record(file: BinaryIO, offset: int) -> int:
     """Where the next member that starts like a record begins, or else where the file ends."""
     while True:

@@ -54,6 +54,34 @@ def test_records_of_other_writers_are_understood():
     assert found.headers["note"] == "two lines"
 
 
+CHUNKED_HEAD = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\nServer: x\r\n\r\n"
+CHUNKS = b"2;note=x\r\nbo\r\nA\r\ndy\r\n0\r\n\r\n!\r\n0\r\nTrailer: x\r\n\r\n"
+JOINED = b"body\r\n0\r\n\r\n!"
+
+
+def response(block: bytes, digested: bytes) -> bytes:
+    headers = {"Content-Type": "application/http", "WARC-Payload-Digest": sha1_label(digested)}
+    return record(block, **headers)
+
+
+@pytest.mark.parametrize(
+    "block, digested, payload",
+    [
+        pytest.param(CHUNKED_HEAD + CHUNKS, JOINED, JOINED, id="digest of the joined chunks"),
+        pytest.param(CHUNKED_HEAD + CHUNKS, CHUNKS, JOINED, id="digest of the body as sent"),
+        pytest.param(CHUNKED_HEAD + JOINED, JOINED, JOINED, id="joined by the crawler"),
+        pytest.param(CHUNKED_HEAD + CHUNKS[:20], CHUNKS[:20], CHUNKS[:20], id="cut short"),
+        pytest.param(b"HTTP/1.1 200 OK\r\n\r\n" + CHUNKS, CHUNKS, CHUNKS, id="not chunked"),
+        pytest.param(b"HTTP/1.0 200 OK\nServer: x\n\n" + JOINED, JOINED, JOINED, id="line feeds"),
+        pytest.param(b"HTTP/1.1 304 Not Modified", b"", b"", id="no body"),
+    ],
+)
+def test_http_bodies_are_found_however_they_were_sent(block, digested, payload):
+    sound, wrong = read(response(block, digested) + response(block, b"other"))
+    assert (sound.payload, sound.error) == (payload, None)
+    assert "payload digest" in wrong.error
+
+
 @pytest.mark.parametrize(
     "damaged, error",
     [
