@@ -7,6 +7,7 @@ from operator import or_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nightmart.llm.birth_dates import DATE_PATTERN, iso_form
 from nightmart.llm.expressions import first_true, let
 
 Gazetteer = Mapping[str, Sequence[str]]
@@ -41,6 +42,40 @@ _COUNTRY_CODE = r"\+(?:[17]|\d\d)"
 _NAME_WORD = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _WORD_START, _WORD_END = r"(?<![\p{L}\p{M}])", r"(?![\p{L}\p{M}])"
 
+# Words that announce a date of birth. Other dates are no personal data.
+_BIRTH_LABEL = (
+    r"(?i:born(?: on)?|date of birth|birth ?date|dob|geboren(?: am)?|geburtsdatum"
+    r"|n[éÉ]e? le|date de naissance|nacid[ao] el|fecha de nacimiento)(?: ?: ?| )"
+)
+# Kinds of street, by whether they follow its name, end it or precede it, and the words between.
+_STREET_AFTER = "Ave|Avenue|Blvd|Boulevard|Lane|Rd|Road|Street|Terrace"
+_STREET_ENDING = "allee|gasse|platz|strasse|straße|weg"
+_STREET_FRENCH, _STREET_SPANISH = "avenue|boulevard|chemin|rue", "Avenida|Calle|Paseo|Plaza"
+_PARTICLE = "de|del|des|du|la|los"
+# The part of a word of a street address that tells nothing about the place.
+STREET_WORD = (
+    f"(?i:^(?:{_STREET_AFTER}|{_STREET_FRENCH}|{_STREET_SPANISH}|{_PARTICLE})|{_STREET_ENDING})$"
+)
+_HOUSE = r"[1-9]\d{0,4}[A-Za-z]?"
+_STREET_NAME = rf"(?:(?:{_PARTICLE}) ){{0,2}}{_NAME_WORD}(?:[ -]{_NAME_WORD}){{0,2}}"
+_STREET_ADDRESS = (
+    r"(?=[\d\p{Lu}])(?<![\p{L}\p{N}.,-])"
+    rf"(?:{_HOUSE} {_STREET_NAME} (?:{_STREET_AFTER})"
+    rf"|{_HOUSE},? (?i:{_STREET_FRENCH}) {_STREET_NAME}"
+    rf"|\p{{Lu}}\p{{Ll}}{{2,40}}+(?<={_STREET_ENDING}) {_HOUSE}(?![ .-]\d{{3}})"
+    rf"|(?:{_STREET_SPANISH}) {_STREET_NAME},? {_HOUSE}(?![ .-]\d{{3}}))"
+    r"(?![\p{L}\p{N}]|[.:-]\w|@)"
+)
+
+_HEXTET = r"\p{XDigit}{1,4}"
+# Written in full, or shortened after the opening of a global or local network.
+_IPV6 = (
+    rf"{_HEXTET}(?::{_HEXTET}){{7}}"
+    rf"|(?i:[23]\p{{XDigit}}|fd|fe)\p{{XDigit}}{{2}}(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}}"
+)
+_DEVICES = {"ipv6_address": _IPV6, "mac_address": r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}"}
+_ANY_DEVICE = rf"(?<!\w)(?=\p{{XDigit}}++:)(?:{'|'.join(_DEVICES.values())})(?!:?\w)"
+
 _NUMBERS = {
     "iban": r"[A-Z]{2}\d\d ?[A-Z\d]{4}(?: ?\d{4}){2,6}(?: ?\d{1,3})?",
     "ip_address": rf"{_OCTET}(?:\.{_OCTET}){{3}}",
@@ -55,9 +90,15 @@ PATTERNS = {
     "email": rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}",
     "credential": rf"{_CREDENTIAL_LABEL}(?=[A-Za-z+/_.=-]{{0,99}}\d)[\w+/.=-]{{12,}}"
     rf"|(?<!\w){_KEY_PREFIX}[\w-]{{14,}}",
+    "birth_date": rf"{_WORD_START}{_BIRTH_LABEL}{DATE_PATTERN}",
+    "street_address": _STREET_ADDRESS,
+    **_DEVICES,
     **_NUMBERS,
 }
 _ANY_NUMBER = rf"(?=[\d(+A-Z])(?<!\w)(?<!\d[.-])(?:{'|'.join(_NUMBERS.values())})(?!\w|[.-]\d)"
+_ANY_CODE = "|".join(
+    (PATTERNS["credential"], _ANY_NUMBER, _ANY_DEVICE, PATTERNS["birth_date"], _STREET_ADDRESS)
+)
 
 # These kinds are written in groups, and the same number may be grouped in different ways.
 _GROUPED_KINDS = ("iban", "card", "social_security", "phone")
@@ -69,7 +110,7 @@ def has_mentions(text: Column, given_names: Gazetteer) -> Column:
     may_hold_code = reduce(or_, map(text.contains, _KEY_PREFIXES), text.rlike(r"\d"))
     return text.isNotNull() & (
         text.contains("@") & text.rlike(PATTERNS["email"])
-        | may_hold_code & (text.rlike(_ANY_NUMBER) | text.rlike(PATTERNS["credential"]))
+        | may_hold_code & text.rlike(_ANY_CODE)
         | text.rlike(_person_pattern(given_names))
     )
 
@@ -83,7 +124,7 @@ def split_at_mentions(text: Column, given_names: Gazetteer) -> Column:
     people = F.regexp_extract_all(text, F.lit(_person_pattern(given_names)), 1)
     names = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, "[ -]"))))
     pattern = F.concat(
-        F.lit(rf"{PATTERNS['email']}|{PATTERNS['credential']}|{_ANY_NUMBER}"),
+        F.lit(f"{PATTERNS['email']}|{_ANY_CODE}"),
         F.lit(rf"|(?=\p{{Lu}}){_WORD_START}(?iu:"),
         F.array_join(F.array_append(names, "(?!)"), "|"),
         F.lit(f"){_WORD_END}"),
@@ -99,17 +140,19 @@ def split_at_mentions(text: Column, given_names: Gazetteer) -> Column:
 def describe(mention: Column) -> Column:
     """A struct of a mention's ``kind``, its harmless ``label``, its ``value`` and its ``entity``.
 
-    The label is a country code, or the name and issuer's prefix of a credential. The entity is the
-    value without case and grouping, so all ways of writing the same thing share it.
+    The label is a country code, the words before a date of birth, or the name and issuer's prefix
+    of a credential. The entity is the value without case and grouping, or a date in ISO form, so
+    all ways of writing the same thing share it.
     """
-    opening = f"^(?:{_COUNTRY_CODE}|(?:{_CREDENTIAL_LABEL})?{_KEY_PREFIX}?)"
+    opening = f"^(?:{_COUNTRY_CODE}|{_BIRTH_LABEL}|(?:{_CREDENTIAL_LABEL})?{_KEY_PREFIX}?)"
     whole = ((mention.rlike(rf"^(?:{pattern})\z"), kind) for kind, pattern in PATTERNS.items())
 
     def parts(kind: Column) -> Column:
         label = F.regexp_extract(mention, opening, 0)
-        label = F.when(kind.isin("phone", "credential"), label).otherwise("")
+        label = F.when(kind.isin("phone", "birth_date", "credential"), label).otherwise("")
         value = F.substr(mention, F.length(label) + 1)
         plain = F.when(kind.isin(*_GROUPED_KINDS), F.translate(value, _SEPARATORS, ""))
+        plain = plain.when(kind == "birth_date", iso_form(value))
         return F.struct(
             kind.alias("kind"),
             label.alias("label"),

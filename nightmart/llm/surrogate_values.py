@@ -7,8 +7,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from nightmart.llm.birth_dates import other_day_of_year, written_like
 from nightmart.llm.expressions import first_true, let, running_totals, total
-from nightmart.llm.personal_data import Gazetteer, is_separator
+from nightmart.llm.personal_data import STREET_WORD, Gazetteer, is_separator
 
 
 def _characters(first: str, last: str) -> str:
@@ -59,6 +60,23 @@ def given_name_swaps(key: bytes, given_names: Gazetteer) -> dict[str, str]:
     return swaps
 
 
+def exchange(key: bytes, kind: Column, entity: Column, name_swaps: dict[str, str]) -> Column:
+    """The surrogate of a known given name or a true date, and null for any other entity.
+
+    A large corpus holds all of these, so none is free and they swap places instead. A date stays
+    within its year, which keeps the person's age.
+    """
+    names = F.create_map(*(F.lit(name) for pair in name_swaps.items() for name in pair))
+    day = entity.try_cast("date")
+    other_day = other_day_of_year(day, keyed_hash(key, F.concat_ws(" ", kind, F.year(day))))
+    return first_true(
+        [
+            (kind == "name", F.try_element_at(names.cast("map<string, string>"), entity)),
+            (kind == "birth_date", other_day.cast("string")),
+        ]
+    )
+
+
 def propose(key: bytes, kind: Column, entity: Column, attempt: int) -> Column:
     """A surrogate for an entity; every ``attempt`` gives another.
 
@@ -82,6 +100,9 @@ def propose(key: bytes, kind: Column, entity: Column, attempt: int) -> Column:
                 entity.rlike("^[0-9a-f]+$"), _respell(grown(entity), seed, _HEX_ALPHABETS)
             ).otherwise(_respell(F.concat(entity, F.lit("0" * growth)), seed)),
             "ip_address": _ip_address(entity, seed, keep_widths=not growth),
+            "ipv6_address": _device(F.concat(entity, F.lit("0" * growth)), seed),
+            "mac_address": _device(entity, seed),
+            "street_address": _street_address(key, entity, seed, growth),
             "card": _card(grown(entity), seed),
             "iban": _iban(F.left(entity, F.lit(2)), grown(F.substr(entity, F.lit(5))), seed),
         }
@@ -92,8 +113,21 @@ def propose(key: bytes, kind: Column, entity: Column, attempt: int) -> Column:
 
 
 def in_format_of(kind: Column, value: Column, surrogate: Column) -> Column:
-    """A surrogate written with the grouping and the capitals of the value that it replaces."""
+    """A surrogate written with the order, grouping and capitals of the value that it replaces."""
+
+    def like(old: Column, new: Column) -> Column:
+        cases = [(old == F.lower(old), new), (old == F.upper(old), F.upper(new))]
+        return first_true(cases, F.initcap(new))
+
+    word_by_word = F.array_join(F.zip_with(F.split(value, " "), F.split(surrogate, " "), like), " ")
+    cases = [
+        (kind == "birth_date", written_like(value, surrogate)),
+        (kind == "street_address", word_by_word),
+    ]
+    return first_true(cases, _character_by_character(kind, value, surrogate))
 
+
+def _character_by_character(kind: Column, value: Column, surrogate: Column) -> Column:
     def write(old: Column, new: Column) -> Column:
         def character(own: Column, place: Column) -> Column:
             drawn = F.coalesce(F.get(new, place - 1), F.lit(""))
@@ -155,6 +189,25 @@ def _ip_address(address: Column, seed: Column, keep_widths: bool) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
 
 
+def _device(address: Column, seed: Column) -> Column:
+    """The same first group, which tells the type of a hexadecimal address."""
+    first = F.substring_index(address, ":", 1)
+    return F.concat(first, _respell(F.substr(address, F.length(first) + 1), seed, _HEX_ALPHABETS))
+
+
+def _street_address(key: bytes, address: Column, seed: Column, growth: int) -> Column:
+    """The same kind of street. Its name depends on the old name alone, so neighbours stay so."""
+
+    def redraw(word: Column) -> Column:
+        rest = F.concat(F.lit("0" * growth), F.substr(word, F.lit(2)))
+        house = F.concat(_pick("123456789", seed, -1), _respell(rest, seed, _HEX_ALPHABETS))
+        name = F.rtrim(word, F.lit(","))
+        street = let(keyed_hash(key, name), lambda own: _respell_before(STREET_WORD, word, own))
+        return F.when(word.rlike(r"^\d"), house).otherwise(street)
+
+    return F.array_join(F.transform(F.split(address, " "), redraw), " ")
+
+
 def _card(number: Column, seed: Column) -> Column:
     """The same network, and a Luhn check that holds exactly if the original's does."""
     middle = _digits(F.substr(number, F.lit(3)), seed)

@@ -2,7 +2,8 @@
 
 One entity gets one surrogate wherever and however it is written, so references to it still agree.
 Different entities get different surrogates, and none is a value that the corpus really holds. Only
-known given names are reused: they swap places within their gender and script.
+known given names and dates of birth are reused: names swap places within their gender and script,
+and dates within their year.
 
 Texts without a mention are neither shuffled nor changed, and no Python runs on the executors.
 """
@@ -20,7 +21,7 @@ from nightmart.llm.personal_data import (
     has_mentions,
     split_at_mentions,
 )
-from nightmart.llm.surrogate_values import given_name_swaps, in_format_of, propose
+from nightmart.llm.surrogate_values import exchange, given_name_swaps, in_format_of, propose
 from nightmart.operators.joins import lookup
 from nightmart.operators.rows import stack
 from nightmart.workspace import materialize
@@ -36,10 +37,12 @@ def replace_personal_data(
 ) -> DataFrame:
     """Rewrite every ``text``, and list each surrogate's kind, start and end in ``output``.
 
-    Names, e-mail and IP addresses, credentials, and phone, card, bank and social security numbers
-    are replaced. Offsets count code points of the new text. Pass one secret ``key`` to runs whose
-    surrogates should agree; it shows in Spark's plans, so keep event logs private. Without one, the
-    key is a digest of the affected texts, which nobody can work out who doesn't hold them.
+    Names, dates of birth, street, e-mail, IP and hardware addresses, credentials, and phone, card,
+    bank and social security numbers are replaced. Offsets count code points of the new text.
+
+    Pass one secret ``key`` to runs whose surrogates should agree; it shows in Spark's plans, so
+    keep event logs private. Without one, the key is a digest of the affected texts, which nobody
+    can work out who doesn't hold them.
 
     A null text stays null, an empty one empty, and a long one is searched whole. Repeated rows stay
     and are rewritten alike. Other columns pass through, except one named as ``output`` is. An
@@ -82,11 +85,11 @@ def assign_surrogates(mentions: DataFrame, key: bytes, given_names: Gazetteer) -
     def is_given_name(value: Column) -> Column:
         return (kind == "name") & value.isin(*swaps)
 
-    entities = materialize(mentions.select("entity", "kind").distinct())
-    swapped = F.create_map(*(F.lit(name) for pair in swaps.items() for name in pair))
-    swapped = swapped.cast("map<string, string>")[entity]
-    settled = [entities.where(is_given_name(entity)).withColumn("surrogate", swapped)]
-    waiting = entities.where(~is_given_name(entity))
+    distinct = mentions.select("entity", "kind").distinct()
+    exchanged = materialize(distinct.withColumn("surrogate", exchange(key, kind, entity, swaps)))
+    entities = exchanged.drop("surrogate")
+    settled = [exchanged.where(F.isnotnull("surrogate"))]
+    waiting = exchanged.where(F.isnull("surrogate")).drop("surrogate")
     for attempt in range(_MOST_ATTEMPTS):
         if waiting.isEmpty():
             return stack(settled)
