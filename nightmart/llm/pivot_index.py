@@ -6,6 +6,9 @@ nearest pivots, taken two at a time: a list holds what two pivots' lists have in
 keeps lists short however large the table is. Vectors in one list are candidates if they share
 enough pivots, and candidates are verified by their exact cosine.
 
+The more pivots there are, and the more alike, the less the signatures of close vectors overlap. So
+the index is tried on pairs at the very threshold first, and widened until it finds 99% of them.
+
 Lists carry signatures only. A vector itself travels just to the lists where it has a candidate,
 copies are indexed once, and a long list is cut into tiles rather than cut short.
 
@@ -14,7 +17,6 @@ Vectors within half the linking angle of a pivot are its core. They all link wit
 their links are counted rather than compared.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -33,12 +35,15 @@ from nightmart.workspace import materialize
 _FEWEST_PIVOTS = 128
 _SIMILARITIES_AT_ONCE = 1 << 21
 _CORE_MARK = -1
+_PROBES = 4096
+# The share of the probe pairs that each of the two conditions on candidates may lose.
+_MOST_LOST = 0.005
 
 
 class IndexShape(NamedTuple):
-    """The defaults find over 95% of the pairs at a cosine of 0.98, and more of the closer ones.
+    """``signature`` and ``posted`` are least values, which grow as the data and threshold require.
 
-    For a lower threshold, raise ``posted`` and lower ``min_shared``.
+    A vector is in one list for every two posted pivots, so the cost rises with their square.
     """
 
     signature: int = 16
@@ -58,7 +63,8 @@ def near_duplicate_vectors(
     Rows link if their ``label`` is equal and the cosine of their ``embedding`` is ``threshold`` or
     more in double precision. The index may miss a link, but reports no false one. The component is
     the lowest id that links reach, and its row is kept. Pivots are fitted on a sample of at most
-    twice ``shape.max_pivots`` vectors; every row is indexed.
+    twice ``shape.max_pivots`` vectors, and the index is widened on one of at most 4,096; every row
+    is indexed.
 
     A row links with nothing if its label is null, or its vector is null, empty, zero, or holds a
     null or non-finite component. Vectors of different lengths never link. Every row counts, even
@@ -86,7 +92,8 @@ def near_duplicate_vectors(
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    signed = _with_signatures(classes, _fit_pivots(classes, threshold, shape), threshold, shape)
+    pivots, shape = _fit_index(classes, threshold, shape)
+    signed = _with_signatures(classes, pivots, threshold, shape)
     lists = cells.tiles(_postings(signed, shape), block_weight, F.col("in_core")).drop("in_core")
 
     def retrieve(members: pa.Table, parts: list[slice]) -> pa.Table:
@@ -132,20 +139,35 @@ def _directions(vectors: Ragged, width: int | None = None) -> np.ndarray:
     return matrix
 
 
-def _fit_pivots(classes: DataFrame, threshold: float, shape: IndexShape) -> np.ndarray:
-    """Directions of sampled vectors, each moved to the middle of those that it links with.
+def _fit_index(
+    classes: DataFrame, threshold: float, shape: IndexShape
+) -> tuple[np.ndarray, IndexShape]:
+    """The pivots, and a shape that is wide enough for them.
 
-    Pivots are over twice the linking angle apart. Closer ones would change places on the slightest
-    difference, and their cores could link. Their number grows as the root of the table's size, so
-    the number of lists grows in step with it.
+    Their number grows as the root of the table's size, so the number of lists grows in step with
+    it.
     """
     count = classes.count()
     if not count:
-        return np.ones((1, 1))
+        return np.ones((1, 1)), shape
+
+    def sample(size: int, draw: Column) -> Ragged:
+        drawn = classes.where(F.pmod(draw, F.lit(count)) < 1.5 * size).orderBy(draw).limit(size)
+        return flatten(drawn.select("embedding").toArrow()[0])
+
     wanted = min(max(math.isqrt(count // 2), _FEWEST_PIVOTS), shape.max_pivots)
-    draw = F.xxhash64("fingerprint")
-    sample = classes.where(F.pmod(draw, F.lit(count)) < 3 * wanted).orderBy(draw).limit(2 * wanted)
-    directions = _directions(flatten(sample.select("embedding").toArrow()[0])).astype(np.float32)
+    pivots = _fit_pivots(sample(2 * wanted, F.xxhash64("fingerprint")), wanted, threshold)
+    probes = sample(_PROBES, F.xxhash64(F.lit("probe"), "fingerprint"))
+    return pivots, _widened(shape, pivots, probes, threshold)
+
+
+def _fit_pivots(sample: Ragged, wanted: int, threshold: float) -> np.ndarray:
+    """Directions of sampled vectors, each moved to the middle of those that it links with.
+
+    Pivots are over twice the linking angle apart. Closer ones would change places on the slightest
+    difference, and their cores could link.
+    """
+    directions = _directions(sample).astype(np.float32)
     pivots, found, closest = np.empty_like(directions), 0, 2 * threshold**2 - 1 - 1e-4
 
     def is_apart(direction: np.ndarray) -> bool:
@@ -160,6 +182,36 @@ def _fit_pivots(classes: DataFrame, threshold: float, shape: IndexShape) -> np.n
     return exact / np.linalg.norm(exact, axis=1, keepdims=True)
 
 
+def _widened(shape: IndexShape, pivots: np.ndarray, probes: Ragged, threshold: float) -> IndexShape:
+    """The shape at which nearly all probes are candidates of a partner right at the threshold."""
+    partners, shared = _turned(probes, threshold), max(shape.min_shared, 2)
+    step, needs = _SIMILARITIES_AT_ONCE // max(pivots.shape) + 1, []
+
+    def ranks(vectors: Ragged) -> np.ndarray:
+        return _distances(vectors, pivots, shared).argsort(axis=1).argsort(axis=1) + 1
+
+    for first in range(0, len(probes[1]) - 1, step):
+        part = slice(first, first + step)
+        # A pair shares a pivot once signatures reach as far as the later of its two ranks.
+        later = np.maximum(ranks(rows_in(probes, part)), ranks(rows_in(partners, part)))
+        needs.append(np.sort(later, axis=1)[:, [1, shared - 1]])
+    needed = np.quantile(np.vstack(needs), 1 - _MOST_LOST, axis=0, method="higher")
+    posted, signature = np.maximum(needed, [shape.posted, shape.signature]).tolist()
+    return shape._replace(posted=posted, signature=signature)
+
+
+def _turned(vectors: Ragged, cosine: float) -> Ragged:
+    """For each vector, another of its length at this cosine, in a random direction."""
+    random, turned = np.random.default_rng(0), []
+    for row in range(len(vectors[1]) - 1):
+        (direction,) = _directions(rows_in(vectors, slice(row, row + 1)))
+        across = random.normal(size=len(direction))
+        across -= (across @ direction) * direction
+        across /= np.linalg.norm(across) or 1
+        turned.append(cosine * direction + math.sqrt(1 - cosine**2) * across)
+    return np.concatenate(turned), vectors[1]
+
+
 def _with_signatures(
     classes: DataFrame, pivots: np.ndarray, threshold: float, shape: IndexShape
 ) -> DataFrame:
@@ -196,34 +248,36 @@ def _links_within_cores(signed: DataFrame) -> DataFrame:
 def _postings(signed: DataFrame, shape: IndexShape) -> DataFrame:
     """Each ``node`` with its ``signature`` in each of its lists, as members of cells."""
     # Marks give a pair to the list of the two lowest-numbered pivots that both have posted.
-    posted = F.col("posted")
-    lists = (
-        F.struct(
-            F.xxhash64("space", posted[low], posted[high]).alias("cell"),
-            F.array_remove(F.slice(posted, 1, high), posted[low]).alias("marks"),
-        )
-        for low, high in itertools.combinations(range(shape.posted), 2)
-    )
+    cell = F.xxhash64("space", "low", "high").alias("cell")
+    marks = F.array_remove("lower", F.col("low")).alias("marks")
     nearest = F.sort_array(F.slice("signature", 1, shape.posted)).cast("array<long>")
     marked = F.when(F.col("in_core"), F.array_append("marks", F.lit(_CORE_MARK).cast("long")))
     return (
         signed.withColumn("posted", nearest)
-        .select("node", "weight", "signature", "in_core", F.inline(F.array(*lists)))
+        .select("*", F.posexplode("posted").alias("place", "high"))
+        .withColumn("lower", F.slice("posted", 1, F.col("place")))
+        .withColumn("low", F.explode("lower"))
+        .select("node", "weight", "signature", "in_core", cell, marks)
         .withColumn("marks", F.coalesce(marked, "marks"))
     )
 
 
+def _distances(vectors: Ragged, pivots: np.ndarray, least: int) -> np.ndarray:
+    """Each vector's negated cosine with each pivot, and farther fillers up to ``least`` columns."""
+    distances = -_directions(vectors, pivots.shape[1]) @ pivots.T
+    fillers = np.arange(2, 2 + max(0, least - len(pivots)))
+    return np.hstack((distances, np.tile(fillers, (len(distances), 1))))
+
+
 def _signatures(vectors: pa.Array, pivots: np.ndarray, threshold: float, size: int) -> pa.Array:
     """The nearest pivots in order, and whether a vector is in the core of the first.
 
     If there are too few pivots, all signatures end in the same fillers.
     """
     values, offsets = flatten(vectors)
-    distances = -_directions((values, offsets), pivots.shape[1]) @ pivots.T
+    distances = _distances((values, offsets), pivots, size)
     half_angle = math.sqrt((1 + threshold) / 2) + 1e-9
     in_core = (distances.min(axis=1) < -half_angle) & (np.diff(offsets) == pivots.shape[1])
-    fillers = np.arange(2, 2 + max(0, size - len(pivots)))
-    distances = np.hstack((distances, np.tile(fillers, (len(vectors), 1))))
     nearest = np.argpartition(distances, size - 1, axis=1)[:, :size]
     order = np.take_along_axis(distances, nearest, axis=1).argsort(axis=1, kind="stable")
     in_order = np.take_along_axis(nearest, order, axis=1).astype(np.int32)

@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from nightmart.llm import pivot_index
 from nightmart.llm.pivot_index import near_duplicate_vectors
 from tests.comparison import rows_of
 from tests.llm.corpus import groups_by_brute_force, with_clashing_columns
@@ -41,6 +42,20 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark, size, bi
     assert len(found) >= 0.95 * len(above)
 
 
+@pytest.mark.parametrize("pivots, count", [(128, 1000), (2236, 6000)])
+def test_pairs_are_found_among_vectors_with_a_common_direction(spark, monkeypatch, pivots, count):
+    """Unrelated vectors lie at a cosine of 0.9. Ten million of them would get 2,236 pivots."""
+    monkeypatch.setattr(pivot_index, "_FEWEST_PIVOTS", pivots)
+    random = np.random.default_rng(pivots)
+    originals = unit(random.normal(3, 1, (count, 384)))
+    vectors = np.vstack((originals, turned(originals[:1000], 0.9801, random)))
+    rows = [(n, vector, 0) for n, vector in enumerate(vectors)]
+    judged = rows_of(near_duplicate_vectors(embeddings(spark, rows)))
+    found = [(vec_id - first, links) for vec_id, links, first, kept in judged if not kept]
+    assert set(found) == {(count, 1)}
+    assert len(found) >= 980
+
+
 def test_a_mass_of_nearly_equal_vectors_is_counted_without_its_pairs(spark):
     random = np.random.default_rng(3)
     mass = turned(unit(random.normal(size=(1, 16))).repeat(60_000, axis=0), 0.996, random)
