@@ -104,6 +104,22 @@ def test_keys_without_any_label_are_told_from_long_words(spark):
     assert len(reported - set(keys)) <= 0.1 * len(reported)
 
 
+@pytest.mark.parametrize("others, copies", [(0, 2), (1000, 60), (1000, 3000)])
+def test_copies_of_a_document_change_no_verdict(spark, others, copies):
+    draw = random.Random(5)
+    keys = ["".join(draw.choices(ALPHABETS["base62"], k=40)) for _ in range(1000)]
+    p_values = (tests["p_value"] for tests in battery(spark, keys))
+    doubtful = next(key for key, p_value in zip(keys, p_values) if 0.04 < p_value < 0.06)
+
+    def reported(tokens: list[str]) -> list[str]:
+        found = find_secrets(documents(spark, list(enumerate(tokens))))
+        return [tokens[n] for n, *_ in rows_of(found.select("doc_id", F.inline("secrets")))]
+
+    once, copied = (reported(keys[:others] + [doubtful] * times) for times in (1, copies))
+    assert len(copied) == len(once) + copies - 1
+    assert doubtful in once and set(copied) == set(once)
+
+
 def test_a_huge_token_is_tested_whole(spark):
     blob = "".join(random.Random(4).choices(ALPHABETS["base62"] + "+/", k=200_000))
     found = find_secrets(documents(spark, [(1, f"data {blob}=="), (2, blob + "A" * 9000)]))
