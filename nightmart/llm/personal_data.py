@@ -33,8 +33,18 @@ GIVEN_NAMES: Gazetteer = {
 _TITLES = "Dr|Frau|Herr|Madame|Miss|Mme|Monsieur|Mr|Mrs|Ms|Prof|Señor|Señora|Sr|Sra|Srta"
 
 _MAILBOX = r"[\p{L}\p{M}\p{N}._%+-]"
+_EMAIL = rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_CREDENTIAL_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+_CREDENTIAL_NAME = "(?i:password|passwd|secret|token|api_?key)"
+_ASSIGNED, _KEY_CHARACTER = r"""["']? *[:=] *["']?""", r"[\w+/.=-]"
+_CREDENTIAL_LABEL = f"{_CREDENTIAL_NAME}{_ASSIGNED}"
+# Any long value is a credential, unless it is mere punctuation, an e-mail address, which is
+# replaced as such, or itself the label of one, as in `token: AccessToken = "..."`.
+_LABELLED_CREDENTIAL = (
+    rf"{_CREDENTIAL_LABEL}(?=[+/_.=-]*+\w)(?!{_EMAIL}){_KEY_CHARACTER}{{12,}}+"
+    rf"(?!(?<={_CREDENTIAL_NAME}){_ASSIGNED}{_KEY_CHARACTER}{{12}})"
+    rf"""(?!(?<={_CREDENTIAL_NAME}=) *["']?{_KEY_CHARACTER}{{12}})"""
+)
 # Openings by which issuers mark their access keys, so that these need no label.
 _KEY_PREFIXES = ("AKIA", "ghp_", "sk_live_", "xoxb-")
 _KEY_PREFIX = f"(?:{'|'.join(_KEY_PREFIXES)})"
@@ -87,9 +97,8 @@ _NUMBERS = {
     r"|(?!\d\d0-\d\d00)[2-9]\d\d-\d{4}",
 }
 PATTERNS = {
-    "email": rf"(?<!{_MAILBOX}){_MAILBOX}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}\p{{L}}{{2,24}}",
-    "credential": rf"{_CREDENTIAL_LABEL}(?=[A-Za-z+/_.=-]{{0,99}}\d)[\w+/.=-]{{12,}}"
-    rf"|(?<!\w){_KEY_PREFIX}[\w-]{{14,}}",
+    "email": _EMAIL,
+    "credential": rf"{_LABELLED_CREDENTIAL}|(?<!\w){_KEY_PREFIX}[\w-]{{14,}}",
     "birth_date": rf"{_WORD_START}{_BIRTH_LABEL}{DATE_PATTERN}",
     "street_address": _STREET_ADDRESS,
     **_DEVICES,
@@ -108,9 +117,10 @@ _SEPARATORS = " .-()"
 def has_mentions(text: Column, given_names: Gazetteer) -> Column:
     """Whether `split_at_mentions` finds anything. Cheap tests spare most texts the patterns."""
     may_hold_code = reduce(or_, map(text.contains, _KEY_PREFIXES), text.rlike(r"\d"))
+    has_assignment = (text.contains("=") | text.contains(":")) & text.rlike(_LABELLED_CREDENTIAL)
     return text.isNotNull() & (
         text.contains("@") & text.rlike(PATTERNS["email"])
-        | may_hold_code & text.rlike(_ANY_CODE)
+        | F.when(may_hold_code, text.rlike(_ANY_CODE)).otherwise(has_assignment)
         | text.rlike(_person_pattern(given_names))
     )
 
