@@ -1,10 +1,10 @@
 """Score documents by masked pseudo-likelihood (Salazar et al., 2020).
 
 Every word is masked in turn and predicted from the words on both sides, and a document's score is
-the sum of these conditional log-probabilities. The softmax has two levels. A network (see
-`window_network`) predicts the word's class from its context, and the corpus count of every
-distinct word gives its share of that class. So no word is out of vocabulary, while only the
-network, which has a fixed size, is ever sent to the tasks.
+the sum of these conditional log-probabilities. The softmax has two levels. From the context, a
+network (see `window_network`) predicts the word's class, and then which word of the lexicon it is.
+The rarer words of a class are one more outcome, which they share by their counts in the corpus. So
+no word is out of vocabulary, while only the network, of a fixed size, is ever sent to the tasks.
 
 Training covers every word of the corpus. Each task trains a copy of the network on its partition,
 and the copies are averaged after each of a few phases of growing length.
@@ -37,20 +37,31 @@ _FAN_IN = 64
 
 
 class Lexicon(NamedTuple):
-    """The hashes of the words that have their own embedding, from the commonest down."""
+    """The words that have their own embedding and outcome, from the commonest down."""
 
     keys: np.ndarray
+    shapes: np.ndarray
 
     def network(self) -> Network:
-        return Network(1 + _SPELLINGS + len(self.keys), _OWN_CLASSES + _SHAPES)
+        sizes = np.bincount(self._classes()).tolist()
+        return Network(1 + _SPELLINGS + len(self.keys), len(sizes), class_sizes=tuple(sizes))
+
+    def outcomes(self) -> np.ndarray:
+        """The network's outcome for each word, and then for the rarer words of each shape."""
+        return self._classes().argsort(kind="stable").argsort()
 
     def encode(self, words: Words, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The input symbol and the class of each distinct word. Symbol 0 is the filler."""
+        """The input symbol and the outcome of each distinct word. Symbol 0 is the filler."""
         ranks = pd.Index(self.keys).get_indexer(keys)
         shapes, spellings = _appearance(words)
         symbols = 1 + np.where(ranks < 0, spellings, _SPELLINGS + ranks)
-        has_own_class = (ranks >= 0) & (ranks < _OWN_CLASSES)
-        return symbols, np.where(has_own_class, ranks, _OWN_CLASSES + shapes)
+        return symbols, self.outcomes()[np.where(ranks < 0, len(self.keys) + shapes, ranks)]
+
+    def _classes(self) -> np.ndarray:
+        classes = _OWN_CLASSES + np.concatenate((self.shapes, np.arange(_SHAPES)))
+        own = min(_OWN_CLASSES, len(self.keys))
+        classes[:own] = np.arange(own)
+        return classes
 
 
 class MaskedModel(NamedTuple):
@@ -58,7 +69,7 @@ class MaskedModel(NamedTuple):
 
     lexicon: Lexicon
     weights: np.ndarray
-    class_masses: np.ndarray
+    outcome_masses: np.ndarray
     counts: DataFrame
 
 
@@ -76,15 +87,15 @@ def train_masked_model(
     """
     counts = materialize(_count_words(documents))
     commonest = counts.orderBy(F.desc("total"), "key").limit(lexicon_size).collect()
-    lexicon = Lexicon(np.array([word.key for word in commonest], np.int64).view(np.uint64))
+    keys = np.array([word.key for word in commonest], np.int64).view(np.uint64)
+    lexicon = Lexicon(keys, np.array([word.shape for word in commonest], np.int64))
 
     # Each class of shapes keeps room for one more word, which stands for all unseen ones.
-    masses = np.repeat([0, _SMOOTHING], [_OWN_CLASSES, _SHAPES])
+    listed = np.array([word.total + _SMOOTHING for word in commonest])
+    rarer = _SMOOTHING - np.bincount(lexicon.shapes, listed, _SHAPES)
     for shape, mass in counts.groupBy("shape").agg(F.sum(F.col("total") + _SMOOTHING)).collect():
-        masses[_OWN_CLASSES + shape] += mass
-    for rank, word in enumerate(commonest[:_OWN_CLASSES]):
-        masses[rank] = word.total + _SMOOTHING
-        masses[_OWN_CLASSES + word.shape] -= masses[rank]
+        rarer[shape] += mass
+    masses = np.concatenate((listed, rarer))[lexicon.outcomes().argsort()]
 
     weights = lexicon.network().initial_weights(masses, seed)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(_PHASE_BORDERS[-1]))
@@ -115,10 +126,10 @@ def score_documents(
     def score(shard: pa.Table, answers: pa.Table) -> pa.Table:
         words = split_words(shard["text"])
         keys = words.hashes()
-        symbols, classes = lexicon.encode(words, keys)
-        within_class = np.log((census.read_answers(keys, answers) + _SMOOTHING) / masses[classes])
-        places, *stream = _stream(words, symbols, classes, network.reach)
-        per_token = network.log_probabilities(weights, *stream)[places] + within_class[words.codes]
+        symbols, outcomes = lexicon.encode(words, keys)
+        shares = np.log((census.read_answers(keys, answers) + _SMOOTHING) / masses[outcomes])
+        places, *stream = _stream(words, symbols, outcomes, network.reach)
+        per_token = network.log_probabilities(weights, *stream)[places] + shares[words.codes]
         sums = np.bincount(row_of_each(words.offsets), per_token, len(shard)).astype(np.float64)
         columns = [shard["doc_id"], np.diff(words.offsets), sums]
         return pa.table(columns, ["doc_id", "n_tokens", "log_likelihood"])
@@ -159,13 +170,13 @@ def _count_words(documents: DataFrame) -> DataFrame:
 
 
 def _stream(
-    words: Words, symbols: np.ndarray, classes: np.ndarray, reach: int
+    words: Words, symbols: np.ndarray, outcomes: np.ndarray, reach: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Texts end to end with fillers around each: the words' places, the symbols and the targets."""
     places = np.arange(len(words.codes)) + reach * (row_of_each(words.offsets) + 1)
     length = len(places) + reach * len(words.offsets)
     inputs, targets = np.zeros(length, np.int64), np.full(length, NO_TARGET)
-    inputs[places], targets[places] = symbols[words.codes], classes[words.codes]
+    inputs[places], targets[places] = symbols[words.codes], outcomes[words.codes]
     return places, inputs, targets
 
 
@@ -182,8 +193,8 @@ def _train_phase(
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learner, tokens = Learner(network, weights, rate, seed), 0
         for words in _words_in(batches):
-            symbols, classes = lexicon.encode(words, words.hashes())
-            _, inputs, targets = _stream(words, symbols, classes, network.reach)
+            symbols, outcomes = lexicon.encode(words, words.hashes())
+            _, inputs, targets = _stream(words, symbols, outcomes, network.reach)
             learner.learn(inputs, targets)
             tokens += len(words.codes)
         yield from summary(tokens, tokens * learner.weights.astype(np.float64))

@@ -1,6 +1,7 @@
-"""A small network that predicts a masked token's class from the tokens on both sides of it."""
+"""A small network that predicts a masked token from the tokens on both sides of it."""
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,10 @@ _SCORED_AT_ONCE = 2048
 class Network(NamedTuple):
     """Embeddings of ``reach`` tokens on either side, one rectified hidden layer, and a softmax.
 
+    The softmax has two levels, which both see the hidden layer: a class, then an outcome within it.
+    ``class_sizes`` has each class's number of outcomes, by default one. A target is an outcome, and
+    these are numbered class by class.
+
     This is only the shape. The weights are one flat vector, so that they are easy to average.
     """
 
@@ -23,12 +28,17 @@ class Network(NamedTuple):
     reach: int = 2
     embedding: int = 12
     hidden: int = 32
+    class_sizes: tuple[int, ...] = ()
 
-    def initial_weights(self, class_counts: np.ndarray, seed: int) -> np.ndarray:
-        """Small random weights that predict each class by its frequency."""
+    def initial_weights(self, counts: np.ndarray, seed: int) -> np.ndarray:
+        """Small random weights that predict each outcome by its frequency."""
         size = sum(map(math.prod, self._shapes()))
         weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
-        self._layers(weights)[-1][:, 0] = np.log((class_counts + 1) / (class_counts + 1).sum())
+        *_, class_bias, _, outcome_bias = self._layers(weights)
+        classes = self._outcome_classes()
+        class_counts = np.bincount(classes, counts, self.classes) + 1
+        class_bias[:, 0] = np.log(class_counts / class_counts.sum())
+        outcome_bias[:, 0] = np.log((counts + 1) / class_counts[classes])
         return weights
 
     def log_probabilities(
@@ -38,23 +48,34 @@ class Network(NamedTuple):
         found = np.zeros(len(targets), np.float32)
         for first in range(self.reach, len(targets) - self.reach, _SCORED_AT_ONCE):
             last = min(first + _SCORED_AT_ONCE, len(targets) - self.reach)
-            *_, scores = self._forward(weights, symbols[first - self.reach : last + self.reach])
-            found[first:last] = scores[targets[first:last], np.arange(last - first)]
-            found[first:last] -= np.log(np.exp(scores, out=scores).sum(axis=0))
+            window, own = symbols[first - self.reach : last + self.reach], targets[first:last]
+            _, hidden, scores = self._forward(weights, window)
+            found[first:last] = _log_softmax_at(scores, self._outcome_classes()[own])
+            order = np.argsort(own)
+            for part, _, scores, wanted in self._second_level(weights, hidden.T[order], own[order]):
+                found[first + order[part]] += _log_softmax_at(scores, wanted)
         return found * (targets != NO_TARGET)
 
     def gradient(self, weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of a stream's targets."""
         targets = targets[self.reach : -self.reach]
-        context, hidden, errors = self._forward(weights, symbols)
+        context, hidden, scores = self._forward(weights, symbols)
         shares = (targets != NO_TARGET).astype(weights.dtype)
         shares /= max(1, shares.sum())
-        np.exp(errors, out=errors)
-        errors *= shares / errors.sum(axis=0)
-        errors[targets, np.arange(len(targets))] -= shares
+        errors = _softmax_errors(scores, self._outcome_classes()[targets], shares)
+
+        _, inward, _, outward, _, onward, outcome_bias = self._layers(weights)
+        order, share = np.argsort(targets), shares.max()
+        states = hidden.T[order]
+        state_errors, onward_slope, bias_slope = map(np.zeros_like, (states, onward, outcome_bias))
+        for part, outcomes, scores, wanted in self._second_level(weights, states, targets[order]):
+            own_errors = _softmax_errors(scores, wanted, share)
+            state_errors[order[part]] = own_errors.T @ onward[outcomes]
+            onward_slope[outcomes] = own_errors @ states[part]
+            bias_slope[outcomes, 0] = own_errors.sum(axis=1)
 
-        _, inward, _, outward, _ = self._layers(weights)
         hidden_errors = outward.T @ errors
+        hidden_errors += state_errors.T
         hidden_errors *= hidden > 0
         by_offset = (inward.T @ hidden_errors).reshape(-1, self.embedding, len(targets))
         by_position = np.zeros((self.embedding, len(symbols)), weights.dtype)
@@ -66,12 +87,14 @@ class Network(NamedTuple):
             hidden_errors.sum(axis=1),
             errors @ hidden.T,
             errors.sum(axis=1),
+            onward_slope,
+            bias_slope,
         )
         return np.concatenate([part.ravel() for part in parts], dtype=weights.dtype)
 
     def _forward(self, weights: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
         """The context, hidden layer and class scores, with one column per masked position."""
-        table, inward, hidden_bias, outward, class_bias = self._layers(weights)
+        table, inward, hidden_bias, outward, class_bias, *_ = self._layers(weights)
         embedded, count = table.take(symbols, axis=1), len(symbols) - 2 * self.reach
         context = np.concatenate([embedded[:, at : at + count] for at in self._offsets()])
         hidden = inward @ context
@@ -79,19 +102,43 @@ class Network(NamedTuple):
         np.maximum(hidden, 0, out=hidden)
         scores = outward @ hidden
         scores += class_bias
+        scores[np.flatnonzero(np.equal(self.class_sizes, 0))] = -np.inf
         scores -= scores.max(axis=0)
         return context, hidden, scores
 
+    def _second_level(
+        self, weights: np.ndarray, states: np.ndarray, targets: np.ndarray
+    ) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
+        """Per class with a choice: its positions, outcomes, their scores and the right ones.
+
+        ``targets`` are sorted, and ``states`` has the hidden layer of each as a row.
+        """
+        *_, onward, bias = self._layers(weights)
+        borders = np.cumsum([0, *self.class_sizes]).tolist()
+        edges = np.searchsorted(targets, borders).tolist()
+        for low, high, first, last in zip(borders, borders[1:], edges, edges[1:]):
+            if high - low > 1 and last > first:
+                scores = onward[low:high] @ states[first:last].T
+                scores += bias[low:high]
+                scores -= scores.max(axis=0)
+                yield slice(first, last), slice(low, high), scores, targets[first:last] - low
+
+    def _outcome_classes(self) -> np.ndarray:
+        return np.repeat(np.arange(self.classes), self.class_sizes or 1)
+
     def _offsets(self) -> list[int]:
         return [offset for offset in range(2 * self.reach + 1) if offset != self.reach]
 
     def _shapes(self) -> list[tuple[int, int]]:
+        outcomes = sum(self.class_sizes) or self.classes
         return [
             (self.embedding, self.symbols),
             (self.hidden, 2 * self.reach * self.embedding),
             (self.hidden, 1),
             (self.classes, self.hidden),
             (self.classes, 1),
+            (outcomes, self.hidden),
+            (outcomes, 1),
         ]
 
     def _layers(self, weights: np.ndarray) -> list[np.ndarray]:
@@ -127,3 +174,17 @@ class Learner:
         self._squares += (gradient * gradient + 1e-10 - self._squares) / min(self._steps, 100)
         rate = self._rate / math.sqrt(1 + self._steps / 100)
         self.weights -= rate * gradient / np.sqrt(self._squares)
+
+
+def _log_softmax_at(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The log-probability of each column's wanted row. Overwrites the scores."""
+    chosen = scores[wanted, np.arange(len(wanted))]
+    return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
+
+
+def _softmax_errors(scores: np.ndarray, wanted: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Turn scores into the slope of the loss, in which each column counts by its share."""
+    np.exp(scores, out=scores)
+    scores *= shares / scores.sum(axis=0)
+    scores[wanted, np.arange(len(wanted))] -= shares
+    return scores

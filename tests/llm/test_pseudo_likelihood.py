@@ -56,6 +56,35 @@ def test_a_masked_token_is_hidden_and_its_probabilities_add_up():
     assert chances([6, 2, 3, 4, 5]) != plain != chances([1, 2, 3, 4, 6])
 
 
+def test_outcomes_within_classes_add_up_and_have_the_right_gradient():
+    network = Network(symbols=7, classes=4, embedding=3, hidden=4, class_sizes=(1, 0, 3, 2))
+    random = np.random.default_rng(1)
+    weights = 5 * network.initial_weights(np.ones(6), seed=1).astype(np.float64)
+    symbols, targets = random.integers(0, 7, 30), random.integers(0, 6, 30)
+    targets[[0, 1, 10, -2, -1]] = NO_TARGET
+    scored = [network.log_probabilities(weights, symbols, np.full(30, n)) for n in range(6)]
+    assert np.exp(scored).sum(axis=0)[2:-2] == pytest.approx(1, abs=1e-5)
+
+    def loss(moved):
+        return -network.log_probabilities(moved, symbols, targets).sum(dtype=float) / 25
+
+    slopes = [
+        (loss(weights + step) - loss(weights - step)) / 2e-3 for step in np.eye(len(weights)) / 1e3
+    ]
+    assert network.gradient(weights, symbols, targets) == pytest.approx(slopes, abs=2e-3)
+
+
+def test_context_tells_apart_thousands_of_words_of_one_shape(spark):
+    def text(seed: int) -> str:
+        return " ".join(f"wo{n}a wo{n}b" for n in random.Random(seed).choices(range(1000), k=200))
+
+    trained = train_masked_model(documents(spark, [(n, text(n)) for n in range(1500)], 1))
+    words = text(5000).split()
+    rows = [(1, " ".join(words)), (2, " ".join(random.Random(1).sample(words, len(words))))]
+    fluent, shuffled = (row[3] for row in rows_of(score_documents(documents(spark, rows), trained)))
+    assert 10 * fluent < shuffled
+
+
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
     words = story(-1).split()
     rows = [(1, story(5000)), (2, " ".join(random.Random(1).sample(words, len(words))))]
