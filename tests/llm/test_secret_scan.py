@@ -37,7 +37,7 @@ def spans_by_hand(text: str) -> list[tuple[int, int, str, int]]:
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     return sorted(
-        (match.start(group), order, kind, match.end(group))
+        (match.start(), order, kind, match.end())
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -66,6 +66,12 @@ def test_patterned_secrets_match_a_plain_search(spark, sample_texts, tmp_path):
     assert sorted(found, key=repr) == sorted((expected(*row) for row in rows), key=repr)
 
 
+def test_an_assignment_starts_at_its_label_but_only_its_value_must_be_long(spark):
+    rows = [(1, '😀 Token = "aaaaaaaaaaaaaaaa"'), (2, "password = elevenchars")]
+    found = find_secrets(documents(spark, rows)).select("doc_id", F.inline("secrets"))
+    assert rows_of(found.drop("p_value")) == [(1, "assign", 2, 27), (1, "hex", 11, 27)]
+
+
 @pytest.mark.parametrize("encoding", ALPHABETS)
 def test_p_values_of_random_tokens_are_uniform(spark, encoding):
     draw = random.Random(encoding)
