@@ -1,7 +1,8 @@
 """A small network that predicts a masked token from the tokens on both sides of it."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +11,8 @@ import numpy as np
 NO_TARGET = -1
 
 _STRIP, _STRIPS_PER_STEP = 60, 32
-_SCORED_AT_ONCE = 2048
+# So many positions, and so many of their scores, fit a processor's cache.
+_SORTED_AT_ONCE, _SCORES_AT_ONCE = 1 << 17, 200_000
 
 
 class Network(NamedTuple):
@@ -45,83 +47,107 @@ class Network(NamedTuple):
         self, weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
         """The log-probability of each target. A stream begins and ends with ``reach`` fillers."""
+        table, inward, hidden_bias, outward, class_bias, onward, bias = self._layers(weights)
+        embeddings, class_bias = table.T.copy(), self._barring_empty(class_bias)
+        offsets = np.array(self._offsets())[:, None] - self.reach
         found = np.zeros(len(targets), np.float32)
-        for first in range(self.reach, len(targets) - self.reach, _SCORED_AT_ONCE):
-            last = min(first + _SCORED_AT_ONCE, len(targets) - self.reach)
-            window, own = symbols[first - self.reach : last + self.reach], targets[first:last]
-            _, hidden, scores = self._forward(weights, window)
-            found[first:last] = _log_softmax_at(scores, self._outcome_classes()[own])
-            order = np.argsort(own)
-            for part, _, scores, wanted in self._second_level(weights, hidden.T[order], own[order]):
-                found[first + order[part]] += _log_softmax_at(scores, wanted)
-        return found * (targets != NO_TARGET)
+        for own_class, outcomes, places in self._batches_by_class(targets):
+            context = embeddings.take(symbols.take(places + offsets).T, axis=0)
+            hidden = _rectified(inward, hidden_bias, context.reshape(len(places), -1).T)
+            own = _log_softmax_at(_scores(outward, class_bias, hidden), own_class)
+            if outcomes.stop - outcomes.start > 1:
+                scores = _scores(onward[outcomes], bias[outcomes], hidden)
+                own += _log_softmax_at(scores, targets[places] - outcomes.start)
+            found[places] = own
+        return found
 
     def gradient(self, weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability of a stream's targets."""
-        targets = targets[self.reach : -self.reach]
-        context, hidden, scores = self._forward(weights, symbols)
+        gradient, targets = np.zeros(len(weights), weights.dtype), targets[self.reach : -self.reach]
+        table, inward, hidden_bias, outward, class_bias, *second_level = self._layers(weights)
+        slopes = self._layers(gradient)
+        table_slope, inward_slope, hidden_slope, outward_slope, class_slope, *second_slopes = slopes
         shares = (targets != NO_TARGET).astype(weights.dtype)
         shares /= max(1, shares.sum())
-        errors = _softmax_errors(scores, self._outcome_classes()[targets], shares)
-
-        _, inward, _, outward, _, onward, outcome_bias = self._layers(weights)
-        order, share = np.argsort(targets), shares.max()
-        states = hidden.T[order]
-        state_errors, onward_slope, bias_slope = map(np.zeros_like, (states, onward, outcome_bias))
-        for part, outcomes, scores, wanted in self._second_level(weights, states, targets[order]):
-            own_errors = _softmax_errors(scores, wanted, share)
-            state_errors[order[part]] = own_errors.T @ onward[outcomes]
-            onward_slope[outcomes] = own_errors @ states[part]
-            bias_slope[outcomes, 0] = own_errors.sum(axis=1)
+
+        # The context, hidden layer and class scores have one column per masked position.
+        embedded = table.take(symbols, axis=1)
+        context = np.concatenate([embedded[:, at : at + len(targets)] for at in self._offsets()])
+        hidden = _rectified(inward, hidden_bias, context)
+        scores = _scores(outward, self._barring_empty(class_bias), hidden)
+        cells = self._outcome_classes()[targets] * len(targets) + np.arange(len(targets))
+        errors = _softmax_errors(scores, cells, shares)
+        outward_slope[:], class_slope[:, 0] = errors @ hidden.T, errors.sum(axis=1)
 
         hidden_errors = outward.T @ errors
-        hidden_errors += state_errors.T
+        hidden_errors += self._second_level_errors(
+            second_level, second_slopes, hidden, targets, shares.max()
+        )
         hidden_errors *= hidden > 0
-        by_offset = (inward.T @ hidden_errors).reshape(-1, self.embedding, len(targets))
+        inward_slope[:], hidden_slope[:, 0] = hidden_errors @ context.T, hidden_errors.sum(axis=1)
+
+        context_errors = np.matmul(inward.T, hidden_errors, out=context)
+        by_offset = context_errors.reshape(-1, self.embedding, len(targets))
         by_position = np.zeros((self.embedding, len(symbols)), weights.dtype)
         for offset, part in zip(self._offsets(), by_offset):
             by_position[:, offset : offset + len(targets)] += part
-        parts = (
-            *(np.bincount(symbols, row, self.symbols) for row in by_position),
-            hidden_errors @ context.T,
-            hidden_errors.sum(axis=1),
-            errors @ hidden.T,
-            errors.sum(axis=1),
-            onward_slope,
-            bias_slope,
-        )
-        return np.concatenate([part.ravel() for part in parts], dtype=weights.dtype)
-
-    def _forward(self, weights: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The context, hidden layer and class scores, with one column per masked position."""
-        table, inward, hidden_bias, outward, class_bias, *_ = self._layers(weights)
-        embedded, count = table.take(symbols, axis=1), len(symbols) - 2 * self.reach
-        context = np.concatenate([embedded[:, at : at + count] for at in self._offsets()])
-        hidden = inward @ context
-        hidden += hidden_bias
-        np.maximum(hidden, 0, out=hidden)
-        scores = outward @ hidden
-        scores += class_bias
-        scores[np.flatnonzero(np.equal(self.class_sizes, 0))] = -np.inf
-        scores -= scores.max(axis=0)
-        return context, hidden, scores
-
-    def _second_level(
-        self, weights: np.ndarray, states: np.ndarray, targets: np.ndarray
-    ) -> Iterator[tuple[slice, slice, np.ndarray, np.ndarray]]:
-        """Per class with a choice: its positions, outcomes, their scores and the right ones.
-
-        ``targets`` are sorted, and ``states`` has the hidden layer of each as a row.
-        """
-        *_, onward, bias = self._layers(weights)
-        borders = np.cumsum([0, *self.class_sizes]).tolist()
-        edges = np.searchsorted(targets, borders).tolist()
-        for low, high, first, last in zip(borders, borders[1:], edges, edges[1:]):
+        for slope, row in zip(table_slope, by_position):
+            slope[:] = np.bincount(symbols, row, self.symbols)
+        return gradient
+
+    def _second_level_errors(
+        self,
+        layer: Sequence[np.ndarray],
+        slopes: Sequence[np.ndarray],
+        hidden: np.ndarray,
+        targets: np.ndarray,
+        share: np.floating,
+    ) -> np.ndarray:
+        """The hidden layer's errors from the choices within classes. Fills in their ``slopes``."""
+        (onward, bias), (onward_slope, bias_slope) = layer, slopes
+        order, borders, numbers = targets.argsort(), self._borders(), np.arange(len(targets))
+        states, targets = hidden.T.take(order, axis=0), targets[order]
+        edges = targets.searchsorted(borders)
+        widths = edges[1:] - edges[:-1]
+        origins = borders[:-1] * widths + edges[:-1]
+        cells = numbers.copy()
+        cells[edges[0] :] += targets[edges[0] :] * widths.repeat(widths) - origins.repeat(widths)
+
+        state_errors = np.zeros(states.shape, states.dtype)
+        for (low, high), (first, last) in zip(pairwise(borders.tolist()), pairwise(edges.tolist())):
             if high - low > 1 and last > first:
-                scores = onward[low:high] @ states[first:last].T
-                scores += bias[low:high]
-                scores -= scores.max(axis=0)
-                yield slice(first, last), slice(low, high), scores, targets[first:last] - low
+                rows, own = onward[low:high], states[first:last]
+                scores = _scores(rows, bias[low:high], own.T)
+                errors = _softmax_errors(scores, cells[first:last], share)
+                np.matmul(errors.T, rows, out=state_errors[first:last])
+                np.matmul(errors, own, out=onward_slope[low:high])
+                np.add.reduce(errors, axis=1, out=bias_slope[low:high, 0])
+        ranks = np.empty_like(order)
+        ranks[order] = numbers
+        return state_errors.take(ranks, axis=0).T
+
+    def _batches_by_class(self, targets: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """All places that have a target, in batches: a class, its outcomes and some places."""
+        borders, end = self._borders().tolist(), len(targets) - self.reach
+        for start in range(self.reach, end, _SORTED_AT_ONCE):
+            own = targets[start : min(start + _SORTED_AT_ONCE, end)]
+            # Numpy sorts narrow integers by radix.
+            order = own.astype(np.min_scalar_type(-borders[-1])).argsort(kind="stable")
+            _, *groups = np.split(start + order, own[order].searchsorted(borders[:-1]))
+            for own_class, ((low, high), places) in enumerate(zip(pairwise(borders), groups)):
+                width = 1 + _SCORES_AT_ONCE // (self.classes + high - low)
+                for first in range(0, len(places), width):
+                    yield own_class, slice(low, high), places[first : first + width]
+
+    def _barring_empty(self, class_bias: np.ndarray) -> np.ndarray:
+        """The biases of the classes, such that those without outcomes are never chosen."""
+        barred = class_bias.copy()
+        barred[[n for n, size in enumerate(self.class_sizes) if not size]] = -np.inf
+        return barred
+
+    def _borders(self) -> np.ndarray:
+        """The first outcome of each class, followed by the number of outcomes."""
+        return np.array([0, *accumulate(self.class_sizes or [1] * self.classes)])
 
     def _outcome_classes(self) -> np.ndarray:
         return np.repeat(np.arange(self.classes), self.class_sizes or 1)
@@ -171,20 +197,43 @@ class Learner:
     def _step(self, symbols: np.ndarray, targets: np.ndarray) -> None:
         gradient = self._network.gradient(self.weights, symbols, targets)
         self._steps += 1
-        self._squares += (gradient * gradient + 1e-10 - self._squares) / min(self._steps, 100)
-        rate = self._rate / math.sqrt(1 + self._steps / 100)
-        self.weights -= rate * gradient / np.sqrt(self._squares)
+        change = gradient * gradient
+        change += 1e-10
+        change -= self._squares
+        change /= min(self._steps, 100)
+        self._squares += change
+        gradient *= self._rate / math.sqrt(1 + self._steps / 100)
+        gradient /= np.sqrt(self._squares, out=change)
+        self.weights -= gradient
+
+
+def _rectified(layer: np.ndarray, bias: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    units = layer @ inputs
+    units += bias
+    # Numpy compares with a row of zeros faster than with a single one.
+    return np.maximum(units, np.zeros(units.shape[1], units.dtype), out=units)
+
+
+def _scores(layer: np.ndarray, bias: np.ndarray, inputs: np.ndarray) -> np.ndarray:
+    """A layer's outputs, shifted so that the highest of each column is 0."""
+    scores = layer @ inputs
+    scores += bias
+    scores -= np.maximum.reduce(scores)
+    return scores
 
 
-def _log_softmax_at(scores: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+def _log_softmax_at(scores: np.ndarray, wanted: np.ndarray | int) -> np.ndarray:
     """The log-probability of each column's wanted row. Overwrites the scores."""
-    chosen = scores[wanted, np.arange(len(wanted))]
+    chosen = scores[wanted, np.arange(scores.shape[1])]
     return chosen - np.log(np.exp(scores, out=scores).sum(axis=0))
 
 
-def _softmax_errors(scores: np.ndarray, wanted: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """Turn scores into the slope of the loss, in which each column counts by its share."""
+def _softmax_errors(scores: np.ndarray, cells: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Turn scores into the slope of the loss, in which each column counts by its share.
+
+    ``cells`` has the flat index of each column's wanted score.
+    """
     np.exp(scores, out=scores)
-    scores *= shares / scores.sum(axis=0)
-    scores[wanted, np.arange(len(wanted))] -= shares
+    scores *= shares / np.add.reduce(scores)
+    scores.ravel()[cells] -= shares
     return scores

@@ -74,6 +74,43 @@ def test_outcomes_within_classes_add_up_and_have_the_right_gradient():
     assert network.gradient(weights, symbols, targets) == pytest.approx(slopes, abs=2e-3)
 
 
+def test_scoring_computes_no_softmax_where_there_is_nothing_to_predict(monkeypatch):
+    network = Network(symbols=7, classes=2, class_sizes=(3, 3))
+    weights = network.initial_weights(np.ones(6), seed=1)
+    symbols, targets = np.arange(1000) % 7, np.full(1000, NO_TARGET)
+    targets[100:106] = range(6)
+    sizes, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda own, **more: sizes.append(own.size) or exp(own, **more))
+    assert network.log_probabilities(weights, symbols, targets)[100:106].all()
+    assert sum(sizes) == 6 * (2 + 3)
+    assert not network.log_probabilities(weights, symbols, np.full(1000, NO_TARGET)).any()
+
+
+@pytest.mark.parametrize("scale", [1, 10, 100])
+def test_small_and_huge_scores_fit_single_precision(scale):
+    network = Network(symbols=7, classes=4, class_sizes=(1, 0, 3, 2))
+    random = np.random.default_rng(1)
+    weights = scale * network.initial_weights(np.ones(6), seed=1)
+    symbols, targets = random.integers(0, 7, 300), random.integers(0, 6, 300)
+    scored = [network.log_probabilities(weights, symbols, np.full(300, n)) for n in range(6)]
+    assert np.exp(scored).sum(axis=0)[2:-2] == pytest.approx(1, abs=1e-5)
+    single, double = (network.gradient(weights.astype(own), symbols, targets) for own in "fd")
+    assert single == pytest.approx(double, abs=1e-4 * abs(double).max())
+
+
+def test_a_long_stream_is_scored_like_its_parts():
+    network = Network(symbols=7, classes=4, class_sizes=(1, 0, 300, 2))
+    random = np.random.default_rng(1)
+    weights = 5 * network.initial_weights(np.ones(303), seed=1)
+    symbols, targets = random.integers(0, 7, 150_004), random.integers(NO_TARGET, 303, 150_004)
+    parts = [
+        network.log_probabilities(weights, symbols[at : at + 1004], targets[at : at + 1004])[2:-2]
+        for at in range(0, 150_000, 1000)
+    ]
+    whole = network.log_probabilities(weights, symbols, targets)[2:-2]
+    assert np.allclose(whole, np.concatenate(parts), atol=1e-4)
+
+
 def test_context_tells_apart_thousands_of_words_of_one_shape(spark):
     def text(seed: int) -> str:
         return " ".join(f"wo{n}a wo{n}b" for n in random.Random(seed).choices(range(1000), k=200))
