@@ -6,6 +6,7 @@ among the neighbours of their own pieces and the most popular of the rest. Users
 with pieces, and the work grows in step with the history.
 """
 
+import math
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,7 @@ AUDIENCE_PRIOR = 20
 LIKE_WEIGHT = 2
 
 _RANKS_PER_BLOCK = 4096
+_CANDIDATES_PER_TASK = 1_000_000
 
 
 def recommend_content(
@@ -53,6 +55,9 @@ def recommend_content(
         F.count("*").alias("known_pieces"), F.sum("weight").alias("total_weight")
     )
     history = lookup(discoveries, catalogue.drop("audience"), PIECE).drop(*PIECE)
+    all_audiences = max(discoveries.count(), 1)
+    # Besides neighbours, a discovery brings one known piece and at most size + 1 popular ones.
+    tasks = math.ceil(all_audiences * (size + 2) / _CANDIDATES_PER_TASK)
 
     affinity = F.col("strength") * F.col("weight") / F.col("total_weight")
     related = lookup(
@@ -60,12 +65,14 @@ def recommend_content(
     ).select("user_id", F.col("neighbour").alias("rank"), affinity.alias("affinity"))
     known = history.select("user_id", "rank", F.lit(True).alias("is_known"))
     candidates = (
-        stack([related, _most_popular(users, size), known])
+        stack([related, _most_popular(users, size, tasks), known])
+        # Few candidates repeat, so adding them up before the shuffle would only fill memory.
+        .repartition(tasks, "user_id", "rank")
         .groupBy("user_id", "rank")
         .agg(fill_zero(F.sum("affinity")).alias("affinity"), F.count("is_known").alias("known"))
         .where(F.col("known") == 0)
     )
-    score = F.col("affinity") + F.col("audience") / max(discoveries.count(), 1)
+    score = F.col("affinity") + F.col("audience") / all_audiences
     scored = lookup(candidates, catalogue, ["rank"], "inner").withColumn("score", score)
     best = top_per_group(scored, ["user_id"], [F.desc("score"), F.asc("rank")], size)
     return best.select("user_id", "place", *PIECE, "score")
@@ -99,16 +106,17 @@ def _neighbours(history: DataFrame, catalogue: DataFrame) -> DataFrame:
     )
 
 
-def _most_popular(users: DataFrame, size: int) -> DataFrame:
+def _most_popular(users: DataFrame, size: int, tasks: int) -> DataFrame:
     """For each user, so many of the top ranks that at least ``size`` are new to them.
 
-    The ranks are dealt out in blocks, since a crawler can need the whole catalogue.
+    The ranks are dealt out in blocks, since a crawler can need the whole catalogue. Blocks are tiny
+    until they are expanded, so without a number of ``tasks`` Spark would merge them into one.
     """
     last_rank, block_start = F.col("known_pieces") + size, F.col("block_start")
     block_end = F.least(block_start + _RANKS_PER_BLOCK - 1, last_rank)
     starts = F.sequence(F.lit(1), last_rank, F.lit(_RANKS_PER_BLOCK))
     return (
         users.withColumn("block_start", F.explode(starts))
-        .repartition("user_id", "block_start")
+        .repartition(tasks, "user_id", "block_start")
         .select("user_id", F.explode(F.sequence(block_start, block_end)).alias("rank"))
     )

@@ -5,12 +5,15 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from nightmart.learning import recommendations
 from nightmart.learning.complaints import route_complaints
 from nightmart.learning.recommendations import recommend_content
 from nightmart.learning.segments import segment_users
 from nightmart.learning.settlement import predict_settlement
 from nightmart.learning.topics import forum_post_topics, unite_clusters
+from nightmart.operators.rows import stack
 from tests.comparison import rows_of, run_sql
 from tests.tables import at, source_with
 
@@ -88,6 +91,21 @@ def test_all_strong_neighbours_are_recommended_before_popular_pieces(spark, tmp_
     assert checked_recommendations(spark, source)[1][121] == {("music", n) for n in range(1, 6)}
 
 
+def test_no_task_lists_the_popular_pieces_of_all_users(spark, tmp_path, monkeypatch):
+    view = {"kind": "music", "activity": "view", "content_id": 0, "updated_at": OLD}
+    source = source_with(
+        tmp_path,
+        publications=[{"id": 0, "kind": "music"}],
+        engagements=[{**view, "user_id": user} for user in range(3000)],
+    )
+    parts = []
+    monkeypatch.setattr(recommendations, "stack", lambda own: parts.extend(own) or stack(own))
+    recommend_content(spark, source, size=999)
+    _, popular, _ = parts
+    per_task = [count for _, count in rows_of(popular.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3_000_000 and max(per_task) <= 1_000_000
+
+
 def test_recommendations_cope_with_awkward_rows(spark, awkward):
     checked_recommendations(spark, awkward)
 
